@@ -5,12 +5,14 @@ and `description` (JSON text), like `pinned_services`. Resources nest to any dep
 their row, so reading a description takes no shuffle.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
 from restframe.functions import mime, text
-from restframe.functions.arrays import flat_map, let, once, only, or_empty, unfold
+from restframe.functions.arrays import flat_map, let, once, or_empty, unfold
 from restframe.plans.ordered import highest, with_earlier
 from restframe.plans.reduce import highest_by
 from restframe.protocol import BODY_VERBS, FREE_PARAMETERS, PAGE_TOKEN_NAMES
@@ -18,9 +20,25 @@ from restframe.protocol import BODY_VERBS, FREE_PARAMETERS, PAGE_TOKEN_NAMES
 VERSION_KEYS = ["service", "api_version"]
 FATAL_PROBLEMS = ("not_fetched", "not_json", "missing_root_field", "incomplete_method")
 
-_RULE = "type:string, location:string, required:boolean, repeated:boolean, pattern:string, enum:array<string>"
-_RULES = f"map<string,struct<{_RULE}>>"
-_PROPERTIES = "map<string,struct<type:string>>"
+# The parts of the description format that the catalog reads.
+_RULES = """map<string, struct<
+    type: string, location: string, required: boolean, repeated: boolean, pattern: string, enum: array<string>>>"""
+_SCHEMA = "struct<`$ref`: string, properties: map<string, struct<type: string>>>"
+_ROOT = f"""struct<
+    rootUrl: string, servicePath: string, batchPath: string, features: array<string>, parameters: {_RULES},
+    schemas: map<string, {_SCHEMA}>>"""
+_METHOD = f"""struct<
+    id: string, httpMethod: string, path: string, parameters: {_RULES}, request: variant, response: variant,
+    supportsMediaDownload: boolean, mediaUpload: map<string, variant>>"""
+
+
+def _literal_rules(**rules: dict) -> str:
+    return f"from_json('{json.dumps(rules)}', '{_RULES}')"
+
+
+_FREE_RULES = _literal_rules(**dict.fromkeys(FREE_PARAMETERS, {"type": "string", "location": "query"}))
+_BODY_RULES = _literal_rules(body={"type": "object"})
+_MEDIA_RULES = _literal_rules(media_body={"type": "string"}, media_mime_type={"type": "string"})
 
 
 def readable_fetches(fetches: DataFrame) -> DataFrame:
@@ -69,125 +87,102 @@ def method_catalog(descriptions: DataFrame) -> DataFrame:
     `parameters` maps each name to its effective rule: the root's override the method's own, and the
     free parameters override both. `token_in` is null unless the method can be read page by page.
     """
-    root_url = J.string("doc", "rootUrl")
-    schemas = J.get("doc", "schemas", as_type=f"map<string,struct<properties:{_PROPERTIES}>>")
-    page_shapes = F.transform_values(schemas, lambda _, schema: _page_shape(schema.properties))
-    features = or_empty(J.get("doc", "features", as_type="array<string>"))
-    roots = with_method_specs(descriptions).select(
+    roots = with_method_specs(descriptions).selectExpr(*VERSION_KEYS, "specs", f"try_cast(doc AS {_ROOT}) AS root")
+    shared = roots.selectExpr(
         *VERSION_KEYS,
-        "specs",
-        root_url.alias("root_url"),
-        J.string("doc", "servicePath").alias("service_path"),
-        F.concat(root_url, F.coalesce(J.string("doc", "batchPath"), F.lit("batch"))).alias("batch_uri"),
-        F.array_contains(features, "dataWrapper").eqNullSafe(True).alias("data_wrapper"),
-        J.get("doc", "parameters", as_type=_RULES).alias("root_rules"),
-        F.map_filter(page_shapes, lambda _, shape: shape.token.isNotNull()).alias("page_shapes"),
-    )
-    methods = roots.select("*", F.inline("specs")).withColumns(
-        {
-            "verb": J.string("spec", "httpMethod"),
-            "path": J.string("spec", "path"),
-            "request_ref": J.string("spec", "request", "$ref"),
-            "response_ref": J.string("spec", "response", "$ref"),
-            "supports_upload": F.coalesce(F.size(J.members("spec", "mediaUpload")) > 0, F.lit(False)),
-        }
+        f"try_cast(specs AS array<struct<accessor: string, spec: {_METHOD}>>) AS specs",
+        "root.rootUrl AS root_url",
+        "root.servicePath AS service_path",
+        "root.rootUrl || coalesce(root.batchPath, 'batch') AS batch_uri",
+        "array_contains(root.features, 'dataWrapper') IS TRUE AS data_wrapper",
+        f"{_override('root.parameters', _FREE_RULES)} AS shared_rules",
+        f"""map_filter(transform_values(root.schemas, (_, schema) -> {_page_shape("schema")}),
+                       (_, shape) -> shape.token IS NOT NULL) AS page_shapes""",
     )
-    resolved = methods.withColumns(
-        {"parameters": _effective_rules(), "sent": _body_shape("request"), "received": _body_shape("response")}
+    methods = shared.selectExpr("*", "inline(specs)").selectExpr(
+        "*",
+        f"{_placed_by_path(_override('spec.parameters', 'shared_rules'), 'spec.path')} AS parameters",
+        f"{_body_shape('spec.request')} AS sent",
+        f"{_body_shape('spec.response')} AS received",
+        "(size(spec.mediaUpload) > 0) IS TRUE AS supports_upload",
     )
-    query_token = _token_among(F.col("parameters"))
-    token_in = F.when(query_token.isNotNull(), "query").when(F.col("sent.token").isNotNull(), "body")
-    uploads = F.col("supports_upload")
-    return resolved.select(
+    described = methods.selectExpr(
         *VERSION_KEYS,
         "accessor",
-        J.string("spec", "id").alias("method_id"),
-        "verb",
-        F.concat("root_url", "service_path").alias("base_url"),
-        "path",
-        F.concat("root_url", "service_path", "path").alias("url_template"),
+        "spec.id AS method_id",
+        "spec.httpMethod AS verb",
+        "root_url || service_path AS base_url",
+        "spec.path",
+        "root_url || service_path || spec.path AS url_template",
         "batch_uri",
         "data_wrapper",
-        "request_ref",
-        "response_ref",
-        F.to_json(J.get("spec", "response")).alias("response_schema"),
-        J.is_object("spec", "response").alias("has_response"),
-        (F.col("verb").isin(*BODY_VERBS).eqNullSafe(True) & J.is_object("spec", "request")).alias("accepts_body"),
+        "try_variant_get(spec.request, '$.$ref', 'string') AS request_ref",
+        "try_variant_get(spec.response, '$.$ref', 'string') AS response_ref",
+        "to_json(spec.response) AS response_schema",
+        "spec.response IS NOT NULL AS has_response",
+        f"(spec.httpMethod IN {BODY_VERBS}) IS TRUE AND spec.request IS NOT NULL AS accepts_body",
         "parameters",
-        F.col("received.token").alias("response_token"),
-        F.coalesce(query_token, "sent.token").alias("request_token"),
-        F.when(F.col("received.token").isNotNull(), token_in).alias("token_in"),
-        F.col("received.items_field").alias("items_field"),
-        J.boolean("spec", "supportsMediaDownload").eqNullSafe(True).alias("supports_download"),
+        "received.token AS response_token",
+        f"coalesce({_token_among('parameters')}, sent.token) AS request_token",
+        f"""CASE WHEN received.token IS NULL THEN NULL
+                 WHEN {_token_among("parameters")} IS NOT NULL THEN 'query'
+                 WHEN sent.token IS NOT NULL THEN 'body' END AS token_in""",
+        "received.items_field",
+        "spec.supportsMediaDownload IS TRUE AS supports_download",
         "supports_upload",
-        F.when(uploads, F.concat("root_url", F.lit("upload/"), "service_path", "path")).alias("upload_url"),
-        J.get("spec", "mediaUpload", "accept", as_type="array<string>").alias("upload_accept"),
-        F.when(uploads, mime.size_in_bytes(J.string("spec", "mediaUpload", "maxSize"))).alias("max_bytes"),
+        "if(supports_upload, root_url || 'upload/' || service_path || spec.path, NULL) AS upload_url",
+        "try_cast(spec.mediaUpload.accept AS array<string>) AS upload_accept",
+        "try_cast(spec.mediaUpload.maxSize AS string) AS max_bytes",
     )
+    return described.withColumn("max_bytes", F.when(F.col("supports_upload"), mime.size_in_bytes(F.col("max_bytes"))))
 
 
-def _token_among(named: Column) -> Column:
-    return F.coalesce(*(F.when(F.map_contains_key(named, name), name) for name in PAGE_TOKEN_NAMES))
+def _token_among(named: str) -> str:
+    return f"get(array_intersect(array{PAGE_TOKEN_NAMES}, map_keys({named})), 0)"
 
 
-def _page_shape(properties: Column) -> Column:
-    """Where a schema with these properties keeps its page token and its items."""
-    arrays = F.map_keys(F.map_filter(properties, lambda _, declared: declared["type"] == "array"))
-    items_field = F.when(F.map_contains_key(properties, "items"), "items").otherwise(only(arrays))
-    return F.struct(_token_among(properties).alias("token"), items_field.alias("items_field"))
+def _page_shape(schema: str) -> str:
+    """Where the bodies of a schema keep their page token and their items."""
+    arrays = f"map_keys(map_filter({schema}.properties, (_, declared) -> declared.type = 'array'))"
+    return f"""struct(
+        {_token_among(f"{schema}.properties")} AS token,
+        CASE WHEN map_contains_key({schema}.properties, 'items') THEN 'items'
+             WHEN size({arrays}) = 1 THEN {arrays}[0] END AS items_field)"""
 
 
-def _body_shape(side: str) -> Column:
-    named = F.try_element_at("page_shapes", F.col(f"{side}_ref"))
-    inline = _page_shape(J.get("spec", side, "properties", as_type=_PROPERTIES))
-    return F.when(F.col(f"{side}_ref").isNotNull(), named).otherwise(inline)
+def _body_shape(definition: str) -> str:
+    schema = f"try_cast({definition} AS {_SCHEMA})"
+    return f"if({schema}.`$ref` IS NULL, {_page_shape(schema)}, try_element_at(page_shapes, {schema}.`$ref`))"
 
 
-def _plain_rules(types: dict[str, str], location: str | None = None) -> Column:
-    rules = [F.struct(F.lit(value_type), F.lit(location), *[F.lit(None)] * 4) for value_type in types.values()]
-    return F.map_from_arrays(F.lit(list(types)), F.array(*rules)).cast(_RULES)
+def _override(rules: str, stronger: str) -> str:
+    return f"map_zip_with(coalesce({rules}, map()), coalesce({stronger}, map()), (_, a, b) -> coalesce(b, a))"
 
 
-def _override(rules: Column, stronger: Column) -> Column:
-    merged = F.map_zip_with(rules, stronger, lambda _, weak, strong: F.coalesce(strong, weak))
-    return F.coalesce(merged, rules, stronger)
-
-
-def _placed_by_path(rules: Column) -> Column:
+def _placed_by_path(rules: str, path: str) -> str:
     """A parameter that the path names goes there, whatever location it declares."""
-
-    def place(name: Column, rule: Column) -> Column:
-        in_path = F.contains("path", text.join("{", name, "}")) | F.contains("path", text.join("{+", name, "}"))
-        return rule.withField("location", F.when(in_path, "path").otherwise(rule.location))
-
-    return F.transform_values(rules, place)
-
-
-def _effective_rules() -> Column:
-    free = _plain_rules(dict.fromkeys(FREE_PARAMETERS, "string"), "query")
-    shared = _override(F.col("root_rules"), free)
-    return _placed_by_path(_override(J.get("spec", "parameters", as_type=_RULES), shared))
+    in_path = f"contains(replace({path}, '{{+', '{{'), '{{' || name || '}}')"
+    return f"""transform_values({rules}, (name, rule) -> struct(
+        rule.type AS type, if({in_path}, 'path', rule.location) AS location, rule.required AS required,
+        rule.repeated AS repeated, rule.pattern AS pattern, rule.enum AS enum))"""
 
 
 def parameter_catalog(methods: DataFrame) -> DataFrame:
     """One row per method and argument it takes, counting the body and media as arguments."""
-    body = F.when(F.col("accepts_body"), _plain_rules({"body": "object"}))
-    media = F.when(F.col("supports_upload"), _plain_rules({"media_body": "string", "media_mime_type": "string"}))
-    rules = _override(F.col("parameters"), _placed_by_path(_override(body, media)))
-    listed = methods.select(*VERSION_KEYS, "accessor", F.explode(rules).alias("parameter", "rule"))
-    identifier = F.regexp_replace("parameter", r"[^\p{L}\p{N}]", "_")
-    return listed.select(
+    added = _override(f"if(accepts_body, {_BODY_RULES}, NULL)", f"if(supports_upload, {_MEDIA_RULES}, NULL)")
+    rules = _override("parameters", _placed_by_path(added, "path"))
+    return methods.selectExpr(*VERSION_KEYS, "accessor", f"explode({rules}) AS (parameter, rule)").selectExpr(
         *VERSION_KEYS,
         "accessor",
         "parameter",
-        F.regexp_replace(identifier, r"\A(?!\p{L})", "x").alias("column_name"),
-        F.coalesce("rule.type", F.lit("string")).alias("param_type"),
-        F.col("rule.location").alias("placement"),
-        F.col("rule.required").eqNullSafe(True).alias("is_required"),
-        F.col("rule.repeated").eqNullSafe(True).alias("is_repeated"),
-        F.col("rule.pattern").alias("pattern"),
-        F.zeroifnull(F.array_size("rule.enum")).alias("n_choices"),
-        F.col("rule.enum").alias("choices"),
+        r"regexp_replace(regexp_replace(parameter, r'[^\p{L}\p{N}]', '_'), r'\A(?!\p{L})', 'x') AS column_name",
+        "coalesce(rule.type, 'string') AS param_type",
+        "rule.location AS placement",
+        "rule.required IS TRUE AS is_required",
+        "rule.repeated IS TRUE AS is_repeated",
+        "rule.pattern",
+        "zeroifnull(array_size(rule.enum)) AS n_choices",
+        "rule.enum AS choices",
     )
 
 

@@ -47,7 +47,9 @@ def schema_fields(descriptions: DataFrame) -> DataFrame:
     mounts = map_rows(
         links, _mounts, f"{_VERSION_FIELDS}, schema_name string, mount_path string, mount_depth int, owner string"
     )
-    return lookup(mounts, own_fields, [*VERSION_KEYS, "owner"]).select(
+    # A schema that is only another name for one has no fields of its own.
+    mounted = lookup(mounts, own_fields, [*VERSION_KEYS, "owner"]).where("owner IS NULL OR path IS NOT NULL")
+    return mounted.select(
         *VERSION_KEYS,
         "schema_name",
         F.concat_ws("", "mount_path", "path").alias("field_path"),

@@ -56,7 +56,7 @@ def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     quantity = F.when(F.abs("l_quantity") < float("inf"), F.col("l_quantity"))
     line = F.struct(F.col("l_linenumber").alias("line"), F.col("l_partkey").alias("product"), quantity.alias("quantity"))
     # An order's lines all go into its one request body, so this is the smallest group there can be.
-    lines = load(spark, data_dir, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.collect_list(line).alias("lines"))
+    lines = load(spark, data_dir, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sort_array(F.collect_list(line)).alias("lines"))
     orders = load(spark, data_dir, "orders").join(lines, "o_orderkey", "left").withColumn("lines", F.coalesce("lines", F.array()))
     order = F.struct(F.col("o_orderkey").alias("id"), F.col("o_orderstatus").alias("status"), "lines")
     rows = orders.select(

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.speculation": "false",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans for every micro-batch, and they overflow the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
