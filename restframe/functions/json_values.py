@@ -33,19 +33,14 @@ _KIND_BY_FIRST_CHARACTER = {
 
 def parse(text: ColumnOrName) -> Column:
     """The value of a text that is exactly one JSON document, else null."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    # The mark comes second in this array only if nothing but white space follows the document.
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return F.when(F.get_json_object(marked, "$[1]") == _END_MARK, F.try_parse_json(text))
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """The value of a text that is exactly one JSON object, else null."""
-    return F.when(column(text).rlike(r"\A[ \t\r\n]*\{"), parse(text))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parse(text))
 
 
 def nesting_bound(text: ColumnOrName) -> Column:
@@ -114,9 +109,11 @@ def kind(value: ColumnOrName) -> Column:
     return F.when(column(value).isNotNull(), F.coalesce(named, F.lit("number")))
 
 
-def unwrap(value: ColumnOrName, data_wrapper: Column) -> Column:
+def unwrap(value: Column, data_wrapper: Column | bool) -> Column:
     """The `data` member if the service wraps its bodies and this one has it, else the value itself."""
-    return F.coalesce(F.when(data_wrapper, get(value, "data")), value)
+    if data_wrapper is False:
+        return value
+    return F.coalesce(F.when(F.lit(data_wrapper), get(value, "data")), value)
 
 
 def dump(value: ColumnOrName) -> Column:

@@ -60,7 +60,7 @@ def write_collection(calls: DataFrame, methods: DataFrame, transport: Transport,
     together(spark, partial(send, members, 1), partial(publish, output, oversized_batches=oversized))
     send(batching.unauthorized_calls(members, replies.read()), 2)
 
-    outcomes = batching.batch_outcomes(members.select("call_id", "batch_id", "request_id"), replies.read())
+    outcomes = batching.correlate_batches(members.select("call_id", "batch_id", "request_id"), replies.read())
     body, outcome = F.col("part_body"), F.col("outcome")
     ledger = KeyedTable(spark, f"{output}/ledger", ["call_id"])
     ledger.upsert(

@@ -27,8 +27,8 @@ def build_catalog(fetches: DataFrame, output: str) -> Catalog:
     """Bring the tables `methods` and `parameters` in line with the latest description of each version.
 
     `fetches` may be a whole crawl or only its new part. Versions whose description changed have all their
-    rows replaced, and the others are left alone. Unusable fetches go to `quarantine` with their problems;
-    a version whose latest readable description is unusable has no methods.
+    rows replaced, and the others are left alone. Unreadable fetches go to `quarantine` with their problem.
+    So does a latest description that is incomplete, which leaves its version without methods.
     """
     spark = fetches.sparkSession
     versions = KeyedTable(spark, f"{output}/versions", VERSION_KEYS)
@@ -36,10 +36,12 @@ def build_catalog(fetches: DataFrame, output: str) -> Catalog:
     parameters = KeyedTable(spark, f"{output}/parameters", [*VERSION_KEYS, "accessor", "parameter"])
     quarantine = KeyedTable(spark, f"{output}/quarantine", ["fetch_id", "problem"])
 
-    fatal = catalog.description_problems(fetches).where(F.col("problem").isin(*catalog.FATAL_PROBLEMS))
-    refused, newer = together(spark, partial(quarantine.upsert, fatal), partial(pin, _newer_descriptions(fetches, versions)))
-
+    newer = pin(_newer_descriptions(fetches, versions))
     changed = newer.where("is_changed")
+    suspects = fetches.where(~catalog.is_readable()).select("fetch_id", "status", "body")
+    problems = catalog.description_problems(suspects.union(changed.select("fetch_id", F.lit(200), "description")))
+    refused = quarantine.upsert(problems.where(F.col("problem").isin(*catalog.FATAL_PROBLEMS)))
+
     declared = catalog.method_catalog(changed.join(refused, "fetch_id", "left_anti"))
     together(
         spark,

@@ -63,7 +63,7 @@ def subscribe_channels(channels: DataFrame, watch: Method, transport: Transport,
     answers = last_responses(execute_requests(requests, "channel_id", transport, output, retries), "channel_id")
 
     table = channel_table(channels.sparkSession, output)
-    merged = table.upsert(rules.merge_replies(waiting, answers.where("status = 200").select("channel_id", "body")))
+    merged = table.upsert(rules.update_channels(waiting, answers.where("status = 200").select("channel_id", "body")))
     reason = "CASE WHEN attempt IS NULL THEN 'unsent' WHEN status = 200 THEN 'undecodable' ELSE 'refused' END"
     message = error_report(F.col("body"), F.coalesce("phrase", "fault"))["message"]
     failed = merged.where("NOT subscribed").join(answers, "channel_id", "left")

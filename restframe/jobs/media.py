@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restframe.jobs.calls import execute_requests
 from restframe.operators import downloads, uploads
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
+from restframe.plans.ordered import with_position
 from restframe.plans.reduce import highest_by
 from restframe.protocol import DEFAULT_CHUNK_BYTES
 from restframe.sources import media
@@ -108,3 +110,32 @@ def assemble_media(log: DataFrame, output: str, block_bytes: int = downloads.BLO
     empty = complete.where("total_bytes = 0").selectExpr("*", "0L AS first_byte", "X'' AS content")
     (objects,) = publish(output, objects=lookup(blocks.drop("covered"), complete, ["download_id"], "inner").unionByName(empty))
     return report.join(downloads.checksums(objects), "download_id", "left")
+
+
+def fetch_missing_ranges(
+    log: DataFrame, transport: Transport, output: str, chunk_size: int = DEFAULT_CHUNK_BYTES, retries: int = 3
+) -> DataFrame:
+    """Fetch all that a download log lacks, and return the log with the new replies, for `assemble_media`.
+
+    Every range is a request of its own, so once one piece has told its size, even a single large object
+    is fetched by many tasks.
+    """
+    ranges = pin(downloads.missing_ranges(log, chunk_size).withColumn("range_id", F.concat_ws(" ", "download_id", "range_header")))
+    requests = ranges.selectExpr(
+        "range_id", "'GET' AS verb", "fetch_uri AS uri", "map('range', range_header) AS headers", "string(NULL) AS body"
+    )
+    answers = highest_by(execute_requests(requests, "range_id", transport, output, retries), ["range_id"], "attempt")
+    next_steps = log.groupBy("download_id").agg((F.max("step_no") + 1).alias("next_step"))
+    numbered = lookup(with_position(ranges, ["download_id"], ["first_byte"]), next_steps, ["download_id"])
+    fetched = numbered.join(answers, "range_id").selectExpr(
+        "download_id",
+        "int(next_step + position) AS step_no",
+        "fetch_uri AS uri",
+        "sent_at AS fetched_at",
+        "status",
+        "headers['content-range'] AS content_range",
+        "try_cast(headers['content-length'] AS bigint) AS content_length",
+        "headers['content-location'] AS content_location",
+        "body AS payload",
+    )
+    return log.unionByName(fetched, allowMissingColumns=True)

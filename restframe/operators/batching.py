@@ -165,7 +165,7 @@ def unauthorized_calls(calls: DataFrame, replies: DataFrame) -> DataFrame:
     return refused.select(*calls.columns, F.expr(state).alias("state"), F.col("second.status").alias("second_status"))
 
 
-def batch_outcomes(calls: DataFrame, replies: DataFrame) -> DataFrame:
+def correlate_batches(calls: DataFrame, replies: DataFrame) -> DataFrame:
     """Each call's `outcome`, with the `round_no`, `status`, `phrase` and `part_body` of the answer that counts.
 
     The answer to a resend replaces a 401. The outcome is 'ok' or 'error' if there is an answer, and

@@ -41,10 +41,13 @@ _BODY_RULES = _literal_rules(body={"type": "object"})
 _MEDIA_RULES = _literal_rules(media_body={"type": "string"}, media_mime_type={"type": "string"})
 
 
+def is_readable() -> Column:
+    return F.col("status").eqNullSafe(200) & J.parse_object("body").isNotNull()
+
+
 def readable_fetches(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a JSON object, with the body as `description`."""
-    readable = fetches.where((F.col("status") == 200) & J.parse_object("body").isNotNull())
-    return readable.select(*VERSION_KEYS, "fetch_id", "fetched_at", F.col("body").alias("description"))
+    return fetches.where(is_readable()).selectExpr(*VERSION_KEYS, "fetch_id", "fetched_at", "body AS description")
 
 
 def latest_descriptions(fetches: DataFrame) -> DataFrame:
@@ -75,10 +78,11 @@ def with_method_specs(descriptions: DataFrame) -> DataFrame:
     return parsed.withColumn("specs", once(flat_map(resources, own_methods)))
 
 
-def references(value: Column) -> Column:
-    """The distinct strings given as `$ref` anywhere inside a value."""
-    literals = F.regexp_extract_all(F.to_json(value), F.lit(rf'[{{,]"\$ref":({J.STRING_PATTERN})'))
-    return or_empty(F.from_json(text.join("[", F.array_join(F.array_distinct(literals), ","), "]"), "array<string>"))
+def references(compact_json: Column) -> Column:
+    """The distinct strings given as `$ref` anywhere inside JSON text that Spark has printed."""
+    literals = F.regexp_extract_all(compact_json, F.lit(rf'[{{,]"\$ref":({J.STRING_PATTERN})'))
+    listed = text.join("[", F.array_join(F.array_distinct(literals), ","), "]")
+    return or_empty(F.from_json(listed, "array<string>"))
 
 
 def method_catalog(descriptions: DataFrame) -> DataFrame:
@@ -207,7 +211,7 @@ def description_problems(fetches: DataFrame) -> DataFrame:
             problems(
                 missing_root_field=count_absent(doc, "rootUrl", "servicePath"),
                 incomplete_method=count_methods(lambda spec: count_absent(spec, "id", "httpMethod", "path") > 0),
-                dangling_ref=F.array_size(F.array_except(references(doc), declared)),
+                dangling_ref=F.array_size(F.array_except(references(F.get_json_object("description", "$")), declared)),
                 bad_max_size=count_methods(
                     lambda spec: let(J.string(spec, "mediaUpload", "maxSize"), mime.is_unreadable_size)
                 ),

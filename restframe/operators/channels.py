@@ -77,7 +77,7 @@ def new_channels(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_replies(channels: DataFrame, replies: DataFrame) -> DataFrame:
+def update_channels(channels: DataFrame, replies: DataFrame) -> DataFrame:
     """Update channels from their watch replies (channel_id, body), and add whether each is `subscribed`.
 
     Members that are null, absent, mistyped or unknown change nothing.

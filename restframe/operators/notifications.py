@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restframe.functions import text, times
-from restframe.functions.arrays import let
 from restframe.plans.joins import lookup
 from restframe.plans.ordered import highest, lowest, with_earlier
 from restframe.plans.reduce import highest_by, lowest_by
@@ -36,18 +35,14 @@ def read_headers(deliveries: DataFrame, prefix: str = HEADER_PREFIX) -> DataFram
 
     `message_number` is null if it is unreadable.
     """
-
-    def fields(names):
-        values = F.reverse("headers.val")
-        return F.struct(
-            *(
-                F.get(values, F.array_position(names, (prefix + header).upper()).cast("int") - 1).alias(field)
-                for field, header in _HEADERS.items()
-            )
-        )
-
-    names = F.reverse(F.transform("headers.hdr", lambda name: F.upper(name)))
-    return deliveries.select("*", F.inline(F.array(let(names, fields)))).withColumns(
+    backwards = deliveries.selectExpr(
+        "*", "cast(reverse(headers.hdr) AS array<string COLLATE UTF8_LCASE>) AS _names", "reverse(headers.val) AS _values"
+    )
+    fields = (
+        F.get("_values", F.array_position("_names", prefix + header).cast("int") - 1).alias(field)
+        for field, header in _HEADERS.items()
+    )
+    return backwards.select(*deliveries.columns, F.inline(F.array(F.struct(*fields)))).withColumns(
         {
             "has_headers": F.expr(" AND ".join(f"{field} IS NOT NULL" for field in FIELDS)),
             "message_number": text.capture_long("message_number", r"\A([+-]?[0-9]{1,18})\z"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
 from restframe.functions import uris
-from restframe.functions.arrays import let, once
+from restframe.functions.arrays import once
 from restframe.plans.graphs import chain_positions
 from restframe.plans.lineage import pin
 from restframe.plans.reduce import highest_by
@@ -20,7 +20,7 @@ PAGE_KEYS = ["scan_id", "page_token"]
 
 def good_pages(pages: DataFrame, wrapped: Column | bool = False) -> DataFrame:
     """The pages that came with status 200 and a JSON object, with its unwrapped value as `page`."""
-    value = let(J.parse_object("body"), lambda body: J.unwrap(body, F.lit(wrapped)))
+    value = J.unwrap(J.parse_object("body"), wrapped)
     return pages.where("status = 200").withColumn("page", once(value)).where("page IS NOT NULL")
 
 
@@ -44,7 +44,7 @@ def audit_chains(pages: DataFrame, wrapped: Column | bool = False) -> DataFrame:
     `ending` is 'complete', 'loop', or the trouble with the page the chain points to: 'unrecorded',
     'failed' or 'undecodable'.
     """
-    value = let(J.parse_object(F.when(F.col("status") == 200, F.col("body"))), lambda body: J.unwrap(body, F.lit(wrapped)))
+    value = F.when(F.col("status") == 200, J.unwrap(J.parse_object("body"), wrapped))
     # Were a chain to stop at a good page, it could only be because it had been there before.
     ending_here = (
         F.when(F.col("page").isNotNull(), "loop").when(F.col("status") == 200, "undecodable").otherwise("failed")

@@ -118,7 +118,7 @@ def with_decoded(responses: DataFrame) -> DataFrame:
         .when(F.col("status") == 204, "empty")
         .when(~F.col("has_response"), "raw")
     )
-    value = let(J.parse("body"), lambda body: J.unwrap(body, F.col("data_wrapper")))
+    value = J.unwrap(J.parse("body"), F.col("data_wrapper"))
     kind = F.coalesce(other_kind, F.when(F.col("value").isNull(), "invalid").otherwise("json"))
     return responses.withColumn("value", once(F.when(other_kind.isNull(), value))).withColumn("kind", kind)
 

@@ -15,6 +15,7 @@ from restframe.functions import text
 from restframe.functions.arrays import let, once, unfold
 from restframe.operators.catalog import VERSION_KEYS, readable_fetches, references, with_method_specs
 from restframe.plans.joins import lookup
+from restframe.plans.lineage import pin
 from restframe.plans.reduce import first_few
 from restframe.plans.tasks import Record, map_rows
 
@@ -37,7 +38,7 @@ def schema_fields(descriptions: DataFrame) -> DataFrame:
     A `$ref` that is unknown, or that names a schema already being expanded, is cut off as a variant.
     Each schema's own fields are listed once and joined to every place where it is mounted.
     """
-    flattened = descriptions.select(*VERSION_KEYS, once(_schema_nodes("description")).alias("nodes"))
+    flattened = pin(descriptions.select(*VERSION_KEYS, _schema_nodes("description").alias("nodes")))
     own_fields = flattened.select(*VERSION_KEYS, F.inline("nodes")).where("ref IS NULL")
     links = flattened.select(
         *VERSION_KEYS,
@@ -120,9 +121,9 @@ def _with_graph(descriptions: DataFrame, *kept: str) -> DataFrame:
 
     def use(method: Column) -> Column:
         bodies = F.array(J.get(method.spec, "request"), J.get(method.spec, "response"))
-        return F.struct(method.accessor.alias("accessor"), references(bodies).alias("names"))
+        return F.struct(method.accessor.alias("accessor"), references(F.to_json(bodies)).alias("names"))
 
-    graph = F.transform_values(J.members("doc", "schemas"), lambda _, schema: references(schema))
+    graph = F.transform_values(J.members("doc", "schemas"), lambda _, schema: references(F.to_json(schema)))
     return with_method_specs(descriptions).select(
         *VERSION_KEYS, *kept, graph.alias("graph"), F.transform("specs", use).alias("uses")
     )
@@ -142,7 +143,7 @@ def schema_usage(descriptions: DataFrame) -> DataFrame:
     """Per schema: how many it reaches, which cycle it is part of, and how many methods depend on it."""
 
     def summarise(description: Record) -> Iterator[Record]:
-        graph = dict(description["graph"] or ())
+        graph = description["graph"] or {}
         reach = {name: _distances(graph, targets).keys() & graph.keys() for name, targets in graph.items()}
         users = Counter(name for use in description["uses"] for name in _distances(graph, use["names"]))
         for name, reached in reach.items():
@@ -163,7 +164,7 @@ def schema_change_impact(fetches: DataFrame) -> DataFrame:
     """The methods that reach a schema which differs between a version's last two readable fetches."""
 
     def impact(description: Record) -> Iterator[Record]:
-        graph, changed = dict(description["graph"] or ()), set(description["changed"])
+        graph, changed = description["graph"] or {}, set(description["changed"])
         for use in description["uses"]:
             hits = [(steps, name) for name, steps in _distances(graph, use["names"]).items() if name in changed]
             if hits:

@@ -24,6 +24,23 @@ def with_size(objects: DataFrame) -> DataFrame:
     return objects.withColumn("size_bytes", F.octet_length("payload").cast("bigint"))
 
 
+def files_as_objects(files: DataFrame, method_id: str, chunk_size: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Rows of `read_media_files` as objects to upload. Files of more than one chunk go in a session."""
+    return files.select(
+        F.xxhash64("path", "sha256").alias("object_id"),
+        F.lit(method_id).alias("method_id"),
+        "file_name",
+        "mime_type",
+        (F.col("content").isNull() | (F.col("size_bytes") > chunk_size)).alias("resumable"),
+        F.lit(True).alias("size_known"),
+        F.lit(chunk_size).cast("bigint").alias("chunk_size"),
+        F.to_json(F.struct(F.col("file_name").alias("name"))).alias("metadata"),
+        F.col("content").alias("payload"),
+        "path",
+        "size_bytes",
+    )
+
+
 def upload_mode() -> Column:
     return F.expr("CASE WHEN resumable THEN 'resumable' WHEN metadata IS NULL THEN 'media' ELSE 'multipart' END")
 

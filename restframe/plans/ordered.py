@@ -3,6 +3,8 @@
 A plain window sorts each key in a single task. Here the rows are range-partitioned by key and order into
 slices of about equal size, so a hot key spans many slices. Each slice is worked on alone and then
 corrected by a summary of the slices before it. A key has at most one summary row per slice.
+
+Range boundaries come from a sample, so the slices are stored before anything depends on them.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +12,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from restframe.functions.arrays import ColumnOrName
@@ -42,7 +44,7 @@ def with_earlier(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Running
 ) -> DataFrame:
     """Add a column per measure that aggregates the key's rows before this one."""
-    sliced = _slice(rows, keys, order)
+    sliced = pin(_in_slices(rows, keys, order))
     summaries = sliced.groupBy("_slice", *keys).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
@@ -70,7 +72,8 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
     """Number each key's rows from 0. Without keys, all rows are numbered together."""
-    sliced = _slice(rows, keys, order)
+    in_order = _in_slices(rows, keys, order).sortWithinPartitions(*keys, *order)
+    sliced = pin(in_order.withColumn("_row", F.monotonically_increasing_id()))
     summaries = sliced.groupBy("_slice", *keys).agg(F.min("_row").alias("first"), F.count("*").alias("n"))
     shift = F.zeroifnull(F.sum("n").over(_before(keys, ["_slice"]))) - F.col("first")
     shifts = summaries.select("_slice", *keys, shift.alias("_shift"))
@@ -78,13 +81,11 @@ def with_position(
     return _join_slices(sliced, shifts, keys).select(*rows.columns, position.alias(name))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are stored before anything depends on them."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return pin(in_order.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
 
 
-def _before(keys: Sequence[str], order: Sequence[ColumnOrName]):
+def _before(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

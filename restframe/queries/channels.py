@@ -44,11 +44,16 @@ def subscribe_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def renew_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep, renew, replace, stop or forget each subscription."""
+def update_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole channel table, updated from the watch replies that have already landed."""
     stored = load(spark, data_dir, "watch_channels")
     replies = recordings.watch_replies(stored, load(spark, data_dir, "call_attempts").where("status = 200"))
-    subscribed = channels.merge_replies(channels.as_channels(stored), replies.select("channel_id", "body"))
+    return channels.update_channels(channels.as_channels(stored), replies.select("channel_id", "body"))
+
+
+def renew_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep, renew, replace, stop or forget each subscription."""
+    subscribed = update_channels(spark, data_dir)
     decided = jobs.renew_channels(subscribed, WATCH_FILE, scratch_folder(spark, "renewals"), AS_OF)
     return decided.select("channel_id", "resource_id", "expiration_ms", "action")
 

@@ -1,7 +1,6 @@
 """What the ready-made queries share."""
 
 from datetime import datetime
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +26,3 @@ def of_methods(rows: DataFrame, *method_ids: str) -> DataFrame:
 def object_of(**types: str) -> dict:
     """The definition of an object whose members have these scalar types."""
     return {"type": "object", "properties": {name: {"type": declared} for name, declared in types.items()}}
-
-
-def equivalent_sql(query: str) -> str:
-    """A DuckDB statement that gives the same rows as a query, over views named after the tables."""
-    return (resources.files("restframe.queries") / "sql" / f"{query}.sql").read_text()

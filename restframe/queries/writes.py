@@ -34,6 +34,12 @@ def unpack_batch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.reply_parts(replies).drop("received_at")
 
 
+def correlate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batched call with the part of the landed replies that answers it."""
+    calls = load(spark, data_dir, "api_calls").where("batch_id IS NOT NULL").select("call_id", *batching.ANSWER_KEYS)
+    return batching.correlate_batches(calls, load(spark, data_dir, "batch_replies"))
+
+
 def write_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every batched call."""
     ledger = jobs.write_collection(

@@ -23,9 +23,10 @@ def _headers(columns: dict[str, str]) -> Column:
     return F.map_from_arrays(F.lit(list(columns)), values).alias("headers")
 
 
-def replay_attempts(attempts: DataFrame) -> Replay:
-    """Answer each `call_id` with its recorded attempts, number by number."""
-    recording = _recording(attempts, F.col("call_id"), F.col("attempt"), "sent_at", "phrase", "fault", _body())
+def replay_attempts(attempts: DataFrame, retries: int) -> Replay:
+    """Answer each `call_id` with its recorded attempts, number by number, as far as a retry limit can ask."""
+    wanted = attempts.where(F.col("attempt") <= retries)
+    recording = _recording(wanted, F.col("call_id"), F.col("attempt"), "sent_at", "phrase", "fault", _body())
     return Replay(recording.distinct(), match="attempt")
 
 

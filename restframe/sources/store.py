@@ -54,6 +54,10 @@ class Table:
         """Make these rows the whole table and return them as stored."""
         return self._write(rows, "full")
 
+    def compact(self) -> None:
+        """Fold all segments into one."""
+        self.replace(self.read())
+
     def segments(self) -> list[str]:
         """The folders that make up the table now, oldest first. All older ones may be deleted."""
         live = []
@@ -110,9 +114,6 @@ class MergedTable(Table):
         """Merge rows into the table and return what this call stored."""
         return self._add(self._merge(rows), label)
 
-    def compact(self) -> None:
-        self.replace(MergedTable.read(self))
-
     def _add(self, merged: DataFrame, label: str | None) -> DataFrame:
         stored = self.append(merged, label)
         segments = self.segments()
@@ -142,6 +143,9 @@ class KeyedTable(MergedTable):
         stored = self._add(changes.withColumn("_version", F.lit(self._next_number())), label)
         return stored.where("NOT _removed").drop("_version", "_removed")
 
+    def compact(self) -> None:
+        self.replace(super().read().where("NOT _removed"))
+
     def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the only rows of some groups. `groups` holds values of some of the key columns."""
         gone = self.read(groups).join(rows, self.keys, "left_anti") if self.exists() else None

@@ -1,6 +1,6 @@
 """Change feeds: polling them as a stream, and keeping a mirror current from their pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
@@ -33,12 +33,13 @@ def read_changes(
     start_of_feed = {"page_no": 0, "page_token": "", "taken": 0}
 
     def poll(_: DataFrame, label: str) -> None:
-        if positions.exists():
+        polled_before = positions.exists()
+        if polled_before:
             current = feeds.join(positions.read(), "scan_id", "left").fillna(start_of_feed)
         else:
             current = feeds.withColumns({name: F.lit(value) for name, value in start_of_feed.items()})
         fetched = pages.append(fetch_pages(current, [method], transport, retries, pages_per_poll), label)
-        if len(pages.segments()) > 1:
+        if polled_before:
             fetched = _without_revisits(fetched, pages.read())
         good = good_pages(fetched.select(*PAGE_KEYS, "page_no", "next_token", "status", "body"), method.data_wrapper)
 
@@ -79,7 +80,7 @@ def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: Definition,
     def newest(rows: DataFrame) -> DataFrame:
         return highest_by(rows, ["file_id"], "change_id", "removed", *PAGE_KEYS, "item_pos")
 
-    def as_file(value):
+    def as_file(value: Column) -> Column:
         return typed.decode(value, resource, {}).alias("file")
 
     changes = items.explode_array(good_pages(pages), "changes").select(

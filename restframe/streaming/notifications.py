@@ -112,9 +112,9 @@ def track_fetch_lag(deliveries: DataFrame, fetches: DataFrame, channels: Channel
     def write(batch: DataFrame, label: str) -> None:
         known = channels().select("channel_id", F.lit(True).alias("is_known"))
         valid = lookup(batch, known, ["channel_id"]).where("is_known OR call_id IS NOT NULL")
-        new = timeline.append(valid.drop("channel_id", "is_known"), label)
-        nearby = new
-        if len(timeline.segments()) > 1:
+        has_history = timeline.exists()
+        nearby = new = timeline.append(valid.drop("channel_id", "is_known"), label)
+        if has_history:
             stretch = timeline.read().where(spanned_by(new, "at", margin_s=within_s))
             nearby = lookup(stretch, new.select("resource_id").distinct(), ["resource_id"], "left_semi")
         table.upsert(rules.match_fetches(nearby.where("call_id IS NULL").drop("call_id"), nearby.where("call_id IS NOT NULL"), within_s), label)

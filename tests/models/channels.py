@@ -1,3 +1,4 @@
+import json
 import re
 from collections import namedtuple
 from itertools import groupby
@@ -52,11 +53,21 @@ def new_channels(t):
             yield file_id, held.account_id, "web_hook", "https://hooks.example/files", token, expiration
 
 
-def subscribe_channels(t):
-    for channel, reply, expiration in _replied(t):
-        own = {"type": "web_hook", "address": channel.address, "token": channel.token, "resourceId": "", "resourceUri": ""}
+def update_channels(t):
+    for c, reply, expiration in _replied(t):
+        own = {"type": "web_hook", "address": c.address, "token": c.token, "resourceId": "", "resourceUri": ""}
         values = [value if dig(reply, name, str) is None else reply[name] for name, value in own.items()]
-        yield channel.channel_id, reply is not None, *values[:3], expiration, *values[3:]
+        params = c.params if dig(reply, "params", dict) is None else _compact(reply["params"])
+        yield c.channel_id, c.account_id, c.file_id, *values[:3], expiration, params, *values[3:], reply is not None
+
+
+def _compact(value):
+    return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+
+
+def subscribe_channels(t):
+    for channel_id, _, _, *settings, _, resource_id, resource_uri, subscribed in update_channels(t):
+        yield channel_id, subscribed, *settings, resource_id, resource_uri
 
 
 def renew_channels(t):

@@ -75,7 +75,7 @@ def stream_write_queue(t):
 def stream_batch_ledger(t):
     ledger = {}
     for reply in sorted(t.batch_replies, key=lambda reply: reply.round_no):
-        for request_id, (status, _) in (answers_of(reply) or {}).items():
+        for request_id, (status, *_) in (answers_of(reply) or {}).items():
             outcome = "ok" if status < 300 else "resend" if (status, reply.round_no) == (401, 1) else "error"
             ledger[reply.batch_id, request_id] = reply.round_no, reply.received_at, status, outcome
     return ((*key, *entry) for key, entry in ledger.items())

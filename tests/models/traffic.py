@@ -1,4 +1,5 @@
 from bisect import bisect_right
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
@@ -91,3 +92,9 @@ def etag_savings(t):
         series = grouped(own, lambda a: (a.method_id, a.resource_id), lambda a: (a.sent_at, a.call_id, a.attempt))
         same = [b for rows in series.values() for a, b in pairwise(rows) if b.etag is not None and a.etag == b.etag]
         yield account_id, len(own), len(same), _n_bytes(own), _n_bytes(same)
+
+
+def hot_resources(t):
+    counts = Counter(a.resource_id for a in t.call_attempts if a.resource_id is not None)
+    leaders = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:20]
+    return ((place, *entry, counts.total()) for place, entry in enumerate(leaders, 1))

@@ -87,11 +87,11 @@ def unpack_batch_replies(t):
 
 def answers_of(reply):
     parts = parts_of(reply)
-    return None if parts is None else {p[0]: (p[1], p[3]) for p in parts if p[0] is not None and p[1] is not None}
+    return None if parts is None else {p[0]: p[1:] for p in parts if p[0] is not None and p[1] is not None}
 
 
 def _answered_calls(t):
-    """Each batched call, its batch's replies by round number, and its (status, body) in each of the two."""
+    """Each batched call, its batch's replies by round number, and its answer in each of the two."""
     replies = grouped(t.batch_replies, lambda reply: reply.batch_id)
     for batch_id, calls in _batches(t).items():
         answers = {reply.round_no: answers_of(reply) for reply in replies.get(batch_id, [])}
@@ -99,15 +99,20 @@ def _answered_calls(t):
             yield call, answers, *((answers.get(n) or {}).get(call.request_id) for n in (1, 2))
 
 
-def write_collection(t):
+def correlate_batches(t):
     for call, answers, first, second in _answered_calls(t):
+        key = call.call_id, call.batch_id, call.request_id
         if first is None:
             outcome = "unsent" if 1 not in answers else "batch_failed" if answers[1] is None else "missing"
-            yield call.call_id, call.batch_id, None, None, outcome, None
-            continue
-        round_no, (status, body) = (2, second) if first[0] == 401 and second else (1, first)
-        result = ("ok", dig(parse(body), "id", str)) if status < 300 else ("error", None)
-        yield call.call_id, call.batch_id, round_no, status, *result
+            yield *key, None, None, None, None, outcome
+        else:
+            round_no, answer = (2, second) if first[0] == 401 and second else (1, first)
+            yield *key, round_no, *answer, "ok" if answer[0] < 300 else "error"
+
+
+def write_collection(t):
+    for call_id, batch_id, _, round_no, status, _, body, outcome in correlate_batches(t):
+        yield call_id, batch_id, round_no, status, outcome, dig(parse(body), "id", str) if outcome == "ok" else None
 
 
 def redo_unauthorized(t):

@@ -208,6 +208,7 @@ class Awkward(random.Random):
         expiration = self.one(0, -5, "17", "1" * 19, " 17", 1741996800000, 1741996800001, "1742083200000", 1742083200001)
         owner = {"displayName": "Ann", "plan": "", "quotaBytes": 5, "id": "x", "revision": 3, "reading": 1.5}
         body = self.partly(**owner, resourceId="r", resourceUri="u", token="", expiration=expiration)
+        body |= self.subset({"params": self.one({"ttl": "60"}, {}, None, "none")})
         return self.mostly(body, {"data": body}, {"data": None}, {"data": [1]})
 
     def call_attempts(self):
