@@ -17,6 +17,11 @@ def is_transient() -> Column:
     return F.expr("status IS NULL OR status = 429 OR status >= 500")
 
 
+def error_object(body: Column) -> Column:
+    """The `error` member of a parsed body, or of its first element if the body is an array."""
+    return F.coalesce(J.get(body, "error"), F.try_variant_get(body, "$[0].error", "variant"))
+
+
 def error_reason() -> Column:
     """The body's error.status or, without one, the reason of its first listed error."""
 

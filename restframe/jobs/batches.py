@@ -126,7 +126,7 @@ def export_rows(
     `arguments` fill the method's path. Rows that lack one go to `quarantine`. Returns all rows, with their
     `uri`, `request_id` and `batch_key`, which are null for those. A rerun gives the same batches.
     """
-    addressed = rows.withColumn("uri", uris.expand(method.url_template + "?alt=json", arguments))
+    addressed = rows.withColumn("uri", method.address(arguments))
     is_addressed = F.concat(*(value.cast("string") for value in arguments.values()), F.lit("")).isNotNull()
     members = batching.cut_into_batches(addressed.where(is_addressed), [], [key]).withColumns(
         {

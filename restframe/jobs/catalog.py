@@ -14,7 +14,7 @@ from restframe.operators.catalog import VERSION_KEYS
 from restframe.plans.lineage import pin
 from restframe.plans.reduce import highest_by
 from restframe.protocol import CACHE_MAX_AGE_S
-from restframe.sources.store import KeyedTable, publish, together
+from restframe.sources.store import KeyedTable, Table, together
 
 
 class Catalog(NamedTuple):
@@ -73,23 +73,22 @@ def refresh_description_cache(fetches: DataFrame, output: str, as_of: datetime,
     fresh, `body`.
     """
     spark = fetches.sparkSession
-    cache = KeyedTable(spark, f"{output}/cache", VERSION_KEYS)
-    cached = cache.read() if cache.exists() else None
+    cache, refetch = KeyedTable(spark, f"{output}/cache", VERSION_KEYS), Table(spark, f"{output}/refetch")
 
     cacheable = (F.col("fetched_at") <= times.moment(as_of)) & (F.col("status") < 300) & J.parse("body").isNotNull()
     entry = F.when(cacheable, F.struct("fetch_id", F.col("fetched_at").alias("stored_at"), "body"))
     candidates = fetches.select(*VERSION_KEYS, F.inline(F.array(entry)))
-    if cached is not None:
-        candidates = candidates.unionByName(cached)
+    for earlier in (table.read() for table in (cache, refetch) if table.exists()):
+        candidates = candidates.unionByName(earlier, allowMissingColumns=True)
     state = times.freshness("stored_at", as_of, max_age_s)
     judged = candidates.withColumns({"state": state, "body": F.when(state == "fresh", F.col("body"))})
-    entries = pin(highest_by(judged, VERSION_KEYS, "stored_at", "fetch_id"))
+    entries = pin(highest_by(judged, VERSION_KEYS, "stored_at", "fetch_id", F.isnotnull("body")))
 
-    fresh, expired = entries.where("state = 'fresh'").drop("state"), entries.where("state != 'fresh'").drop("body")
-    if cached is None:
-        update = partial(cache.upsert, fresh)
+    expired = refetch.replace(entries.where("body IS NULL").drop("body"))
+    fresh = entries.where("body IS NOT NULL").drop("state")
+    if cache.exists():
+        new = fresh.join(cache.read(), [*VERSION_KEYS, "fetch_id"], "left_anti")
+        cache.upsert(new, remove=cache.read(expired.select(*VERSION_KEYS)))
     else:
-        new = fresh.join(cached, [*VERSION_KEYS, "fetch_id"], "left_anti")
-        update = partial(cache.upsert, new, remove=cached.join(expired, VERSION_KEYS, "left_semi"))
-    together(spark, update, partial(publish, output, refetch=expired))
+        cache.upsert(fresh)
     return entries

@@ -38,7 +38,7 @@ def _watch_requests(channels: DataFrame, watch: Method) -> DataFrame:
     return channels.select(
         "channel_id",
         F.lit(watch.verb).alias("verb"),
-        uris.expand(watch.url_template + "?alt=json", arguments).alias("uri"),
+        watch.address(arguments).alias("uri"),
         json_headers(F.col("channel_id")).alias("headers"),
         rules.watch_body().alias("body"),
     )

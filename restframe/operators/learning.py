@@ -4,6 +4,7 @@ Each is fitted with a fixed number of aggregations, so it needs no iteration and
 any cluster. `attempts` has the columns of the `call_attempts` table, and may hold exact copies of rows.
 """
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ from restframe.plans.lineage import pin
 
 PLACEHOLDER = "<*>"
 
-# Parts of a message that are variable on sight: quoted text, and any word that holds a digit.
-_QUOTED = r"""(?<!\w)(?:'[^']*'|"[^"]*")(?!\w)"""
-_WITH_DIGIT = r"(?<![\w-])(?=[\w-]*[0-9])[\w-]+"
+# Parts of a message that are variable on sight: quoted text, paths and addresses, and words with a digit.
+_OBVIOUS_VARIABLES = (
+    r"""(?<!\w)(?:'[^']*'|"[^"]*")(?!\w)""",
+    r"(?<!\S)(?=\S*[/@]\w)\S+",
+    r"(?<![\w-])(?=[\w-]*[0-9])[\w-]+",
+)
 
 # Features of a retry, from the most to the least telling. Each level refines the one before it.
 _FEATURE_LEVELS = (["symptom"], ["symptom", "health"], ["symptom", "health", "stage"])
@@ -108,53 +112,59 @@ def traffic_forecast(attempts: DataFrame, cutoff: datetime, training_days: int =
     )
 
 
-def error_templates(attempts: DataFrame, min_variants: int = 3) -> DataFrame:
+def error_templates(attempts: DataFrame, min_variants: int = 3, passes: int = 2) -> DataFrame:
     """The recurring templates behind error messages, with how often and when each was seen.
 
-    Numbers, ids and quoted text are masked first. Then a word is taken to be a variable if at least
-    `min_variants` messages are the same but for that word. Messages are compared through a hash of their
-    other words, so the work is linear in the text and no pairs are formed.
+    Numbers, ids, paths and quoted text are masked first. Then a word is taken to be a variable if at least
+    `min_variants` templates are the same but for that word. Merged templates can reveal further variables,
+    which later `passes` find.
     """
-
-    def message_of(body: Column) -> Column:
-        error = F.coalesce(J.get(body, "error"), F.try_variant_get(body, "$[0].error", "variant"))
-        return text.strip(J.string(error, "message"))
-
-    errors = attempts.where("status >= 300").withColumn("message", once(let(J.parse("body"), message_of)))
-    masked = F.regexp_replace(F.regexp_replace("message", f"(?U){_QUOTED}|{_WITH_DIGIT}", PLACEHOLDER), r"\s+", " ")
-    shapes = pin(
-        each_once(errors.where("message != ''"), "status", "sent_at", "message")
-        .groupBy(masked.alias("shape"), "status")
-        .agg(
-            F.count("*").alias("n_errors"),
-            F.min("sent_at").alias("first_seen"),
-            F.max("sent_at").alias("last_seen"),
-            F.min("message").alias("example"),
-        )
-        .withColumn("shape_id", F.md5("shape"))
+    message = let(replies.error_object(J.parse("body")), lambda error: text.strip(J.string(error, "message")))
+    errors = attempts.where("status >= 300").withColumn("message", once(message)).where("message != ''")
+    masked = F.regexp_replace("message", "(?U)" + "|".join(_OBVIOUS_VARIABLES), PLACEHOLDER)
+    templates = each_once(errors, "status", "sent_at", "message").select(
+        F.regexp_replace(masked, r"\s+", " ").alias("template"),
+        "status",
+        F.lit(1).alias("n_errors"),
+        F.col("sent_at").alias("first_seen"),
+        F.col("sent_at").alias("last_seen"),
+        F.col("message").alias("example"),
     )
+    for _ in range(passes):
+        templates = _generalize(pin(_merge_templates(templates)), min_variants)
+    return _merge_templates(templates)
 
-    # XOR-ing a word's hash out of the hash of all words leaves a fingerprint of its context.
-    hashes = F.transform(F.split("shape", " "), lambda word, position: F.xxhash64(word, position))
-    hashed = shapes.select("shape_id", "shape").distinct().select("shape_id", once(hashes).alias("hashes"))
-    long_enough = hashed.where(F.array_size("hashes") > 2)
-    fingerprinted = long_enough.withColumn("whole", once(F.expr("aggregate(hashes, 0L, (sum, hash) -> sum ^ hash)")))
-    words = fingerprinted.select("shape_id", "whole", F.posexplode("hashes").alias("position", "hash")).selectExpr(
-        "shape_id", "position", "whole ^ hash AS context"
-    )
-    slots = words.groupBy("context", "position").count().where(F.col("count") >= min_variants)
-    variables = lookup(words, slots, ["context", "position"], "left_semi").groupBy("shape_id").agg(
-        F.collect_list("position").alias("variable")
-    )
 
-    generalised = F.transform(
-        F.split("shape", " "), lambda word, position: F.when(F.array_contains("variable", position), PLACEHOLDER).otherwise(word)
-    )
-    templated = shapes.join(variables, "shape_id", "left").withColumn("template", F.array_join(generalised, " "))
-    return templated.groupBy("template", "status").agg(
+def _merge_templates(templates: DataFrame) -> DataFrame:
+    placeholder = re.escape(PLACEHOLDER)
+    without_runs = F.regexp_replace("template", f"{placeholder}(?: {placeholder})++", PLACEHOLDER)
+    return templates.groupBy(without_runs.alias("template"), "status").agg(
         F.sum("n_errors").alias("n_errors"),
-        F.count("*").alias("n_variants"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min("example").alias("example"),
     )
+
+
+def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Mask the words that vary within one context, in templates of three words or more.
+
+    XOR-ing a word's hash out of the hash of all words leaves a fingerprint of its context. So the work is
+    linear in the text, and no pairs of messages are formed.
+    """
+    words = F.split("template", " ")
+    named = templates.withColumn("template_id", F.md5("template"))
+    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
+    contexts = (
+        named.select("template_id", once(hashes).alias("hashes"))
+        .where(F.array_size("hashes") > 2)
+        .withColumn("whole", once(F.expr("aggregate(hashes, 0L, (so_far, each) -> so_far ^ each)")))
+        .select("template_id", "whole", F.posexplode("hashes").alias("position", "own"))
+        .selectExpr("template_id", "position", "whole ^ own AS context")
+        .distinct()
+    )
+    slots = contexts.groupBy("context", "position").count().where(F.col("count") >= min_variants)
+    in_slots = lookup(contexts, slots, ["context", "position"], "left_semi")
+    variables = in_slots.groupBy("template_id").agg(F.collect_list("position").alias("variable"))
+    general = F.transform(words, lambda word, at: F.when(F.array_contains("variable", at), PLACEHOLDER).otherwise(word))
+    return named.join(variables, "template_id", "left").withColumn("template", F.array_join(general, " "))

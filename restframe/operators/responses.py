@@ -51,11 +51,7 @@ def error_report(body: Column, phrase: Column) -> Column:
             F.to_json(details).alias("details_json"),
         )
 
-    def from_value(value: Column) -> Column:
-        error = F.coalesce(J.get(value, "error"), F.try_variant_get(value, "$[0].error", "variant"))
-        return let(error, lambda found: report(value, found))
-
-    return let(J.parse(body), from_value)
+    return let(J.parse(body), lambda value: let(replies.error_object(value), lambda error: report(value, error)))
 
 
 def dead_letters(attempts: DataFrame) -> DataFrame:

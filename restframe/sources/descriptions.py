@@ -3,21 +3,23 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
-from restframe.functions import text
+from restframe.functions import text, uris
+from restframe.functions.typed import Definition
 from restframe.operators.catalog import VERSION_KEYS, method_catalog
 
-Definition = Mapping[str, Any]
-
 
 @dataclass(frozen=True)
 class Method:
-    """What a job must know about one method before it can build its plan."""
+    """What a job must know about one method before it can build its plan.
+
+    `find_methods` takes it from a description, but it can also be written by hand. `response` is the
+    schema of the JSON that the method returns, or None if it returns none.
+    """
 
     method_id: str
     url_template: str
@@ -28,13 +30,18 @@ class Method:
     request_token: str | None = "pageToken"
     response_token: str | None = "nextPageToken"
     items_field: str | None = None
-    response: Definition = field(default_factory=dict)
+    response: Definition | None = field(default_factory=dict)
     schemas: Mapping[str, Definition] = field(default_factory=dict)
 
-    def properties(self, definition: Definition) -> Mapping[str, Definition]:
+    def address(self, arguments: Mapping[str, Column]) -> Column:
+        """The URI of a call with these path arguments; null if one of them is."""
+        return uris.expand(self.url_template + ("" if self.response is None else "?alt=json"), arguments)
+
+    def properties(self, definition: Definition | None) -> Mapping[str, Definition]:
         """The properties of a definition that is written inline or names a schema."""
-        resolved = self.schemas.get(definition["$ref"], {}) if "$ref" in definition else definition
-        return resolved.get("properties", {})
+        if definition and "$ref" in definition:
+            definition = self.schemas.get(definition["$ref"])
+        return (definition or {}).get("properties", {})
 
     def resource_fields(self) -> list[str]:
         """The response's properties that are arrays or maps of a named schema."""
@@ -76,16 +83,16 @@ def find_methods(descriptions: DataFrame, *method_ids: str) -> list[Method]:
 def collect_methods(catalog: DataFrame, descriptions: DataFrame) -> list[Method]:
     """Turn the rows of a catalog, already cut down to the methods of interest, into `Method`s."""
     schemas = J.get(F.try_parse_json("description"), "schemas", as_type="string")
-    plain = "method_id url_template verb data_wrapper token_in request_token response_token items_field".split()
-    rows = catalog.join(descriptions.select(*VERSION_KEYS, schemas.alias("schemas")), VERSION_KEYS).select(
-        *plain, F.to_json("parameters").alias("parameters"), F.col("response_schema").alias("response"), "schemas"
-    )
+    copied = "method_id url_template verb data_wrapper token_in request_token response_token items_field".split()
+    described = catalog.join(descriptions.select(*VERSION_KEYS, schemas.alias("schemas")), VERSION_KEYS)
     return [
         Method(
-            **{name: row[name] for name in plain},
-            **{name: json.loads(row[name] or "{}") for name in ("parameters", "response", "schemas")},
+            **{name: row[name] for name in copied},
+            parameters=json.loads(row.parameters),
+            response=json.loads(row.response_schema or "null"),
+            schemas=json.loads(row.schemas or "{}"),
         )
-        for row in rows.collect()
+        for row in described.selectExpr(*copied, "to_json(parameters) AS parameters", "response_schema", "schemas").collect()
     ]
 
 

@@ -25,7 +25,7 @@ _PAGE_FIELDS = """
 
 def plan_scans(rows: DataFrame, method: Method, scan_id: Column, arguments: Mapping[str, Column]) -> DataFrame:
     """One scan per row, as (scan_id, method_id, uri, request_body), with arguments taken from columns."""
-    scans = rows.withColumn("_uri", uris.expand(method.url_template + "?alt=json", arguments))
+    scans = rows.withColumn("_uri", method.address(arguments))
     for name, value in arguments.items():
         if name not in uris.variables(method.url_template):
             with_value = uris.with_query_value("_uri", F.lit(name), value.cast("string"))

@@ -5,10 +5,15 @@ import pytest
 from pyspark import cloudpickle
 
 import tests
+from restframe.operators.catalog import method_catalog
+from restframe.plans.lineage import pin
 from restframe.queries.index import all_queries
 from restframe.session import build_session
+from restframe.sources.store import Table
 from tests.support import awkward
-from tests.support.tables import Tables
+from tests.support.descriptions import PINNED
+from tests.support.services import Service
+from tests.support.tables import Tables, frame
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -65,3 +70,29 @@ def result_of(request, spark, datasets):
     with ThreadPoolExecutor(max_workers=6) as pool:
         finished = {pair: pool.submit(run, *pair) for pair in wanted}
     return lambda *pair: finished[pair].result() if pair in finished else run(*pair)
+
+
+@pytest.fixture(scope="session")
+def descriptions(spark):
+    return frame(spark, "pinned_services", PINNED)
+
+
+@pytest.fixture(scope="session")
+def methods(descriptions):
+    return pin(method_catalog(descriptions))
+
+
+@pytest.fixture
+def service(tmp_path):
+    return Service(tmp_path / "received")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored(spark, output):
+    """Read a table that a job wrote below `output`."""
+    return lambda name: Table(spark, f"{output}/{name}").read()

@@ -1,7 +1,7 @@
 """Reading tables as Python rows, and building small ones."""
 
 from collections import namedtuple
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,6 +45,20 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def call(call_id, method, body=None, batch=(None, None), account_id=1, **arguments):
+    """A row of `api_calls` for a method of the depot service. `batch` is (batch_id, request_id)."""
+    return {
+        "call_id": call_id,
+        "account_id": account_id,
+        "queued_at": START + timedelta(seconds=call_id),
+        "method_id": f"depot.{method}",
+        "args": [{"arg": name, "vals": [value]} for name, value in arguments.items()],
+        "body": body,
+        "batch_id": batch[0],
+        "request_id": batch[1],
+    }
+
+
 def write_table(path, name, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), path)
