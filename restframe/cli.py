@@ -128,12 +128,11 @@ def sync_snapshots(
     output: Output,
 ) -> DataFrame:
     """Prepare the fewest writes that turn one snapshot into the other."""
-    sides = (
+    before, after = (
         spark.read.parquet(path).selectExpr("file_id", f"'{side}' AS side", "account_id", "doc")
         for side, path in (("base", base), ("edited", edited))
     )
-    held = next(sides).union(next(sides))
-    return batches.sync_snapshots(held, collection_url, batch_url, output).groupBy("action").count()
+    return batches.sync_snapshots(before.union(after), collection_url, batch_url, output).groupBy("action").count()
 
 
 def upload_media(
@@ -152,7 +151,8 @@ def upload_media(
         objects = read_table(spark, "media_objects", source)
     transport = sending.transport(spark, "upload_log", recordings.replay_uploads)
     limit = math.inf if sending.replay else retries
-    return media.upload_media(objects, _methods(spark, descriptions), transport, output, limit).groupBy("outcome").count()
+    outcomes = media.upload_media(objects, _methods(spark, descriptions), transport, output, limit)
+    return outcomes.groupBy("outcome").count()
 
 
 def download_media(
@@ -165,7 +165,8 @@ def download_media(
     """Download objects range by range into files."""
     transport = sending.transport(spark, "download_log", recordings.replay_downloads)
     limit = math.inf if sending.replay else retries
-    return media.download_media(spark.read.parquet(downloads), transport, output, retries=limit).groupBy("state").count()
+    progress = media.download_media(spark.read.parquet(downloads), transport, output, retries=limit)
+    return progress.groupBy("state").count()
 
 
 def subscribe_channels(

@@ -14,7 +14,7 @@ from restframe.functions.arrays import let, or_empty, unfold
 
 def pointer(path: Column) -> Column:
     """A path of member names as a JSON Pointer (RFC 6901)."""
-    escaped = F.transform(path, lambda name: F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
+    escaped = F.transform(path, lambda name: F.regexp_replace(F.regexp_replace(name, "~", "~0"), "/", "~1"))
     return text.join("/", F.array_join(escaped, "/"))
 
 

@@ -12,6 +12,7 @@ from restframe.functions.arrays import let
 from restframe.operators import batching, snapshots
 from restframe.operators import requests as building
 from restframe.operators.responses import error_report
+from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
 from restframe.protocol import MAX_BATCH_CALLS
 from restframe.sources.calls import send_batches
@@ -35,7 +36,9 @@ def _as_members(calls: DataFrame, methods: DataFrame, *kept: str) -> DataFrame:
     return members.withColumn("batch_key", F.concat_ws(".", "batch_id", F.nullif(F.col("batch_no"), F.lit(0))))
 
 
-def write_collection(calls: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: int = 0) -> DataFrame:
+def write_collection(
+    calls: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: int = 0
+) -> DataFrame:
     """Send the calls that have a `batch_id`, batch by batch, and return the `ledger` of their outcomes.
 
     Raw replies land in `replies`, and a batch that has a usable one is never sent again. Calls answered
@@ -97,7 +100,7 @@ def sync_snapshots(held: DataFrame, collection_url: str, batch_uri: str, output:
     """
     writes = pin(snapshots.plan_writes(held))
     action = F.col("action")
-    address = F.when(action == "insert", collection_url).otherwise(text.join(collection_url, "/", uris.path_encode("file_id")))
+    address = F.concat_ws("/", F.lit(collection_url), F.when(action != "insert", uris.path_encode("file_id")))
     requests = batching.cut_into_batches(writes.where(action != "reject"), ["account_id"], ["file_id"]).withColumns(
         {
             "request_id": text.stable_uuid("file_id", "action", "body"),
@@ -108,7 +111,7 @@ def sync_snapshots(held: DataFrame, collection_url: str, batch_uri: str, output:
         }
     )
     rejects = writes.where(action == "reject")
-    unreadable = held.where("side IN ('base', 'edited')").join(rejects.select("file_id"), "file_id", "left_semi").distinct()
+    unreadable = lookup(held.where("side IN ('base', 'edited')"), rejects, ["file_id"], "left_semi").distinct()
     stored, _, _ = publish(
         output,
         requests=requests,
@@ -137,5 +140,7 @@ def export_rows(
             "headers": building.json_headers(F.col("body")),
         }
     )
-    _, refused = publish(output, batches=batching.batch_requests(members, "batch_no"), quarantine=rows.where(~is_addressed))
-    return members.select(*rows.columns, "uri", "request_id", "batch_key").unionByName(refused, allowMissingColumns=True)
+    batches = batching.batch_requests(members, "batch_no")
+    _, refused = publish(output, batches=batches, quarantine=rows.where(~is_addressed))
+    exported = members.select(*rows.columns, "uri", "request_id", "batch_key")
+    return exported.unionByName(refused, allowMissingColumns=True)

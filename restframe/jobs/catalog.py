@@ -57,15 +57,17 @@ def _newer_descriptions(fetches: DataFrame, versions: KeyedTable) -> DataFrame:
     latest = catalog.latest_descriptions(fetches).withColumn("digest", F.sha2("description", 256))
     if not versions.exists():
         return latest.withColumn("is_changed", F.lit(True))
-    known = versions.read().select(*VERSION_KEYS, F.struct("fetched_at", "fetch_id").alias("known_at"), F.col("digest").alias("known_digest"))
+    known = versions.read().selectExpr(*VERSION_KEYS, "struct(fetched_at, fetch_id) AS known_at", "digest AS known")
     return (
         latest.join(known, VERSION_KEYS, "left")
         .where("known_at IS NULL OR known_at < struct(fetched_at, fetch_id)")
-        .selectExpr(*latest.columns, "digest IS DISTINCT FROM known_digest AS is_changed")
+        .selectExpr(*latest.columns, "digest IS DISTINCT FROM known AS is_changed")
     )
 
 
-def refresh_description_cache(fetches: DataFrame, output: str, as_of: datetime, max_age_s: int = CACHE_MAX_AGE_S) -> DataFrame:
+def refresh_description_cache(
+    fetches: DataFrame, output: str, as_of: datetime, max_age_s: int = CACHE_MAX_AGE_S
+) -> DataFrame:
     """Keep the table `cache` to the descriptions that are fresh at `as_of`, and list the rest in `refetch`.
 
     A version's entry is its latest successful fetch of valid JSON, which a later failure never displaces.

@@ -35,12 +35,12 @@ def _store_new(channels: DataFrame, output: str) -> DataFrame:
 def _watch_requests(channels: DataFrame, watch: Method) -> DataFrame:
     """`watch` is the method that subscribes; every variable in its path stands for the watched file."""
     arguments = dict.fromkeys(uris.variables(watch.url_template), F.col("file_id"))
-    return channels.select(
+    return channels.withColumn("body", rules.watch_body()).select(
         "channel_id",
         F.lit(watch.verb).alias("verb"),
         watch.address(arguments).alias("uri"),
-        json_headers(F.col("channel_id")).alias("headers"),
-        rules.watch_body().alias("body"),
+        json_headers(F.col("body")).alias("headers"),
+        "body",
     )
 
 
@@ -52,7 +52,9 @@ def create_channels(wanted: DataFrame, stored: DataFrame, watch: Method, output:
     return created
 
 
-def subscribe_channels(channels: DataFrame, watch: Method, transport: Transport, output: str, retries: int = 0) -> DataFrame:
+def subscribe_channels(
+    channels: DataFrame, watch: Method, transport: Transport, output: str, retries: int = 0
+) -> DataFrame:
     """Store channels, subscribe all that are not yet subscribed, and merge the replies into `channels`.
 
     The replies land in `responses` first, so another run subscribes nothing twice. Channels that remain
@@ -65,9 +67,10 @@ def subscribe_channels(channels: DataFrame, watch: Method, transport: Transport,
     table = channel_table(channels.sparkSession, output)
     merged = table.upsert(rules.update_channels(waiting, answers.where("status = 200").select("channel_id", "body")))
     reason = "CASE WHEN attempt IS NULL THEN 'unsent' WHEN status = 200 THEN 'undecodable' ELSE 'refused' END"
-    message = error_report(F.col("body"), F.coalesce("phrase", "fault"))["message"]
+    message = error_report(F.col("body"), F.coalesce("phrase", "fault"))["message"].alias("message")
     failed = merged.where("NOT subscribed").join(answers, "channel_id", "left")
-    publish(output, failed_subscriptions=failed.select("channel_id", "file_id", F.expr(reason).alias("reason"), "status", message.alias("message")))
+    report = failed.select("channel_id", "file_id", F.expr(reason).alias("reason"), "status", message)
+    publish(output, failed_subscriptions=report)
     return table.read()
 
 
@@ -83,6 +86,7 @@ def renew_channels(
     successors = rules.successors(decided, as_of + lifetime)
     _store_new(successors, output)
     after = F.when(F.col("action") == "renew", rules.successor_id(as_of + lifetime))
-    stops = decided.where("action IN ('stop', 'renew')").select("channel_id", rules.stop_body().alias("body"), after.alias("after"))
+    stopping = decided.where("action IN ('stop', 'renew')")
+    stops = stopping.select("channel_id", rules.stop_body().alias("body"), after.alias("after"))
     publish(output, watch_requests=_watch_requests(successors, watch), stop_requests=stops)
     return decided

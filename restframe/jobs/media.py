@@ -18,7 +18,9 @@ from restframe.sources.store import Table, publish, together
 from restframe.sources.transport import Transport
 
 
-def upload_media(objects: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: float = 3) -> DataFrame:
+def upload_media(
+    objects: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: float = 3
+) -> DataFrame:
     """Screen objects, upload those admitted, and return each one's `outcome`, `requests` and `sent_bytes`.
 
     Refused objects go to `quarantine` with a reason, and every exchange to `transfer_log`. Another run
@@ -26,29 +28,20 @@ def upload_media(objects: DataFrame, methods: DataFrame, transport: Transport, o
     The outcome is 'rejected', 'pending', 'unfinished', 'failed' or 'done'.
     """
     spark = objects.sparkSession
-    reason = F.coalesce(uploads.policy_breach(F.col("mime_type")), F.when(~uploads.has_valid_chunk_size(), "bad_chunk_size"))
-    screened = uploads.with_policy(objects, methods).withColumn("reason", reason)
     log = Table(spark, f"{output}/transfer_log")
-
-    due = screened.where("reason IS NULL")
-    if log.exists():
-        history = uploads.upload_states(log.read()).join(uploads.upload_outcomes(log.read()), "object_id")
-        due = due.join(history, "object_id", "left").where("outcome IS NULL OR outcome = 'unfinished'")
-        due = due.withColumn("step_no", F.zeroifnull(F.col("last_step") + 1))
-    else:
-        due = due.withColumns({"step_no": F.lit(0), "session_uri": F.lit(None).cast("string")})
-    work = uploads.with_first_request(due).select(
-        *("object_id", "resumable", "size_known", "size_bytes", "chunk_size", "step_no", "session_uri"),
-        *("verb", "uri", "content_type", "boundary", "upload_type", "upload_length", "body"),
-        F.when(F.col("resumable"), F.col("payload")).alias("payload"),
-        *(["path"] if "path" in objects.columns else []),
-    )
-    summary = screened.select("object_id", "method_id", "file_name", uploads.upload_mode().alias("upload_mode"), "size_bytes", "reason")
-    _, (verdicts, _) = together(
-        spark,
-        partial(log.append, media.upload(work, transport, retries)),
-        partial(publish, output, objects=summary, quarantine=summary.where("reason IS NOT NULL")),
+    bad_chunk_size = F.when(~uploads.has_valid_chunk_size(), "bad_chunk_size")
+    reason = F.coalesce(uploads.policy_breach(F.col("mime_type")), bad_chunk_size)
+    screened = uploads.with_policy(objects, methods).withColumns(
+        {"reason": reason, "upload_mode": uploads.upload_mode()}
     )
+
+    def screen() -> DataFrame:
+        verdicts = pin(screened.select("object_id", "method_id", "file_name", "upload_mode", "size_bytes", "reason"))
+        publish(output, quarantine=verdicts.where("reason IS NOT NULL"))
+        return verdicts
+
+    exchanges = media.upload(_uploads_due(screened.where("reason IS NULL"), log), transport, retries)
+    verdicts, _ = together(spark, screen, partial(log.append, exchanges))
     return verdicts.join(uploads.upload_outcomes(log.read()), "object_id", "left").selectExpr(
         "object_id",
         "upload_mode",
@@ -59,6 +52,15 @@ def upload_media(objects: DataFrame, methods: DataFrame, transport: Transport, o
     )
 
 
+def _uploads_due(admitted: DataFrame, log: Table) -> DataFrame:
+    """The objects still to send, each with its next `step_no` and any stored `session_uri`."""
+    if not log.exists():
+        return admitted.withColumns({"step_no": F.lit(0), "session_uri": F.lit(None).cast("string")})
+    history = uploads.upload_states(log.read()).join(uploads.upload_outcomes(log.read()), "object_id")
+    due = admitted.join(history, "object_id", "left").where("outcome IS NULL OR outcome = 'unfinished'")
+    return due.withColumn("step_no", F.zeroifnull(F.col("last_step") + 1))
+
+
 def download_media(
     wanted: DataFrame, transport: Transport, output: str, chunk_size: int = DEFAULT_CHUNK_BYTES, retries: float = 3
 ) -> DataFrame:
@@ -69,29 +71,30 @@ def download_media(
     """
     spark = wanted.sparkSession
     chunks, written = Table(spark, f"{output}/chunks"), Table(spark, f"{output}/files")
-    untouched = wanted.selectExpr("download_id", "uri", "-1 AS step_no", "'partial' AS state", "0L AS held_bytes", "bigint(NULL) AS total_bytes")
+    untouched = wanted.selectExpr(
+        "download_id", "uri", "-1 AS step_no", "'partial' AS state", "0L AS held_bytes", "bigint(NULL) AS total_bytes"
+    )
 
     def progress() -> DataFrame:
-        landed = [chunks.read().select(*untouched.columns)] if chunks.exists() else []
-        return highest_by(untouched.union(*landed), ["download_id"], "step_no") if landed else untouched
+        if not chunks.exists():
+            return untouched
+        return highest_by(untouched.union(chunks.read().select(*untouched.columns)), ["download_id"], "step_no")
 
     due = progress().where("state = 'partial'").withColumn("step_no", F.col("step_no") + 1)
     chunks.append(media.download(due, transport, chunk_size, retries))
 
     # The row that finishes a download gives a block even without bytes, so an empty object gets its file.
-    blocks = chunks.read().where("content IS NOT NULL OR state = 'done'").select(
-        F.col("download_id").cast("string").alias("name"), "state", "first_byte", F.coalesce("content", F.lit(b"")).alias("content")
-    )
+    kept = chunks.read().where("content IS NOT NULL OR state = 'done'")
+    blocks = kept.selectExpr("string(download_id) AS name", "state", "first_byte", "coalesce(content, X'') AS content")
     unwritten = blocks.where("state = 'done'").select("name")
     if written.exists():
         unwritten = unwritten.join(written.read(), "name", "left_anti")
     written.append(write_files(lookup(blocks, unwritten, ["name"], "left_semi"), f"{output}/objects"))
 
     files = written.read().selectExpr("bigint(name) AS download_id", "path", "sha256")
-    fraction = F.zeroifnull(F.try_divide("held_bytes", "total_bytes"))
-    return progress().join(files, "download_id", "left").select(
-        "download_id", "state", "held_bytes", "total_bytes", fraction.alias("fraction"), "sha256", "path"
-    )
+    fraction = F.zeroifnull(F.try_divide("held_bytes", "total_bytes")).alias("fraction")
+    report = progress().join(files, "download_id", "left")
+    return report.select("download_id", "state", "held_bytes", "total_bytes", fraction, "sha256", "path")
 
 
 def assemble_media(log: DataFrame, output: str, block_bytes: int = downloads.BLOCK_BYTES) -> DataFrame:
@@ -108,7 +111,8 @@ def assemble_media(log: DataFrame, output: str, block_bytes: int = downloads.BLO
 
     complete = report.where("complete").select("download_id", "total_bytes")
     empty = complete.where("total_bytes = 0").selectExpr("*", "0L AS first_byte", "X'' AS content")
-    (objects,) = publish(output, objects=lookup(blocks.drop("covered"), complete, ["download_id"], "inner").unionByName(empty))
+    filled = lookup(blocks.drop("covered"), complete, ["download_id"], "inner")
+    (objects,) = publish(output, objects=filled.unionByName(empty))
     return report.join(downloads.checksums(objects), "download_id", "left")
 
 
@@ -120,7 +124,8 @@ def fetch_missing_ranges(
     Every range is a request of its own, so once one piece has told its size, even a single large object
     is fetched by many tasks.
     """
-    ranges = pin(downloads.missing_ranges(log, chunk_size).withColumn("range_id", F.concat_ws(" ", "download_id", "range_header")))
+    range_id = F.concat_ws(" ", "download_id", "range_header")
+    ranges = pin(downloads.missing_ranges(log, chunk_size).withColumn("range_id", range_id))
     requests = ranges.selectExpr(
         "range_id", "'GET' AS verb", "fetch_uri AS uri", "map('range', range_header) AS headers", "string(NULL) AS body"
     )

@@ -28,7 +28,7 @@ def cut_into_batches(
     if not 0 < size <= MAX_BATCH_CALLS:
         raise ValueError(f"a batch holds 1 to {MAX_BATCH_CALLS} calls")
     numbered = with_position(rows, keys, order, "_position")
-    return numbered.selectExpr("* EXCEPT (_position)", f"_position div {size} AS batch_no", f"int(_position % {size}) AS seq")
+    return numbered.selectExpr(*rows.columns, f"_position div {size} AS batch_no", f"int(_position % {size}) AS seq")
 
 
 def pack_requests(requests: DataFrame, run: str = "", size: int = MAX_BATCH_CALLS) -> DataFrame:
@@ -96,11 +96,11 @@ def assign_request_ids(calls: DataFrame, size: int = MAX_BATCH_CALLS) -> DataFra
     first_uses = batched.where("request_id IS NOT NULL").groupBy(*ANSWER_KEYS).agg(F.min("call_id").alias("call_id"))
     contenders = first_uses.unionByName(batched.where("request_id IS NULL"))
     candidates = first_few(contenders, ["batch_id", F.col("request_id").isNull()], [F.asc("call_id")], size)
-    accepted = pin(
-        map_groups(candidates, ["batch_id"], ["call_id"], admit, "call_id bigint, batch_id bigint, assigned_id string, seq int")
-    )
+    fields = "call_id bigint, batch_id bigint, assigned_id string, seq int"
+    accepted = pin(map_groups(candidates, ["batch_id"], ["call_id"], admit, fields))
     filled = accepted.where(F.col("seq") == size - 1).select("batch_id", F.col("call_id").alias("filled_by"))
-    verdict = "CASE WHEN seq IS NOT NULL THEN 'accepted' WHEN call_id > filled_by THEN 'batch_full' ELSE 'duplicate_id' END"
+    verdict = """
+        CASE WHEN seq IS NOT NULL THEN 'accepted' WHEN call_id > filled_by THEN 'batch_full' ELSE 'duplicate_id' END"""
     return (
         lookup(batched, filled, ["batch_id"])
         .join(accepted.drop("batch_id"), "call_id", "left")
@@ -147,8 +147,9 @@ def with_answers(calls: DataFrame, replies: DataFrame) -> DataFrame:
     answers = well_formed_parts(replies).groupBy(*ANSWER_KEYS).agg(
         *(F.max(F.when(belongs, answer)).alias(name) for name, belongs in sendings.items())
     )
+    is_usable = reply_problem().isNull()
     usable = replies.groupBy("batch_id").agg(
-        *(F.bool_or(F.when(belongs, reply_problem().isNull())).alias(f"{name}_usable") for name, belongs in sendings.items())
+        *(F.bool_or(F.when(belongs, is_usable)).alias(f"{name}_usable") for name, belongs in sendings.items())
     )
     return lookup(lookup(calls, usable, ["batch_id"]), answers, ANSWER_KEYS)
 
@@ -179,5 +180,10 @@ def correlate_batches(calls: DataFrame, replies: DataFrame) -> DataFrame:
         CASE WHEN first_usable IS NULL THEN 'unsent' WHEN NOT first_usable THEN 'batch_failed'
              WHEN answer IS NULL THEN 'missing' WHEN answer.status < 300 THEN 'ok' ELSE 'error' END"""
     return counted.withColumn("answer", F.expr("if(round_no = 2, second, first)")).select(
-        *calls.columns, "round_no", "answer.status", "answer.phrase", "answer.part_body", F.expr(outcome).alias("outcome")
+        *calls.columns,
+        "round_no",
+        "answer.status",
+        "answer.phrase",
+        "answer.part_body",
+        F.expr(outcome).alias("outcome"),
     )

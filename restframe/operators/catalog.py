@@ -6,6 +6,7 @@ their row, so reading a description takes no shuffle.
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _ROOT = f"""struct<
 _METHOD = f"""struct<
     id: string, httpMethod: string, path: string, parameters: {_RULES}, request: variant, response: variant,
     supportsMediaDownload: boolean, mediaUpload: map<string, variant>>"""
+_SIGNATURE = "struct<httpMethod: string, path: string, parameters: map<string, struct<required: boolean>>>"
 
 
 def _literal_rules(**rules: dict) -> str:
@@ -193,7 +195,7 @@ def parameter_catalog(methods: DataFrame) -> DataFrame:
 def description_problems(fetches: DataFrame) -> DataFrame:
     """Count each fetch's faults by kind: (fetch_id, problem, n). Sound fetches give no rows."""
 
-    def count_methods(is_faulty) -> Column:
+    def count_methods(is_faulty: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter("specs", lambda method: is_faulty(method.spec)))
 
     def count_absent(value: Column, *names: str) -> Column:
@@ -238,7 +240,7 @@ def method_changes(fetches: DataFrame) -> DataFrame:
     bodies = fetches.select(F.col("fetch_id").alias("side"), F.col("body").alias("description"))
     methods = with_method_specs(sides.join(bodies, "side")).select(*VERSION_KEYS, "fetch_id", "side", F.inline("specs"))
 
-    signature = J.get("spec", as_type="struct<httpMethod:string, path:string, parameters:map<string,struct<required:boolean>>>")
+    signature = J.get("spec", as_type=_SIGNATURE)
     is_new = F.col("side") == F.col("fetch_id")
     compared = methods.groupBy(*VERSION_KEYS, "fetch_id", "accessor").agg(
         F.first(F.when(~is_new, signature), ignorenulls=True).alias("old"),

@@ -69,12 +69,11 @@ def new_channels(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     follow from the rows, so a repeated run makes the same channels, and they avoid all stored ids.
     """
     unwatched = wanted.join(stored.select("file_id").distinct(), "file_id", "left_anti")
-    named = unwatched.withColumn("channel_id", text.stable_uuid(F.lit("channel"), "account_id", "file_id", "expires_at"))
-    taken = stored.select("channel_id", F.col("file_id").alias("taken_by"))
-    free_id = F.when(F.col("taken_by").isNull(), F.col("channel_id")).otherwise(text.stable_uuid("channel_id", "taken_by"))
-    return as_channels(
-        named.join(taken, "channel_id", "left").withColumns({"channel_id": free_id, "params": F.lit(None).cast("string")})
-    )
+    first_choice = text.stable_uuid(F.lit("channel"), "account_id", "file_id", "expires_at")
+    named = unwatched.withColumns({"channel_id": first_choice, "params": F.lit(None).cast("string")})
+    taken = stored.select("channel_id", text.stable_uuid("channel_id", "file_id").alias("second_choice"))
+    free_id = F.coalesce("second_choice", "channel_id")
+    return as_channels(named.join(taken, "channel_id", "left").withColumn("channel_id", free_id))
 
 
 def update_channels(channels: DataFrame, replies: DataFrame) -> DataFrame:
@@ -104,9 +103,10 @@ def with_renewal_actions(channels: DataFrame, as_of: datetime, notice_s: int = 8
     stoppable = channels.where("resource_id != ''")
     lifetime = F.struct(F.col("expiration_ms") == 0, "expiration_ms", "channel_id")
     keepers = stoppable.groupBy(*watched).agg(F.max(lifetime)["channel_id"].alias("keeper"))
-    remaining_ms = F.nullif(F.col("expiration_ms"), F.lit(0)).cast("decimal(20)") - times.epoch_millis(times.moment(as_of))
-    as_keeper = F.when(remaining_ms <= 0, "replace").when(remaining_ms <= notice_s * 1000, "renew").otherwise("keep")
-    action = F.when(F.col("channel_id") == F.col("keeper"), as_keeper).when(remaining_ms <= 0, "forget").otherwise("stop")
+    end_ms, now_ms = F.nullif(F.col("expiration_ms"), F.lit(0)), times.epoch_millis(times.moment(as_of))
+    as_keeper = F.when(end_ms <= now_ms, "replace").when(end_ms <= now_ms + notice_s * 1000, "renew").otherwise("keep")
+    as_spare = F.when(end_ms <= now_ms, "forget").otherwise("stop")
+    action = F.when(F.col("channel_id") == F.col("keeper"), as_keeper).otherwise(as_spare)
     return lookup(stoppable, keepers, watched, "inner").select(*channels.columns, action.alias("action"))
 
 

@@ -52,7 +52,8 @@ def missing_ranges(log: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> Data
     )
     starts = marks.groupBy("download_id", "first_byte").agg(F.max("end").alias("end"))
     covered = with_earlier(starts, ["download_id"], ["first_byte"], reach=highest("end"))
-    gaps = covered.selectExpr("download_id", "zeroifnull(reach) AS gap_start", "first_byte AS gap_end").where("gap_start < gap_end")
+    after_gap = covered.where("zeroifnull(reach) < first_byte")
+    gaps = after_gap.selectExpr("download_id", "zeroifnull(reach) AS gap_start", "first_byte AS gap_end")
     inside = lookup(gaps, latest, ["download_id"], "inner").withColumn("gap_end", F.least("gap_end", "total"))
     ranges = inside.where("gap_start < gap_end").withColumn(
         "first_byte", F.explode(F.sequence("gap_start", F.col("gap_end") - 1, F.lit(max_bytes)))
@@ -93,9 +94,8 @@ def overlay_pieces(log: DataFrame, sizes: DataFrame, block_bytes: int = BLOCK_BY
         yield {**fragment, "content": bytes(content), "covered": held.count(1)}
 
     sized = lookup(pieces(log), sizes.select("download_id", "total_bytes"), ["download_id"], "inner")
-    clipped = sized.selectExpr(
-        "download_id", "step_no", "content", "first_byte AS start", "least(first_byte + octet_length(content), total_bytes) AS end"
-    ).where("start < end")
+    within_object = F.least(F.col("start") + F.octet_length("content"), "total_bytes")
+    clipped = sized.withColumnRenamed("first_byte", "start").withColumn("end", within_object).where("start < end")
     blocks = F.expr(f"sequence(start - start % {block_bytes}, end - 1, {block_bytes})")
     begin, end = F.greatest("start", "first_byte"), F.least("end", F.col("first_byte") + block_bytes)
     fragments = clipped.withColumn("first_byte", F.explode(blocks)).select(
@@ -109,7 +109,8 @@ def overlay_pieces(log: DataFrame, sizes: DataFrame, block_bytes: int = BLOCK_BY
     # However often the same range was fetched, only its latest copy travels on.
     block_keys = ["download_id", "first_byte"]
     visible = highest_by(fragments, [*block_keys, "offset", "length"], "step_no")
-    return map_groups(visible, block_keys, ["step_no"], paint, "download_id bigint, first_byte bigint, content binary, covered bigint")
+    fields = "download_id bigint, first_byte bigint, content binary, covered bigint"
+    return map_groups(visible, block_keys, ["step_no"], paint, fields)
 
 
 def checksums(blocks: DataFrame) -> DataFrame:
@@ -126,5 +127,5 @@ def checksums(blocks: DataFrame) -> DataFrame:
 
     is_whole = F.octet_length("content") == F.col("total_bytes")
     small = blocks.where(is_whole).select("download_id", F.sha2("content", 256).alias("sha256"))
-    large = map_groups(blocks.where(~is_whole), ["download_id"], ["first_byte"], digest, "download_id bigint, sha256 string")
-    return small.union(large)
+    fields = "download_id bigint, sha256 string"
+    return small.union(map_groups(blocks.where(~is_whole), ["download_id"], ["first_byte"], digest, fields))

@@ -28,7 +28,8 @@ def negotiate_formats(
     def best_offer(accepted: Column) -> Column:
         def rate(offered: Column, position: Column) -> Column:
             def match(each: Column, index: Column) -> Column:
-                return F.struct(mime.fitness(offered.parsed, each).alias("fitness"), -index, each.quality.alias("quality"))
+                fitness = mime.fitness(offered.parsed, each)
+                return F.struct(fitness.alias("fitness"), -index, each.quality.alias("quality"))
 
             def rating(fittest: Column) -> Column:
                 fields = fittest.fitness.alias("fitness"), fittest.quality.alias("quality"), position.alias("position")

@@ -31,9 +31,9 @@ def explode_entries(pages: DataFrame, map_field: Column) -> DataFrame:
     mapped = F.map_entries(J.members(F.try_element_at(J.members("page"), map_field)))
     arrays = F.array_compact(F.map_values(J.get("page", as_type="map<string,array<variant>>")))
     listed = F.coalesce(J.elements("page", "items"), only(arrays))
-    entries = F.when(map_field.isNotNull(), F.transform(mapped, lambda each: entry(each["key"], each["value"]))).otherwise(
-        F.transform(listed, lambda item, position: entry(position, item))
-    )
+    by_name = F.transform(mapped, lambda member: entry(member["key"], member["value"]))
+    by_position = F.transform(listed, lambda item, position: entry(position, item))
+    entries = F.when(map_field.isNotNull(), by_name).otherwise(by_position)
     return pages.select("*", F.inline(entries)).drop("page", "body")
 
 

@@ -45,7 +45,8 @@ def retry_success(attempts: DataFrame, cutoff: datetime, prior_weight: float = 2
     health = facts.groupBy("service", (slot + times.seconds(slot_s)).alias("slot")).agg(
         F.floor(3 * F.count_if(is_down) / (F.count("*") + 4)).alias("health")
     )
-    outcomes = facts.where("attempt > 0").select("call_id", (F.col("attempt") - 1).alias("attempt"), replies.is_success().alias("label"))
+    label = replies.is_success().alias("label")
+    outcomes = facts.where("attempt > 0").select("call_id", (F.col("attempt") - 1).alias("attempt"), label)
     failures = facts.where(replies.is_transient() | (F.col("status") == 403)).withColumn("slot", slot)
     examples = pin(
         lookup(failures.join(outcomes, ["call_id", "attempt"]), health, ["service", "slot"]).select(
@@ -60,7 +61,7 @@ def retry_success(attempts: DataFrame, cutoff: datetime, prior_weight: float = 2
     )
 
     training = examples.where("is_training")
-    overall = training.agg(((F.count_if("label") + 1) / (F.count("*") + 2)))
+    overall = training.agg((F.count_if("label") + 1) / (F.count("*") + 2))
     scored = examples.where("NOT is_training").withColumn("p_success", overall.scalar())
     for features in _FEATURE_LEVELS:
         seen = training.groupBy(*features).agg(F.count_if("label").alias("hits"), F.count("*").alias("n"))
@@ -100,7 +101,8 @@ def traffic_forecast(attempts: DataFrame, cutoff: datetime, training_days: int =
         return (F.get(values, ((size - 1) / 2).cast("int")) + F.get(values, (size / 2).cast("int"))) / 2
 
     target = F.col("hour")
-    same_time = F.filter(F.sequence(F.lit(-training_h), F.lit(-1)), lambda past: F.pmod(past - target + 1, F.lit(24)) <= 2)
+    training_hours = F.sequence(F.lit(-training_h), F.lit(-1))
+    same_time = F.filter(training_hours, lambda past: F.pmod(past - target + 1, F.lit(24)) <= 2)
     same_kind = F.filter(same_time, lambda past: is_weekend(past) == is_weekend(target))
     comparable = F.when(F.array_size(same_kind) > 0, same_kind).otherwise(same_time)
     ahead = series.where("first_hour < 0").withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(horizon_h - 1))))

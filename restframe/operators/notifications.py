@@ -36,7 +36,9 @@ def read_headers(deliveries: DataFrame, prefix: str = HEADER_PREFIX) -> DataFram
     `message_number` is null if it is unreadable.
     """
     backwards = deliveries.selectExpr(
-        "*", "cast(reverse(headers.hdr) AS array<string COLLATE UTF8_LCASE>) AS _names", "reverse(headers.val) AS _values"
+        "*",
+        "cast(reverse(headers.hdr) AS array<string COLLATE UTF8_LCASE>) AS _names",
+        "reverse(headers.val) AS _values",
     )
     fields = (
         F.get("_values", F.array_position("_names", prefix + header).cast("int") - 1).alias(field)
@@ -60,7 +62,8 @@ def parse_deliveries(deliveries: DataFrame, channels: DataFrame, prefix: str = H
              WHEN message_number IS NULL THEN 'bad_number' ELSE 'ok' END"""
     known = channels.select("channel_id", F.lit(True).alias("is_known"))
     judged = lookup(read_headers(deliveries, prefix), known, ["channel_id"]).withColumn("verdict", F.expr(verdict))
-    return judged.selectExpr(*deliveries.columns, "verdict", *(f"if(verdict = 'ok', {field}, NULL) AS {field}" for field in FIELDS))
+    fields = (f"if(verdict = 'ok', {field}, NULL) AS {field}" for field in FIELDS)
+    return judged.selectExpr(*deliveries.columns, "verdict", *fields)
 
 
 def well_formed(deliveries: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -97,7 +100,11 @@ def state_history(notified: DataFrame) -> DataFrame:
     messages = first_deliveries(notified.drop("resource_id")).where(_TELLS_EXISTENCE).drop("delivery_id")
     number, exists = F.col("message_number"), F.col("state") == "exists"
     ahead = with_earlier(
-        messages, RESOURCE_KEYS, [number.desc()], next_gone=lowest(F.when(~exists, number)), next_back=lowest(F.when(exists, number))
+        messages,
+        RESOURCE_KEYS,
+        [number.desc()],
+        next_gone=lowest(F.when(~exists, number)),
+        next_back=lowest(F.when(exists, number)),
     )
     until = F.when(exists, F.col("next_gone")).otherwise(F.col("next_back"))
     runs = ahead.groupBy(*RESOURCE_KEYS, until.alias("until_message"), "state").agg(
@@ -142,7 +149,9 @@ def activity_cells(notified: DataFrame, quiet_s: int) -> DataFrame:
 
 def merge_cells(cells: DataFrame, key: str = "cell") -> DataFrame:
     return cells.groupBy("resource_uri", key).agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_notifications").alias("n_notifications")
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("n_notifications").alias("n_notifications"),
     )
 
 
@@ -159,16 +168,15 @@ def bursts(cells: DataFrame, quiet_s: int) -> DataFrame:
     return merge_cells(numbered, "burst").drop("burst").withColumn("refetch_at", F.col("last_at") + quiet)
 
 
-def match_fetches(changes: DataFrame, fetches: DataFrame, within_s: int) -> DataFrame:
+def match_fetches(timeline: DataFrame, within_s: int) -> DataFrame:
     """For each change, the first fetch of its resource from then until `within_s` later, and the lag.
 
-    `changes` has (delivery_id, resource_id, at) and `fetches` has (call_id, resource_id, at). Both go
-    into one timeline that is read backwards, so a popular resource yields no pairs.
+    Rows of the `timeline` have `resource_id` and `at`. Changes have a `delivery_id` and fetches a `call_id`.
+    The timeline is read backwards, keeping the earliest fetch so far, so a popular resource yields no pairs.
     """
-    fetch = F.when(F.col("call_id").isNotNull(), F.struct("at", "call_id"))
-    timeline = changes.unionByName(fetches.groupBy("resource_id", "at").agg(F.min("call_id").alias("call_id")), True)
-    backwards = [F.desc("at"), F.asc_nulls_first("delivery_id")]
-    matched = with_earlier(timeline, ["resource_id"], backwards, fetch=lowest(fetch)).where("delivery_id IS NOT NULL")
+    fetch = lowest(F.when(F.col("call_id").isNotNull(), F.struct("at", "call_id")))
+    backwards = [F.desc("at"), F.asc_nulls_first("delivery_id"), F.asc("call_id")]
+    matched = with_earlier(timeline.distinct(), ["resource_id"], backwards, fetch=fetch).where("call_id IS NULL")
     in_time = F.col("fetch.at") <= F.col("at") + times.seconds(within_s)
     return matched.select(
         "delivery_id",
@@ -177,3 +185,8 @@ def match_fetches(changes: DataFrame, fetches: DataFrame, within_s: int) -> Data
         F.when(in_time, F.col("fetch.at")).alias("fetched_at"),
         F.when(in_time, times.millis_between("at", "fetch.at")).alias("lag_ms"),
     )
+
+
+def earliest_matches(matches: DataFrame) -> DataFrame:
+    """Of several matches of the same change, the one with the earliest fetch."""
+    return lowest_by(matches, ["delivery_id"], F.isnull("call_id"), "fetched_at", "call_id")

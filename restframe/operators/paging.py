@@ -79,12 +79,10 @@ def next_page_requests(
 
     A GET gets the token in its query, with every other pair left as written. Other verbs get it in the body.
     """
-    request = ["verb", "uri", "request_body"]
-    outline = pin(
-        good_pages(pages, wrapped).select(*PAGE_KEYS, "fetched_at", *request, next_token(response_token).alias("next_token"))
-    )
+    linked = good_pages(pages, wrapped).withColumn("next_token", next_token(response_token))
+    outline = pin(linked.select(*PAGE_KEYS, "fetched_at", "verb", "uri", "request_body", "next_token"))
     latest = highest_by(outline, ["scan_id"], "fetched_at", "page_token").where("next_token IS NOT NULL")
-    landed = outline.select("scan_id", F.col("page_token").alias("next_token"))
+    landed = outline.select("scan_id", F.col("page_token").alias("next_token")).distinct()
     name, token, in_query = F.lit(request_token), F.col("next_token"), F.col("verb") == "GET"
     return latest.join(landed, ["scan_id", "next_token"], "left_anti").select(
         "scan_id",

@@ -4,6 +4,8 @@
 join with the catalog, everything happens inside the call's row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,9 @@ def violations() -> Column:
         )
 
     def check_argument(given: Column, rule: Column) -> Column:
-        def first_offender(name: str, is_bad) -> Column:
-            return let(first_where(given.vals, is_bad), lambda bad: F.when(bad.isNotNull(), broken(name, given.arg, bad)))
+        def first_offender(name: str, is_bad: Callable[[Column], Column]) -> Column:
+            offender = first_where(given.vals, is_bad)
+            return let(offender, lambda bad: F.when(bad.isNotNull(), broken(name, given.arg, bad)))
 
         # (?d) leaves the line feed as the only line end, as in the dialect that descriptions use.
         from_start = text.join(r"(?d)\A(?:", rule.pattern, ")")
@@ -95,11 +98,11 @@ def _query() -> Column:
     wants_json = F.col("has_response")
 
     def pairs(given: Column) -> Column:
-        declared_type = _rule_of(given.arg)["type"]
-        written = F.transform(
-            given.vals,
-            lambda value: text.join(uris.form_encode(given.arg), "=", uris.form_encode(_as_declared(value, declared_type))),
-        )
+        def pair(value: Column) -> Column:
+            declared = _as_declared(value, _rule_of(given.arg)["type"])
+            return text.join(uris.form_encode(given.arg), "=", uris.form_encode(declared))
+
+        written = F.transform(given.vals, pair)
         return F.when(wants_json & (given.arg == "alt"), F.array(F.lit("alt=json"))).otherwise(written)
 
     def join_pairs(sent: Column) -> Column:

@@ -29,7 +29,8 @@ SCALAR_TYPES = {
 }
 
 _VERSION_FIELDS = "service string, api_version string"
-_DEFINITION = "struct<`$ref`:string, type:string, properties:map<string,variant>, additionalProperties:variant, items:variant>"
+_DEFINITION = """struct<
+    `$ref`: string, type: string, properties: map<string, variant>, additionalProperties: variant, items: variant>"""
 
 
 def schema_fields(descriptions: DataFrame) -> DataFrame:

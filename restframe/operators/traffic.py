@@ -32,9 +32,8 @@ def each_once(attempts: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def traffic_rollup(attempts: DataFrame) -> DataFrame:
     """Volume, errors, bytes and latency by service, method and day (level 3), with subtotals to level 0."""
     dimensions = ["service", "method_id", "sent_date"]
-    facts = each_once(
-        attempts, service(), "method_id", F.col("sent_at").cast("date").alias("sent_date"), "status", "elapsed_ms", body_bytes()
-    )
+    sent_date = F.col("sent_at").cast("date").alias("sent_date")
+    facts = each_once(attempts, service(), "method_id", sent_date, "status", "elapsed_ms", body_bytes())
     rolled = facts.rollup(*dimensions).agg(
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
         F.count("*").alias("attempts"),
@@ -200,7 +199,8 @@ def hot_resources(attempts: DataFrame, top: int = 20) -> DataFrame:
     counts = addressed.rollup("resource_id").agg((-F.count("*")).alias("negated"))
     leaders = counts.orderBy("negated", "resource_id").limit(top + 1)
     ranked = leaders.agg(F.sort_array(F.collect_list(F.struct("negated", "resource_id"))).alias("rows"))
-    return ranked.select(F.col("rows")[0].alias("all"), F.posexplode("rows").alias("place", "row")).where("place > 0").selectExpr(
+    places = ranked.select(F.col("rows")[0].alias("all"), F.posexplode("rows").alias("place", "row"))
+    return places.where("place > 0").selectExpr(
         "place", "row.resource_id", "-row.negated AS estimated_attempts", "-all.negated AS total_attempts"
     )
 
@@ -217,7 +217,8 @@ def window_counts(distinct_attempts: DataFrame, length_s: int = HOUR_S, slide_s:
         F.count_if(F.col("status").isNull()).alias("no_reply"),
     )
     spread = slides.withColumn("age", F.explode(F.lit(list(range(length_s // slide_s)))))
-    return spread.withColumn("window_start", F.col("slide") - times.seconds(slide_s) * F.col("age")).drop("slide", "age")
+    window_start = F.col("slide") - times.seconds(slide_s) * F.col("age")
+    return spread.withColumn("window_start", window_start).drop("slide", "age")
 
 
 def merge_window_counts(counts: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def _cut(objects: DataFrame, start: Column) -> DataFrame:
     step = F.least(F.nullif(wanted, F.lit(-1)), size + 1)
     begin = F.when(start.isNotNull(), F.least(start, size))
     last_start = F.when(F.col("size_known"), F.greatest(size - 1, begin)).otherwise(size)
-    offsets = with_size(objects).select("*", F.posexplode_outer(F.sequence(begin, last_start, step)).alias("chunk_no", "first_byte"))
+    starts = F.posexplode_outer(F.sequence(begin, last_start, step)).alias("chunk_no", "first_byte")
+    offsets = with_size(objects).select("*", starts)
     chunks = offsets.withColumn("content", F.substring("payload", (first + 1).cast("int"), step.cast("int")))
     length = F.octet_length(content)
     span = F.when(length == 0, "*").otherwise(text.join(first, "-", first + length - 1))
@@ -176,17 +177,21 @@ def upload_states(log: DataFrame) -> DataFrame:
 def transfer_progress(objects: DataFrame, log: DataFrame) -> DataFrame:
     """`upload_states` of the resumable objects, with the `fraction` done."""
     sizes = with_size(objects).where("resumable").select("object_id", "size_known", F.col("size_bytes").alias("size"))
-    states = upload_states(log).join(sizes, "object_id").withColumn("resume_offset", F.coalesce("resume_offset", "size"))
+    offset = F.coalesce("resume_offset", "size")
+    states = upload_states(log).join(sizes, "object_id").withColumn("resume_offset", offset)
     fraction = "CASE WHEN state = 'done' THEN 1D WHEN size_known AND size > 0 THEN resume_offset / size ELSE 0D END"
     return states.select("object_id", "state", "resume_offset", "session_uri", F.expr(fraction).alias("fraction"))
 
 
 def upload_outcomes(log: DataFrame) -> DataFrame:
     """Per object of a log without copies: its `outcome` by the last step, `requests` and `sent_bytes`."""
-    may_go_on = replies.is_transient() | F.expr(f"{_SESSION_OPENED} OR phase IN ('chunk', 'probe') AND status IN (308, 404)")
+    interrupted = F.expr("phase IN ('chunk', 'probe') AND status IN (308, 404)")
+    may_go_on = replies.is_transient() | F.expr(_SESSION_OPENED) | interrupted
     outcome = F.when(F.expr(_FINISHED), "done").when(may_go_on, "unfinished").otherwise("failed")
     return log.groupBy("object_id").agg(
-        F.max_by(outcome, "step_no").alias("outcome"), F.count("*").alias("requests"), F.sum("sent_bytes").alias("sent_bytes")
+        F.max_by(outcome, "step_no").alias("outcome"),
+        F.count("*").alias("requests"),
+        F.sum("sent_bytes").alias("sent_bytes"),
     )
 
 
@@ -228,7 +233,8 @@ def upload_waste(objects: DataFrame, log: DataFrame) -> DataFrame:
         F.when(F.col("status") == 308, acknowledged_bytes()).alias("offset"),
     ).distinct()
     acknowledgement = F.when(F.col("offset").isNotNull(), F.struct("step_no", "offset"))
-    per_object = with_earlier(steps, ["object_id"], ["step_no"], previous=highest(acknowledgement)).groupBy("object_id").agg(
+    compared = with_earlier(steps, ["object_id"], ["step_no"], previous=highest(acknowledgement))
+    per_object = compared.groupBy("object_id").agg(
         F.count("*").alias("requests"),
         F.sum("sent_bytes").alias("sent_bytes"),
         F.bool_or("finishes").alias("finished"),

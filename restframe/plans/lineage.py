@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_pinned_in_scope: ContextVar[list[str] | None] = ContextVar("pinned_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -32,4 +36,19 @@ def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "pinned")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    if (pinned := _pinned_in_scope.get()) is not None:
+        pinned.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def pin_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the folders that `pin` made inside it. Their rows can then not be read."""
+    pinned: list[str] = []
+    outer = _pinned_in_scope.set(pinned)
+    try:
+        yield
+    finally:
+        _pinned_in_scope.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, pinned):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,6 +66,11 @@ def map_groups(
     return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
+def small_table(spark: SparkSession, records: list[Record], schema: str) -> DataFrame:
+    """A few records as a table whose size the planner knows, so that joins with it need no shuffle."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def fields_of(rows: DataFrame, *names: str) -> str:
     """The declarations of some columns, for use in a result schema."""
     return ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in names)

@@ -20,7 +20,8 @@ CHANNEL_LIFETIME_S = 30 * 86_400
 
 def new_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A channel and its watch request body for every held file that has no channel."""
-    wanted = side_of(load(spark, data_dir, "file_snapshots"), "base").select("file_id", "account_id", "taken_at").distinct().withColumns(
+    held = side_of(load(spark, data_dir, "file_snapshots"), "base")
+    wanted = held.select("file_id", "account_id", "taken_at").distinct().withColumns(
         {
             "address": F.lit(HOOK_ADDRESS),
             "token": text.join("account=", F.col("account_id")),
@@ -38,7 +39,8 @@ def subscribe_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored channel after its subscription, with the service's reply merged in."""
     stored = load(spark, data_dir, "watch_channels")
     transport = recordings.replay_watch_calls(stored, load(spark, data_dir, "call_attempts"))
-    subscribed = jobs.subscribe_channels(channels.as_channels(stored), WATCH_FILE, transport, scratch_folder(spark, "channels"))
+    output = scratch_folder(spark, "channels")
+    subscribed = jobs.subscribe_channels(channels.as_channels(stored), WATCH_FILE, transport, output)
     return subscribed.select(
         "channel_id", "subscribed", "channel_type", "address", "token", "expiration_ms", "resource_id", "resource_uri"
     )
@@ -60,10 +62,11 @@ def renew_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each watched resource existed or was gone."""
-    notified = notifications.notifications(load(spark, data_dir, "hook_deliveries"), load(spark, data_dir, "watch_channels"))
-    return notifications.state_history(notified)
+    deliveries, stored = load(spark, data_dir, "hook_deliveries"), load(spark, data_dir, "watch_channels")
+    return notifications.state_history(notifications.notifications(deliveries, stored))
 
 
 def channel_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, messages out of order and wrong tokens per channel."""
-    return notifications.delivery_quality(load(spark, data_dir, "hook_deliveries"), load(spark, data_dir, "watch_channels"))
+    deliveries, stored = load(spark, data_dir, "hook_deliveries"), load(spark, data_dir, "watch_channels")
+    return notifications.delivery_quality(deliveries, stored)

@@ -24,14 +24,23 @@ def build_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = uploads.with_policy(load(spark, data_dir, "media_objects"), pinned_methods(spark, data_dir))
     body_sha256 = F.when(F.col("boundary").isNull(), F.sha2("body", 256)).alias("body_sha256")
     return uploads.with_first_request(objects.where("supports_upload")).select(
-        "object_id", "upload_mode", "uri", "content_type", "upload_type", "upload_length", body_sha256, "boundary", "body"
+        "object_id",
+        "upload_mode",
+        "uri",
+        "content_type",
+        "upload_type",
+        "upload_length",
+        body_sha256,
+        "boundary",
+        "body",
     )
 
 
 def split_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of every resumable object. The stored table also holds their bytes."""
-    (chunks,) = publish(scratch_folder(spark, "chunks"), chunks=uploads.split_media(load(spark, data_dir, "media_objects")))
-    return chunks.drop("content")
+    chunks = uploads.split_media(load(spark, data_dir, "media_objects"))
+    (stored,) = publish(scratch_folder(spark, "chunks"), chunks=chunks)
+    return stored.drop("content")
 
 
 def upload_media(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def _hooks(spark: SparkSession, data_dir: str) -> dict:
 
 def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every webhook delivery as a notification or a reject."""
-    return notifications.parse_notifications(**_hooks(spark, data_dir)).result().select("delivery_id", "verdict", *FIELDS)
+    job = notifications.parse_notifications(**_hooks(spark, data_dir))
+    return job.result().select("delivery_id", "verdict", *FIELDS)
 
 
 def ingest_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +63,16 @@ def debounce_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which notified changes were fetched within ten minutes, and how soon."""
     fetches = of_methods(load_stream(spark, data_dir, "call_attempts"), "depot.files.get").where("status = 200")
-    return notifications.track_fetch_lag(**_hooks(spark, data_dir), fetches=fetches, within_s=600).result().drop("fetched_at")
+    job = notifications.track_fetch_lag(**_hooks(spark, data_dir), fetches=fetches, within_s=600)
+    return job.result().drop("fetched_at")
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every change feed."""
     recorded = of_methods(load(spark, data_dir, "page_fetches"), LIST_CHANGES)
     (method,) = find_methods(load(spark, data_dir, "pinned_services"), LIST_CHANGES)
-    job = changes.read_changes(recordings.recorded_scans(recorded), method, recordings.replay_scans(recorded), _new_run(spark))
+    feeds, transport = recordings.recorded_scans(recorded), recordings.replay_scans(recorded)
+    job = changes.read_changes(feeds, method, transport, _new_run(spark))
     return job.result().selectExpr(
         "scan_id",
         "page_no",
@@ -95,7 +98,8 @@ def mirror_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_write_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that each lone write went into as the queue was drained."""
-    job = batches.drain_write_queue(load_stream(spark, data_dir, "api_calls"), pinned_methods(spark, data_dir), _new_run(spark))
+    queue = load_stream(spark, data_dir, "api_calls")
+    job = batches.drain_write_queue(queue, pinned_methods(spark, data_dir), _new_run(spark))
     return job.result().select("call_id", "verb", "batch_uri", "request_id", "batch_key", "seq")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
-from restframe.functions.arrays import once
+from restframe.functions.arrays import once, or_empty
 from restframe.jobs import batches as jobs
 from restframe.operators import batching, requests, snapshots
 from restframe.plans.lineage import scratch_folder
@@ -57,23 +57,26 @@ def redo_unauthorized(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.redo_unauthorized(calls, replies, pinned_methods(spark, data_dir), scratch_folder(spark, "resends"))
 
 
-def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with their lines as nested insert requests, packed in batches."""
-    quantity = F.when(F.abs("l_quantity") < float("inf"), F.col("l_quantity"))
-    line = F.struct(F.col("l_linenumber").alias("line"), F.col("l_partkey").alias("product"), quantity.alias("quantity"))
-    # An order's lines all go into its one request body, so this is the smallest group there can be.
-    lines = load(spark, data_dir, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    orders = load(spark, data_dir, "orders").join(lines, "o_orderkey", "left").withColumn("lines", F.coalesce("lines", F.array()))
-    order = F.struct(F.col("o_orderkey").alias("id"), F.col("o_orderstatus").alias("status"), "lines")
-    rows = orders.select(
+def _order_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order as a JSON `body` that holds its lines. A request needs them all, so they must meet in one row."""
+    finite_quantity = "if(abs(l_quantity) < double('inf'), l_quantity, NULL)"
+    line = F.expr(f"struct(l_linenumber AS line, l_partkey AS product, {finite_quantity} AS quantity)")
+    lines = items.groupBy("l_orderkey").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    nested = orders.join(lines, F.col("o_orderkey") == F.col("l_orderkey"), "left")
+    document = F.expr("struct(o_orderkey AS id, o_orderstatus AS status, lines)")
+    return nested.withColumn("lines", or_empty("lines")).select(
         "o_orderkey",
         "o_custkey",
         F.array_size("lines").cast("bigint").alias("n_lines"),
-        F.to_json(order, {"ignoreNullFields": "false"}).alias("body"),
-    )
-    exported = jobs.export_rows(
-        rows, "o_orderkey", INSERT_ORDER, {"customerId": F.col("o_custkey")}, SHOP_BATCH_URL, scratch_folder(spark, "orders")
+        F.to_json(document, {"ignoreNullFields": "false"}).alias("body"),
     )
+
+
+def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with their lines as nested insert requests, packed in batches."""
+    rows = _order_documents(load(spark, data_dir, "orders"), load(spark, data_dir, "lineitem"))
+    arguments, output = {"customerId": F.col("o_custkey")}, scratch_folder(spark, "orders")
+    exported = jobs.export_rows(rows, "o_orderkey", INSERT_ORDER, arguments, SHOP_BATCH_URL, output)
     return exported.selectExpr(
         "o_orderkey",
         "if(uri IS NULL, 'missing_customer', 'ready') AS verdict",

@@ -92,7 +92,9 @@ def collect_methods(catalog: DataFrame, descriptions: DataFrame) -> list[Method]
             response=json.loads(row.response_schema or "null"),
             schemas=json.loads(row.schemas or "{}"),
         )
-        for row in described.selectExpr(*copied, "to_json(parameters) AS parameters", "response_schema", "schemas").collect()
+        for row in described.selectExpr(
+            *copied, "to_json(parameters) AS parameters", "response_schema", "schemas"
+        ).collect()
     ]
 
 

@@ -8,8 +8,10 @@ import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from restframe.operators.downloads import CONTENT_RANGE_PATTERN
+from restframe.operators.uploads import with_first_request
 from restframe.plans.tasks import Record
 from restframe.protocol import DEFAULT_CHUNK_BYTES
 from restframe.sources import files, retrying
@@ -24,11 +26,11 @@ _CHUNK_FIELDS = """
 _IN_SESSION = ("chunk", "probe")
 
 
-def upload(work: DataFrame, transport: Transport, retries: float) -> DataFrame:
+def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFrame:
     """Upload objects and return the log of it, like rows of `upload_log`.
 
-    A row of `work` holds an object with its first request, its `size_bytes`, its next `step_no` and any
-    stored `session_uri`. With a session, the service is first asked how much it holds.
+    The objects come with their method's policy, their next `step_no` and any stored `session_uri`. With a
+    session, the service is first asked how much it holds.
     """
 
     def talk(item: Record, connection: Connection) -> Iterator[Record]:
@@ -40,7 +42,8 @@ def upload(work: DataFrame, transport: Transport, retries: float) -> DataFrame:
             request = _upload_request(item, phase, session, offset)._replace(step=step)
             if (reply := connection.send(request)) is None:
                 break
-            entry = _log_entry(item, connection, reply, step=step, phase=phase, sent_bytes=_payload_bytes(item, phase, request))
+            sent_bytes = {"whole": item["size_bytes"], "chunk": len(request.body or b"")}.get(phase, 0)
+            entry = _log_entry(item, connection, reply, step=step, phase=phase, sent_bytes=sent_bytes)
             yield entry
             step, location = entry["step_no"] + 1, entry["location_header"]
             if retrying.is_transient(reply):
@@ -60,6 +63,12 @@ def upload(work: DataFrame, transport: Transport, retries: float) -> DataFrame:
         for reply in connection.leftover():
             yield _log_entry(item, connection, reply)
 
+    work = with_first_request(objects).select(
+        *("object_id", "resumable", "size_known", "size_bytes", "chunk_size", "step_no", "session_uri"),
+        *("verb", "uri", "content_type", "boundary", "upload_type", "upload_length", "body"),
+        F.when(F.col("resumable"), F.col("payload")).alias("payload"),
+        *(["path"] if "path" in objects.columns else []),
+    )
     return transport.converse(work, "object_id", talk, _UPLOAD_FIELDS)
 
 
@@ -91,10 +100,6 @@ def _read(item: Record, offset: int, length: int) -> bytes:
     return item["payload"][offset : offset + length]
 
 
-def _payload_bytes(item: Record, phase: str, request: Request) -> int:
-    return {"whole": item["size_bytes"], "chunk": len(request.body or b"")}.get(phase, 0)
-
-
 def _log_entry(item: Record, connection: Connection, reply: Reply, **sent: object) -> Record:
     """A log row. What a recording says was sent counts over what would have been sent now."""
     facts = {**sent, **reply.recorded}
@@ -122,12 +127,12 @@ def download(work: DataFrame, transport: Transport, chunk_size: int, retries: fl
         while progress["state"] == "partial" and setbacks <= retries:
             held = progress["held_bytes"]
             connection.wait(retrying.backoff_s((item["download_id"], step), setbacks))
-            reply = connection.send(Request("GET", progress["uri"], {"range": f"bytes={held}-{held + chunk_size - 1}"}, step=step))
-            if reply is None:
+            wanted = {"range": f"bytes={held}-{held + chunk_size - 1}"}
+            if (reply := connection.send(Request("GET", progress["uri"], wanted, step=step))) is None:
                 return
-            step = reply.recorded.get("step", step)
+            step, fetched_at = reply.recorded.get("step", step), retrying.replied_at(connection, reply)
             progress = _advance({**progress, "first_byte": held, "content": None}, reply)
-            yield {**progress, "step_no": step, "status": reply.status, "fetched_at": retrying.replied_at(connection, reply)}
+            yield {**progress, "step_no": step, "status": reply.status, "fetched_at": fetched_at}
             got_further = held < progress["held_bytes"] <= (progress["total_bytes"] or 0)
             step, setbacks = step + 1, 0 if got_further else setbacks + 1
 

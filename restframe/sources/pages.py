@@ -5,6 +5,7 @@ split a large collection by any parameter its method takes. Pages stream out as
 """
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote_plus
 
@@ -49,7 +50,7 @@ def fetch_pages(
 
     def talk(scan: Record, connection: Connection) -> Iterator[Record]:
         method, token, page_no, used = by_id[scan["method_id"]], scan["page_token"], scan["page_no"], set()
-        while token is not None and token not in used and len(used) != max_pages:
+        while token is not None and token not in used and page_no < (scan["until_page"] or math.inf):
             used.add(token)
             request = _page_request(method, scan, token)._replace(step=page_no)
             reply = retrying.final_reply(connection, request, (scan["scan_id"], page_no), retries)
@@ -72,7 +73,8 @@ def fetch_pages(
             }
             token, page_no = next_token, page_no + 1
 
-    work = scans.select("scan_id", "method_id", "uri", "request_body", "page_no", "page_token")
+    until_page = (F.col("page_no") + F.lit(max_pages)).alias("until_page")
+    work = scans.select("scan_id", "method_id", "uri", "request_body", "page_no", "page_token", until_page)
     return transport.converse(work, "scan_id", talk, f"{fields_of(work, 'scan_id')}, {_PAGE_FIELDS}")
 
 
@@ -96,4 +98,7 @@ def _read_token(method: Method, reply: Reply) -> tuple[bool, str | None]:
         return False, None
     page = body.get("data", body) if method.data_wrapper else body
     token = page.get(method.response_token) if method.token_in and isinstance(page, dict) else None
-    return True, token.encode(errors="replace").decode() if token and isinstance(token, str) else None
+    if not token or not isinstance(token, str):
+        return True, None
+    # JSON can spell half a surrogate pair, which no column can hold.
+    return True, token.encode(errors="replace").decode()

@@ -4,14 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import times
+from restframe.functions.arrays import ColumnOrName, column
 from restframe.operators.paging import PAGE_KEYS, reached_pages
 from restframe.plans.joins import lookup
+from restframe.plans.lineage import pin
 from restframe.plans.reduce import highest_by
-from restframe.sources.transport import Replay
+from restframe.sources.transport import Conversation, Lanes, Replay, Transport
 
+LEG_PAGES = 128
 
-def _recording(log: DataFrame, key: Column, step: Column, time: str, *columns: Column | str) -> DataFrame:
-    return log.select(key.alias("key"), step.alias("step"), times.epoch_micros(time).alias("at"), "status", *columns)
+
+def _recording(log: DataFrame, key: ColumnOrName, step: ColumnOrName, time: str, *others: ColumnOrName) -> DataFrame:
+    place = column(key).alias("key"), column(step).alias("step")
+    return log.select(*place, times.epoch_micros(time).alias("at"), "status", *others)
 
 
 def _body(name: str = "body") -> Column:
@@ -26,7 +31,7 @@ def _headers(columns: dict[str, str]) -> Column:
 def replay_attempts(attempts: DataFrame, retries: int) -> Replay:
     """Answer each `call_id` with its recorded attempts, number by number, as far as a retry limit can ask."""
     wanted = attempts.where(F.col("attempt") <= retries)
-    recording = _recording(wanted, F.col("call_id"), F.col("attempt"), "sent_at", "phrase", "fault", _body())
+    recording = _recording(wanted, "call_id", "attempt", "sent_at", "phrase", "fault", _body())
     return Replay(recording.distinct(), match="attempt")
 
 
@@ -40,7 +45,7 @@ def replay_latest_reads(attempts: DataFrame) -> Replay:
     """Answer a request keyed by a `resource_id` with the latest attempt on that resource."""
     addressed = attempts.where("resource_id IS NOT NULL")
     latest = highest_by(addressed, ["resource_id"], "sent_at", "call_id", "attempt")
-    return Replay(_recording(latest, F.col("resource_id"), F.lit(0), "sent_at", "phrase", "fault", _body()))
+    return Replay(_recording(latest, "resource_id", F.lit(0), "sent_at", "phrase", "fault", _body()))
 
 
 def watch_replies(stored_channels: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -53,34 +58,62 @@ def watch_replies(stored_channels: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def replay_watch_calls(stored_channels: DataFrame, attempts: DataFrame) -> Replay:
     replies = watch_replies(stored_channels, attempts)
-    return Replay(_recording(replies, F.col("channel_id"), F.lit(0), "sent_at", "phrase", "fault", _body()))
+    return Replay(_recording(replies, "channel_id", F.lit(0), "sent_at", "phrase", "fault", _body()))
 
 
 def replay_batches(replies: DataFrame) -> Replay:
     """Answer each batch, and its resend, with the recorded outer reply."""
     unique = replies.dropDuplicates(["batch_id", "round_no"])
     headers = _headers({"content-type": "content_type"})
-    return Replay(_recording(unique, F.col("batch_id").cast("string"), F.col("round_no"), "received_at", headers, _body()))
+    return Replay(_recording(unique, F.col("batch_id").cast("string"), "round_no", "received_at", headers, _body()))
+
+
+class ScanReplay(Transport):
+    """Answers scans from recorded pages. `steps` has (key, step, scan_id, page_token) for each page to serve.
+
+    Against a service a scan is serial, but a recording knows its tokens beforehand. So a scan is cut into
+    legs of `leg_pages` that run side by side, and even the longest one is spread over the cluster.
+    """
+
+    def __init__(self, pages: DataFrame, steps: DataFrame, leg_pages: int = LEG_PAGES):
+        self._pages = pages
+        self._steps = pin(steps)
+        self._leg_pages = leg_pages
+
+    def converse(
+        self, work: DataFrame, key: str, talk: Conversation, schema: str, lanes: Lanes | None = None
+    ) -> DataFrame:
+        def leg(scan: str, page_no: str) -> Column:
+            return F.concat_ws("/", scan, F.expr(f"{page_no} div {self._leg_pages}"))
+
+        waypoints = self._steps.where(f"step > 0 AND step % {self._leg_pages} = 0")
+        ahead = lookup(waypoints.selectExpr(f"key AS {key}", "step", "page_token AS token"), work, [key], "inner")
+        later_legs = ahead.where("step > page_no").withColumns({"page_no": F.col("step"), "page_token": F.col("token")})
+        legs = work.union(later_legs.select(*work.columns)).withColumn("leg", leg(key, "page_no"))
+        served = self._pages.dropDuplicates(PAGE_KEYS).join(self._steps, PAGE_KEYS)
+        recording = _recording(served, leg("key", "step"), "step", "fetched_at", _body())
+        return Replay(recording).converse(legs, "leg", talk, schema, lanes)
 
 
-def _page_recording(pages: DataFrame, wrapped: Column | bool) -> DataFrame:
-    """Each scan's pages in chain order, with the failed page at which the chain stops, if there is one."""
-    starts = pages.where("page_token = ''").selectExpr(*PAGE_KEYS, "0 AS page_no")
-    pointed_to = reached_pages(pages, wrapped).selectExpr("scan_id", "next_token", "page_no + 1")
-    asked = pages.dropDuplicates(PAGE_KEYS).join(starts.distinct().union(pointed_to), PAGE_KEYS)
-    return _recording(asked, F.col("scan_id"), F.col("page_no"), "fetched_at", _body())
+def _scan_steps(pages: DataFrame, wrapped: Column | bool) -> DataFrame:
+    """The tokens that each scan asks for, in order: the first, and those that the pages it reaches point to."""
+    first = pages.where("page_token = ''").selectExpr(*PAGE_KEYS, "0 AS step")
+    later = reached_pages(pages, wrapped).where("next_token IS NOT NULL").selectExpr(
+        "scan_id", "next_token", "page_no + 1"
+    )
+    return first.union(later).groupBy(*PAGE_KEYS).agg(F.min("step").alias("step"))
 
 
-def replay_scans(pages: DataFrame, wrapped: Column | bool = False) -> Replay:
+def replay_scans(pages: DataFrame, wrapped: Column | bool = False, leg_pages: int = LEG_PAGES) -> ScanReplay:
     """Answer each `scan_id` with its recorded pages."""
-    return Replay(_page_recording(pages, wrapped))
+    return ScanReplay(pages, _scan_steps(pages, wrapped).withColumn("key", F.col("scan_id")), leg_pages)
 
 
-def replay_child_scans(pages: DataFrame, wrapped: Column | bool = False) -> Replay:
+def replay_child_scans(pages: DataFrame, wrapped: Column | bool = False) -> ScanReplay:
     """Answer a scan keyed by a `parent_id` with the pages of the latest recorded scan below that parent."""
-    latest = pages.where("page_token = '' AND parent_id IS NOT NULL").groupBy("parent_id").agg(F.max("scan_id").alias("key"))
-    recording = lookup(_page_recording(pages, wrapped), latest, ["key"], "inner")
-    return Replay(recording.drop("key").withColumnRenamed("parent_id", "key"))
+    starts = pages.where("page_token = '' AND parent_id IS NOT NULL")
+    latest = starts.groupBy(F.col("parent_id").alias("key")).agg(F.max("scan_id").alias("scan_id"))
+    return ScanReplay(pages, lookup(_scan_steps(pages, wrapped), latest, ["scan_id"], "inner"))
 
 
 def recorded_scans(pages: DataFrame) -> DataFrame:
@@ -90,9 +123,9 @@ def recorded_scans(pages: DataFrame) -> DataFrame:
 
 def replay_uploads(log: DataFrame) -> Replay:
     """Answer each `object_id` with its logged steps, in order."""
-    unique = log.distinct()
     headers = _headers({"range": "range_header", "location": "location_header"})
-    return Replay(_recording(unique, F.col("object_id"), F.col("step_no"), "sent_at", headers, "phase", "sent_bytes"), match="next")
+    recording = _recording(log.distinct(), "object_id", "step_no", "sent_at", headers, "phase", "sent_bytes")
+    return Replay(recording, match="next")
 
 
 def recorded_downloads(log: DataFrame) -> DataFrame:
@@ -103,5 +136,7 @@ def recorded_downloads(log: DataFrame) -> DataFrame:
 def replay_downloads(log: DataFrame) -> Replay:
     """Answer each `download_id` with its logged replies, in order."""
     unique = log.dropDuplicates(["download_id", "step_no"])
-    headers = _headers({"content-range": "content_range", "content-length": "content_length", "content-location": "content_location"})
-    return Replay(_recording(unique, F.col("download_id"), F.col("step_no"), "fetched_at", headers, _body("payload")), match="next")
+    headers = _headers(
+        {"content-range": "content_range", "content-length": "content_length", "content-location": "content_location"}
+    )
+    return Replay(_recording(unique, "download_id", "step_no", "fetched_at", headers, _body("payload")), match="next")

@@ -59,7 +59,10 @@ class Table:
         self.replace(self.read())
 
     def segments(self) -> list[str]:
-        """The folders that make up the table now, oldest first. All older ones may be deleted."""
+        """The folders that make up the table now, oldest first.
+
+        The others may be deleted once no reader is using them and no stream is waiting to be restarted.
+        """
         live = []
         for name in reversed(self._names()):
             if self._files.exists(self._hadoop_path(f"{self.path}/{name.string}/_SUCCESS")):

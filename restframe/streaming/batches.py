@@ -17,11 +17,12 @@ def drain_write_queue(calls: DataFrame, methods: DataFrame, run: Run) -> StreamJ
     writing = methods.where(F.col("verb").isin(*WRITE_VERBS))
 
     def write(batch: DataFrame, label: str) -> None:
-        requests = building.build_requests(building.bind(batch, writing)).withColumn("request_id", F.col("call_id").cast("string"))
+        requests = building.build_requests(building.bind(batch, writing))
         members = table.append(batching.pack_requests(requests, run=label), label)
         outbox.append(batching.batch_requests(members), label)
 
-    return start(calls.where("batch_id IS NULL"), run, table, write)
+    lone = calls.where("batch_id IS NULL").withColumn("request_id", F.col("call_id").cast("string"))
+    return start(lone, run, table, write)
 
 
 def track_batch_outcomes(replies: DataFrame, run: Run) -> StreamJob:

@@ -10,7 +10,7 @@ from restframe.operators import items
 from restframe.operators.paging import PAGE_KEYS, good_pages
 from restframe.plans.joins import lookup
 from restframe.plans.reduce import highest_by
-from restframe.sources.descriptions import Definition, Method
+from restframe.sources.descriptions import Method
 from restframe.sources.pages import fetch_pages
 from restframe.sources.store import KeyedTable, MergedTable, Table
 from restframe.sources.transport import Transport
@@ -18,7 +18,12 @@ from restframe.streaming.runner import Run, StreamJob, start
 
 
 def read_changes(
-    feeds: DataFrame, method: Method, transport: Transport, run: Run, retries: int = 0, pages_per_poll: int | None = None
+    feeds: DataFrame,
+    method: Method,
+    transport: Transport,
+    run: Run,
+    retries: int = 0,
+    pages_per_poll: int | None = None,
 ) -> StreamJob:
     """Poll token-paged feeds and append their new entries, typed by the description, to `changes`.
 
@@ -45,7 +50,8 @@ def read_changes(
 
         partly_taken = current.where("taken > 0").select("scan_id", "page_no", "taken")
         entries = items.typed_entries(good.join(partly_taken, ["scan_id", "page_no"], "left"), method)
-        table.append(entries.where("item_pos >= zeroifnull(taken)").drop("page_token", "next_token", "status", "taken"), label)
+        new_entries = entries.where("item_pos >= zeroifnull(taken)")
+        table.append(new_entries.drop("page_token", "next_token", "status", "taken"), label)
 
         at_end = F.col("next_token").isNull()
         after_each_page = good.select(
@@ -69,7 +75,7 @@ def _without_revisits(fetched: DataFrame, landed: DataFrame) -> DataFrame:
     return fetched.join(first_visits, [*PAGE_KEYS, "page_no"], "left_semi")
 
 
-def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: Definition, run: Run) -> StreamJob:
+def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Definition, run: Run) -> StreamJob:
     """Load a snapshot (file_id, doc) into `mirror`, and merge a stream of change feed pages into it.
 
     The mirror has each file's `change_id` and its `file`, typed by the definition `resource`. The highest
@@ -95,7 +101,8 @@ def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: Definition,
     updates = changes.where(is_change).withColumn("file", as_file(F.col("file")))
 
     held = snapshot.select("file_id", once(J.parse_object("doc")).alias("file")).where("file IS NOT NULL")
-    unranked = (F.lit(None).cast(updates.schema[name].dataType).alias(name) for name in ("change_id", *PAGE_KEYS, "item_pos"))
+    rank_types = updates.select("change_id", *PAGE_KEYS, "item_pos").dtypes
+    unranked = (F.lit(None).cast(data_type).alias(name) for name, data_type in rank_types)
     table = MergedTable(pages.sparkSession, f"{run.output}/mirror", newest)
     table.upsert(held.select("file_id", F.lit(False).alias("removed"), *unranked, as_file(F.col("file"))), "snapshot")
     return start(updates, run, table, table.upsert)

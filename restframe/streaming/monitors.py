@@ -1,7 +1,5 @@
 """Watching request and upload logs as they grow. No row is dropped for being late."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +46,18 @@ def alert_stalled_uploads(log: DataFrame, run: Run, quiet_s: int = 900) -> Strea
         new = steps.append(batch.distinct().withColumn("label", F.lit(label)), label)
         history = steps.read()
         before, now = history.agg(F.max(F.when(F.col("label") != label, F.col("sent_at"))), F.max("sent_at")).first()
-        overdue = F.col("sent_at") + quiet < times.moment(now or datetime.min)
+        is_overdue = F.col("sent_at") < times.moment(now) - quiet if now else F.lit(False)
         touched = new.select("object_id")
         if before is not None:
-            newly_overdue = history.where(F.col("is_open") & overdue & (F.col("sent_at") >= times.moment(before) - quiet))
+            was_overdue = F.col("sent_at") < times.moment(before) - quiet
+            newly_overdue = history.where(F.col("is_open") & is_overdue & ~was_overdue)
             touched = touched.union(newly_overdue.select("object_id")).distinct()
             history = lookup(history, touched, ["object_id"], "left_semi").drop("label").distinct()
 
-        followed = with_earlier(history.drop("label"), ["object_id"], [F.desc("step_no")], next=lowest(F.struct("step_no", "sent_at")))
-        stalled = followed.where(F.col("is_open") & F.coalesce(F.col("sent_at") + quiet < F.col("next.sent_at"), overdue))
+        next_step = lowest(F.struct("step_no", "sent_at"))
+        followed = with_earlier(history.drop("label"), ["object_id"], [F.desc("step_no")], next=next_step)
+        resumed_late = F.col("sent_at") < F.col("next.sent_at") - quiet
+        stalled = followed.where(F.col("is_open") & F.coalesce(resumed_late, is_overdue))
         alerts = stalled.selectExpr("object_id", "step_no", "sent_at AS quiet_since", "next.sent_at AS resumed_at")
         table.replace_groups(touched, alerts, label)
 

@@ -17,7 +17,6 @@ from restframe.functions import times
 from restframe.operators import notifications as rules
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
-from restframe.plans.reduce import lowest_by
 from restframe.sources.store import KeyedTable, MergedTable, Table, together
 from restframe.streaming.runner import Run, StreamJob, spanned_by, start
 
@@ -27,7 +26,11 @@ Channels = Callable[[], DataFrame]
 def parse_notifications(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
     """Append every delivery to `deliveries`, with its verdict and, if it is valid, its notification."""
     table = Table(deliveries.sparkSession, f"{run.output}/deliveries")
-    return start(deliveries, run, table, lambda batch, label: table.append(rules.parse_deliveries(batch, channels()).drop("headers"), label))
+
+    def write(batch: DataFrame, label: str) -> None:
+        table.append(rules.parse_deliveries(batch, channels()).drop("headers"), label)
+
+    return start(deliveries, run, table, write)
 
 
 def ingest_notifications(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
@@ -45,7 +48,9 @@ def ingest_notifications(deliveries: DataFrame, channels: Channels, run: Run) ->
     return start(deliveries, run, table, write)
 
 
-def pass_on_notifications(deliveries: DataFrame, channels: Channels, run: Run, memory: str = "1 hour", spread: int = 64) -> StreamJob:
+def pass_on_notifications(
+    deliveries: DataFrame, channels: Channels, run: Run, memory: str = "1 hour", spread: int = 64
+) -> StreamJob:
     """Append each notification to `passed` at once, and drop its redeliveries for as long as `memory`.
 
     Older messages are forgotten, so the state stays bounded. In return, deliveries must land in the order
@@ -63,14 +68,22 @@ def pass_on_notifications(deliveries: DataFrame, channels: Channels, run: Run, m
         .drop("event_time", "salt", "sent_token")
     )
     table = Table(deliveries.sparkSession, f"{run.output}/passed")
-    # The batch is stored before the join, which could otherwise skip it, and its state, if no channel is known.
-    return start(unseen, run, table, lambda batch, label: table.append(rules.on_known_channels(pin(batch), channels()), label))
+
+    def write(batch: DataFrame, label: str) -> None:
+        # Spark updates its state only when the batch is computed, so that must happen even in a replay.
+        table.append(rules.on_known_channels(pin(batch), channels()), label)
+
+    return start(unseen, run, table, write)
 
 
 def track_resource_states(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
     """Keep `states` to the deciding notification of each watched resource."""
     table = MergedTable(deliveries.sparkSession, f"{run.output}/states", rules.current_states)
-    return start(deliveries, run, table, lambda batch, label: table.upsert(rules.notifications(batch, channels()), label))
+
+    def write(batch: DataFrame, label: str) -> None:
+        table.upsert(rules.notifications(batch, channels()), label)
+
+    return start(deliveries, run, table, write)
 
 
 def debounce_refetches(deliveries: DataFrame, channels: Channels, run: Run, quiet_s: int = 300) -> StreamJob:
@@ -92,7 +105,9 @@ def debounce_refetches(deliveries: DataFrame, channels: Channels, run: Run, quie
     return start(deliveries, run, table, write)
 
 
-def track_fetch_lag(deliveries: DataFrame, fetches: DataFrame, channels: Channels, run: Run, within_s: int = 600) -> StreamJob:
+def track_fetch_lag(
+    deliveries: DataFrame, fetches: DataFrame, channels: Channels, run: Run, within_s: int = 600
+) -> StreamJob:
     """Keep `lags` to one row per 'exists' notification, with the fetch that followed within `within_s`.
 
     `fetches` is a stream of successful reads, with `call_id`, `resource_id` and `sent_at`. Either side may
@@ -101,13 +116,10 @@ def track_fetch_lag(deliveries: DataFrame, fetches: DataFrame, channels: Channel
     """
     spark = deliveries.sparkSession
     timeline = Table(spark, f"{run.output}/timeline")
-    table = MergedTable(
-        spark, f"{run.output}/lags", lambda lags: lowest_by(lags, ["delivery_id"], F.isnull("call_id"), "fetched_at", "call_id")
-    )
-    changes = rules.well_formed(deliveries).where("state = 'exists'")
-    events = changes.selectExpr("channel_id", "delivery_id", "resource_id", "received_at AS at").unionByName(
-        fetches.where("resource_id IS NOT NULL").selectExpr("call_id", "resource_id", "sent_at AS at"), allowMissingColumns=True
-    )
+    table = MergedTable(spark, f"{run.output}/lags", rules.earliest_matches)
+    notified = rules.well_formed(deliveries).where("state = 'exists'")
+    changes = notified.selectExpr("channel_id", "delivery_id", "resource_id", "received_at AS at")
+    reads = fetches.where("resource_id IS NOT NULL").selectExpr("call_id", "resource_id", "sent_at AS at")
 
     def write(batch: DataFrame, label: str) -> None:
         known = channels().select("channel_id", F.lit(True).alias("is_known"))
@@ -117,6 +129,6 @@ def track_fetch_lag(deliveries: DataFrame, fetches: DataFrame, channels: Channel
         if has_history:
             stretch = timeline.read().where(spanned_by(new, "at", margin_s=within_s))
             nearby = lookup(stretch, new.select("resource_id").distinct(), ["resource_id"], "left_semi")
-        table.upsert(rules.match_fetches(nearby.where("call_id IS NULL").drop("call_id"), nearby.where("call_id IS NOT NULL"), within_s), label)
+        table.upsert(rules.match_fetches(nearby, within_s), label)
 
-    return start(events, run, table, write)
+    return start(changes.unionByName(reads, allowMissingColumns=True), run, table, write)

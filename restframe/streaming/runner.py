@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from restframe.functions import times
+from restframe.plans.lineage import pin_scope
 from restframe.sources.store import Table
 
 
@@ -43,7 +44,8 @@ def start(stream: DataFrame, run: Run, table: Table, write: Callable[[DataFrame,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{batch_id}")
+        with pin_scope(batch.sparkSession):
+            write(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", run.progress)

@@ -50,7 +50,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     folders = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    folders["awkward"] = tmp_path_factory.mktemp("awkward")
+    folders |= {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    awkward.write_empty_tables(folders["empty"])
     awkward.write_tables(folders["awkward"], seed=1)
     return {name: Tables(folder) for name, folder in folders.items()}
 

@@ -45,8 +45,9 @@ def validate_requests(t):
     yield from ((c.call_id, "unknown_method", "", 0, None) for c in t.api_calls if c.method_id not in methods)
     for call, doc, method in _known_calls(t):
         rules, given = parameters_of(doc, method), {each["arg"]: each["vals"] for each in call.args}
-        unknown = given.keys() - rules.keys() | ({"body"} if call.body is not None and not takes_body(method) else set())
-        yield from ((call.call_id, "unknown", name, 1, None) for name in unknown)
+        yield from ((call.call_id, "unknown", name, 1, None) for name in given.keys() - rules.keys())
+        if call.body is not None and not takes_body(method):
+            yield call.call_id, "unknown", "body", 1, None
         for name, rule in rules.items():
             waived = name in tokens and not tokens & properties_of(doc, method.get("response", {})).keys()
             if rule.get("required") and given.get(name) is None and not waived:
@@ -179,7 +180,9 @@ def dead_letters(t):
         error = dig((value or [None])[0] if listed else value, "error", dict)
         message, source, details = dig(error, "message", str), None, None
         if message is not None:
-            source = next((n for n in (["details"] if listed else ["detail", "details", "message"]) if n in error), None)
+            source = next(
+                (n for n in (["details"] if listed else ["detail", "details", "message"]) if n in error), None
+            )
             details = source and dig(error, source, str)
         elif a.body and value is NOT_JSON:
             source, details = "body", a.body

@@ -208,6 +208,8 @@ def schema_change_impact(t):
         old, new = as_object(fetches[-2].body).get("schemas", {}), doc.get("schemas", {})
         for accessor, method in methods_of(doc).items():
             reached = _distances(doc, [method.get("request"), method.get("response")])
-            hits = sorted((d, name) for name, d in reached.items() if canonical(old.get(name)) != canonical(new.get(name)))
+            hits = sorted(
+                (d, name) for name, d in reached.items() if canonical(old.get(name)) != canonical(new.get(name))
+            )
             if hits:
                 yield *version, accessor, len(hits), hits[0][1], hits[0][0]

@@ -93,7 +93,9 @@ def export_service_tables(t):
         if len(fields) == 1:
             name, container, ref = fields[0]
             bodies = [parse(page.body) for page in pages if _is_good(page)]
-            good = [v for v in (body.get("data", body) if wraps(doc) else body for body in bodies) if isinstance(v, dict)]
+            good = [
+                v for v in (body.get("data", body) if wraps(doc) else body for body in bodies) if isinstance(v, dict)
+            ]
             n_rows = sum(len(dig(value, name, container) or []) for value in good)
             n_fields = len(properties_of(doc, {"$ref": ref}))
             yield method_id, name, ref, n_fields, len(good), len(pages) - len(good), n_rows
@@ -143,7 +145,9 @@ def flatten_recursive_items(t):
 
 def payload_drift(t):
     declared = pinned(t)["depot.files.list"][0]["schemas"]["File"]["properties"]
-    objects = [(page, item) for page in good_pages(t, *FILE_LISTINGS) for item in entries(page) if kind(item) == "object"]
+    objects = [
+        (page, item) for page in good_pages(t, *FILE_LISTINGS) for item in entries(page) if kind(item) == "object"
+    ]
     seen = [(name, kind(value), page.fetched_at) for page, item in objects for name, value in item.items()]
     for (name, found), rows in grouped(seen, lambda row: row[:2]).items():
         wanted = declared[name].get("type", "object") if name in declared else None
@@ -197,10 +201,13 @@ def upsert_listed_files(t):
         for position, item in enumerate(entries(page)):
             revision = dig(item, "revision", int)
             if dig(item, "id", str) is not None:
-                seen.append((item, revision is not None, revision, page.fetched_at, page.scan_id, page.page_token, position))
+                seen.append(
+                    (item, revision is not None, revision, page.fetched_at, page.scan_id, page.page_token, position)
+                )
     for file_id, rows in grouped(seen, lambda row: row[0]["id"], lambda row: row[1:]).items():
         item, times = rows[-1][0], [row[3] for row in rows]
-        yield file_id, dig(item, "revision", int), dig(item, "name", str), dig(item, "size", int), min(times), max(times)
+        members = dig(item, "revision", int), dig(item, "name", str), dig(item, "size", int)
+        yield file_id, *members, min(times), max(times)
 
 
 def listing_deltas(t):
@@ -212,7 +219,9 @@ def listing_deltas(t):
         }
 
     complete = [pages for _, _, pages, ending, _ in chains(t, "depot.files.list") if ending == "complete"]
-    by_folder = grouped(complete, lambda p: (p[0].account_id, p[0].parent_id), lambda p: (p[0].fetched_at, p[0].scan_id))
+    by_folder = grouped(
+        complete, lambda p: (p[0].account_id, p[0].parent_id), lambda p: (p[0].fetched_at, p[0].scan_id)
+    )
     for folder, scans in by_folder.items():
         if folder[1] is not None and len(scans) >= 2:
             old, new = files(scans[-2]), files(scans[-1])

@@ -224,7 +224,8 @@ def assemble_media(t):
             continue
         content = [byte for byte in _painted(pieces) if byte is not None]
         complete = len(content) == pieces[-1][3]
-        yield download_id, len(pieces), pieces[-1][3], len(content), complete, _sha(bytes(content)) if complete else None
+        digest = _sha(bytes(content)) if complete else None
+        yield download_id, len(pieces), pieces[-1][3], len(content), complete, digest
 
 
 def missing_ranges(t):

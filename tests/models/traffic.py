@@ -87,7 +87,9 @@ def outage_episodes(t):
 
 
 def etag_savings(t):
-    reads = [a for a in t.call_attempts if a.status == 200 and a.resource_id is not None and a.method_id.endswith(".get")]
+    reads = [
+        a for a in t.call_attempts if a.status == 200 and a.resource_id is not None and a.method_id.endswith(".get")
+    ]
     for account_id, own in grouped(reads, lambda a: a.account_id).items():
         series = grouped(own, lambda a: (a.method_id, a.resource_id), lambda a: (a.sent_at, a.call_id, a.attempt))
         same = [b for rows in series.values() for a, b in pairwise(rows) if b.etag is not None and a.etag == b.etag]

@@ -181,9 +181,10 @@ def patch_conflicts(t):
                 continue
             if kind(edited) == kind(remote) == "object":
                 yield from conflicts([base if kind(base) == "object" else {}, edited, remote], pointer + _step(name))
+            elif edited is None or remote is None:
+                yield pointer + _step(name), "removed_locally" if edited is None else "removed_remotely"
             else:
-                found = "removed_locally" if edited is None else "removed_remotely" if remote is None else "both_changed"
-                yield pointer + _step(name), found
+                yield pointer + _step(name), "both_changed"
 
     for file_id, *docs in _objects(t, "base", "edited", "remote"):
         yield from ((file_id, *row) for row in conflicts(docs, ""))

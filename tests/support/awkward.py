@@ -20,7 +20,9 @@ NOT_OBJECTS = ["null", "[]", "7", '"text"', '[{"id":"x"}]']
 STATUSES = [200] * 8 + [None, None, 201, 204, 304, 400, 401, 403, 403, 404, 429, 500, 503]
 VALUES = ["f1", "f22x", "xf1", "a", "b\n", "ALL of it", "", None, "TRUE", "7", "-3", "2.50", "a b+~*é/%41%zz{page}"]
 RANGES = ["*", "*/*", "text/*", "*/html", "text/html", " text / plain ", "Text/HTML", "image/png", "html", "", "a/b/c"]
-RANGE_ENDS = ["", "", ";q=0", ";q=", "; q = .5", ";q=0.5", ";q=7", ";q=-1", ";q=high", ";level=1", ";flowed", ";q=1;q=.2"]
+RANGE_ENDS = [
+    "", "", ";q=0", ";q=", "; q = .5", ";q=0.5", ";q=7", ";q=-1", ";q=high", ";level=1", ";flowed", ";q=1;q=.2"
+]
 MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 13, 23), datetime(2025, 3, 14), datetime(2025, 3, 15)]
 FILES = [f"f{n}" for n in range(40)] + ["", "F1", "f😀", "f￮"]
 
@@ -71,13 +73,17 @@ class Awkward(random.Random):
 
     def text(self, value):
         """JSON in some layout, and at times something else. A string '#N' stands for N written as is."""
-        layout = {"indent": self.one(None, 1), "ensure_ascii": self.one(True, False), "sort_keys": self.one(True, False)}
+        layout = {
+            "indent": self.one(None, 1), "ensure_ascii": self.one(True, False), "sort_keys": self.one(True, False)
+        }
         written = self.one("", " \n") + re.sub(r'"#([0-9e.]+)"', r"\1", json.dumps(value, **layout))
         return written if self.random() < 0.92 else self.choice(BROKEN + NOT_OBJECTS)
 
     def edit(self, value):
         if not isinstance(value, dict):
-            return self.one(value, {100: "#1e2", 1: 1.0}.get(value, value) if type(value) is int else value, self.value(2))
+            return self.one(
+                value, {100: "#1e2", 1: 1.0}.get(value, value) if type(value) is int else value, self.value(2)
+            )
         edited = {name: self.mostly(self.edit(member)) for name, member in self.subset(value, 0.9).items()}
         return edited | self.subset({self.choice(NAMES): self.value(2)}, 0.3)
 
@@ -99,12 +105,16 @@ class Awkward(random.Random):
     def comments(self, depth=3):
         def comment():
             below = self.comments(depth - 1) if depth else []
-            return self.mostly(self.partly(id=self.choice(FILES), ownerId="u", text=" hi ", resolved=True, replies=below))
+            return self.mostly(
+                self.partly(id=self.choice(FILES), ownerId="u", text=" hi ", resolved=True, replies=below)
+            )
 
         return self.some(comment, 3)
 
     def change(self):
-        return self.partly(changeId=self.randint(1, 4), fileId=self.choice(FILES), removed=self.random() < 0.2, file=self.file())
+        return self.partly(
+            changeId=self.randint(1, 4), fileId=self.choice(FILES), removed=self.random() < 0.2, file=self.file()
+        )
 
     def schema(self, depth=2):
         inner = (lambda: self.schema(depth - 1)) if depth else dict
@@ -112,11 +122,15 @@ class Awkward(random.Random):
         return self.one(
             lambda: d.ref(self.one(*"ABCDEa", "😀", "￮")),
             lambda: d.ref(self.one(*"ABC")),
-            lambda: {"type": self.one("string", "integer", "number", "boolean", "null", "any", "object", "array", "date")},
+            lambda: {
+                "type": self.one("string", "integer", "number", "boolean", "null", "any", "object", "array", "date")
+            },
             lambda: d.array_of(inner()),
             lambda: d.map_of(inner()),
             lambda: d.map_of(inner()) | {"properties": {}},
-            lambda: d.record(**self.subset({"items": inner(), "rows": d.array_of(inner()), "Rows": inner()}, 0.6), **tokens),
+            lambda: d.record(
+                **self.subset({"items": inner(), "rows": d.array_of(inner()), "Rows": inner()}, 0.6), **tokens
+            ),
             lambda: d.record(type=inner(), **tokens) | {"description": 'see {"$ref":"A"}'},
         )()
 
@@ -125,7 +139,9 @@ class Awkward(random.Random):
             members = {"type": "integer", "location": self.one("query", "path"), "required": self.one(True, False)}
             return self.subset(members | {"repeated": True, "pattern": "[a-z]+", "enum": self.one([], ["x", "y"])})
 
-        return self.subset({name: rule() for name in ("id", "pageToken", "nextPageToken", "7-é.x", "pp", "body", "_")}, 0.3)
+        return self.subset(
+            {name: rule() for name in ("id", "pageToken", "nextPageToken", "7-é.x", "pp", "body", "_")}, 0.3
+        )
 
     def description(self):
         def method():
@@ -167,19 +183,22 @@ class Awkward(random.Random):
     def api_calls(self):
         def call(n):
             method_id = self.method_id()
-            names = ["fileId"] * 6 + ["name", "alt", "tag", "starred", "pageSize", "min-score", "page", "pageToken", "pp"]
-            args = {name: self.mostly(self.some(lambda: self.choice(VALUES), 3), None) for name in self.sample(names, 3)}
+            names = ["fileId"] * 6 + "name alt tag starred pageSize min-score page pageToken pp".split()
+            args = {
+                name: self.mostly(self.some(lambda: self.choice(VALUES), 3), None) for name in self.sample(names, 3)
+            }
             if self.random() < 0.5:
                 args = {"name" if "meter" in method_id else "fileId": [self.choice(FILES)]}
             batched = self.random() < 0.35
             accepted = self.some(lambda: self.choice(RANGES) + self.choice(RANGE_ENDS), 4)
+            patch = self.text(self.one(self.file(), self.value()))
             return {
                 "call_id": n,
                 "account_id": self.randint(1, 3),
                 "queued_at": self.time(),
                 "method_id": method_id,
                 "args": [{"arg": name, "vals": values} for name, values in args.items()],
-                "body": self.text(self.one(self.file(), self.value())) if "patch" in method_id else self.mostly(None, "{}"),
+                "body": patch if "patch" in method_id else self.mostly(None, "{}"),
                 "accept_header": self.mostly(",".join(accepted), None),
                 "batch_id": self.randint(1, 30) if batched else None,
                 "request_id": self.mostly(self.request_id(), None) if batched else None,
@@ -205,7 +224,9 @@ class Awkward(random.Random):
         return self.mostly(error, [error], [None, error])
 
     def reply_body(self):
-        expiration = self.one(0, -5, "17", "1" * 19, " 17", 1741996800000, 1741996800001, "1742083200000", 1742083200001)
+        expiration = self.one(
+            0, -5, "17", "1" * 19, " 17", 1741996800000, 1741996800001, "1742083200000", 1742083200001
+        )
         owner = {"displayName": "Ann", "plan": "", "quotaBytes": 5, "id": "x", "revision": 3, "reading": 1.5}
         body = self.partly(**owner, resourceId="r", resourceUri="u", token="", expiration=expiration)
         body |= self.subset({"params": self.one({"ttl": "60"}, {}, None, "none")})
@@ -240,16 +261,25 @@ class Awkward(random.Random):
         def part(boundary):
             request_id = quote(self.request_id(), safe=self.one("", "+ %"))
             content_id = self.mostly(f"<b + {request_id}>", f"<b+{request_id}>", f"b + {request_id}", "<b + %ff>")
-            status_line = self.mostly(f"HTTP/1.1 {self.one(200, 204, 401, 401, 500)} Some phrase", "HTTP/1.1 200 ", "hm")
+            status_line = self.mostly(
+                f"HTTP/1.1 {self.one(200, 204, 401, 401, 500)} Some phrase", "HTTP/1.1 200 ", "hm"
+            )
             head = ["Content-Type: application/http", f"{self.one('Content-ID', 'content-id')}: {content_id}"]
             body = self.one(self.text(self.partly(id="new")) or "", "", f"a\n\n--{boundary}x\r\n", f"x--{boundary}")
-            return self.mostly(lines(*head, "", status_line, "Content-Length: 1", "", body), "", lines(*head), lines(*head, "", status_line))
+            return self.mostly(
+                lines(*head, "", status_line, "Content-Length: 1", "", body),
+                "",
+                lines(*head),
+                lines(*head, "", status_line),
+            )
 
         def reply(batch_id, round_no):
             boundary = self.one("b", "b+(1).?", "==x==", "a\\E$")
             parts = "".join(lines(f"--{boundary}") + part(boundary) for _ in range(self.randint(0, 14)))
             body = self.one("", lines("Preamble")) + parts + f"--{boundary}--" + self.one("", "\n", "\n" + parts)
-            usual = self.one(f"multipart/mixed; boundary={boundary}", f'Multipart/Mixed;charset=x; Boundary="{boundary}"; a=b')
+            usual = self.one(
+                f"multipart/mixed; boundary={boundary}", f'Multipart/Mixed;charset=x; Boundary="{boundary}"; a=b'
+            )
             return {
                 "batch_id": batch_id,
                 "round_no": round_no,
@@ -259,7 +289,9 @@ class Awkward(random.Random):
                 "body": self.mostly(body, body[: self.randrange(len(body))], None),
             }
 
-        return self.with_copies([reply(n, r) for n in range(3, 33) for r in self.one([1], [1, 2], [1, 2], [2], [1, 2, 3])])
+        return self.with_copies(
+            [reply(n, r) for n in range(3, 33) for r in self.one([1], [1, 2], [1, 2], [2], [1, 2, 3])]
+        )
 
     def page_fetches(self):
         contents = {
@@ -267,7 +299,9 @@ class Awkward(random.Random):
             "depot.files.search": lambda: {"items": self.some(self.file, 3), "hints": self.one([1], "none")},
             "depot.files.comments.list": lambda: {"comments": self.comments()},
             "depot.changes.list": lambda: {"changes": self.some(lambda: self.mostly(self.change()), 5)},
-            "meter.gauges.list": lambda: {"gauges": self.subset({name: self.mostly({"id": name}) for name in NAMES}, 0.2)},
+            "meter.gauges.list": lambda: {
+                "gauges": self.subset({name: self.mostly({"id": name}) for name in NAMES}, 0.2)
+            },
             "other.list": lambda: {"first": [1], "second": self.one([{"id": "x"}], None)},
         }
 
@@ -290,7 +324,9 @@ class Awkward(random.Random):
                     "uri": "https://depot.example/" + self.mostly("", "é" * 2026, "é" * 2027) + query,
                     "fetched_at": self.time(),
                     "status": self.mostly(200, 200, 200, 204, 503, None),
-                    "body": self.text(self.one({"data": body}, self.mostly(body, {"data": None})) if "meter" in method_id else body),
+                    "body": self.text(
+                        self.one({"data": body}, self.mostly(body, {"data": None})) if "meter" in method_id else body
+                    ),
                 }
 
         return self.with_copies([page for scan_id in range(200) for page in scan(scan_id)])
@@ -333,7 +369,9 @@ class Awkward(random.Random):
                 "phase": self.one("start", "chunk", "chunk", "probe", "whole"),
                 "sent_bytes": self.randrange(9),
                 "status": self.one(200, 200, 201, 308, 308, 308, 400, 404, 429, 503, None),
-                "range_header": self.one(None, "0-3", "bytes=0-7", "bytes=0-15", "0-0", "0-99", "0-", "0-3 ", "0-" + "9" * 18),
+                "range_header": self.one(
+                    None, "0-3", "bytes=0-7", "bytes=0-15", "0-0", "0-99", "0-", "0-3 ", "0-" + "9" * 18
+                ),
                 "location_header": self.one(None, "", f"https://up.example/{step_no}", "https://up.example/s"),
             }
             for object_id in range(10, 255)
@@ -382,7 +420,9 @@ class Awkward(random.Random):
         def headers():
             usual = {
                 "Channel-ID": self.mostly(f"channel-{self.one(0, 0, 1, self.randrange(9))}", "CHANNEL-0", " channel-0"),
-                "Message-Number": self.mostly(str(self.randrange(60)), "007", "+7", "-7", "9" * 18, "9" * 19, "7\n", "٧", ""),
+                "Message-Number": self.mostly(
+                    str(self.randrange(60)), "007", "+7", "-7", "9" * 18, "9" * 19, "7\n", "٧", ""
+                ),
                 "Resource-State": self.mostly(self.one("exists", "exists", "not_exists"), "sync", "EXISTS"),
                 "Resource-URI": self.one("u1", "u2", "U1", ""),
                 "Resource-ID": self.choice(FILES[:4]),
@@ -393,7 +433,9 @@ class Awkward(random.Random):
             listed = [{"hdr": case(f"X-Hook-{name}"), "val": value} for name, value in self.sample(pairs, len(pairs))]
             return self.mostly(listed, None, [], [None, *listed], [*listed, {"hdr": None, "val": "x"}])
 
-        return [{"delivery_id": n, "received_at": self.time(), "headers": headers()} for n in self.sample(range(700), 700)]
+        return [
+            {"delivery_id": n, "received_at": self.time(), "headers": headers()} for n in self.sample(range(700), 700)
+        ]
 
     def orders(self):
         return [

@@ -76,16 +76,25 @@ DEPOT = describe(
         "files.comments.list": (
             "GET",
             "files/{fileId}/comments",
-            {"parameters": _FILE_ID | _TOKEN, "response": record(comments=array_of(ref("Comment")), nextPageToken="string")},
+            {
+                "parameters": _FILE_ID | _TOKEN,
+                "response": record(comments=array_of(ref("Comment")), nextPageToken="string"),
+            },
         ),
         "changes.list": (
             "GET",
             "changes",
             {"parameters": {"pageToken": in_query(required=True)}, "response": ref("ChangeList")},
         ),
-        "changes.watch": ("POST", "changes/watch", {"parameters": {"pageToken": in_query(required=True)}, "request": {}}),
-        "owners.get": ("GET", "owners/{ownerId}", {"parameters": {"ownerId": in_path()}, "response": record(id="string")}),
-        "icons.insert": ("POST", "icons", _WRITES_FILE | {"mediaUpload": {"accept": ["image/*", "text/csv"], "maxSize": "16"}}),
+        "changes.watch": (
+            "POST", "changes/watch", {"parameters": {"pageToken": in_query(required=True)}, "request": {}}
+        ),
+        "owners.get": (
+            "GET", "owners/{ownerId}", {"parameters": {"ownerId": in_path()}, "response": record(id="string")}
+        ),
+        "icons.insert": (
+            "POST", "icons", _WRITES_FILE | {"mediaUpload": {"accept": ["image/*", "text/csv"], "maxSize": "16"}}
+        ),
     },
     batchPath="batch/depot",
     parameters={"alt": in_query(enum=["json", "media"]), "fields": in_query(), "trace": in_query(required=True)},

@@ -12,7 +12,10 @@ from tests.support.tables import START, call, frame, rows_of
 
 def batch_reply(answers):
     """A reply with a part per (Content-ID, status, body), in reverse order."""
-    parts = (f"--x\nContent-ID: {part_id}\n\nHTTP/1.1 {status} Hm\n\n{json.dumps(body)}\n" for part_id, status, body in answers[::-1])
+    parts = (
+        f"--x\nContent-ID: {part_id}\n\nHTTP/1.1 {status} Hm\n\n{json.dumps(body)}\n"
+        for part_id, status, body in answers[::-1]
+    )
     return Reply(200, {"content-type": "multipart/mixed; boundary=x"}, ("".join(parts) + "--x--").encode())
 
 
@@ -22,16 +25,22 @@ def sent_in(request):
 
 
 def deletions(spark, places):
-    return frame(spark, "api_calls", [call(n, "files.delete", batch=place, fileId=f"f{n}") for n, place in enumerate(places)])
+    return frame(
+        spark, "api_calls", [call(n, "files.delete", batch=place, fileId=f"f{n}") for n, place in enumerate(places)]
+    )
 
 
 def test_batches_are_sent_once_and_401s_once_more(spark, methods, service, output, stored):
     def depot(request, line, outage=True):
         statuses = {"f1": 200 if line.refreshed else 401, "f2": 401, "f3": 404}
-        files = [(part_id, request_line.split("/")[3].split("?")[0]) for part_id, request_line, _, _ in sent_in(request)]
+        files = [
+            (part_id, request_line.split("/")[3].split("?")[0]) for part_id, request_line, _, _ in sent_in(request)
+        ]
         if outage and files[0][1] == "f4":
             return Reply(503)
-        return batch_reply([(i, statuses.get(file, 200), {"id": file, "error": {"message": "no"}}) for i, file in files])
+        return batch_reply(
+            [(i, statuses.get(file, 200), {"id": file, "error": {"message": "no"}}) for i, file in files]
+        )
 
     queue = deletions(spark, [(1, "a + é"), (1, None), (1, "2"), (1, "3"), (2, "1")])
     ledger = batches.write_collection(queue, methods, service.transport(depot), output)
@@ -64,8 +73,15 @@ def test_packed_batches_parse_back_to_their_calls_in_order(spark, methods, outpu
     queue = frame(spark, "api_calls", [call(n, "files.patch", bodies[n], fileId=f"f{n}") for n in (4, 2, 0, 3, 1)])
     content_ids = dict(rows_of(batches.pack_calls(queue, methods, output, size=2), "call_id", "content_id"))
     packed = stored("batches").orderBy("batch_no").collect()
-    assert [(batch.uri, batch.n_calls) for batch in packed] == [("https://depot.example/batch/depot", n) for n in (2, 2, 1)]
-    headers = {"host": "depot.example", "accept": "application/json", "content-type": "application/json", "content-length": "23"}
+    assert [(batch.uri, batch.n_calls) for batch in packed] == [
+        ("https://depot.example/batch/depot", n) for n in (2, 2, 1)
+    ]
+    headers = {
+        "host": "depot.example",
+        "accept": "application/json",
+        "content-type": "application/json",
+        "content-length": "23",
+    }
     assert [part for batch in packed for part in sent_in(batch)] == [
         (content_ids[n], f"PATCH /v1/files/f{n}?alt=json HTTP/1.1", headers, bodies[n].encode()) for n in range(5)
     ]
@@ -82,8 +98,12 @@ def test_automatic_ids_skip_given_ones_until_the_batch_is_full(spark):
 
 def test_only_resends_that_are_due_are_written(spark, methods, output, stored):
     reply = batch_reply([("<b + x>", 401, None), ("<b + y>", 403, None)])
-    landed = {"received_at": START, "status": 200, "content_type": reply.headers["content-type"], "body": reply.body.decode()}
-    replies = frame(spark, "batch_replies", [{"batch_id": b, "round_no": r, **landed} for b, r in ((1, 1), (2, 1), (2, 2))])
+    landed = {
+        "received_at": START, "status": 200, "content_type": reply.headers["content-type"], "body": reply.body.decode()
+    }
+    replies = frame(
+        spark, "batch_replies", [{"batch_id": b, "round_no": r, **landed} for b, r in ((1, 1), (2, 1), (2, 2))]
+    )
     refused = batches.redo_unauthorized(deletions(spark, [(1, "x"), (1, "y"), (2, "x")]), replies, methods, output)
     assert rows_of(refused, "call_id", "state") == [(0, "due"), (2, "refused_again")]
     (batch,) = stored("batches").collect()
@@ -92,7 +112,13 @@ def test_only_resends_that_are_due_are_written(spark, methods, output, stored):
 
 
 def test_write_back_is_repeatable_and_never_deletes_for_an_unreadable_edit(spark, output, stored):
-    docs = {"gone": ("{}", None), "new": (None, "{}"), "a/b": ('{"n":1}', '{"n":2}'), "same": ("{}", "{ }"), "cut": ("{}", "{")}
+    docs = {
+        "gone": ("{}", None),
+        "new": (None, "{}"),
+        "a/b": ('{"n":1}', '{"n":2}'),
+        "same": ("{}", "{ }"),
+        "cut": ("{}", "{"),
+    }
     rows = [
         {"file_id": file_id, "side": side, "account_id": 1, "doc": doc}
         for file_id, pair in docs.items()
@@ -101,7 +127,9 @@ def test_write_back_is_repeatable_and_never_deletes_for_an_unreadable_edit(spark
     ]
 
     def sync(snapshots):
-        batches.sync_snapshots(frame(spark, "file_snapshots", snapshots), "https://d.example/f", "https://d.example/b", output)
+        batches.sync_snapshots(
+            frame(spark, "file_snapshots", snapshots), "https://d.example/f", "https://d.example/b", output
+        )
         return rows_of(stored("requests"), "verb", "uri", "body", "request_id")
 
     requests = sync(rows)
@@ -111,12 +139,16 @@ def test_write_back_is_repeatable_and_never_deletes_for_an_unreadable_edit(spark
         ("POST", "https://d.example/f?alt=json", "{}"),
     ]
     assert sync(rows[::-1] * 2) == requests
-    assert rows_of(stored("quarantine"), "file_id", "side", "is_readable") == [("cut", "base", True), ("cut", "edited", False)]
+    assert rows_of(stored("quarantine"), "file_id", "side", "is_readable") == [
+        ("cut", "base", True), ("cut", "edited", False)
+    ]
     assert [len(sent_in(batch)) for batch in stored("batches").collect()] == [3]
 
 
 def test_rows_without_a_path_argument_are_not_exported(spark, output, stored):
-    rows = spark.createDataFrame([(2, "b", "{}"), (3, None, "{}"), (1, "a", '{"n":1}')], "id int, owner string, body string")
+    rows = spark.createDataFrame(
+        [(2, "b", "{}"), (3, None, "{}"), (1, "a", '{"n":1}')], "id int, owner string, body string"
+    )
     insert = Method("shop.things.insert", "https://s.example/{owner}/things", "POST")
     batches.export_rows(rows, "id", insert, {"owner": F.col("owner")}, "https://s.example/batch", output)
     (batch,) = stored("batches").collect()

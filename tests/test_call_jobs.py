@@ -117,7 +117,10 @@ def test_a_lookup_asks_once_per_key(spark, descriptions, service, output):
 
 def test_fresh_reads_get_their_bodies_and_the_rest_are_listed_once(spark, output, stored):
     ages = {"new": timedelta(hours=24, microseconds=-1), "old": timedelta(hours=24)}
-    log = [{"call_id": 1, "resource_id": name, "sent_at": START - age, "status": 200, "body": name} for name, age in ages.items()]
+    log = [
+        {"call_id": 1, "resource_id": name, "sent_at": START - age, "status": 200, "body": name}
+        for name, age in ages.items()
+    ]
     wanted = spark.createDataFrame(enumerate(["new", "old", "old", "unseen", None]), "call_id bigint, file_id string")
     calls.split_fresh(wanted, frame(spark, "call_attempts", log), "file_id", output, START)
     assert rows_of(stored("fresh"), "call_id", "stored_body") == [(0, "new")]

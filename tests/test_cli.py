@@ -11,14 +11,20 @@ DESCRIBED = "--descriptions {data}/pinned_services.parquet"
 # Each command's options, and a table that it must fill.
 COMMANDS = {
     "read-catalog": ("--source {data}/description_fetches.parquet", "parameters"),
-    "run-calls": (DESCRIBED + " --queue {data}/api_calls.parquet --replay {data}/call_attempts.parquet --quota 5", "ledger"),
+    "run-calls": (
+        DESCRIBED + " --queue {data}/api_calls.parquet --replay {data}/call_attempts.parquet --quota 5", "ledger"
+    ),
     "read-collection": (
         DESCRIBED + " --method meter.gauges.list --scans {made}/meter.gauges.list --replay {data}/page_fetches.parquet",
         "items",
     ),
-    "write-collection": (DESCRIBED + " --queue {data}/api_calls.parquet --replay {data}/batch_replies.parquet", "replies"),
+    "write-collection": (
+        DESCRIBED + " --queue {data}/api_calls.parquet --replay {data}/batch_replies.parquet", "replies"
+    ),
     "sync-snapshots": ("--base {made}/base --edited {made}/edited --collection-url /f --batch-url /b", "batches"),
-    "upload-media": (DESCRIBED + " --source {data}/media_objects.parquet --replay {data}/upload_log.parquet", "transfer_log"),
+    "upload-media": (
+        DESCRIBED + " --source {data}/media_objects.parquet --replay {data}/upload_log.parquet", "transfer_log"
+    ),
     "download-media": ("--downloads {made}/downloads --replay {data}/download_log.parquet", "files"),
     "subscribe-channels": (
         DESCRIBED + " --channel-table {data}/watch_channels.parquet --method depot.files.watch"
@@ -26,7 +32,8 @@ COMMANDS = {
         "responses",
     ),
     "ingest-notifications": (
-        "--deliveries {data}/hook_deliveries.parquet --channel-table {data}/watch_channels.parquet --progress {progress}",
+        "--deliveries {data}/hook_deliveries.parquet --channel-table {data}/watch_channels.parquet"
+        " --progress {progress}",
         "notifications",
     ),
     "read-changes": (

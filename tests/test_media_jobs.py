@@ -17,7 +17,9 @@ PAYLOAD = bytes(range(246, 256))
 
 
 def an_object(object_id=1, **overrides):
-    usual = {"method_id": "depot.files.insert", "file_name": "x", "resumable": True, "size_known": True, "chunk_size": 4}
+    usual = {
+        "method_id": "depot.files.insert", "file_name": "x", "resumable": True, "size_known": True, "chunk_size": 4
+    }
     return {"object_id": object_id, "payload": PAYLOAD, **usual, **overrides}
 
 
@@ -38,10 +40,22 @@ def in_session(requests):
 
 
 def test_an_upload_follows_the_acknowledged_offset_across_restarts(spark, methods, service, output):
-    script = [opened("s1"), holds(4), holds(2, location="s2"), Reply(503), holds(6), Reply(404), opened("s3"), holds(8), Reply(201)]
+    script = [
+        opened("s1"),
+        holds(4),
+        holds(2, location="s2"),
+        Reply(503),
+        holds(6),
+        Reply(404),
+        opened("s3"),
+        holds(8),
+        Reply(201),
+    ]
 
     def upload(answer):
-        outcomes = media.upload_media(frame(spark, "media_objects", [an_object()]), methods, service.transport(answer), output)
+        outcomes = media.upload_media(
+            frame(spark, "media_objects", [an_object()]), methods, service.transport(answer), output
+        )
         return rows_of(outcomes, "outcome", "requests", "sent_bytes")
 
     assert upload(scripted(*script[:4])) == [("unfinished", 4, 12)]
@@ -60,7 +74,9 @@ def test_an_upload_follows_the_acknowledged_offset_across_restarts(spark, method
 
 def test_a_source_of_unknown_size_states_its_length_last(spark, methods, service, output):
     objects = frame(spark, "media_objects", [an_object(size_known=False, chunk_size=5)])
-    media.upload_media(objects, methods, service.transport(scripted(opened("s"), holds(5), holds(10), Reply(200))), output)
+    media.upload_media(
+        objects, methods, service.transport(scripted(opened("s"), holds(5), holds(10), Reply(200))), output
+    )
     assert service.requests()[0].headers == {"x-upload-content-type": "application/octet-stream"}
     assert [sent[1] for sent in in_session(service.requests())] == ["bytes 0-4/*", "bytes 5-9/*", "bytes */10"]
 
@@ -74,7 +90,9 @@ def test_an_upload_that_gets_nowhere_stops_and_refused_objects_are_not_sent(spar
         an_object(5, payload=bytes(17), **icon),
     ]
     transport = service.transport(lambda request, _: Reply(308) if request.step else opened("s"))
-    outcomes = media.upload_media(frame(spark, "media_objects", [an_object(), *refused]), methods, transport, output, retries=2)
+    outcomes = media.upload_media(
+        frame(spark, "media_objects", [an_object(), *refused]), methods, transport, output, retries=2
+    )
     assert rows_of(outcomes, "outcome") == ["rejected"] * 4 + ["unfinished"]
     assert rows_of(stored("quarantine"), "reason") == ["bad_chunk_size", "bad_type", "no_upload", "too_large"]
     assert len(service.requests()) == 4
@@ -92,7 +110,9 @@ def test_a_folder_is_uploaded_with_its_empty_and_its_large_files(spark, methods,
     ]
 
     transport = service.transport(scripted(opened("s"), holds(6), Reply(200)))
-    outcomes = media.upload_media(files_as_objects(files, "depot.files.insert", chunk_size=6), methods, transport, output)
+    outcomes = media.upload_media(
+        files_as_objects(files, "depot.files.insert", chunk_size=6), methods, transport, output
+    )
     assert rows_of(outcomes, "upload_mode", "outcome") == [("multipart", "done"), ("resumable", "done")]
     assert [sent[2] for sent in in_session(service.requests())] == [PAYLOAD[:6], PAYLOAD[6:]]
     (whole,) = (request for request in service.requests() if request.uri.endswith("multipart"))
@@ -104,7 +124,9 @@ def ranged(request, _):
     first, last = map(int, re.findall("[0-9]+", request.headers["range"]))
     if last_segment(request) in ("empty", "forbidden"):
         return Reply(416, {"content-range": "bytes */0"}) if last_segment(request) == "empty" else Reply(403)
-    return Reply(206, {"content-range": f"bytes {first}-{last}/10", "content-location": "/moved"}, PAYLOAD[first : last + 1])
+    return Reply(
+        206, {"content-range": f"bytes {first}-{last}/10", "content-location": "/moved"}, PAYLOAD[first : last + 1]
+    )
 
 
 def test_downloads_go_on_from_the_bytes_held_and_end_as_files(spark, service, output):
@@ -115,16 +137,29 @@ def test_downloads_go_on_from_the_bytes_held_and_end_as_files(spark, service, ou
         return rows_of(progress, "download_id", "state", "fraction")
 
     others = [(2, "done", 0.0), (3, "failed", 0.0)]
-    assert download(lambda request, _: Reply(500) if request.step else ranged(request, _)) == [(1, "partial", 0.4), *others]
+    assert download(lambda request, _: Reply(500) if request.step else ranged(request, _)) == [
+        (1, "partial", 0.4), *others
+    ]
     sent = len(service.requests())
     assert download(ranged) == download(unreachable) == [(1, "done", 1.0), *others]
-    assert [(each.uri, each.headers["range"]) for each in service.requests(sent)] == [("/moved", "bytes=4-7"), ("/moved", "bytes=8-11")]
+    assert [(each.uri, each.headers["range"]) for each in service.requests(sent)] == [
+        ("/moved", "bytes=4-7"), ("/moved", "bytes=8-11")
+    ]
     assert {path.name: path.read_bytes() for path in Path(output, "objects").iterdir()} == {"1": PAYLOAD, "2": b""}
 
 
 def test_missing_ranges_are_fetched_apart_and_complete_the_object(spark, service, output, stored):
-    piece = {"download_id": 1, "step_no": 0, "uri": "/full", "status": 206, "content_range": "2-3/10", "payload": PAYLOAD[2:4]}
-    log = media.fetch_missing_ranges(frame(spark, "download_log", [piece]), service.transport(ranged), output, chunk_size=4)
+    piece = {
+        "download_id": 1,
+        "step_no": 0,
+        "uri": "/full",
+        "status": 206,
+        "content_range": "2-3/10",
+        "payload": PAYLOAD[2:4],
+    }
+    log = media.fetch_missing_ranges(
+        frame(spark, "download_log", [piece]), service.transport(ranged), output, chunk_size=4
+    )
     assert sorted(each.headers["range"] for each in service.requests()) == ["bytes=0-1", "bytes=4-7", "bytes=8-9"]
     assert missing_ranges(log).isEmpty()
     assert rows_of(media.assemble_media(log, output, block_bytes=3), "sha256") == [hashlib.sha256(PAYLOAD).hexdigest()]

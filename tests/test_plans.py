@@ -2,14 +2,16 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from restframe.plans import graphs, ordered
 from restframe.plans.joins import lookup
-from restframe.plans.lineage import pin, shared_folder
+from restframe.plans.lineage import pin, pin_scope, shared_folder
 from restframe.plans.reduce import first_few
 from restframe.plans.tasks import map_rows
 from tests.models.common import grouped
@@ -47,7 +49,9 @@ def test_positions_are_exact_and_no_slice_holds_the_hot_key(spark, skewed):
     in_order = grouped(rows, lambda row: row[0], lambda row: row[1]).values()
     assert rows_of(numbered, "at", "position") == sorted((row[1], n) for own in in_order for n, row in enumerate(own))
     assert max(rows_of(spark.read.parquet(*numbered.inputFiles()).groupBy("_slice").count(), "count")) < len(rows) / 5
-    assert rows_of(ordered.with_position(df, [], ["at"]), "position", "at") == list(enumerate(sorted(r[1] for r in rows)))
+    assert rows_of(ordered.with_position(df, [], ["at"]), "position", "at") == list(
+        enumerate(sorted(r[1] for r in rows))
+    )
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregations(spark, settings):
@@ -95,7 +99,11 @@ def test_a_deep_hierarchy_takes_few_passes(spark, monkeypatch):
 def test_rows_survive_the_trip_through_python(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     schema = "n bigint, b binary, m map<string,array<string>>, s array<struct<flag:boolean, x:double>>"
-    rows = [(2**62 + 1, b"\xff", {"k": ["é", None], "": None}, [(True, 0.5), None]), (None,) * 4, (0, b"", {}, [(None, None)])]
+    rows = [
+        (2**62 + 1, b"\xff", {"k": ["é", None], "": None}, [(True, 0.5), None]),
+        (None,) * 4,
+        (0, b"", {}, [(None, None)]),
+    ]
     df = spark.createDataFrame(rows, schema).coalesce(1)
     assert map_rows(df, lambda row: [row], schema).collect() == df.collect()
 
@@ -104,6 +112,14 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pin(spark.range(3)).inputFiles())
 
 
+def test_a_scope_deletes_its_own_pins_and_no_others(spark):
+    outside = pin(spark.range(3))
+    with pin_scope(spark):
+        inside = pin(outside).inputFiles()
+    assert inside and not any(Path(urlsplit(file).path).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -65,7 +65,9 @@ def test_order_cuts_and_crashes_do_not_change_the_result(spark, datasets, run, c
 
     tables = datasets["awkward"]
     monkeypatch.setattr(queries, "_new_run", lambda _: run)
-    monkeypatch.setattr(queries, "load_stream", lambda _, __, table: stream_table(spark, table, str(tmp_path / table), 1))
+    monkeypatch.setattr(
+        queries, "load_stream", lambda _, __, table: stream_table(spark, table, str(tmp_path / table), 1)
+    )
     catch_up = partial(getattr(queries, name), spark, tables.folder)
     land(0)
     catch_up()
@@ -94,7 +96,9 @@ def test_redeliveries_are_dropped_across_restarts_until_they_are_forgotten(spark
             {
                 "delivery_id": minutes * 10 + n,
                 "received_at": START + timedelta(minutes=minutes),
-                "headers": [{"hdr": f"X-Hook-{k}", "val": v} for k, v in (fields | {"Message-Number": str(number)}).items()],
+                "headers": [
+                    {"hdr": f"X-Hook-{k}", "val": v} for k, v in (fields | {"Message-Number": str(number)}).items()
+                ],
             }
             for n, number in enumerate(numbers)
         ]
@@ -102,7 +106,9 @@ def test_redeliveries_are_dropped_across_restarts_until_they_are_forgotten(spark
 
     def catch_up():
         landed = stream_table(spark, "hook_deliveries", str(tmp_path / "landed"))
-        job = notifications.pass_on_notifications(landed, partial(load, spark, datasets["awkward"].folder, "watch_channels"), run)
+        job = notifications.pass_on_notifications(
+            landed, partial(load, spark, datasets["awkward"].folder, "watch_channels"), run
+        )
         return rows_of(job.result(), "message_number"), job.query.lastProgress.stateOperators[0].numRowsTotal
 
     land(0, 1, 1, 2)
@@ -126,7 +132,9 @@ def poll(spark, descriptions, service, run):
             return json_reply({"changes": [{"changeId": n} for n in ids], "nextPageToken": following})
 
         feeds = plan_scans(spark.range(1), method, F.col("id"), {})
-        return rows_of(changes.read_changes(feeds, method, service.transport(feed), run, **options).result(), "item.changeId")
+        return rows_of(
+            changes.read_changes(feeds, method, service.transport(feed), run, **options).result(), "item.changeId"
+        )
 
     return once
 
