@@ -24,12 +24,14 @@ from restframe.session import build_session
 from restframe.sources import files, recordings
 from restframe.sources.calls import Quota
 from restframe.sources.descriptions import find_methods, read_description_files
+from restframe.sources.store import open_table
 from restframe.sources.tables import read_table, stream_table
 from restframe.sources.transport import Live, Transport
 from restframe.streaming import changes, notifications
 from restframe.streaming.runner import Run
 
 Output = Annotated[str, "folder for the job's tables"]
+StoredTable = Annotated[str, "one of the tables in a job's output folder"]
 Descriptions = Annotated[str, "table of service descriptions, like pinned_services"]
 MethodId = Annotated[str, "id of a method in the descriptions"]
 Scans = Annotated[str, "table of first requests: scan_id, method_id, uri, request_body"]
@@ -236,6 +238,23 @@ def query(
     return spark.read.parquet(output)
 
 
+def export_table(
+    spark: SparkSession,
+    table: StoredTable,
+    output: Annotated[str, "new folder for the table's current rows"],
+) -> DataFrame:
+    """Copy a job's table to plain Parquet, for tools that do not use this library."""
+    open_table(spark, table).read().write.parquet(output)
+    return spark.read.parquet(output).groupBy().count()
+
+
+def compact_table(spark: SparkSession, table: StoredTable) -> DataFrame:
+    """Fold a job's table into one segment, while the job is not running."""
+    stored = open_table(spark, table)
+    stored.compact()
+    return stored.read().groupBy().count()
+
+
 COMMANDS = (
     read_catalog,
     run_calls,
@@ -248,6 +267,8 @@ COMMANDS = (
     ingest_notifications,
     read_changes,
     query,
+    export_table,
+    compact_table,
 )
 
 

@@ -13,7 +13,7 @@ def is_success() -> Column:
 
 
 def is_transient() -> Column:
-    """No reply, throttling or a server error, judged by the status alone."""
+    """No reply, throttling or a server error, going by the status alone."""
     return F.expr("status IS NULL OR status = 429 OR status >= 500")
 
 

@@ -23,10 +23,14 @@ from restframe.sources.transport import Transport
 
 def pack_calls(calls: DataFrame, methods: DataFrame, output: str, size: int = MAX_BATCH_CALLS) -> DataFrame:
     """Pack calls of known methods into the table `batches`, and return each call's place in them."""
-    packed = batching.pack_requests(building.build_requests(building.bind(calls, methods)), size=size)
-    members = packed.withColumn("request_id", (F.col("seq") + 1).cast("string"))
-    places = members.select("call_id", "batch_uri", "batch_no", "request_id", batching.content_id().alias("content_id"))
-    return publish(output, members=places, batches=batching.batch_requests(members, "batch_no"))[0]
+    requests = building.build_requests(building.bind(calls, methods))
+    # Only the keys are put in order. The requests themselves are built once, on their way into the batches.
+    packed = batching.pack_requests(requests.select("call_id", "queued_at", "batch_uri"), size=size)
+    places = packed.withColumn("request_id", (F.col("seq") + 1).cast("string"))
+    members = requests.select("call_id", "verb", "uri", "headers", "body").join(places, "call_id")
+    listing = places.select("call_id", "batch_uri", "batch_no", "request_id", batching.content_id().alias("content_id"))
+    stored, _ = publish(output, members=listing, batches=batching.batch_requests(members, "batch_no"))
+    return stored
 
 
 def _as_members(calls: DataFrame, methods: DataFrame, *kept: str) -> DataFrame:
@@ -129,18 +133,13 @@ def export_rows(
     `arguments` fill the method's path. Rows that lack one go to `quarantine`. Returns all rows, with their
     `uri`, `request_id` and `batch_key`, which are null for those. A rerun gives the same batches.
     """
-    addressed = rows.withColumn("uri", method.address(arguments))
-    is_addressed = F.concat(*(value.cast("string") for value in arguments.values()), F.lit("")).isNotNull()
-    members = batching.cut_into_batches(addressed.where(is_addressed), [], [key]).withColumns(
-        {
-            "request_id": F.col(key).cast("string"),
-            "batch_key": text.join(f"{method.method_id}-", F.col("batch_no")),
-            "batch_uri": F.lit(batch_uri),
-            "verb": F.lit(method.verb),
-            "headers": building.json_headers(F.col("body")),
-        }
+    addressed = pin(rows.withColumn("uri", method.address(arguments)))
+    places = batching.cut_into_batches(addressed.where("uri IS NOT NULL").select(key), [], [key]).withColumns(
+        {"request_id": F.col(key).cast("string"), "batch_key": text.join(f"{method.method_id}-", F.col("batch_no"))}
+    )
+    placed = addressed.join(places, key, "left")
+    members = placed.where("batch_key IS NOT NULL").withColumns(
+        {"batch_uri": F.lit(batch_uri), "verb": F.lit(method.verb), "headers": building.json_headers(F.col("body"))}
     )
-    batches = batching.batch_requests(members, "batch_no")
-    _, refused = publish(output, batches=batches, quarantine=rows.where(~is_addressed))
-    exported = members.select(*rows.columns, "uri", "request_id", "batch_key")
-    return exported.unionByName(refused, allowMissingColumns=True)
+    publish(output, batches=batching.batch_requests(members, "batch_no"), quarantine=addressed.where("uri IS NULL"))
+    return placed.drop("batch_no", "seq")

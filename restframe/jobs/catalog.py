@@ -83,8 +83,8 @@ def refresh_description_cache(
     for earlier in (table.read() for table in (cache, refetch) if table.exists()):
         candidates = candidates.unionByName(earlier, allowMissingColumns=True)
     state = times.freshness("stored_at", as_of, max_age_s)
-    judged = candidates.withColumns({"state": state, "body": F.when(state == "fresh", F.col("body"))})
-    entries = pin(highest_by(judged, VERSION_KEYS, "stored_at", "fetch_id", F.isnotnull("body")))
+    assessed = candidates.withColumns({"state": state, "body": F.when(state == "fresh", F.col("body"))})
+    entries = pin(highest_by(assessed, VERSION_KEYS, "stored_at", "fetch_id", F.isnotnull("body")))
 
     expired = refetch.replace(entries.where("body IS NULL").drop("body"))
     fresh = entries.where("body IS NOT NULL").drop("state")

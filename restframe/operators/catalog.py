@@ -236,15 +236,13 @@ def method_changes(fetches: DataFrame) -> DataFrame:
     revised = with_earlier(hashed, VERSION_KEYS, order, previous=highest(F.struct(*order, "digest"))).where(
         "previous.digest != digest"
     )
-    sides = revised.select(*VERSION_KEYS, "fetch_id", F.explode(F.array("previous.fetch_id", "fetch_id")).alias("side"))
-    bodies = fetches.select(F.col("fetch_id").alias("side"), F.col("body").alias("description"))
-    methods = with_method_specs(sides.join(bodies, "side")).select(*VERSION_KEYS, "fetch_id", "side", F.inline("specs"))
-
-    signature = J.get("spec", as_type=_SIGNATURE)
-    is_new = F.col("side") == F.col("fetch_id")
+    sides = revised.withColumn("side", F.explode(F.array("previous.fetch_id", "fetch_id")))
+    bodies = fetches.selectExpr("fetch_id AS side", "body AS description").join(sides, "side", "left_semi")
+    specs = with_method_specs(bodies).select("side", F.inline("specs"))
+    methods = specs.withColumn("signature", J.get("spec", as_type=_SIGNATURE)).join(sides, "side")
     compared = methods.groupBy(*VERSION_KEYS, "fetch_id", "accessor").agg(
-        F.first(F.when(~is_new, signature), ignorenulls=True).alias("old"),
-        F.first(F.when(is_new, signature), ignorenulls=True).alias("new"),
+        F.expr("first(signature) FILTER (WHERE side != fetch_id)").alias("old"),
+        F.expr("first(signature) FILTER (WHERE side = fetch_id)").alias("new"),
     )
     changes = compared.select("*", F.inline(_changes(F.col("old"), F.col("new")))).where("change IS NOT NULL")
     breaking = ~F.col("change").isin("added", "parameter_added")

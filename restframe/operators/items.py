@@ -51,11 +51,15 @@ def typed_entries(pages: DataFrame, method: Method) -> DataFrame:
 
 
 def select_fields(pages: DataFrame, fields: str, items_field: str = "items") -> DataFrame:
-    """One row per element, with `masked`: its JSON cut down to a mask such as 'items(id,image/width)'."""
+    """One row per element, with `masked`: its JSON cut down to a mask such as 'items(id,image/width)'.
+
+    The column `fields` holds the argument with which a request has the service do the same.
+    """
     mask = typed.parse_mask(fields)
     if items_field not in mask:
         raise ValueError(f"the mask {fields!r} selects nothing from {items_field}")
-    return explode_array(pages, items_field).withColumn("masked", typed.apply_mask(F.col("item"), mask[items_field]))
+    masked = typed.apply_mask(F.col("item"), mask[items_field])
+    return explode_array(pages, items_field).withColumns({"masked": masked, "fields": F.lit(fields_argument(fields))})
 
 
 def fields_argument(fields: str, response_token: str = "nextPageToken") -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from restframe.functions import text, times
 from restframe.plans.joins import lookup
 from restframe.plans.ordered import highest, lowest, with_earlier
-from restframe.plans.reduce import highest_by, lowest_by
+from restframe.plans.reduce import Merge
 
 HEADER_PREFIX = "X-Hook-"
 MESSAGE_KEYS = ["channel_id", "message_number"]
@@ -28,6 +28,12 @@ _HEADERS = {
     "sent_token": "Channel-Token",
 }
 _TELLS_EXISTENCE = "state IN ('exists', 'not_exists')"
+_ACTIVITY_TOTALS = {"first_at": "min(first_at)", "last_at": "max(last_at)", "n_notifications": "sum(n_notifications)"}
+
+FIRST_DELIVERY = Merge(MESSAGE_KEYS, lowest=["received_at", "delivery_id"])
+DECIDING_STATE = Merge(RESOURCE_KEYS, lowest=["-message_number", "delivery_id"])
+CELL_ACTIVITY = Merge(["resource_uri", "cell"], totals=_ACTIVITY_TOTALS)
+EARLIEST_FETCH = Merge(["delivery_id"], lowest=["call_id IS NULL", "fetched_at", "call_id"])
 
 
 def read_headers(deliveries: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -61,9 +67,9 @@ def parse_deliveries(deliveries: DataFrame, channels: DataFrame, prefix: str = H
         CASE WHEN NOT has_headers THEN 'missing_header' WHEN is_known IS NULL THEN 'unknown_channel'
              WHEN message_number IS NULL THEN 'bad_number' ELSE 'ok' END"""
     known = channels.select("channel_id", F.lit(True).alias("is_known"))
-    judged = lookup(read_headers(deliveries, prefix), known, ["channel_id"]).withColumn("verdict", F.expr(verdict))
+    assessed = lookup(read_headers(deliveries, prefix), known, ["channel_id"]).withColumn("verdict", F.expr(verdict))
     fields = (f"if(verdict = 'ok', {field}, NULL) AS {field}" for field in FIELDS)
-    return judged.selectExpr(*deliveries.columns, "verdict", *fields)
+    return assessed.selectExpr(*deliveries.columns, "verdict", *fields)
 
 
 def well_formed(deliveries: DataFrame, prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -81,15 +87,9 @@ def notifications(deliveries: DataFrame, channels: DataFrame, prefix: str = HEAD
     return on_known_channels(well_formed(deliveries, prefix), channels).drop("sent_token")
 
 
-def first_deliveries(notified: DataFrame) -> DataFrame:
-    """One row per message: its earliest notification."""
-    return lowest_by(notified, MESSAGE_KEYS, "received_at", "delivery_id")
-
-
 def current_states(notified: DataFrame) -> DataFrame:
     """Per channel and resource, the notification that decides whether it exists: the highest-numbered one."""
-    telling = notified.where(_TELLS_EXISTENCE).select(*FIELDS, "delivery_id")
-    return highest_by(telling, RESOURCE_KEYS, "message_number", F.bitwise_not("delivery_id"))
+    return DECIDING_STATE(notified.where(_TELLS_EXISTENCE).select(*FIELDS, "delivery_id"))
 
 
 def state_history(notified: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def state_history(notified: DataFrame) -> DataFrame:
 
     A run ends at the first later message of the other state, so that message's number identifies the run.
     """
-    messages = first_deliveries(notified.drop("resource_id")).where(_TELLS_EXISTENCE).drop("delivery_id")
+    messages = FIRST_DELIVERY(notified.drop("resource_id")).where(_TELLS_EXISTENCE).drop("delivery_id")
     number, exists = F.col("message_number"), F.col("state") == "exists"
     ahead = with_earlier(
         messages,
@@ -137,7 +137,7 @@ def delivery_quality(deliveries: DataFrame, channels: DataFrame, prefix: str = H
 
 
 def activity_cells(notified: DataFrame, quiet_s: int) -> DataFrame:
-    """Each 'exists' notification as a `cell` of time, `quiet_s` long, for `merge_cells` to combine."""
+    """Each 'exists' notification as a `cell` of time, `quiet_s` long, for `CELL_ACTIVITY` to combine."""
     return notified.where("state = 'exists'").select(
         "resource_uri",
         times.floor_to("received_at", quiet_s).alias("cell"),
@@ -147,14 +147,6 @@ def activity_cells(notified: DataFrame, quiet_s: int) -> DataFrame:
     )
 
 
-def merge_cells(cells: DataFrame, key: str = "cell") -> DataFrame:
-    return cells.groupBy("resource_uri", key).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("n_notifications").alias("n_notifications"),
-    )
-
-
 def bursts(cells: DataFrame, quiet_s: int) -> DataFrame:
     """Join merged cells into bursts that end after `quiet_s` of silence, each with its `refetch_at`.
 
@@ -165,7 +157,8 @@ def bursts(cells: DataFrame, quiet_s: int) -> DataFrame:
     quiet = times.seconds(quiet_s)
     begins = F.col("first_at") > F.lag("last_at").over(in_time) + quiet
     numbered = cells.withColumn("begins", begins).withColumn("burst", F.count_if("begins").over(in_time))
-    return merge_cells(numbered, "burst").drop("burst").withColumn("refetch_at", F.col("last_at") + quiet)
+    merged = Merge(["resource_uri", "burst"], totals=_ACTIVITY_TOTALS)(numbered.drop("cell", "begins"))
+    return merged.drop("burst").withColumn("refetch_at", F.col("last_at") + quiet)
 
 
 def match_fetches(timeline: DataFrame, within_s: int) -> DataFrame:
@@ -185,8 +178,3 @@ def match_fetches(timeline: DataFrame, within_s: int) -> DataFrame:
         F.when(in_time, F.col("fetch.at")).alias("fetched_at"),
         F.when(in_time, times.millis_between("at", "fetch.at")).alias("lag_ms"),
     )
-
-
-def earliest_matches(matches: DataFrame) -> DataFrame:
-    """Of several matches of the same change, the one with the earliest fetch."""
-    return lowest_by(matches, ["delivery_id"], F.isnull("call_id"), "fetched_at", "call_id")

@@ -141,7 +141,7 @@ def encode_bodies(bound: DataFrame) -> DataFrame:
 def build_requests(bound: DataFrame, *kept: str) -> DataFrame:
     """Bound calls as storable requests: `verb`, `uri`, `headers` and `body`, and what decoding needs.
 
-    A body that is not JSON is sent as written, for the service to judge. `kept` names more columns to keep.
+    A body that is not JSON is sent as written, for the service to refuse. `kept` names more columns to keep.
     """
     headers = F.create_map(
         F.lit("accept"),

@@ -12,9 +12,21 @@ from restframe.operators.responses import attempt_bits, within_limit
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
 from restframe.plans.ordered import highest, total, with_earlier
+from restframe.plans.reduce import Merge
 
 HOUR_S = 3600
 
+WINDOW_TOTALS = Merge(
+    ["service", "window_start"],
+    totals={
+        "attempts": "sum(attempts)",
+        "throttled": "sum(throttled)",
+        "server_errors": "sum(server_errors)",
+        "no_reply": "sum(no_reply)",
+        "error_rate": "sum(throttled + server_errors + no_reply) / sum(attempts)",
+    },
+)
+
 
 def service() -> Column:
     return F.substring_index("method_id", ".", 1).alias("service")
@@ -205,7 +217,7 @@ def hot_resources(attempts: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def window_counts(distinct_attempts: DataFrame, length_s: int = HOUR_S, slide_s: int = 900) -> DataFrame:
+def error_rates(distinct_attempts: DataFrame, length_s: int = HOUR_S, slide_s: int = 900) -> DataFrame:
     """Attempts and kinds of failure per service in sliding windows. `length_s` is a multiple of `slide_s`.
 
     Rows are counted once per slide, and only those counts are repeated for the windows that overlap it.
@@ -218,11 +230,5 @@ def window_counts(distinct_attempts: DataFrame, length_s: int = HOUR_S, slide_s:
     )
     spread = slides.withColumn("age", F.explode(F.lit(list(range(length_s // slide_s)))))
     window_start = F.col("slide") - times.seconds(slide_s) * F.col("age")
-    return spread.withColumn("window_start", window_start).drop("slide", "age")
-
-
-def merge_window_counts(counts: DataFrame) -> DataFrame:
-    """Add up counts of the same window and give the `error_rate`."""
-    sums = (F.sum(name).alias(name) for name in ("attempts", "throttled", "server_errors", "no_reply"))
-    merged = counts.groupBy("service", "window_start").agg(*sums)
-    return merged.withColumn("error_rate", F.expr("(throttled + server_errors + no_reply) / attempts"))
+    windows = spread.withColumns({"window_start": window_start, "error_rate": F.lit(None)})
+    return WINDOW_TOTALS(windows.select(*WINDOW_TOTALS.keys, *WINDOW_TOTALS.totals))

@@ -1,6 +1,7 @@
-"""Picking rows per key with a map-side step, so that a hot key sends few rows from each task."""
+"""Reducing rows per key with a map-side step, so that a hot key sends few rows from each task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,22 +9,42 @@ from pyspark.sql import functions as F
 from restframe.functions.arrays import ColumnOrName
 
 
-def highest_by(rows: DataFrame, keys: Sequence[str], *rank: ColumnOrName) -> DataFrame:
-    """Each key's row with the highest rank. Nulls rank lowest."""
-    return _pick(rows, keys, rank, F.max_by)
+@dataclass(frozen=True)
+class Merge:
+    """An associative way to combine the rows of each key, stated as data so that a table can store it.
+
+    Columns in `totals` get the SQL aggregate given there. All others come from one row: the one with the
+    `highest` values of some SQL expressions, or with the `lowest`. Merged rows can be merged again.
+    """
 
+    keys: Sequence[str]
+    highest: Sequence[str] = ()
+    lowest: Sequence[str] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
 
-def lowest_by(rows: DataFrame, keys: Sequence[str], *rank: ColumnOrName) -> DataFrame:
-    """Each key's row with the lowest rank."""
-    return _pick(rows, keys, rank, F.min_by)
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        rank = [F.expr(expression) for expression in self.highest or self.lowest]
+        return _reduce(rows, self.keys, rank, F.max_by if self.highest else F.min_by, self.totals)
+
+
+def highest_by(rows: DataFrame, keys: Sequence[str], *rank: ColumnOrName) -> DataFrame:
+    """Each key's row with the highest rank. Nulls rank lowest."""
+    return _reduce(rows, keys, rank, F.max_by, {})
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName], choose: Callable[..., Column]
+def _reduce(
+    rows: DataFrame,
+    keys: Sequence[str],
+    rank: Sequence[ColumnOrName],
+    choose: Callable[..., Column],
+    totals: Mapping[str, str],
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*rank)).alias("_row"))
-    return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    others = [name for name in rows.columns if name not in keys and name not in totals]
+    aggregates = [F.expr(aggregate).alias(name) for name, aggregate in totals.items()]
+    if others:
+        aggregates.append(choose(F.struct(*others), F.struct(*rank)).alias("_row"))
+    reduced = rows.groupBy(*keys).agg(*aggregates)
+    return reduced.select(*(f"_row.{name}" if name in others else name for name in rows.columns))
 
 
 def first_few(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column], n: int) -> DataFrame:

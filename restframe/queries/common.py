@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from restframe.operators.catalog import method_catalog
 from restframe.sources.tables import load
 
-# The moment at which ages and expiries are judged.
+# The moment at which ages and expiries are assessed.
 AS_OF = datetime(2025, 3, 15)
 
 DEPOT_URL = "https://depot.example/depot/v2/"

@@ -316,20 +316,20 @@ fields AS (
            {_header("channel-token")} AS sent_token
     FROM hook_deliveries
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN channel_id || number_text || state || resource_uri || resource_id IS NULL THEN 'missing_header'
                    WHEN channel_id NOT IN (SELECT channel_id FROM watch_channels) THEN 'unknown_channel'
                    WHEN NOT regexp_full_match(number_text, '[+-]?[0-9]{{1,18}}') THEN 'bad_number'
                    ELSE 'ok' END AS verdict
     FROM fields
 ),
-notifications AS (SELECT *, TRY_CAST(number_text AS BIGINT) AS message_number FROM judged WHERE verdict = 'ok'),
+notifications AS (SELECT *, TRY_CAST(number_text AS BIGINT) AS message_number FROM assessed WHERE verdict = 'ok'),
 messages AS (SELECT DISTINCT ON (channel_id, message_number) * FROM notifications ORDER BY received_at, delivery_id)"""
 
 PARSE_NOTIFICATIONS_SQL = f"""
 WITH {_NOTIFICATIONS}
-SELECT delivery_id, judged.verdict, n.channel_id, n.message_number, n.state, n.resource_uri, n.resource_id
-FROM judged LEFT JOIN notifications n USING (delivery_id)"""
+SELECT delivery_id, assessed.verdict, n.channel_id, n.message_number, n.state, n.resource_uri, n.resource_id
+FROM assessed LEFT JOIN notifications n USING (delivery_id)"""
 
 INGEST_NOTIFICATIONS_SQL = f"""
 WITH {_NOTIFICATIONS}

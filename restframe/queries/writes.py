@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
-from restframe.functions.arrays import once, or_empty
+from restframe.functions.arrays import once
 from restframe.jobs import batches as jobs
 from restframe.operators import batching, requests, snapshots
 from restframe.plans.lineage import scratch_folder
+from restframe.queries import shop
 from restframe.queries.common import DEPOT_BATCH_URL, DEPOT_URL, of_methods, pinned_methods
 from restframe.sources import recordings
-from restframe.sources.descriptions import Method
 from restframe.sources.tables import load
 
-INSERT_ORDER = Method("shop.orders.insert", "https://shop.example/v1/customers/{customerId}/orders", "POST")
-SHOP_BATCH_URL = "https://shop.example/batch"
-
 
 def pack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every lone call in multipart batches of up to 1,000 per endpoint."""
@@ -57,26 +54,11 @@ def redo_unauthorized(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.redo_unauthorized(calls, replies, pinned_methods(spark, data_dir), scratch_folder(spark, "resends"))
 
 
-def _order_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order as a JSON `body` that holds its lines. A request needs them all, so they must meet in one row."""
-    finite_quantity = "if(abs(l_quantity) < double('inf'), l_quantity, NULL)"
-    line = F.expr(f"struct(l_linenumber AS line, l_partkey AS product, {finite_quantity} AS quantity)")
-    lines = items.groupBy("l_orderkey").agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    nested = orders.join(lines, F.col("o_orderkey") == F.col("l_orderkey"), "left")
-    document = F.expr("struct(o_orderkey AS id, o_orderstatus AS status, lines)")
-    return nested.withColumn("lines", or_empty("lines")).select(
-        "o_orderkey",
-        "o_custkey",
-        F.array_size("lines").cast("bigint").alias("n_lines"),
-        F.to_json(document, {"ignoreNullFields": "false"}).alias("body"),
-    )
-
-
 def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their lines as nested insert requests, packed in batches."""
-    rows = _order_documents(load(spark, data_dir, "orders"), load(spark, data_dir, "lineitem"))
+    rows = shop.order_documents(load(spark, data_dir, "orders"), load(spark, data_dir, "lineitem"))
     arguments, output = {"customerId": F.col("o_custkey")}, scratch_folder(spark, "orders")
-    exported = jobs.export_rows(rows, "o_orderkey", INSERT_ORDER, arguments, SHOP_BATCH_URL, output)
+    exported = jobs.export_rows(rows, "o_orderkey", shop.INSERT_ORDER, arguments, shop.BATCH_URL, output)
     return exported.selectExpr(
         "o_orderkey",
         "if(uri IS NULL, 'missing_customer', 'ready') AS verdict",

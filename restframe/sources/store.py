@@ -5,9 +5,12 @@ _SUCCESS marker exists, so a write that dies halfway is never read. Nothing is o
 `full` segment supersedes those before it, and a `delta` adds to them. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from dataclasses import asdict
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -15,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.plans.joins import lookup
-from restframe.plans.reduce import highest_by
+from restframe.plans.reduce import Merge
 
 _SEGMENT_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>full|delta)(-.+)?")
+_MERGE_FILE = "_merge.json"
 _MIN_DELTAS_TO_COMPACT = 16
 
 
@@ -71,6 +75,13 @@ class Table:
                     break
         return live[::-1]
 
+    def stored_merge(self) -> Merge | None:
+        merge_file = self._hadoop_path(f"{self.path}/{_MERGE_FILE}")
+        if not self._files.exists(merge_file):
+            return None
+        with closing(self._files.open(merge_file)) as stream:
+            return Merge(**json.loads(stream.readAllBytes()))
+
     def _names(self) -> list[re.Match]:
         folder = self._hadoop_path(self.path)
         entries = self._files.listStatus(folder) if self._files.exists(folder) else []
@@ -94,16 +105,16 @@ class Table:
 
 
 class MergedTable(Table):
-    """Rows that are combined per key by an associative `merge`, such as "keep the newest" or a sum.
+    """Rows that are combined per key by a `Merge`, such as "keep the newest" or a sum.
 
     An upsert writes only its own rows, whatever the size of the table, and readers finish the merge.
     Segments are folded into one when the later ones outweigh the first, which keeps the bytes
     rewritten in proportion to the bytes added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, merge: Merge):
         super().__init__(spark, path)
-        self._merge = merge
+        self.merge = merge
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The merged rows. `within` holds values of key columns, and limits the rows to be merged."""
@@ -111,14 +122,18 @@ class MergedTable(Table):
         rows = self._scan(segments)
         if within is not None:
             rows = lookup(rows, within, within.columns, "left_semi").select(*rows.columns)
-        return self._merge(rows) if len(segments) > 1 else rows
+        return self.merge(rows) if len(segments) > 1 else rows
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Merge rows into the table and return what this call stored."""
-        return self._add(self._merge(rows), label)
+        return self.append(self.merge(rows), label)
 
-    def _add(self, merged: DataFrame, label: str | None) -> DataFrame:
-        stored = self.append(merged, label)
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """`upsert` for rows whose keys are known to be distinct, which saves a shuffle."""
+        if not self.exists():
+            with closing(self._files.create(self._hadoop_path(f"{self.path}/{_MERGE_FILE}"))) as stream:
+                stream.write(json.dumps(asdict(self.merge)).encode())
+        stored = super().append(rows, label)
         segments = self.segments()
         if len(segments) > _MIN_DELTAS_TO_COMPACT:
             base, *deltas = (self._files.getContentSummary(self._hadoop_path(s)).getLength() for s in segments)
@@ -131,8 +146,7 @@ class KeyedTable(MergedTable):
     """One row per key, where the latest write wins. Rows given in one call must have distinct keys."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, lambda rows: highest_by(rows, keys, "_version"))
-        self.keys = list(keys)
+        super().__init__(spark, path, Merge(list(keys), highest=["_version"]))
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         return super().read(within).where("NOT _removed").drop("_version", "_removed")
@@ -141,9 +155,9 @@ class KeyedTable(MergedTable):
         """Write `rows` and, in the same commit, remove the keys found in `remove`."""
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
+            removals = remove.select(*self.merge.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = self._add(changes.withColumn("_version", F.lit(self._next_number())), label)
+        stored = self.append(changes.withColumn("_version", F.lit(self._next_number())), label)
         return stored.where("NOT _removed").drop("_version", "_removed")
 
     def compact(self) -> None:
@@ -151,10 +165,19 @@ class KeyedTable(MergedTable):
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the only rows of some groups. `groups` holds values of some of the key columns."""
-        gone = self.read(groups).join(rows, self.keys, "left_anti") if self.exists() else None
+        gone = self.read(groups).join(rows, self.merge.keys, "left_anti") if self.exists() else None
         self.upsert(rows, label, remove=gone)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Any table that a job has written, with the merge that it was written under."""
+    table = Table(spark, path)
+    merge = table.stored_merge()
+    if merge is None:
+        return table
+    return KeyedTable(spark, path, merge.keys) if "_version" in merge.highest else MergedTable(spark, path, merge)
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent writes side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

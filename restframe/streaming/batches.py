@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from restframe.operators import batching
 from restframe.operators import requests as building
+from restframe.plans.reduce import Merge
 from restframe.protocol import WRITE_VERBS
 from restframe.sources.store import MergedTable, Table, together
 from restframe.streaming.runner import Run, StreamJob, start
@@ -32,8 +33,8 @@ def track_batch_outcomes(replies: DataFrame, run: Run) -> StreamJob:
     401 that has not been resent. Replies that cannot be split into parts go to `quarantine`.
     """
     spark = replies.sparkSession
-    table = MergedTable(spark, f"{run.output}/ledger", batching.latest_answers)
-    quarantine = MergedTable(spark, f"{run.output}/quarantine", lambda rows: rows.dropDuplicates(batching.REPLY_KEYS))
+    table = MergedTable(spark, f"{run.output}/ledger", Merge(batching.ANSWER_KEYS, highest=["round_no", "part_no"]))
+    quarantine = MergedTable(spark, f"{run.output}/quarantine", Merge(batching.REPLY_KEYS, lowest=["received_at"]))
     outcome = "CASE WHEN status < 300 THEN 'ok' WHEN status = 401 AND round_no = 1 THEN 'resend' ELSE 'error' END"
 
     def write(batch: DataFrame, label: str) -> None:

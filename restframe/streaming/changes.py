@@ -9,7 +9,7 @@ from restframe.functions.arrays import once
 from restframe.operators import items
 from restframe.operators.paging import PAGE_KEYS, good_pages
 from restframe.plans.joins import lookup
-from restframe.plans.reduce import highest_by
+from restframe.plans.reduce import Merge, highest_by
 from restframe.sources.descriptions import Method
 from restframe.sources.pages import fetch_pages
 from restframe.sources.store import KeyedTable, MergedTable, Table
@@ -83,9 +83,6 @@ def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Defini
     late cannot bring it back.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return highest_by(rows, ["file_id"], "change_id", "removed", *PAGE_KEYS, "item_pos")
-
     def as_file(value: Column) -> Column:
         return typed.decode(value, resource, {}).alias("file")
 
@@ -101,6 +98,7 @@ def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Defini
     updates = changes.where(is_change).withColumn("file", as_file(F.col("file")))
 
     held = snapshot.select("file_id", once(J.parse_object("doc")).alias("file")).where("file IS NOT NULL")
+    newest = Merge(["file_id"], highest=["change_id", "removed", *PAGE_KEYS, "item_pos"])
     rank_types = updates.select("change_id", *PAGE_KEYS, "item_pos").dtypes
     unranked = (F.lit(None).cast(data_type).alias(name) for name, data_type in rank_types)
     table = MergedTable(pages.sparkSession, f"{run.output}/mirror", newest)

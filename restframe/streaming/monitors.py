@@ -19,13 +19,13 @@ def track_error_rates(attempts: DataFrame, run: Run, length_s: int = 3600, slide
     """
     spark = attempts.sparkSession
     seen = Table(spark, f"{run.output}/seen_attempts")
-    table = MergedTable(spark, f"{run.output}/windows", traffic.merge_window_counts)
+    table = MergedTable(spark, f"{run.output}/windows", traffic.WINDOW_TOTALS)
 
     def write(batch: DataFrame, label: str) -> None:
         unseen = batch.distinct()
         if seen.exists():
             unseen = unseen.join(seen.read().where(spanned_by(batch, "sent_at")), ["call_id", "attempt"], "left_anti")
-        table.upsert(traffic.window_counts(seen.append(unseen, label), length_s, slide_s), label)
+        table.append(traffic.error_rates(seen.append(unseen, label), length_s, slide_s), label)
 
     return start(attempts.select("call_id", "attempt", "method_id", "sent_at", "status"), run, table, write)
 

@@ -36,7 +36,7 @@ def parse_notifications(deliveries: DataFrame, channels: Channels, run: Run) ->
 def ingest_notifications(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
     """Keep `notifications` to one row per message, and put rejected deliveries in `quarantine`."""
     spark = deliveries.sparkSession
-    table = MergedTable(spark, f"{run.output}/notifications", rules.first_deliveries)
+    table = MergedTable(spark, f"{run.output}/notifications", rules.FIRST_DELIVERY)
     quarantine = Table(spark, f"{run.output}/quarantine")
 
     def write(batch: DataFrame, label: str) -> None:
@@ -78,10 +78,10 @@ def pass_on_notifications(
 
 def track_resource_states(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
     """Keep `states` to the deciding notification of each watched resource."""
-    table = MergedTable(deliveries.sparkSession, f"{run.output}/states", rules.current_states)
+    table = MergedTable(deliveries.sparkSession, f"{run.output}/states", rules.DECIDING_STATE)
 
     def write(batch: DataFrame, label: str) -> None:
-        table.upsert(rules.notifications(batch, channels()), label)
+        table.append(rules.current_states(rules.notifications(batch, channels())), label)
 
     return start(deliveries, run, table, write)
 
@@ -93,7 +93,7 @@ def debounce_refetches(deliveries: DataFrame, channels: Channels, run: Run, quie
     are worked out anew from their stored activity.
     """
     spark = deliveries.sparkSession
-    activity = MergedTable(spark, f"{run.output}/activity", rules.merge_cells)
+    activity = MergedTable(spark, f"{run.output}/activity", rules.CELL_ACTIVITY)
     table = KeyedTable(spark, f"{run.output}/refetches", ["resource_uri", "first_at"])
 
     def write(batch: DataFrame, label: str) -> None:
@@ -116,7 +116,7 @@ def track_fetch_lag(
     """
     spark = deliveries.sparkSession
     timeline = Table(spark, f"{run.output}/timeline")
-    table = MergedTable(spark, f"{run.output}/lags", rules.earliest_matches)
+    table = MergedTable(spark, f"{run.output}/lags", rules.EARLIEST_FETCH)
     notified = rules.well_formed(deliveries).where("state = 'exists'")
     changes = notified.selectExpr("channel_id", "delivery_id", "resource_id", "received_at AS at")
     reads = fetches.where("resource_id IS NOT NULL").selectExpr("call_id", "resource_id", "sent_at AS at")

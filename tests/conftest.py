@@ -9,7 +9,7 @@ from restframe.operators.catalog import method_catalog
 from restframe.plans.lineage import pin
 from restframe.queries.index import all_queries
 from restframe.session import build_session
-from restframe.sources.store import Table
+from restframe.sources.store import open_table
 from tests.support import awkward
 from tests.support.descriptions import PINNED
 from tests.support.services import Service
@@ -96,4 +96,4 @@ def output(tmp_path):
 @pytest.fixture
 def stored(spark, output):
     """Read a table that a job wrote below `output`."""
-    return lambda name: Table(spark, f"{output}/{name}").read()
+    return lambda name: open_table(spark, f"{output}/{name}").read()

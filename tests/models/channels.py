@@ -8,7 +8,7 @@ from tests.models.common import AS_OF, DAY, MILLISECOND, as_object, dig, epoch_m
 Notification = namedtuple("Notification", "channel_id number state uri resource_id received_at delivery_id token")
 
 
-def judged_deliveries(t):
+def assessed_deliveries(t):
     """(delivery, verdict, notification or None), in order of arrival."""
     known = {channel.channel_id for channel in t.watch_channels}
     for delivery in sorted(t.hook_deliveries, key=lambda d: (d.received_at, d.delivery_id)):
@@ -27,7 +27,7 @@ def judged_deliveries(t):
 
 
 def notifications(t):
-    return [notification for _, _, notification in judged_deliveries(t) if notification]
+    return [notification for _, _, notification in assessed_deliveries(t) if notification]
 
 
 def messages(t):

@@ -1,6 +1,6 @@
 from datetime import timedelta
 
-from tests.models.channels import judged_deliveries, messages, notifications
+from tests.models.channels import assessed_deliveries, messages, notifications
 from tests.models.collections import chained_entries, entries, good_pages
 from tests.models.common import MILLISECOND, as_object, batch_uri, dig, grouped, is_transient, pinned, snapshots
 from tests.models.media import opens_session
@@ -8,7 +8,7 @@ from tests.models.writes import answers_of
 
 
 def parse_notifications(t):
-    for delivery, verdict, notification in judged_deliveries(t):
+    for delivery, verdict, notification in assessed_deliveries(t):
         yield delivery.delivery_id, verdict, *(notification or [None] * 5)[:5]
 
 

@@ -4,7 +4,9 @@ import pytest
 
 from restframe import cli
 from restframe.sources import recordings
+from restframe.sources.store import KeyedTable
 from restframe.sources.tables import load
+from tests.support.tables import rows_of
 
 DESCRIBED = "--descriptions {data}/pinned_services.parquet"
 
@@ -74,3 +76,13 @@ def test_a_ready_made_query_is_run_by_name(spark, folders, output):
     assert spark.read.parquet(output).count() == 20
     with pytest.raises(SystemExit, match="hot_resources"):
         cli.main(["query", "--name", "nothing", "--data", folders["data"]])
+
+
+def test_a_table_is_compacted_and_exported_as_plain_parquet(spark, output, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    table.upsert(spark.range(3))
+    table.upsert(spark.range(2, 4), remove=spark.range(1))
+    cli.main(["compact-table", "--table", table.path])
+    cli.main(["export-table", "--table", table.path, "--output", output])
+    assert len(table.segments()) == 1
+    assert rows_of(spark.read.parquet(output)) == [(1,), (2,), (3,)]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from restframe.operators import notifications as rules
 from restframe.queries import streams as queries
 from restframe.sources.descriptions import find_methods
 from restframe.sources.pages import plan_scans
 from restframe.sources.store import Table
-from restframe.sources.tables import load, stream_table
+from restframe.sources.tables import load, load_stream, stream_table
 from restframe.streaming import changes, notifications
 from restframe.streaming.runner import Run
 from tests.models import streams as models
@@ -77,6 +78,15 @@ def test_order_cuts_and_crashes_do_not_change_the_result(spark, datasets, run, c
     assert_same_rows(comparable(name, catch_up().toArrow().to_pylist()), getattr(models, name)(tables))
 
 
+def test_current_states_also_run_in_sparks_own_state_store(spark, datasets, run):
+    folder, emitted = datasets["awkward"].folder, []
+    notified = rules.notifications(load_stream(spark, folder, "hook_deliveries"), load(spark, folder, "watch_channels"))
+    states = rules.current_states(notified).select(*rules.RESOURCE_KEYS, "message_number")
+    writer = states.writeStream.outputMode("update").foreachBatch(lambda batch, _: emitted.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=run.progress).awaitTermination()
+    assert_same_rows(emitted, (row[:3] for row in models.resource_state(datasets["awkward"])))
+
+
 def test_an_upload_stalls_when_other_uploads_move_the_clock(spark, run, tmp_path, monkeypatch):
     def after(object_id, step_no, seconds):
         row = {"object_id": object_id, "step_no": step_no, "sent_at": START + timedelta(seconds=seconds), "status": 308}
