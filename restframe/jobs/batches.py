@@ -1,9 +1,8 @@
 """Bulk writes: preparing batches, sending them and keeping a ledger of what became of each call."""
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
@@ -45,17 +44,32 @@ def write_collection(
 ) -> DataFrame:
     """Send the calls that have a `batch_id`, batch by batch, and return the `ledger` of their outcomes.
 
-    Raw replies land in `replies`, and a batch that has a usable one is never sent again. Calls answered
-    401 are resent once, with new credentials. Calls that did not succeed go to `failures` with their
-    errors. Batches over the size limit are sent in pieces and listed in `oversized_batches`.
-
-    A call without a `request_id` gets one from its `call_id`. Calls that share an id share an answer, so
-    let `assign_request_ids` refuse those first.
+    See `deliver_batches` for the sending. Batches over the size limit are sent in pieces, and listed in
+    `oversized_batches`. A call without a `request_id` gets one from its `call_id`. Calls that share an id
+    share an answer, so let `assign_request_ids` refuse those first.
     """
-    spark = calls.sparkSession
+    batched = calls.where("batch_id IS NOT NULL")
     request_id = F.coalesce("request_id", text.join("call-", F.col("call_id")))
-    members = pin(_as_members(calls.where("batch_id IS NOT NULL").withColumn("request_id", request_id), methods))
-    replies = Table(spark, f"{output}/replies")
+    sizes = batched.groupBy("batch_id").agg(F.count("*").alias("n_calls"))
+    members, _ = together(
+        calls.sparkSession,
+        lambda: pin(_as_members(batched.withColumn("request_id", request_id), methods)),
+        lambda: publish(output, oversized_batches=sizes.where(F.col("n_calls") > MAX_BATCH_CALLS)),
+    )
+    return deliver_batches(members, "call_id", transport, output, retries)
+
+
+def deliver_batches(members: DataFrame, key: str, transport: Transport, output: str, retries: int = 0) -> DataFrame:
+    """Send requests that have been given a `batch_key` and `seq`, and upsert a `ledger` by their `key`.
+
+    These may be the `requests` of `sync_snapshots` or the `members` of a drained write queue. Raw replies
+    land in `replies`, and a batch that has a usable one is never sent again. Requests answered 401 are
+    resent once, with new credentials. Those that did not succeed go to `failures` with their errors.
+    """
+    spark = members.sparkSession
+    replies, ledger = Table(spark, f"{output}/replies"), KeyedTable(spark, f"{output}/ledger", [key])
+    if "batch_id" not in members.columns:
+        members = members.withColumn("batch_id", F.col("batch_key"))
 
     def send(due: DataFrame, round_no: int) -> None:
         if replies.exists():
@@ -63,21 +77,15 @@ def write_collection(
             due = due.join(answered.select("batch_key"), "batch_key", "left_anti")
         replies.append(send_batches(batching.batch_requests(due, "batch_id"), round_no, transport, retries))
 
-    oversized = members.groupBy("batch_id").agg(F.count("*").alias("n_calls")).where(F.col("n_calls") > MAX_BATCH_CALLS)
-    together(spark, partial(send, members, 1), partial(publish, output, oversized_batches=oversized))
-    send(batching.unauthorized_calls(members, replies.read()), 2)
+    send(members, 1)
+    refused = batching.unauthorized_calls(members.select(key, *batching.ANSWER_KEYS), replies.read())
+    send(members.join(refused, key, "left_semi"), 2)
 
-    outcomes = batching.correlate_batches(members.select("call_id", "batch_id", "request_id"), replies.read())
+    outcomes = batching.correlate_batches(members.select(key, *batching.ANSWER_KEYS), replies.read())
     body, outcome = F.col("part_body"), F.col("outcome")
-    ledger = KeyedTable(spark, f"{output}/ledger", ["call_id"])
-    ledger.upsert(
-        outcomes.withColumns(
-            {
-                "result_id": F.when(outcome == "ok", let(J.parse_object(body), lambda result: J.string(result, "id"))),
-                "error": F.when(outcome == "error", error_report(body, F.col("phrase"))),
-            }
-        )
-    )
+    result_id = F.when(outcome == "ok", let(J.parse_object(body), lambda result: J.string(result, "id")))
+    error = F.when(outcome == "error", error_report(body, F.col("phrase")))
+    ledger.upsert(outcomes.withColumns({"result_id": result_id, "error": error}))
     publish(output, failures=ledger.read().where("outcome NOT IN ('ok', 'unsent')"))
     return ledger.read()
 
@@ -98,17 +106,20 @@ def redo_unauthorized(calls: DataFrame, replies: DataFrame, methods: DataFrame,
 def sync_snapshots(held: DataFrame, collection_url: str, batch_uri: str, output: str) -> DataFrame:
     """Prepare the fewest writes that turn the `base` snapshots into the `edited` ones.
 
-    The writes go to `requests`, numbered into batches per account, and to `batches` in wire form. A
-    request's id follows from its content, so a rerun repeats it. Files with an unreadable side go to
-    `quarantine` and are left alone. Returns the requests together with those files.
+    The writes go to `requests`, numbered into batches per account, and to `batches` in wire form. The ids
+    of requests and batches follow from their content, so a rerun repeats them and new edits get new ones.
+    Files with an unreadable side go to `quarantine` and are left alone. Returns the requests together
+    with those files.
     """
     writes = pin(snapshots.plan_writes(held))
     action = F.col("action")
     address = F.concat_ws("/", F.lit(collection_url), F.when(action != "insert", uris.path_encode("file_id")))
+    request_id = text.stable_uuid("file_id", "action", "body")
+    batch_content = F.bit_xor(F.xxhash64(request_id)).over(Window.partitionBy("account_id", "batch_no"))
     requests = batching.cut_into_batches(writes.where(action != "reject"), ["account_id"], ["file_id"]).withColumns(
         {
-            "request_id": text.stable_uuid("file_id", "action", "body"),
-            "batch_key": text.stable_uuid(F.lit(batch_uri), "account_id", "batch_no"),
+            "request_id": request_id,
+            "batch_key": text.stable_uuid(F.lit(batch_uri), "account_id", "batch_no", batch_content),
             "batch_uri": F.lit(batch_uri),
             "uri": F.when(action == "delete", address).otherwise(text.join(address, "?alt=json")),
             "headers": building.json_headers(F.col("body")),

@@ -68,7 +68,7 @@ def new_channels(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     `wanted` has one row per `file_id`, with `account_id`, `address`, `token` and `expires_at`. The ids
     follow from the rows, so a repeated run makes the same channels, and they avoid all stored ids.
     """
-    unwatched = wanted.join(stored.select("file_id").distinct(), "file_id", "left_anti")
+    unwatched = lookup(wanted, stored.select("file_id").distinct(), ["file_id"], "left_anti")
     first_choice = text.stable_uuid(F.lit("channel"), "account_id", "file_id", "expires_at")
     named = unwatched.withColumns({"channel_id": first_choice, "params": F.lit(None).cast("string")})
     taken = stored.select("channel_id", text.stable_uuid("channel_id", "file_id").alias("second_choice"))

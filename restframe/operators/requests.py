@@ -1,7 +1,7 @@
 """From queued calls to HTTP requests: validation, addresses, bodies and wire form.
 
-`calls` has the columns of the `api_calls` table and `methods` comes from `method_catalog`. After the one
-join with the catalog, everything happens inside the call's row.
+`calls` has the columns of the `api_calls` table and `methods` comes from `method_catalog`, with one row
+per `method_id`. After the one join with it, everything happens inside the call's row.
 """
 
 from collections.abc import Callable

@@ -1,23 +1,22 @@
-"""Joining many rows to one row per key when one key may be far more common than the rest."""
+"""Joining many rows to few per key, when one key may be far more common than the rest."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join so that adaptive execution is always free to split a hot key of `rows` over many tasks.
+    """Join so that adaptive execution is always free to spread a hot key of `rows` over many tasks.
 
-    Spark broadcasts `table` if it is small enough. Otherwise it splits oversized partitions, but by
-    default only if both sides come straight from a shuffle and nothing downstream relies on the join's
-    partitioning. So the keys of `table` are restated, which hides a partitioning left by an aggregation,
-    and splitting is made unconditional unless the session already has an opinion on that.
+    Spark broadcasts `table` if it finds it small enough, and otherwise splits oversized partitions. But it
+    splits only if both sides come straight from a shuffle, and it leaves a hot partition whole, even under
+    a broadcast, if a later step relies on the join's partitioning. Restating the keys before and after the
+    join rules out both.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(_FORCE_SKEW_SPLIT, None) is None:
-        conf.set(_FORCE_SKEW_SPLIT, "true")
-    restated = table.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
-    return rows.join(restated, list(keys), how)
+    return _restate(rows.join(_restate(table, keys), list(keys), how), keys)
+
+
+def _restate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same values, in a form that the planner does not know the rows to be partitioned by."""
+    return rows.withColumns({key: F.least(key, key) for key in keys})

@@ -58,7 +58,8 @@ def with_earlier(
     ).where("_carry IS NOT NULL")
 
     earlier_rows = _before(["_slice", *keys], order)
-    local = sliced.withColumns(
+    one_task_each = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    local = one_task_each.withColumns(
         {name: measure.aggregate(measure.value).over(earlier_rows) for name, measure in measures.items()}
     )
     combined = {

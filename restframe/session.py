@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A speculative copy of a sending task would make each of its calls a second time.
     "spark.speculation": "false",
     # Recording a Python call site for every column expression makes plans several times slower to build.

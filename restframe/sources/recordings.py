@@ -51,7 +51,7 @@ def replay_latest_reads(attempts: DataFrame) -> Replay:
 def watch_replies(stored_channels: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each `channel_id`, the first 200 among the attempts of its watch call, or else the last attempt."""
     calls = stored_channels.select("channel_id", "call_id")
-    own = lookup(attempts, calls.select("call_id"), ["call_id"], "left_semi")
+    own = lookup(attempts, calls.select("call_id").distinct(), ["call_id"], "left_semi")
     first_success = F.when(F.col("status") == 200, F.bitwise_not("attempt"))
     return lookup(calls, highest_by(own, ["call_id"], first_success, "attempt"), ["call_id"], "inner")
 
@@ -98,9 +98,8 @@ class ScanReplay(Transport):
 def _scan_steps(pages: DataFrame, wrapped: Column | bool) -> DataFrame:
     """The tokens that each scan asks for, in order: the first, and those that the pages it reaches point to."""
     first = pages.where("page_token = ''").selectExpr(*PAGE_KEYS, "0 AS step")
-    later = reached_pages(pages, wrapped).where("next_token IS NOT NULL").selectExpr(
-        "scan_id", "next_token", "page_no + 1"
-    )
+    pointing = reached_pages(pages, wrapped).where("next_token IS NOT NULL")
+    later = pointing.selectExpr("scan_id", "next_token", "page_no + 1")
     return first.union(later).groupBy(*PAGE_KEYS).agg(F.min("step").alias("step"))
 
 

@@ -145,6 +145,19 @@ def test_write_back_is_repeatable_and_never_deletes_for_an_unreadable_edit(spark
     assert [len(sent_in(batch)) for batch in stored("batches").collect()] == [3]
 
 
+def test_each_set_of_edits_is_delivered_once(spark, service, output, stored):
+    transport = service.transport(lambda request, _: batch_reply([(part[0], 200, {}) for part in sent_in(request)]))
+
+    def write_back(edited):
+        docs = {"base": "{}", "edited": edited}
+        rows = [{"file_id": "f", "side": side, "account_id": 1, "doc": doc} for side, doc in docs.items()]
+        batches.sync_snapshots(frame(spark, "file_snapshots", rows), "https://d.example/f", "/batch", output)
+        return rows_of(batches.deliver_batches(stored("requests"), "file_id", transport, output), "file_id", "outcome")
+
+    assert write_back('{"n":1}') == write_back('{"n": 1}') == write_back('{"n":2}') == [("f", "ok")]
+    assert [sent_in(request)[0][3] for request in service.requests()] == [b'{"n":1}', b'{"n":2}']
+
+
 def test_rows_without_a_path_argument_are_not_exported(spark, output, stored):
     rows = spark.createDataFrame(
         [(2, "b", "{}"), (3, None, "{}"), (1, "a", '{"n":1}')], "id int, owner string, body string"

@@ -47,7 +47,7 @@ def test_calls_run_to_their_outcomes_and_settled_ones_are_not_resent(spark, meth
     assert calls.run_calls(queue, methods, service.transport(unreachable), output, retries=2).ledger.count() == 6
 
 
-def test_a_crash_repeats_only_the_wave_in_progress(spark, methods, service, output, stored):
+def test_a_crash_repeats_only_the_wave_in_progress(spark, methods, service, output, stored, tmp_path):
     def dying(request, line):
         assert len(list(line.folder.iterdir())) < 30
         return json_reply({})
@@ -55,10 +55,12 @@ def test_a_crash_repeats_only_the_wave_in_progress(spark, methods, service, outp
     queue = reads(spark, *range(40))
     with pytest.raises(Exception, match="AssertionError"):
         calls.run_calls(queue, methods, service.transport(dying), output, waves=4)
-    landed, sent = rows_of(stored("responses"), "call_id"), len(service.requests())
+    landed = rows_of(stored("responses"), "call_id")
 
-    ledger, _ = calls.run_calls(queue, methods, service.transport(lambda *_: json_reply({})), output, waves=4)
-    resent = [int(last_segment(request)[1:]) for request in service.requests(sent)]
+    # Tasks of the dead job may still be winding down, so the second run has a service of its own.
+    recovered = Service(tmp_path / "recovered")
+    ledger, _ = calls.run_calls(queue, methods, recovered.transport(lambda *_: json_reply({})), output, waves=4)
+    resent = [int(last_segment(request)[1:]) for request in recovered.requests()]
     assert len(landed) >= 10 and sorted(landed + resent) == list(range(40))
     assert rows_of(ledger, "outcome", "attempts") == [("ok", 1)] * 40
 
@@ -86,6 +88,16 @@ def test_each_account_is_held_to_its_quota_and_credentials_are_renewed(spark, me
         assert min(later - earlier for earlier, later in pairwise(times)) == pytest.approx(spacing)
 
 
+def test_a_long_pause_for_one_account_holds_up_no_other(spark, methods, service, output):
+    def strict(request, _):
+        return Reply(429, {"retry-after": "3600"}) if last_segment(request) == "f1" else json_reply({})
+
+    queue = reads(spark, 1, 2, account_id=1).union(reads(spark, 3, account_id=2))
+    ledger, _ = calls.run_calls(queue, methods, service.transport(strict), output, quota=Quota(lanes=1))
+    assert rows_of(ledger, "call_id", "outcome", "attempts") == [(1, "pending", 1), (2, "pending", 0), (3, "ok", 1)]
+    assert [at for _, at in service.timed_requests()] == [0, 0]
+
+
 def test_a_lane_slows_down_when_throttled_and_recovers():
     pacer = Pacer(ceiling=16)
     pacer.record(100, Reply(429))

@@ -1,6 +1,7 @@
 """The plan shapes for hot keys give exact results, and do spread a hot key over tasks."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,7 +21,7 @@ from tests.support.tables import rows_of
 
 @pytest.fixture
 def skewed(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
     keys = draw.choices(["hot", None, "a", "z"], [6, 3, 1, 1], k=600) + [f"single{n}" for n in range(20)]
     rows = [(key, at, draw.choice([None, *range(-5, 50)])) for key, at in zip(keys, draw.sample(range(9999), 620))]
@@ -41,6 +42,8 @@ def test_running_aggregates_carry_across_slices(skewed):
     measures = {"sum": ordered.total("value"), "max": ordered.highest("value"), "min": ordered.lowest("value")}
     result = ordered.with_earlier(df, ["key"], [F.desc("at")], **measures)
     assert rows_of(result, "at", *measures) == sorted(expected)
+    tasks = Counter(task for task, _ in rows_of(result, "spark_partition_id()", "sum"))
+    assert max(tasks.values()) < len(rows) / 5
 
 
 def test_positions_are_exact_and_no_slice_holds_the_hot_key(spark, skewed):
