@@ -47,6 +47,24 @@ def decode(value: Column, definition: Definition, schemas: Mapping[str, Definiti
     return at(value, (), definition, frozenset())
 
 
+def prune(definition: Definition, schemas: Mapping[str, Definition], mask: Mask) -> Definition:
+    """A definition with only the masked members, through arrays too. It decodes to a narrower type."""
+    followed = set()
+    while mask and definition.get("$ref") in schemas.keys() - followed:
+        followed.add(definition["$ref"])
+        definition = schemas[definition["$ref"]]
+    if not mask or "*" in mask:
+        return definition
+    if "items" in definition:
+        return {**definition, "items": prune(definition["items"], schemas, mask)}
+    if "properties" in definition:
+        kept = {
+            name: prune(each, schemas, mask[name]) for name, each in definition["properties"].items() if name in mask
+        }
+        return {**definition, "properties": kept}
+    return definition
+
+
 def parse_mask(fields: str) -> Mask:
     """A mask such as 'items(id,image/width),kind' as a tree of names. An empty branch keeps everything."""
     paths, prefixes = [], [()]

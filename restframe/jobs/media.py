@@ -127,7 +127,11 @@ def fetch_missing_ranges(
     range_id = F.concat_ws(" ", "download_id", "range_header")
     ranges = pin(downloads.missing_ranges(log, chunk_size).withColumn("range_id", range_id))
     requests = ranges.selectExpr(
-        "range_id", "'GET' AS verb", "fetch_uri AS uri", "map('range', range_header) AS headers", "string(NULL) AS body"
+        "range_id",
+        "'GET' AS verb",
+        "fetch_uri AS uri",
+        "map('range', range_header, 'accept-encoding', 'identity') AS headers",
+        "string(NULL) AS body",
     )
     answers = highest_by(execute_requests(requests, "range_id", transport, output, retries), ["range_id"], "attempt")
     next_steps = log.groupBy("download_id").agg((F.max("step_no") + 1).alias("next_step"))

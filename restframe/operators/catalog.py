@@ -229,13 +229,12 @@ def description_problems(fetches: DataFrame) -> DataFrame:
 def method_changes(fetches: DataFrame) -> DataFrame:
     """How each readable fetch changed the methods of the one before it, and whether that breaks callers.
 
-    Fetches are ordered by their hashes alone, so only bodies that really changed are parsed and compared.
+    Fetches are put in order without their bodies, and only those whose hash changed are compared.
     """
     hashed = readable_fetches(fetches).withColumn("digest", F.sha2("description", 256)).drop("description")
     order = ["fetched_at", "fetch_id"]
-    revised = with_earlier(hashed, VERSION_KEYS, order, previous=highest(F.struct(*order, "digest"))).where(
-        "previous.digest != digest"
-    )
+    ordered = with_earlier(hashed, VERSION_KEYS, order, previous=highest(F.struct(*order, "digest")))
+    revised = ordered.where("previous.digest != digest")
     sides = revised.withColumn("side", F.explode(F.array("previous.fetch_id", "fetch_id")))
     bodies = fetches.selectExpr("fetch_id AS side", "body AS description").join(sides, "side", "left_semi")
     specs = with_method_specs(bodies).select("side", F.inline("specs"))

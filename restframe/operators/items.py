@@ -37,8 +37,8 @@ def explode_entries(pages: DataFrame, map_field: Column) -> DataFrame:
     return pages.select("*", F.inline(entries)).drop("page", "body")
 
 
-def typed_entries(pages: DataFrame, method: Method) -> DataFrame:
-    """One row per entry, with `item` typed by the method's description.
+def typed_entries(pages: DataFrame, method: Method, fields: str | None = None) -> DataFrame:
+    """One row per entry, with `item` typed by the method's description and cut down to the mask `fields`.
 
     Entries of an array have `item_pos`; those of a map have `entry_key` too.
     """
@@ -47,7 +47,9 @@ def typed_entries(pages: DataFrame, method: Method) -> DataFrame:
     else:
         members = F.posexplode(J.members("page", method.entries_field)).alias("item_pos", "entry_key", "item")
         entries = pages.select("*", members).drop("page", "body")
-    return entries.withColumn("item", typed.decode(F.col("item"), element_of(method.entries), method.schemas))
+    mask = typed.parse_mask(fields).get(method.entries_field, {}) if fields else {}
+    definition = element_of(typed.prune(method.entries, method.schemas, mask))
+    return entries.withColumn("item", typed.decode(F.col("item"), definition, method.schemas))
 
 
 def select_fields(pages: DataFrame, fields: str, items_field: str = "items") -> DataFrame:

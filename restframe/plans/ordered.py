@@ -77,7 +77,8 @@ def with_position(
     sliced = pin(in_order.withColumn("_row", F.monotonically_increasing_id()))
     summaries = sliced.groupBy("_slice", *keys).agg(F.min("_row").alias("first"), F.count("*").alias("n"))
     shift = F.zeroifnull(F.sum("n").over(_before(keys, ["_slice"]))) - F.col("first")
-    shifts = summaries.select("_slice", *keys, shift.alias("_shift"))
+    # With its true size known, a small table of shifts is broadcast and the rows are not shuffled again.
+    shifts = pin(summaries.select("_slice", *keys, shift.alias("_shift")))
     position = F.col("_row") + F.col("_shift")
     return _join_slices(sliced, shifts, keys).select(*rows.columns, position.alias(name))
 

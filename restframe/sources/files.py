@@ -1,7 +1,9 @@
-"""Folders of files as media tables, and back. Folders must be reachable from every executor."""
+"""Folders of files as media tables, and back.
+
+Tasks open the files through Arrow's file systems, so executors must be able to reach the folder that way.
+"""
 
 import hashlib
-import os
 import posixpath
 import re
 import uuid
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions import mime
+from restframe.paths import Folder
 from restframe.plans.tasks import Record, map_groups, map_rows
 
 MAX_INLINE_BYTES = 256 * 1024 * 1024
@@ -22,24 +25,23 @@ _ORIGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a location, and the path within it. Paths are taken literally, not as URIs."""
+    """The file system of a qualified location, and the path within it. Escapes in the path are not decoded."""
     origin = _ORIGIN.match(location)
-    if not origin:
-        return fs.LocalFileSystem(), location
     system, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", origin[0]) + "/")
     return system, root.rstrip("/") + location[origin.end() :]
 
 
-def _absolute(folder: str) -> str:
-    return (folder if _ORIGIN.match(folder) else os.path.abspath(folder)).rstrip("/")
-
-
 def read_range(location: str, offset: int, length: int) -> bytes:
     system, path = _open(location)
     with system.open_input_file(path) as file:
         return file.read_at(length, offset)
 
 
+def _sha256(system: fs.FileSystem, path: str) -> str:
+    with system.open_input_file(path) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
+
+
 def _list(folder: str, recursive: bool) -> Iterator[Record]:
     """The entries of a folder. Sub-folders have no size, and are left out of a recursive listing."""
     system, path = _open(folder)
@@ -61,14 +63,14 @@ def read_media_files(spark: SparkSession, folder: str, max_inline_bytes: int = M
 
     def read(entry: Record) -> Iterator[Record]:
         system, path = _open(entry["path"])
-        with system.open_input_file(path) as file:
-            content = file.read() if entry["size_bytes"] <= max_inline_bytes else None
-            digest = hashlib.sha256(content or b"")
-            while content is None and (block := file.read(8 * 1024 * 1024)):
-                digest.update(block)
-        yield {**entry, "sha256": digest.hexdigest(), "content": content}
-
-    root, tasks = _absolute(folder), spark.sparkContext.defaultParallelism
+        if entry["size_bytes"] > max_inline_bytes:
+            yield {**entry, "sha256": _sha256(system, path)}
+        else:
+            with system.open_input_file(path) as file:
+                content = file.read()
+            yield {**entry, "sha256": hashlib.sha256(content).hexdigest(), "content": content}
+
+    root, tasks = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
     top_level = map_rows(spark.range(0, 1, 1, 1), lambda _: _list(root, recursive=False), _LISTING_FIELDS)
     listing = map_rows(top_level.repartition(tasks, "path"), descend, _LISTING_FIELDS)
     contents = map_rows(listing.repartition(tasks, "path"), read, f"{_LISTING_FIELDS}, sha256 string, content binary")
@@ -85,9 +87,10 @@ def write_files(blocks: DataFrame, folder: str) -> DataFrame:
     """Write one file per `name` from its blocks (name, first_byte, content): (name, path, sha256).
 
     The files are written when the result is. Blocks stream to a hidden file that is renamed when it is
-    whole, so a lost task never leaves part of a file under the final name.
+    whole, so a lost task never leaves part of a file under the final name. An existing file is never
+    replaced: it is accepted if it has the same bytes, and is an error otherwise.
     """
-    root = _absolute(folder)
+    root = Folder(blocks.sparkSession, folder).uri
     system, path = _open(root)
     system.create_dir(path)
 
@@ -101,7 +104,13 @@ def write_files(blocks: DataFrame, folder: str) -> DataFrame:
             for block in chain([first], in_order):
                 file.write(block["content"])
                 digest.update(block["content"])
-        system.move(partial, f"{path}/{name}")
+        target = f"{path}/{name}"
+        if system.get_file_info(target).type == fs.FileType.NotFound:
+            system.move(partial, target)
+        else:
+            system.delete_file(partial)
+            if _sha256(system, target) != digest.hexdigest():
+                raise FileExistsError(f"{root}/{name} already holds something else")
         yield {"name": name, "path": f"{root}/{name}", "sha256": digest.hexdigest()}
 
     named = blocks.select("name", "first_byte", "content")

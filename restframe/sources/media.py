@@ -6,6 +6,7 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def download(work: DataFrame, transport: Transport, chunk_size: int, retries: fl
         while progress["state"] == "partial" and setbacks <= retries:
             held = progress["held_bytes"]
             connection.wait(retrying.backoff_s((item["download_id"], step), setbacks))
-            wanted = {"range": f"bytes={held}-{held + chunk_size - 1}"}
+            wanted = {"range": f"bytes={held}-{held + chunk_size - 1}", "accept-encoding": "identity"}
             if (reply := connection.send(Request("GET", progress["uri"], wanted, step=step))) is None:
                 return
             step, fetched_at = reply.recorded.get("step", step), retrying.replied_at(connection, reply)
@@ -163,5 +164,13 @@ def _advance(progress: Record, reply: Reply) -> Record:
         "held_bytes": held,
         "total_bytes": total,
         "state": "done" if total in (None, held) else "partial",
-        "uri": reply.headers.get("content-location", progress["uri"]),
+        "uri": _resolve(progress["uri"], reply.headers.get("content-location")),
     }
+
+
+def _resolve(uri: str, location: str | None) -> str:
+    """Where a possibly relative location points. One that is absent or malformed changes nothing."""
+    try:
+        return urljoin(uri, location)
+    except ValueError:
+        return uri

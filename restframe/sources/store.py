@@ -9,7 +9,6 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from dataclasses import asdict
 from functools import partial
 
@@ -17,10 +16,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restframe.paths import Folder
 from restframe.plans.joins import lookup
 from restframe.plans.reduce import Merge
 
-_SEGMENT_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>full|delta)(-.+)?")
+_SEGMENT_NAME = re.compile(r"[0-9]{10}-(full|delta(-.+)?)")
 _MERGE_FILE = "_merge.json"
 _MIN_DELTAS_TO_COMPACT = 16
 
@@ -30,13 +30,12 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._folder = Folder(spark, path)
+        self.path = self._folder.uri
         self._schema = None
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return bool(self.segments())
+        return any(map(self._is_committed, self._names()))
 
     def read(self) -> DataFrame:
         return self._scan(self.segments())
@@ -49,10 +48,9 @@ class Table:
         """
         if label is None:
             return self._write(rows, "delta")
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*-delta-{label}/_SUCCESS"))
-        if markers:
-            return self._scan([markers[0].getPath().getParent().toString()])
-        return self._write(rows, f"delta-{label}")
+        suffix = f"delta-{label}"
+        earlier = [name for name in self._names() if name.partition("-")[2] == suffix and self._is_committed(name)]
+        return self._scan(earlier) if earlier else self._write(rows, suffix)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
@@ -63,45 +61,37 @@ class Table:
         self.replace(self.read())
 
     def segments(self) -> list[str]:
-        """The folders that make up the table now, oldest first.
+        """The names of the folders that make up the table now, oldest first.
 
         The others may be deleted once no reader is using them and no stream is waiting to be restarted.
         """
         live = []
-        for name in reversed(self._names()):
-            if self._files.exists(self._hadoop_path(f"{self.path}/{name.string}/_SUCCESS")):
-                live.append(f"{self.path}/{name.string}")
-                if name["kind"] == "full":
-                    break
+        for name in filter(self._is_committed, reversed(self._names())):
+            live.append(name)
+            if name.partition("-")[2] == "full":
+                break
         return live[::-1]
 
-    def stored_merge(self) -> Merge | None:
-        merge_file = self._hadoop_path(f"{self.path}/{_MERGE_FILE}")
-        if not self._files.exists(merge_file):
-            return None
-        with closing(self._files.open(merge_file)) as stream:
-            return Merge(**json.loads(stream.readAllBytes()))
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if _SEGMENT_NAME.fullmatch(name)]
 
-    def _names(self) -> list[re.Match]:
-        folder = self._hadoop_path(self.path)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        names = sorted(entry.getPath().getName() for entry in entries)
-        return [match for match in map(_SEGMENT_NAME.fullmatch, names) if match]
+    def _is_committed(self, name: str) -> bool:
+        return self._folder.has(f"{name}/_SUCCESS")
 
     def _next_number(self) -> int:
-        return max((int(name["number"]) for name in self._names()), default=0) + 1
+        return max((int(name.partition("-")[0]) for name in self._names()), default=0) + 1
 
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        segment = f"{self.path}/{self._next_number():010d}-{suffix}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(segment)
+        name = f"{self._next_number():010d}-{suffix}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
         self._schema = rows.schema
-        return self._scan([segment])
+        return self._scan([name])
 
     def _scan(self, segments: list[str]) -> DataFrame:
         if not segments:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*segments)
+        return reader.parquet(*(f"{self.path}/{name}" for name in segments))
 
 
 class MergedTable(Table):
@@ -131,12 +121,11 @@ class MergedTable(Table):
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """`upsert` for rows whose keys are known to be distinct, which saves a shuffle."""
         if not self.exists():
-            with closing(self._files.create(self._hadoop_path(f"{self.path}/{_MERGE_FILE}"))) as stream:
-                stream.write(json.dumps(asdict(self.merge)).encode())
+            self._folder.write_text(_MERGE_FILE, json.dumps(asdict(self.merge)))
         stored = super().append(rows, label)
         segments = self.segments()
         if len(segments) > _MIN_DELTAS_TO_COMPACT:
-            base, *deltas = (self._files.getContentSummary(self._hadoop_path(s)).getLength() for s in segments)
+            base, *deltas = map(self._folder.size_of, segments)
             if sum(deltas) >= base:
                 self.compact()
         return stored
@@ -171,10 +160,10 @@ class KeyedTable(MergedTable):
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """Any table that a job has written, with the merge that it was written under."""
-    table = Table(spark, path)
-    merge = table.stored_merge()
-    if merge is None:
-        return table
+    folder = Folder(spark, path)
+    if not folder.has(_MERGE_FILE):
+        return Table(spark, path)
+    merge = Merge(**json.loads(folder.read_text(_MERGE_FILE)))
     return KeyedTable(spark, path, merge.keys) if "_version" in merge.highest else MergedTable(spark, path, merge)
 
 

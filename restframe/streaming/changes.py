@@ -1,6 +1,6 @@
 """Change feeds: polling them as a stream, and keeping a mirror current from their pages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
@@ -78,14 +78,11 @@ def _without_revisits(fetched: DataFrame, landed: DataFrame) -> DataFrame:
 def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Definition, run: Run) -> StreamJob:
     """Load a snapshot (file_id, doc) into `mirror`, and merge a stream of change feed pages into it.
 
-    The mirror has each file's `change_id` and its `file`, typed by the definition `resource`. The highest
-    change id wins. A removed file stays as a row with `removed` set, so that an older change arriving
-    late cannot bring it back.
+    The mirror has each file's `change_id` and whole `doc`, and that `file` typed by the definition
+    `resource`. The highest change id wins. A removed file stays as a row with `removed` set, so that an
+    older change arriving late cannot bring it back.
     """
-
-    def as_file(value: Column) -> Column:
-        return typed.decode(value, resource, {}).alias("file")
-
+    typed_file = typed.decode(F.col("file"), resource, {}).alias("file")
     changes = items.explode_array(good_pages(pages), "changes").select(
         J.string("item", "fileId").alias("file_id"),
         J.integer("item", "changeId").alias("change_id"),
@@ -95,12 +92,12 @@ def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Defini
         once(J.get("item", "file")).alias("file"),
     )
     is_change = F.col("file_id").isNotNull() & F.col("change_id").isNotNull() & (F.col("removed") | J.is_object("file"))
-    updates = changes.where(is_change).withColumn("file", as_file(F.col("file")))
+    updates = changes.where(is_change).withColumns({"doc": F.to_json("file"), "file": typed_file})
 
-    held = snapshot.select("file_id", once(J.parse_object("doc")).alias("file")).where("file IS NOT NULL")
+    held = snapshot.select("file_id", "doc", once(J.parse_object("doc")).alias("file")).where("file IS NOT NULL")
     newest = Merge(["file_id"], highest=["change_id", "removed", *PAGE_KEYS, "item_pos"])
     rank_types = updates.select("change_id", *PAGE_KEYS, "item_pos").dtypes
     unranked = (F.lit(None).cast(data_type).alias(name) for name, data_type in rank_types)
     table = MergedTable(pages.sparkSession, f"{run.output}/mirror", newest)
-    table.upsert(held.select("file_id", F.lit(False).alias("removed"), *unranked, as_file(F.col("file"))), "snapshot")
+    table.upsert(held.select("file_id", F.lit(False).alias("removed"), *unranked, typed_file, "doc"), "snapshot")
     return start(updates, run, table, table.upsert)

@@ -22,9 +22,7 @@ cloudpickle.register_pickle_by_value(tests)
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Each test's code runs too briefly to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.artifact.isolation.enabled": "false",
         # Its clocks jump at a moment in the awkward tables. No result may depend on the zone.
         "spark.sql.session.timeZone": "America/New_York",

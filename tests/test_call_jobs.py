@@ -9,7 +9,7 @@ from restframe.operators.formats import negotiate_formats
 from restframe.sources.calls import Pacer, Quota
 from restframe.sources.descriptions import find_methods
 from restframe.sources.transport import Reply
-from tests.support.services import json_reply, last_segment, unreachable
+from tests.support.services import Service, json_reply, last_segment, unreachable
 from tests.support.tables import START, call, frame, rows_of
 
 

@@ -2,10 +2,13 @@ import hashlib
 import re
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
+
 from restframe.jobs import media
 from restframe.operators.downloads import missing_ranges
 from restframe.operators.uploads import files_as_objects, split_media
-from restframe.sources.files import read_media_files
+from restframe.sources.files import read_media_files, write_files
 from restframe.sources.tables import load
 from restframe.sources.transport import Reply
 from tests.models import media as models
@@ -120,6 +123,16 @@ def test_a_folder_is_uploaded_with_its_empty_and_its_large_files(spark, methods,
     assert [content for _, content in mime_parts(whole.body, boundary)] == [b'{"name":"_empty.TXT"}', b""]
 
 
+def test_an_existing_file_is_never_replaced(spark, output):
+    def write(content):
+        return write_files(spark.sql("SELECT 'a' AS name, 0 AS first_byte, ? AS content", [content]), output).collect()
+
+    assert write(b"first") == write(b"first")
+    with pytest.raises(PythonException, match="already holds"):
+        write(b"second")
+    assert [path.read_bytes() for path in Path(output).iterdir()] == [b"first"]
+
+
 def ranged(request, _):
     first, last = map(int, re.findall("[0-9]+", request.headers["range"]))
     if last_segment(request) in ("empty", "forbidden"):
