@@ -28,7 +28,7 @@ from restframe.sources.store import open_table
 from restframe.sources.tables import read_table, stream_table
 from restframe.sources.transport import Live, Transport
 from restframe.streaming import changes, notifications
-from restframe.streaming.runner import Run
+from restframe.streaming.runner import Run, StreamJob
 
 Output = Annotated[str, "folder for the job's tables"]
 StoredTable = Annotated[str, "one of the tables in a job's output folder"]
@@ -57,6 +57,12 @@ def _methods(spark: SparkSession, descriptions: str) -> DataFrame:
     return method_catalog(read_table(spark, "pinned_services", descriptions))
 
 
+def _rows_when_stopped(job: StreamJob) -> DataFrame:
+    job.query.awaitTermination()
+    rows = job.table.read() if job.table.exists() else job.table.spark.range(0)
+    return rows.groupBy().count()
+
+
 def read_catalog(
     spark: SparkSession,
     source: Annotated[str, "table like description_fetches, or folder of JSON files"],
@@ -200,7 +206,7 @@ def ingest_notifications(
     known = partial(read_table, spark, "watch_channels", channel_table)
     landed = stream_table(spark, "hook_deliveries", deliveries)
     job = notifications.ingest_notifications(landed, known, Run(output, progress, interval))
-    return job.result().groupBy("state").count()
+    return _rows_when_stopped(job)
 
 
 def read_changes(
@@ -218,7 +224,7 @@ def read_changes(
     (found,) = find_methods(read_table(spark, "pinned_services", descriptions), method)
     transport = sending.transport(spark, "page_fetches", partial(recordings.replay_scans, wrapped=found.data_wrapper))
     job = changes.read_changes(spark.read.parquet(feeds), found, transport, Run(output, progress, interval), retries)
-    return job.result().groupBy().count()
+    return _rows_when_stopped(job)
 
 
 def query(

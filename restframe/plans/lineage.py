@@ -28,12 +28,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/restframe/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows now and read them back from shared storage.
+def pin(rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
+    """Compute rows now and read them back from shared storage, in another `session` if one is given.
 
     This cuts the lineage, fixes anything non-deterministic and gives the planner true sizes.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_folder(spark, "pinned")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     if (pinned := _pinned_in_scope.get()) is not None:

@@ -71,7 +71,9 @@ def pass_on_notifications(
 
     def write(batch: DataFrame, label: str) -> None:
         # Spark updates its state only when the batch is computed, so that must happen even in a replay.
-        table.append(rules.on_known_channels(pin(batch), channels()), label)
+        # A stateful stream's session has adaptive execution off, and the join needs it for a hot channel.
+        computed = pin(batch, session=deliveries.sparkSession)
+        table.append(rules.on_known_channels(computed, channels()), label)
 
     return start(unseen, run, table, write)
 

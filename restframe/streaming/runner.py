@@ -30,7 +30,7 @@ class StreamJob(NamedTuple):
     table: Table
 
     def result(self) -> DataFrame:
-        """Wait for the stream to stop, and read its table."""
+        """Wait for the stream to stop, and read its table. The table exists from the first micro-batch on."""
         self.query.awaitTermination()
         return self.table.read()
 

@@ -1,7 +1,7 @@
 import json
 import re
 from collections import namedtuple
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from tests.models.common import AS_OF, DAY, MILLISECOND, as_object, dig, epoch_ms, grouped, snapshots
 
@@ -100,7 +100,7 @@ def channel_delivery_quality(t):
             channel.channel_id,
             len(heard),
             len(own),
-            sum(number < max(numbers[: n + 1]) for n, number in enumerate(numbers)),
+            sum(number < highest for number, highest in zip(numbers, accumulate(numbers, max))),
             max(((copies[-1].received_at - copies[0].received_at) // MILLISECOND for copies in own), default=None),
             max((n.received_at for n in heard), default=None),
             sum((n.token or "") != (channel.token or "") for n in heard),

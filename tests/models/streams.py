@@ -1,3 +1,4 @@
+from bisect import bisect_left
 from datetime import timedelta
 
 from tests.models.channels import assessed_deliveries, messages, notifications
@@ -38,7 +39,9 @@ def notification_fetch_lag(t):
     fetches = grouped(reads, lambda a: a.resource_id, lambda a: (a.sent_at, a.call_id))
     for n in (n for n in notifications(t) if n.state == "exists"):
         deadline = n.received_at + timedelta(seconds=600)
-        in_time = (a for a in fetches.get(n.resource_id, []) if n.received_at <= a.sent_at <= deadline)
+        own = fetches.get(n.resource_id, [])
+        start = bisect_left(own, n.received_at, key=lambda a: a.sent_at)
+        in_time = (a for a in own[start : start + 1] if a.sent_at <= deadline)
         first = next(((a.call_id, (a.sent_at - n.received_at) // MILLISECOND) for a in in_time), (None, None))
         yield n.delivery_id, n.resource_id, *first
 

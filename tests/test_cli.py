@@ -71,6 +71,13 @@ def test_a_command_fills_its_tables(command, folders, output, stored, tmp_path,
     assert not stored(table).isEmpty()
 
 
+def test_a_stream_may_find_nothing_to_read(folders, output, tmp_path, capsys):
+    (tmp_path / "landed").mkdir()
+    options = f"--deliveries {tmp_path}/landed --channel-table {folders['data']}/watch_channels.parquet"
+    cli.main(["ingest-notifications", "--output", output, "--progress", f"{tmp_path}/progress", *options.split()])
+    assert "|    0|" in capsys.readouterr().out
+
+
 def test_a_ready_made_query_is_run_by_name(spark, folders, output):
     cli.main(["query", "--name", "hot_resources", "--data", folders["data"], "--output", output])
     assert spark.read.parquet(output).count() == 20
