@@ -1,3 +1,7 @@
-"""Spark jobs for data that lives behind self-describing REST services."""
+"""Spark jobs for data that lives behind self-describing REST services.
+
+Start with `restframe.jobs` and `restframe.streaming` for whole jobs, `restframe.operators` for single
+transformations, and `restframe.queries` for worked examples of both.
+"""
 
 __version__ = "0.1.0"

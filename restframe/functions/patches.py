@@ -4,6 +4,11 @@ Objects are compared as JSON: layout does not matter, numbers compare by value,
 absent. Nested objects are entered to any depth, while arrays and scalars count as one value.
 """
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,47 +23,48 @@ def pointer(path: Column) -> Column:
     return text.join("/", F.array_join(escaped, "/"))
 
 
-def _all_differ(values: Column) -> Column:
-    """Whether no two of two or three values are equal."""
-
-    def differ(printed: Column) -> Column:
-        pairs = F.when(F.array_size(printed) == 2, F.array(F.lit(0))).otherwise(F.lit([0, 1, 2]))
-        return F.forall(pairs, lambda i: ~J.equal(printed[i], printed[(i + 1) % 3]))
-
-    return let(F.transform(values, lambda value: F.to_json(value)), differ)
-
-
-def _disagreements(docs: Column, is_branch, levels: Column, null_is_absent: bool = False) -> Column:
+def _disagreements(
+    docs: Sequence[Column], is_branch: Callable[[Column], Column], levels: Column, null_is_absent: bool = False
+) -> Column:
     """struct(path, values) for each deepest member on which all the documents differ from each other.
 
     `is_branch` tells, from a member's values, whether to look inside it instead of reporting it.
     """
 
+    def members_of(value: Column) -> Column:
+        members = F.coalesce(J.members(value), F.create_map())
+        return F.map_filter(members, lambda _, each: ~F.is_variant_null(each)) if null_is_absent else members
+
+    def side_by_side(values: Column, n: int) -> Column:
+        """Each member name in the first `n` values, mapped to its value in each of them."""
+        if n == 1:
+            return F.transform_values(members_of(values[0]), lambda _, each: F.array(each))
+        absent = F.array_repeat(F.lit(None), n - 1)
+        return F.map_zip_with(
+            side_by_side(values, n - 1),
+            members_of(values[n - 1]),
+            lambda _, earlier, last: F.array_append(F.coalesce(earlier, absent), last),
+        )
+
+    def all_differ(printed: Column) -> Column:
+        return reduce(and_, (~J.equal(printed[a], printed[b]) for a, b in combinations(range(len(docs)), 2)))
+
     def children(node: Column) -> Column:
-        def side_by_side(objects: Column) -> Column:
-            def value_in(members: Column, name: Column) -> Column:
-                value = F.try_element_at(members, name)
-                return F.when(~J.is_nothing(value), value) if null_is_absent else value
-
-            names = F.array_distinct(F.flatten(F.transform(objects, lambda members: or_empty(F.map_keys(members)))))
-            return F.transform(
-                names,
-                lambda name: F.struct(
-                    F.array_append(node.path, name).alias("path"),
-                    F.transform(objects, lambda members: value_in(members, name)).alias("values"),
-                ),
-            )
-
-        members = let(F.transform(node["values"], lambda value: J.members(value)), side_by_side)
-        return F.when(is_branch(node["values"]), F.filter(members, lambda member: _all_differ(member["values"])))
-
-    nodes = unfold(F.array(F.struct(F.array(), docs)), children, "path:array<string>, values:array<variant>", levels)
+        differing = F.map_filter(
+            side_by_side(node["values"], len(docs)),
+            lambda _, values: let(F.transform(values, lambda each: F.to_json(each)), all_differ),
+        )
+        below = F.transform_values(differing, lambda name, values: F.struct(F.array_append(node.path, name), values))
+        return F.when(is_branch(node["values"]), F.map_values(below))
+
+    root = F.struct(F.array(), F.array(*docs))
+    nodes = unfold(F.array(root), children, "path:array<string>, values:array<variant>", levels)
     return F.filter(nodes, lambda node: ~is_branch(node["values"]))
 
 
 def differences(base: Column, edited: Column, levels: Column) -> Column:
     """The entries of the smallest patch between two objects, as struct(path, values: [base, edited])."""
-    return _disagreements(F.array(base, edited), lambda pair: J.is_object(pair[0]) & J.is_object(pair[1]), levels)
+    return _disagreements([base, edited], lambda pair: J.is_object(pair[0]) & J.is_object(pair[1]), levels)
 
 
 def conflicts(base: Column, edited: Column, remote: Column, levels: Column) -> Column:
@@ -67,7 +73,7 @@ def conflicts(base: Column, edited: Column, remote: Column, levels: Column) -> C
     A null member counts as removed, and its value here is SQL null.
     """
     return _disagreements(
-        F.array(base, edited, remote),
+        [base, edited, remote],
         lambda three: J.is_object(three[1]) & J.is_object(three[2]),
         levels,
         null_is_absent=True,

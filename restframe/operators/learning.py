@@ -41,7 +41,8 @@ def retry_success(attempts: DataFrame, cutoff: datetime, prior_weight: float = 2
     slot_s = 600
     slot = times.floor_to("sent_at", slot_s)
     is_down = F.expr("status IS NULL OR status >= 500")
-    # A slot's health is known only once it is over, so it describes the slot after it.
+    # A slot's health is its share of failures, damped where it has few attempts and cut into thirds. It is
+    # known only once the slot is over, so it describes the slot after it.
     health = facts.groupBy("service", (slot + times.seconds(slot_s)).alias("slot")).agg(
         F.floor(3 * F.count_if(is_down) / (F.count("*") + 4)).alias("health")
     )

@@ -1,6 +1,6 @@
 """Running a Python generator over rows on the executors, with Arrow batches in both directions.
 
-This is for the few steps that columns cannot express: talking to a service, and following pointers.
+This is for the few steps that columns cannot express, such as talking to a service or following pointers.
 Rows stream through, so no group has to fit in memory.
 """
 

@@ -1,6 +1,6 @@
 """Every job, ready to run over a folder of an application's tables (see `sources.tables`).
 
-Each public function in these modules takes `(spark, data_dir)` and returns a DataFrame. Jobs that send
+A query takes `(spark, data_dir)` and returns a DataFrame; `index.all_queries` lists them. Jobs that send
 are given a transport that replays the folder's own logs, and jobs that keep tables write them to a new
 scratch folder below `spark.checkpoint.dir`. They double as examples of how to call the library.
 """

@@ -6,6 +6,7 @@
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,33 @@ _CHUNK_FIELDS = """
 _IN_SESSION = ("chunk", "probe")
 
 
+class _Upload(NamedTuple):
+    """What to send next for one object. `furthest` is the highest offset that was ever acknowledged."""
+
+    phase: str
+    session: str | None
+    offset: int = 0
+    furthest: int = 0
+    setbacks: int = 0
+
+    def after(self, reply: Reply) -> "_Upload | None":
+        """The state that a reply leads to, or None if the upload is done or has failed for good."""
+        in_session, location = self.phase in _IN_SESSION, reply.headers.get("location")
+        if retrying.is_transient(reply):
+            return self._replace(phase="probe" if in_session else self.phase, setbacks=self.setbacks + 1)
+        if self.phase == "start" and reply.status == 200 and location is not None:
+            return self._replace(phase="chunk", session=location, offset=0)
+        if in_session and reply.status == 404:
+            return self._replace(phase="start", setbacks=self.setbacks + 1)
+        if in_session and reply.status == 308:
+            held = re.search(r"-([0-9]{1,18})\Z", reply.headers.get("range", ""))
+            offset = int(held[1]) + 1 if held else 0
+            chunk_was_lost = self.phase == "chunk" and offset <= self.offset
+            setbacks = 0 if offset > self.furthest else self.setbacks + chunk_was_lost
+            return _Upload("chunk", location or self.session, offset, max(self.furthest, offset), setbacks)
+        return None
+
+
 def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFrame:
     """Upload objects and return the log of it, like rows of `upload_log`.
 
@@ -35,31 +63,21 @@ def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFram
     """
 
     def talk(item: Record, connection: Connection) -> Iterator[Record]:
-        session, step = item["session_uri"], item["step_no"]
-        phase = "whole" if not item["resumable"] else "probe" if session else "start"
-        offset = furthest = setbacks = 0
-        while setbacks <= retries:
-            connection.wait(retrying.backoff_s((item["object_id"], step), setbacks))
-            request = _upload_request(item, phase, session, offset)._replace(step=step)
+        first_phase = "whole" if not item["resumable"] else "probe" if item["session_uri"] else "start"
+        state, step, wait_s = _Upload(first_phase, item["session_uri"]), item["step_no"], 0.0
+        while state.setbacks <= retries:
+            connection.wait(wait_s)
+            request = _upload_request(item, state.phase, state.session, state.offset)._replace(step=step)
             if (reply := connection.send(request)) is None:
                 break
-            sent_bytes = {"whole": item["size_bytes"], "chunk": len(request.body or b"")}.get(phase, 0)
-            entry = _log_entry(item, connection, reply, step=step, phase=phase, sent_bytes=sent_bytes)
+            sent_bytes = {"whole": item["size_bytes"], "chunk": len(request.body or b"")}.get(state.phase, 0)
+            entry = _log_entry(item, connection, reply, step=step, phase=state.phase, sent_bytes=sent_bytes)
             yield entry
-            step, location = entry["step_no"] + 1, entry["location_header"]
-            if retrying.is_transient(reply):
-                phase, setbacks = "probe" if phase in _IN_SESSION else phase, setbacks + 1
-            elif phase == "start" and reply.status == 200 and location is not None:
-                phase, session, offset = "chunk", location, 0
-            elif phase in _IN_SESSION and reply.status == 404:
-                phase, setbacks = "start", setbacks + 1
-            elif phase in _IN_SESSION and reply.status == 308:
-                held = re.search(r"-([0-9]{1,18})\Z", entry["range_header"] or "")
-                sent_from, offset = offset, int(held[1]) + 1 if held else 0
-                setbacks = 0 if offset > furthest else setbacks + (phase == "chunk" and offset <= sent_from)
-                phase, session, furthest = "chunk", location or session, max(furthest, offset)
-            else:
+            if (following := state.after(reply)) is None:
                 break
+            is_setback = following.setbacks > state.setbacks
+            wait_s = retrying.backoff_s((item["object_id"], step), following.setbacks) if is_setback else 0.0
+            state, step = following, entry["step_no"] + 1
         # Bytes that went over the wire belong in the log, whoever decided to send them.
         for reply in connection.leftover():
             yield _log_entry(item, connection, reply)
