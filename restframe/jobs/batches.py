@@ -32,11 +32,14 @@ def pack_calls(calls: DataFrame, methods: DataFrame, output: str, size: int = MA
     return stored
 
 
-def _as_members(calls: DataFrame, methods: DataFrame, *kept: str) -> DataFrame:
-    """Calls as the requests of their own batches. A batch over the limit is cut into several."""
-    requests = building.build_requests(building.bind(calls, methods, "left"), *kept)
-    members = batching.cut_into_batches(requests, ["batch_id"], ["call_id"])
-    return members.withColumn("batch_key", F.concat_ws(".", "batch_id", F.nullif(F.col("batch_no"), F.lit(0))))
+def _in_own_batches(calls: DataFrame) -> DataFrame:
+    """Give calls their `batch_key` and `seq` by `batch_id`. A batch over the limit is cut into several."""
+    placed = batching.cut_into_batches(calls, ["batch_id"], ["call_id"])
+    return placed.withColumn("batch_key", F.concat_ws(".", "batch_id", F.nullif(F.col("batch_no"), F.lit(0))))
+
+
+def _as_members(placed: DataFrame, methods: DataFrame) -> DataFrame:
+    return building.build_requests(building.bind(placed, methods, "left"), "batch_key", "seq")
 
 
 def write_collection(
@@ -49,11 +52,11 @@ def write_collection(
     share an answer, so let `assign_request_ids` refuse those first.
     """
     batched = calls.where("batch_id IS NOT NULL")
-    request_id = F.coalesce("request_id", text.join("call-", F.col("call_id")))
+    named = batched.withColumn("request_id", F.coalesce("request_id", text.join("call-", F.col("call_id"))))
     sizes = batched.groupBy("batch_id").agg(F.count("*").alias("n_calls"))
     members, _ = together(
         calls.sparkSession,
-        lambda: pin(_as_members(batched.withColumn("request_id", request_id), methods)),
+        lambda: pin(_as_members(_in_own_batches(named), methods)),
         lambda: publish(output, oversized_batches=sizes.where(F.col("n_calls") > MAX_BATCH_CALLS)),
     )
     return deliver_batches(members, "call_id", transport, output, retries)
@@ -96,11 +99,11 @@ def redo_unauthorized(calls: DataFrame, replies: DataFrame, methods: DataFrame,
     Each has its `redo_pos` among those of its batch, its `state` and its `second_status`.
     """
     refused = batching.unauthorized_calls(calls.where("batch_id IS NOT NULL"), replies)
-    members = _as_members(refused, methods, "state", "second_status")
-    due = members.where("state = 'due'").withColumn("round_no", F.lit(2))
+    placed = _in_own_batches(refused)
+    due = _as_members(placed.where("state = 'due'"), methods).withColumn("round_no", F.lit(2))
     publish(output, batches=batching.batch_requests(due, "batch_id", "round_no"))
     position = (F.col("batch_no") * MAX_BATCH_CALLS + F.col("seq")).cast("int")
-    return members.select("call_id", "batch_id", "request_id", position.alias("redo_pos"), "state", "second_status")
+    return placed.select("call_id", "batch_id", "request_id", position.alias("redo_pos"), "state", "second_status")
 
 
 def sync_snapshots(held: DataFrame, collection_url: str, batch_uri: str, output: str) -> DataFrame:
