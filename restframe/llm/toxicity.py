@@ -1,11 +1,13 @@
 """Toxicity scores from a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). A feature says that a hashed n-gram occurs somewhere
-in the lower-cased text, so an insult weighs the same in a line as in a book.
+See Wang and Manning, "Baselines and Bigrams" (2012). A feature is how often a hashed n-gram occurs for the
+length of the text, since any long text holds some ugly n-grams by chance. So that a long text cannot hide a
+toxic part either, it is scored in passages and the worst one counts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,58 +16,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.llm.frames import Columns, annotate, map_texts
-from restframe.llm.ragged import GOLDEN, Texts, as_lists, begins_run, offsets_of, owners_of
-from restframe.llm.training import fit_sparse_logistic, population_weights, sample_per_label, sigmoid
-
-_BLOCK_CHARACTERS = 1 << 15
+from restframe.llm.ragged import (
+    GOLDEN,
+    Texts,
+    as_blobs,
+    as_lists,
+    begins_run,
+    from_blobs,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices,
+)
+from restframe.llm.training import SparseMatrix, fit_sparse_logistic, population_weights, sample_per_label, sigmoid
+
+PASSAGE_CHARACTERS = 8000
+
+# White space and the punctuation that only surrounds words are all read as a space.
+_SEPARATORS = b"\t\n\v\f\r.,;:!?\"()[]"
+_AS_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_CHARACTERS_AT_ONCE = 1 << 15
+_COUNT_BLOCKS = 256
+
+
+class _Passages(NamedTuple):
+    """Lower-cased code points with a space around each text, and the sizes and texts of their equal passages."""
+
+    characters: np.ndarray
+    sizes: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts) -> "_Passages":
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.to_arrow().cast(pa.string())), "", " ")
+        spaced = Texts.of(padded).data.tobytes().translate(_AS_SPACE).decode()
+        lengths = pc.utf8_length(padded).to_numpy()
+        counts = -(-lengths // PASSAGE_CHARACTERS)
+        owners = owners_of(counts)
+        sizes = (lengths[owners] + ranges(0, counts)) // counts[owners]
+        return cls(np.frombuffer(spaced.encode("utf-32-le"), np.uint32), sizes, owners)
 
 
 @dataclass(frozen=True)
 class Ngrams:
-    """Character n-grams of the given sizes, hashed into 2**bits buckets."""
-
-    sizes: tuple[int, ...] = (3, 4, 5)
-    bits: int = 20
-
-    def present(self, texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (text, bucket) pairs in order, for all buckets or those flagged in `wanted`."""
-        characters, owners = _characters(texts)
-        found = []
-        for first in range(0, len(characters), _BLOCK_CHARACTERS):
-            block = slice(first, first + _BLOCK_CHARACTERS + max(self.sizes) - 1)
-            found.append(self._pairs(characters[block].astype(np.uint64), owners[block], wanted))
-        pairs = _distinct(np.concatenate(found), "stable")
-        return pairs >> self.bits, pairs & (1 << self.bits) - 1
-
-    def _pairs(self, characters: np.ndarray, owners: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-        hashes, found = np.full(len(characters) + 1, GOLDEN), []
-        for size in range(1, max(self.sizes) + 1):
-            hashes = (hashes[:-1] ^ characters[size - 1 :]) * GOLDEN
-            if size in self.sizes:
-                buckets = (hashes >> np.uint64(64 - self.bits)).view(np.int64)
-                counted = owners[: len(buckets)] == owners[size - 1 :]
-                if wanted is not None:
-                    counted &= wanted.take(buckets)
-                found.append(owners[size - 1 :][counted] << self.bits | buckets[counted])
-        return _distinct(np.concatenate(found), "quicksort")
-
-
-def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the texts, lower-cased and with a space at both ends, and the text each is in."""
-    lowered = pc.utf8_lower(texts.to_arrow().cast(pa.string()))
-    padded = pc.binary_join_element_wise("", lowered, "", " ")
-    points = np.frombuffer(Texts.of(padded).data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    return np.maximum(points, ord(" ")), owners_of(pc.utf8_length(padded).to_numpy())
+    """The character n-grams of each word with a space on both sides, hashed into 2**bits buckets.
 
+    They have `shortest` to `longest` characters, or up to `longest_prefix` if they begin the word.
+    """
 
-def _distinct(values: np.ndarray, kind: str) -> np.ndarray:
-    values.sort(kind=kind)
-    return values[begins_run(values)]
+    shortest: int = 3
+    longest: int = 5
+    longest_prefix: int = 12
+    bits: int = 21
+
+    def count(self, passages: _Passages, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """In parts, the distinct (passage, bucket, occurrences), for all buckets or those flagged in `wanted`."""
+        offsets = offsets_of(passages.sizes)
+        for part in slices(passages.sizes, _CHARACTERS_AT_ONCE):
+            passage_at, found = part.start + owners_of(passages.sizes[part]), []
+            characters = np.full(len(passage_at) + self.longest_prefix, ord(" "), np.uint64)
+            given = passages.characters[offsets[part.start] :][: len(characters)]
+            characters[: len(given)] = given
+            for starts, hashes, whole in self._hash(characters, len(passage_at)):
+                buckets = (hashes >> np.uint64(64 - self.bits)).view(np.int64)
+                counted = np.flatnonzero(whole if wanted is None else whole & wanted.take(buckets))
+                found.append(passage_at[starts[counted]] << self.bits | buckets[counted])
+            pairs = np.sort(np.concatenate(found))
+            heads = np.flatnonzero(begins_run(pairs))
+            yield pairs[heads] >> self.bits, pairs[heads] & (1 << self.bits) - 1, np.diff(heads, append=len(pairs))
+
+    def _hash(self, characters: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Size by size, the starts below `n` and hashes of n-grams, and whether each stays inside one word."""
+        starts, hashes, whole, in_word = np.arange(n), np.full(n, GOLDEN), np.ones(n, bool), characters != ord(" ")
+        for size in range(1, self.longest + 1):
+            hashes = (hashes ^ characters[size - 1 :][:n]) * GOLDEN
+            whole = whole & in_word[size - 2 :][:n] if size > 2 else whole
+            if size >= self.shortest:
+                yield starts, hashes, whole
+        whole = whole & ~in_word[:n]
+        for size in range(self.longest + 1, self.longest_prefix + 1):
+            starts = starts[growing := np.flatnonzero(whole)]
+            hashes, whole = (hashes[growing] ^ characters[starts + size - 1]) * GOLDEN, in_word[starts + size - 2]
+            yield starts, hashes, whole
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds are `bias` plus the weight of each bucket present: its coefficient times its log-count ratio."""
+    """A bucket's weight is its coefficient times its log-count ratio."""
 
     ngrams: Ngrams
     buckets: np.ndarray
@@ -73,16 +110,24 @@ class ToxicityModel:
     bias: float
 
     def chances(self, texts: Texts) -> np.ndarray:
-        owners, features = _features(texts, self.ngrams, self.buckets)
-        return sigmoid(np.bincount(owners, self.weights[features], len(texts)) + self.bias)
+        passages = _Passages.of(texts)
+        rows, features, counts = _count_features(passages, self.ngrams, self.buckets)
+        terms = _density(counts, passages.sizes[rows]) * self.weights[features]
+        margins = np.bincount(rows, terms, len(passages.sizes)) + self.bias
+        return sigmoid(np.maximum.reduceat(margins, np.flatnonzero(begins_run(passages.owners))))
 
 
-def _features(texts: Texts, ngrams: Ngrams, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the sorted `buckets` each text has, as (text, place among them) pairs."""
+def _count_features(passages: _Passages, ngrams: Ngrams, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(passage, place among the sorted `buckets`, occurrences) for those that occur."""
     wanted = np.zeros(1 << ngrams.bits, bool)
     wanted[buckets] = True
-    owners, present = ngrams.present(texts, wanted)
-    return owners, np.searchsorted(buckets, present)
+    rows, present, counts = map(np.concatenate, zip(*ngrams.count(passages, wanted)))
+    return rows, np.searchsorted(buckets, present), counts
+
+
+def _density(counts: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """Occurrences per page of 1,500 characters, damped for very short texts, and three at most."""
+    return np.minimum(counts * 1500 / (characters + 300), 3)
 
 
 def train_toxicity(
@@ -90,9 +135,8 @@ def train_toxicity(
     ngrams: Ngrams = Ngrams(),
     max_features: int = 4096,
     max_rows_per_label: int = 10_000,
-    lasso: float = 1.0,
+    lasso: float = 0.2,
     ridge: float = 1.0,
-    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the `text` of the rows whose `label` is 1 (toxic) or 0; other rows are ignored.
@@ -103,62 +147,71 @@ def train_toxicity(
     rows, counting one clean row more, so that no labels at all reject nothing.
     """
     labelled = docs.where(F.col("label").isin(0, 1)).select(F.make_valid_utf8("text").alias("text"), "label")
-    holders, totals = _count_holders(labelled, ngrams)
-    if not totals.all():
-        bias = float(np.log((totals[1] + 1e-9) / (totals[0] + 1)))
+    counts = dict(labelled.groupBy("label").count().collect())
+    if len(counts) < 2:
+        bias = float(np.log(counts.get(1, 1e-9) / (counts.get(0, 0) + 1)))
         return ToxicityModel(ngrams, np.zeros(0, np.int64), np.zeros(0), bias)
-    buckets, ratios = _telling_buckets(holders, max_features)
+    buckets, ratios = _telling_buckets(_count_holders(labelled, ngrams), max_features)
 
     def features_of(texts: Texts) -> Columns:
-        owners, features = _features(texts, ngrams, buckets)
-        return [as_lists(features, offsets_of(np.bincount(owners, minlength=len(texts))))]
+        passages = _Passages.of(texts)
+        rows, features, occurrences = _count_features(passages, ngrams, buckets)
+        cells, cell_of = np.unique(passages.owners[rows] << 32 | features, return_inverse=True)
+        lengths = np.bincount(passages.owners, passages.sizes)
+        densities = _density(np.bincount(cell_of, occurrences), lengths[cells >> 32])
+        offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
+        return as_lists(cells.astype(np.int32), offsets), as_lists(densities.astype(np.float32), offsets)
 
     def describe(rows: DataFrame) -> DataFrame:
-        return annotate(rows, [F.col("text")], features_of, "features array<int>").drop("text")
+        return annotate(rows, [F.col("text")], features_of, "features array<int>, densities array<float>").drop("text")
 
-    counts = dict(enumerate(totals.tolist()))
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     sample = sample_per_label(drawn, counts, max_rows_per_label, describe)
-    features, labels = sample["features"].combine_chunks(), sample["label"].to_numpy()
-    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy().astype(np.int64)
-    weights = population_weights(labels, counts)
-    fitted = fit_sparse_logistic(rows, columns, ratios, labels, weights, lasso, ridge, steps)
+    features, densities = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "densities"))
+    rows, labels = owners_of(pc.list_value_length(sample["features"]).to_numpy()), sample["label"].to_numpy()
+    scaled = SparseMatrix(rows, features.astype(np.int64), densities * ratios[features], len(buckets))
+    fitted = fit_sparse_logistic(scaled, labels, population_weights(labels, counts), lasso, ridge)
     used = np.flatnonzero(fitted[:-1])
     return ToxicityModel(ngrams, buckets[used], fitted[used] * ratios[used], float(fitted[-1]))
 
 
-def _count_holders(labelled: DataFrame, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
-    """Per label, how many texts have each bucket and how many texts there are. A task sends one row per bucket."""
-    every_text = 1 << ngrams.bits
+def _count_holders(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
+    """Per label and bucket, the passages that have it. Each task counts its own, and the arrays are added in blocks."""
 
     def count(parts: Iterator[tuple]) -> Iterator[Columns]:
-        counts = np.zeros((2, every_text + 1), np.int64)
+        holders = np.zeros(2 << ngrams.bits, np.uint32)
         for texts, labels in parts:
-            labels = labels.to_numpy().astype(np.int64)
-            owners, buckets = ngrams.present(texts)
-            np.add.at(counts.reshape(-1), (labels * counts.shape[1])[owners] + buckets, 1)
-            counts[:, every_text] += np.bincount(labels, minlength=2)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield seen, counts[0, seen], counts[1, seen]
-
-    partial = map_texts(labelled, count, "bucket int, clean bigint, toxic bigint")
-    totals = partial.groupBy("bucket").sum("clean", "toxic").toArrow()
-    bucket, clean, toxic = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((2, every_text + 1), np.int64)
-    counts[:, bucket] = clean, toxic
-    return counts[:, :-1], counts[:, -1]
+            passages = _Passages.of(texts)
+            halves = labels.to_numpy().astype(np.int64)[passages.owners] << ngrams.bits
+            for rows, buckets, _ in ngrams.count(passages):
+                np.add.at(holders, halves[rows] | buckets, np.uint32(1))
+        blocks = holders.reshape(_COUNT_BLOCKS, -1)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield filled, as_blobs(blocks[filled])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += from_blobs(batch["holders"], np.uint32).sum(axis=0, dtype=np.int64)
+        yield pa.record_batch([batch["block"][:1], pa.array([total.tobytes()])], names=["block", "holders"])
+
+    schema = "block int, holders binary"
+    totals = map_texts(labelled, count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+    holders = np.zeros(2 << ngrams.bits, np.int64)
+    for block, total in zip(*totals.columns):
+        holders.reshape(_COUNT_BLOCKS, -1)[block.as_py()] = np.frombuffer(total.as_buffer(), np.int64)
+    return holders.reshape(2, -1)
 
 
 def _telling_buckets(holders: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets with the highest G-statistic against the label, in order, and their log-count ratios."""
     seen = np.flatnonzero(holders.any(axis=0))
-    counts = holders[:, seen]
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    evidence = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
+    shares, both = (holders.sum(axis=1) + 1) / (holders.sum() + 2), holders.sum(axis=0)[seen]
+    evidence = sum(n[seen] * np.log(np.maximum(n[seen], 1) / (share * both)) for n, share in zip(holders, shares))
+    best = seen[np.sort(np.argsort(-evidence, kind="stable")[:limit])]
     # Smoothing in proportion to each label's share keeps rare n-grams from all pointing to the rarer label.
-    clean, toxic = counts[:, best] / shares + 2
-    return seen[best], np.log(toxic / clean)
+    clean, toxic = holders[:, best] / shares[:, None] + 2
+    return best, np.log(toxic / clean)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:

@@ -1,6 +1,7 @@
 """Labels, bounded training samples and the logistic models that are fitted to them."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,28 +73,29 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray,
     return coefficients
 
 
+class SparseMatrix(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+
 def fit_sparse_logistic(
-    rows: np.ndarray,
-    columns: np.ndarray,
-    scales: np.ndarray,
-    targets: np.ndarray,
-    weights: np.ndarray,
-    lasso: float,
-    ridge: float,
-    steps: int,
+    features: SparseMatrix, targets: np.ndarray, weights: np.ndarray, lasso: float, ridge: float, steps: int = 150
 ) -> np.ndarray:
-    """Elastic-net logistic regression on a matrix that holds `scales[column]` at each (row, column) given.
+    """Elastic-net logistic regression. The last coefficient is the intercept.
 
     Proximal steps are sized per coefficient from its recent gradients, since rare and common features
-    differ in curvature by orders of magnitude. The last coefficient is the intercept.
+    differ in curvature by orders of magnitude.
     """
-    coefficients, momentum, energy = np.zeros((3, len(scales) + 1))
+    rows, columns, values, width = features
+    coefficients, momentum, energy = np.zeros((3, width + 1))
     coefficients[-1] = np.log((weights @ targets + 1) / (weights @ (1 - targets) + 1))
-    penalized = np.append(np.ones(len(scales)), 0)
+    penalized = np.append(np.ones(width), 0)
     for step in range(1, steps + 1):
-        margins = np.bincount(rows, (coefficients[:-1] * scales)[columns], len(targets)) + coefficients[-1]
+        margins = np.bincount(rows, coefficients[columns] * values, len(targets)) + coefficients[-1]
         errors = weights * (sigmoid(margins) - targets)
-        gradient = np.append(np.bincount(columns, errors[rows], len(scales)) * scales, errors.sum())
+        gradient = np.append(np.bincount(columns, errors[rows] * values, width), errors.sum())
         gradient += ridge * penalized * coefficients
         momentum += 0.1 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
