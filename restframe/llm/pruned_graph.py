@@ -116,7 +116,8 @@ def build_graph(vectors: np.ndarray, shape: GraphShape, seed: int = 0) -> np.nda
         inserted += len(nodes)
     crowded = np.flatnonzero((edges != NONE).sum(axis=1) > shape.degree)
     _prune_into(edges, vectors, crowded, edges[crowded], shape)
-    return np.column_stack([edges[:, : shape.degree], np.roll(order, -1)[np.argsort(order)].astype(np.int32)])
+    pruned, ring = edges[:, : shape.degree], np.roll(order, -1)[np.argsort(order), None].astype(np.int32)
+    return np.hstack([pruned, np.where((pruned == ring).any(axis=1, keepdims=True), NONE, ring)])
 
 
 def _link_back(vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, shape: GraphShape) -> None:
