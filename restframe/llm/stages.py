@@ -46,7 +46,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     shortened = F.col("row").withField("text", text).withField("n_chars", n_chars)
     unchanged = F.col("row").withField("text", F.col("text"))
     # As a filter, the test would be pushed below the projection and make the cuts a second time.
-    return cut.select(F.inline(F.when(untouched, F.array(unchanged)).when(text.rlike(r"\S"), F.array(shortened))))
+    rows = F.when(untouched, F.array(unchanged)).when(text.rlike(r"\S"), F.array(shortened))
+    return cut.select(F.explode(rows).alias("row")).select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     mix = weighted_mix(_set_aside(on_all_cores(docs), "doc_id", "text", "source"), word_count())
     row = F.col("row").withField("text", F.col("text"))
-    return mix.documents.select(F.inline(F.array_repeat(row, F.col("copies"))))
+    return mix.documents.select(F.explode(F.array_repeat(row, F.col("copies"))).alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
