@@ -13,13 +13,14 @@ run in rounds. A document first proposes only a few partners, and later rounds s
 connected by then. The allowance grows until every document has had all its candidates tried.
 """
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restframe.llm.components import connected_components
@@ -100,12 +101,13 @@ def _fold_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """(node, component) for the sketched nodes that are connected to a smaller one."""
-    postings = pin(_prefix_postings(sketches, similarity.min_matches))
+    postings = pin(_prefix_postings(sketches, similarity))
     members = postings.withColumns({"component": F.col("node"), "seeking": F.lit(True)})
     labels = members.select("node", "component").limit(0)
     for round_no in count():
         allowance = _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**round_no
-        tiles = lookup(_tiles(members, block_rows, round_no > 0), sketches.drop("tokens"), ["node"], "inner")
+        members = pin(_in_open_lists(members, block_rows))
+        tiles = lookup(_tiles(members, round_no > 0), sketches.drop("tokens"), ["node"], "inner")
         proposals = pin(_proposals(tiles, similarity, allowance + 1))
         to_try = F.col("partner").isNotNull() & (F.col("place") <= allowance)
         n_pairs, n_untried = proposals.agg(F.count_if(to_try), F.count_if(~to_try)).first()
@@ -115,24 +117,31 @@ def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_r
         if not n_untried:
             return labels
         seekers = proposals.where(~to_try).select("node", F.lit(True).alias("seeking")).distinct()
-        states = lookup(postings, labels.join(seekers, "node", "full"), ["node"])
+        states = lookup(members.select("token", "node"), labels.join(seekers, "node", "full"), ["node"])
         members = states.withColumn("component", F.coalesce("component", "node")).fillna({"seeking": False})
 
 
-def _prefix_postings(sketches: DataFrame, min_matches: int) -> DataFrame:
-    """(token, node) for the lists that a node shares with another, without its `min_matches - 1` longest."""
-    postings = sketches.select("node", F.explode("tokens").alias("token"))
-    shared = lookup(postings, postings.groupBy("token").count().where("count > 1"), ["token"], "inner")
+def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """(token, node) for the lists where a node meets another of like size, without the `min_matches - 1` longest.
+
+    Sizes are cut into bands so wide that near copies lie in the same or in neighbouring ones.
+    """
+    band = F.floor(F.log("size") / (math.log(100 / similarity.percent) + 1e-6)).cast("int").alias("band")
+    postings = sketches.select("node", band, F.explode("tokens").alias("token"))
+    whole_list = Window.partitionBy("token")
+    alike = F.sum("count").over(whole_list.orderBy("band").rangeBetween(-1, 1))
+    bands = postings.groupBy("token", "band").count()
+    lists = bands.withColumns({"alike": alike, "count": F.sum("count").over(whole_list)})
+    shared = lookup(postings, lists.where("alike > 1"), ["token", "band"], "inner")
     ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("lists"))
-    prefix = F.slice("lists.token", 1, F.greatest(F.size("lists") - min_matches + 1, F.lit(0)))
+    prefix = F.slice("lists.token", 1, F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0)))
     return ranked.select(F.explode(prefix).alias("token"), "node")
 
 
-def _tiles(members: DataFrame, block_rows: int, across_blocks: bool) -> DataFrame:
-    """Deal the members of the lists that may still yield a link into tiles, each a pair of blocks.
+def _in_open_lists(members: DataFrame, block_rows: int) -> DataFrame:
+    """The members of the lists that may still yield a link, with the numbers of blocks that each list needs.
 
-    The largest component of a long list has blocks of its own, which are not paired with each other.
-    Unless `across_blocks`, a block is paired only with itself, and members of long lists are marked `deferred`.
+    The largest component of a long list is `settled`, and has blocks of its own.
     """
     parts = members.groupBy("token", "component").agg(F.count("*").alias("n"), F.max("seeking").alias("sought"))
     lists = parts.groupBy("token").agg(
@@ -144,13 +153,20 @@ def _tiles(members: DataFrame, block_rows: int, across_blocks: bool) -> DataFram
         f"ceil((length - largest.n) / {block_rows}) AS mixed_blocks",
         f"if(length > {block_rows}, ceil(largest.n / {block_rows}), 0) AS settled_blocks",
     )
+    return lookup(members, open_lists, ["token"], "inner")
+
+
+def _tiles(members: DataFrame, across_blocks: bool) -> DataFrame:
+    """Deal members into tiles, each a pair of blocks of one list. Settled blocks are not paired with each other.
+
+    Unless `across_blocks`, a block is paired only with itself, and members of long lists are marked `deferred`.
+    """
     is_settled, draw, mixed = F.expr("component <=> settled"), F.xxhash64("token", "node"), F.col("mixed_blocks")
     block = F.when(is_settled, mixed + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, mixed))
     last = F.when(is_settled, mixed).otherwise(mixed + F.col("settled_blocks")) - 1
     others = F.sequence(F.lit(0), last) if across_blocks else F.array(block)
-    dealt = lookup(members, open_lists, ["token"], "inner").withColumns({"block": block, "other": F.explode(others)})
-    return dealt.select(
-        *members.columns,
+    return members.withColumns({"block": block, "other": F.explode(others)}).select(
+        *("token", "node", "component", "seeking"),
         (F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")).alias("tile"),
         F.sign(F.col("block") - F.col("other")).cast("tinyint").alias("side"),
         (F.col("settled").isNotNull() & F.lit(not across_blocks)).alias("deferred"),
