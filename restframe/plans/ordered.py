@@ -45,7 +45,7 @@ def with_earlier(
 ) -> DataFrame:
     """Add a column per measure that aggregates the key's rows before this one."""
     sliced = pin(_in_slices(rows, keys, order))
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    summaries = _at_borders(sliced, keys).groupBy("_slice", *keys).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
     earlier_slices = _before(keys, ["_slice"])
@@ -87,6 +87,15 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
 
 
+def _at_borders(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last key, which are the only keys that it can share with another."""
+    if not keys:
+        return sliced
+    key = F.struct(*keys)
+    borders = sliced.groupBy("_slice").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    return sliced.join(F.broadcast(borders), "_slice").where((key == F.col("_first")) | (key == F.col("_last")))
+
+
 def _before(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
