@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from restframe.functions.arrays import ColumnOrName, column
 
-MAX_NESTING = 1000  # The parser refuses anything deeper.
+# The parser refuses anything deeper, and any longer string.
+MAX_NESTING = 1000
+MAX_STRING_LENGTH = 20_000_000
 STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
 _END_MARK = "end of document"
 _PLAIN_NAME = re.compile(r"[\w$@ .:/-]+")
 _TOKEN_PATTERN = STRING_PATTERN + r'|[^"\[\]{},:]+|.'
+_ALL_BUT_STRUCTURE = r'"(?:[^"\\\x00-\x1F]++|\\[^\x27])*+"|[^"\x27\[\]{}]++'
 _PRINTED_DOUBLE = r"[0-9](E|\.0(?![0-9]))"
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -31,16 +34,35 @@ _KIND_BY_FIRST_CHARACTER = {
 }
 
 
-def parse(text: ColumnOrName) -> Column:
-    """The value of a text that is exactly one JSON document, else null."""
+def parse(text: ColumnOrName, name: Column | None = None) -> Column:
+    """The value of a text that is exactly one JSON document, else null.
+
+    A variant cannot hold every document: not one nested MAX_NESTING deep, with a string over MAX_STRING_LENGTH
+    or with a member name twice in an object. Null would pass such a document off as broken and lose its
+    data unnoticed, so it is an error, which gives its `name` or else its beginning.
+    """
     # The mark comes second in this array only if nothing but white space follows the document.
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.when(F.get_json_object(marked, "$[1]") == _END_MARK, F.try_parse_json(text))
+    is_whole = F.get_json_object(marked, "$[1]") == _END_MARK
+    # That test is lenient about quotes and control characters. Of strict JSON, only brackets are left here.
+    brackets = F.translate(F.regexp_replace(text, _ALL_BUT_STRUCTURE, ""), "{}", "[]")
+    is_balanced = F.length(brackets) == 2 * F.length(F.replace(brackets, F.lit("[")))
+    message = F.lit("JSON that is too deep, too large or repeats a member name: ")
+    error = F.raise_error(F.concat(message, F.left(text, F.lit(200)) if name is None else name))
+    refusal = F.when(is_balanced, error.cast("variant"))
+    return F.when(is_whole, F.coalesce(F.try_parse_json(text), refusal)).when(_is_oversized(text, brackets), refusal)
+
 
+def _is_oversized(text: ColumnOrName, brackets: Column) -> Column:
+    nested_arrays = F.concat(F.lit("["), F.replace(brackets, F.lit("]["), F.lit("],[")), F.lit("]"))
+    too_deep = (F.length(brackets) >= 2 * MAX_NESTING) & F.json_array_length(nested_arrays).isNull()
+    may_be = (F.octet_length(text) >= 2 * MAX_NESTING) & column(text).rlike(r"\A\s*[\[{]")
+    return may_be & ((F.octet_length(text) > MAX_STRING_LENGTH) | too_deep)
 
-def parse_object(text: ColumnOrName) -> Column:
+
+def parse_object(text: ColumnOrName, name: Column | None = None) -> Column:
     """The value of a text that is exactly one JSON object, else null."""
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parse(text))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parse(text, name))
 
 
 def nesting_bound(text: ColumnOrName) -> Column:
@@ -116,6 +138,12 @@ def unwrap(value: Column, data_wrapper: Column | bool) -> Column:
     return F.coalesce(F.when(F.lit(data_wrapper), get(value, "data")), value)
 
 
+def wrap(text: Column) -> Column:
+    """The text of an object that has no `data` member inside {"data": ...}; any other text as it is."""
+    lacks_wrapper = ~F.map_contains_key(get(parse_object(text), as_type="map<string,boolean>"), "data")
+    return F.when(lacks_wrapper, F.concat(F.lit('{"data":'), text, F.lit("}"))).otherwise(text)
+
+
 def dump(value: ColumnOrName) -> Column:
     """A value as JSON text. Unlike `to_json`, a number such as 1.0 is not turned into an integer."""
     printed = F.to_json(value)
@@ -150,7 +178,7 @@ def equal(left: Column, right: Column) -> Column:
 
 
 def with_member(text: ColumnOrName, name: Column, value: Column) -> Column:
-    """A JSON object's text with one string member set. Anything but an object counts as {}."""
+    """A JSON object's text with one member set to a string or a variant. Anything but an object counts as {}."""
     others = F.map_filter(members(parse(text)), lambda key, _: key != name)
     added = F.create_map(name, value.cast("variant"))
     return F.to_json(F.coalesce(F.map_concat(others, added), added))

@@ -25,6 +25,11 @@ def join(*pieces: Column | str) -> Column:
     return F.concat(*(F.lit(piece) if isinstance(piece, str) else piece.cast("string") for piece in pieces))
 
 
+def anchored(pattern: Column) -> Column:
+    """A description's pattern as Java must read it: from the start, with the line feed as the only line end."""
+    return join(r"(?d)\A(?:", pattern, ")")
+
+
 def from_utf8(data: ColumnOrName) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
     return F.try_validate_utf8(column(data).cast("string"))

@@ -11,9 +11,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def moment(value: datetime) -> Column:
+def moment(value: datetime | None) -> Column:
     """A literal for a naive datetime that means UTC."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
 def seconds(count: int) -> Column:

@@ -88,3 +88,23 @@ def with_query_value(uri: ColumnOrName, name: Column, value: Column) -> Column:
         return text.join(before_query(whole), "?", new_query, F.regexp_extract(whole, _URI_PIECES, 3))
 
     return let(column(uri), rewrite)
+
+
+def with_query_values(uri: ColumnOrName, name: Column, values: Column) -> Column:
+    """Replace all pairs called `name` by one for each non-null value, where the first stood or else at the end."""
+    key = form_encode(name)
+    added = F.transform(F.array_compact(values), lambda value: text.join(key, "=", form_encode(value)))
+
+    def is_named(pair: Column) -> Column:
+        return F.substring_index(pair, "=", 1) == key
+
+    def rewrite(pairs: Column) -> Column:
+        others = F.filter(pairs, lambda pair: ~is_named(pair))
+        place = F.array_position(F.array_append(F.transform(pairs, is_named), True), True).cast("int")
+        return F.concat(F.slice(others, 1, place - 1), added, F.slice(others, place, F.array_size(pairs)))
+
+    def rebuild(whole: Column) -> Column:
+        pairs = let(F.array_remove(F.split(query(whole), "&"), ""), rewrite)
+        return text.join(before_query(whole), "?", F.array_join(pairs, "&"))
+
+    return let(column(uri), rebuild)

@@ -20,10 +20,25 @@ PAGE_KEYS = ["scan_id", "page_token"]
 
 def good_pages(pages: DataFrame, wrapped: Column | bool = False) -> DataFrame:
     """The pages that came with status 200 and a JSON object, with its unwrapped value as `page`."""
-    value = J.unwrap(J.parse_object("body"), wrapped)
+    value = J.unwrap(J.parse_object("body", _page_name()), wrapped)
     return pages.where("status = 200").withColumn("page", once(value)).where("page IS NOT NULL")
 
 
+def accepted_pages(fetched: DataFrame, wrapped: Column | bool = False) -> DataFrame:
+    """`good_pages` for pages that were judged when they were fetched, and so have `is_good`.
+
+    That verdict has already decided whether the scan went on and counts as complete. So it stands: a good
+    page that cannot be parsed here is an error, and never a page without entries.
+    """
+    problem = F.lit(" is JSON that is too deep, too large or repeats a member name")
+    value = F.coalesce(F.try_parse_json("body"), F.raise_error(F.concat(_page_name(), problem)).cast("variant"))
+    return fetched.where("is_good").drop("is_good").withColumn("page", once(J.unwrap(value, wrapped)))
+
+
+def _page_name() -> Column:
+    return F.format_string("the page of scan %s at token '%s'", *PAGE_KEYS)
+
+
 def next_token(name: str = "nextPageToken") -> Column:
     """The token that a good page points to. Only a non-empty string counts."""
     return F.nullif(J.string("page", name), F.lit(""))
