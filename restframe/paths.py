@@ -9,7 +9,8 @@ class Folder:
     """A folder on any file system that Spark can reach. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(self._path(location)).toString()
 
@@ -18,8 +19,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        entries = self._files.listStatus(self._child("")) if self.has("") else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.has(""):
+            return []
+        # One call brings all the paths over, however many there are.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child("")))
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/") + "/" if len(paths) else "/"
+        return sorted(f",{listed[1:-1]}".split(f",{parent}")[1:])
 
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._child(name)).getLength()

@@ -2,7 +2,8 @@
 
 A table is a folder of numbered segments, each written by one Spark job. A segment counts once its
 _SUCCESS marker exists, so a write that dies halfway is never read. Nothing is overwritten or deleted: a
-`full` segment supersedes those before it, and a `delta` adds to them. A table has one writer at a time.
+`full` segment supersedes those before it, a `delta` adds to them, and one `folded-N` stands for those from
+number N up to itself. A table has one writer at a time.
 """
 
 import json
@@ -13,23 +14,33 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.paths import Folder
 from restframe.plans.joins import lookup
 from restframe.plans.reduce import Merge
 
-_SEGMENT_NAME = re.compile(r"[0-9]{10}-(full|delta(-.+)?)")
+_SEGMENT_NAME = re.compile(r"[0-9]{10}-(full|folded-[0-9]{10}|delta(-.+)?)")
 _MERGE_FILE = "_merge.json"
-_MIN_DELTAS_TO_COMPACT = 16
+_MAX_SEGMENTS = 16
+
+
+def _number(segment: str) -> int:
+    return int(segment.partition("-")[0])
 
 
 class Table:
-    """Rows that are only ever added, or replaced all at once."""
+    """Rows that are only ever added, or replaced all at once.
+
+    A stream adds a segment per micro-batch. Recent segments are therefore folded into one when they outweigh
+    the one before them, so their number, and how often a row is rewritten, grow only with the logarithm of
+    the table's size. Folded rows are sorted by `clustered_by`, which lets a filter on it skip most of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, clustered_by: str | None = None):
         self.spark = spark
+        self._clustered_by = clustered_by
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
         self._schema = None
@@ -48,9 +59,16 @@ class Table:
         """
         if label is None:
             return self._write(rows, "delta")
-        suffix = f"delta-{label}"
-        earlier = [name for name in self._names() if name.partition("-")[2] == suffix and self._is_committed(name)]
-        return self._scan(earlier) if earlier else self._write(rows, suffix)
+        if (stored := self.written_under(label)) is None:
+            stored = self._write(rows, f"delta-{label}")
+            self._fold_recent()
+        return stored
+
+    def written_under(self, label: str) -> DataFrame | None:
+        """The rows that were added under `label`, if any were."""
+        named = (name for name in self._names() if name.partition("-")[2] == f"delta-{label}")
+        earlier = list(filter(self._is_committed, named))
+        return self._scan(earlier) if earlier else None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as stored."""
@@ -65,13 +83,30 @@ class Table:
 
         The others may be deleted once no reader is using them and no stream is waiting to be restarted.
         """
-        live = []
-        for name in filter(self._is_committed, reversed(self._names())):
-            live.append(name)
-            if name.partition("-")[2] == "full":
-                break
+        live, below = [], None
+        for name in reversed(self._names()):
+            if (below is None or name < below) and self._is_committed(name):
+                live.append(name)
+                _, kind, *detail = name.split("-")
+                if kind == "full":
+                    break
+                below = detail[0] if kind == "folded" else None
         return live[::-1]
 
+    def _fold_recent(self) -> None:
+        if len(segments := self.segments()) <= _MAX_SEGMENTS:
+            return
+        sizes = [self._folder.size_of(name) for name in segments]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        rows = self._combine(self._scan(segments[first:]), is_everything=first == 0)
+        if self._clustered_by:
+            rows = rows.repartitionByRange(self._clustered_by).sortWithinPartitions(self._clustered_by)
+        self._write(rows, f"folded-{_number(segments[first - 1]) + 1:010d}" if first else "full")
+
+    def _combine(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        """The rows of several segments as those of one."""
+        return rows if self._clustered_by else rows.hint("rebalance")
+
     def _names(self) -> list[str]:
         return [name for name in self._folder.names() if _SEGMENT_NAME.fullmatch(name)]
 
@@ -79,7 +114,7 @@ class Table:
         return self._folder.has(f"{name}/_SUCCESS")
 
     def _next_number(self) -> int:
-        return max((int(name.partition("-")[0]) for name in self._names()), default=0) + 1
+        return max(map(_number, self._names()), default=0) + 1
 
     def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
         name = f"{self._next_number():010d}-{suffix}"
@@ -98,18 +133,21 @@ class MergedTable(Table):
     """Rows that are combined per key by a `Merge`, such as "keep the newest" or a sum.
 
     An upsert writes only its own rows, whatever the size of the table, and readers finish the merge.
-    Segments are folded into one when the later ones outweigh the first, which keeps the bytes
-    rewritten in proportion to the bytes added.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, clustered_by: str | None = None):
+        super().__init__(spark, path, clustered_by)
         self.merge = merge
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The merged rows. `within` holds values of key columns, and limits the rows to be merged."""
+    def read(self, within: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The merged rows. `within` holds values of key columns, and limits the rows to be merged.
+
+        So does `where`, which reaches the files. If it holds for a version of a key, it must for all later ones.
+        """
         segments = self.segments()
         rows = self._scan(segments)
+        if where is not None:
+            rows = rows.where(where)
         if within is not None:
             rows = lookup(rows, within, within.columns, "left_semi").select(*rows.columns)
         return self.merge(rows) if len(segments) > 1 else rows
@@ -123,28 +161,30 @@ class MergedTable(Table):
         if not self.exists():
             self._folder.write_text(_MERGE_FILE, json.dumps(asdict(self.merge)))
         stored = super().append(rows, label)
-        segments = self.segments()
-        if len(segments) > _MIN_DELTAS_TO_COMPACT:
-            base, *deltas = map(self._folder.size_of, segments)
-            if sum(deltas) >= base:
-                self.compact()
+        if label is None:
+            self._fold_recent()
         return stored
 
+    def _combine(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        return self.merge(rows)
+
 
 class KeyedTable(MergedTable):
     """One row per key, where the latest write wins. Rows given in one call must have distinct keys."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, Merge(list(keys), highest=["_version"]))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], clustered_by: str | None = None):
+        super().__init__(spark, path, Merge(list(keys), highest=["_version"]), clustered_by)
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        return super().read(within).where("NOT _removed").drop("_version", "_removed")
+    def read(self, within: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        return super().read(within, where).where("NOT _removed").drop("_version", "_removed")
 
     def upsert(self, rows: DataFrame, label: str | None = None, remove: DataFrame | None = None) -> DataFrame:
         """Write `rows` and, in the same commit, remove the keys found in `remove`."""
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.merge.keys, F.lit(True).alias("_removed"))
+            # A removal keeps the value that the table is clustered by, so that a filter on it finds the removal too.
+            known = [name for name in remove.columns if name in (*self.merge.keys, self._clustered_by)]
+            removals = remove.select(*known, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stored = self.append(changes.withColumn("_version", F.lit(self._next_number())), label)
         return stored.where("NOT _removed").drop("_version", "_removed")
@@ -152,9 +192,14 @@ class KeyedTable(MergedTable):
     def compact(self) -> None:
         self.replace(super().read().where("NOT _removed"))
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the only rows of some groups. `groups` holds values of some of the key columns."""
-        gone = self.read(groups).join(rows, self.merge.keys, "left_anti") if self.exists() else None
+    def _combine(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        return self.merge(rows).where("NOT _removed") if is_everything else self.merge(rows)
+
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, label: str | None = None, where: Column | None = None
+    ) -> None:
+        """Make `rows` stand for what `read(groups, where)` gives. `groups` holds values of some of the key columns."""
+        gone = self.read(groups, where).join(rows, self.merge.keys, "left_anti") if self.exists() else None
         self.upsert(rows, label, remove=gone)
 
 
