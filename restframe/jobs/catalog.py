@@ -28,7 +28,8 @@ def build_catalog(fetches: DataFrame, output: str) -> Catalog:
 
     `fetches` may be a whole crawl or only its new part. Versions whose description changed have all their
     rows replaced, and the others are left alone. Unreadable fetches go to `quarantine` with their problem.
-    So does a latest description that is incomplete, which leaves its version without methods.
+    So does a latest description that is incomplete or has a pattern that cannot be compiled, which leaves its
+    version without methods.
     """
     spark = fetches.sparkSession
     versions = KeyedTable(spark, f"{output}/versions", VERSION_KEYS)
@@ -40,7 +41,8 @@ def build_catalog(fetches: DataFrame, output: str) -> Catalog:
     changed = newer.where("is_changed")
     suspects = fetches.where(~catalog.is_readable()).select("fetch_id", "status", "body")
     problems = catalog.description_problems(suspects.union(changed.select("fetch_id", F.lit(200), "description")))
-    refused = quarantine.upsert(problems.where(F.col("problem").isin(*catalog.FATAL_PROBLEMS)))
+    fatal = problems.where(F.col("problem").isin(*catalog.FATAL_PROBLEMS))
+    refused = quarantine.upsert(fatal.union(catalog.pattern_problems(changed)))
 
     declared = catalog.method_catalog(changed.join(refused, "fetch_id", "left_anti"))
     together(

@@ -12,6 +12,7 @@ from restframe.functions.arrays import once
 from restframe.plans.joins import lookup
 from restframe.plans.ordered import highest, with_earlier
 from restframe.protocol import BYTES_TYPE, DEFAULT_CHUNK_BYTES, JSON_TYPE
+from restframe.sources.files import with_content
 
 _SESSION_OPENED = "phase = 'start' AND status = 200 AND location_header IS NOT NULL"
 _FINISHED = "phase != 'start' AND status IN (200, 201)"
@@ -64,7 +65,7 @@ def with_policy(objects: DataFrame, methods: DataFrame) -> DataFrame:
     policies = methods.where("supports_upload").select(
         "method_id", "supports_upload", "verb", "upload_url", "upload_accept", "max_bytes"
     )
-    return lookup(with_size(objects), policies, ["method_id"])
+    return lookup(with_size(objects).drop("verb"), policies, ["method_id"])
 
 
 def policy_breach(media_type: Column) -> Column:
@@ -86,8 +87,17 @@ def screen_media(objects: DataFrame, methods: DataFrame) -> DataFrame:
     )
 
 
+def first_uri(with_policies: DataFrame) -> Column:
+    """An object's own `upload_uri`, as `upload_requests` builds it, or else its method's address without arguments."""
+    plain = text.join(F.col("upload_url"), "?alt=json&uploadType=", upload_mode())
+    return F.coalesce("upload_uri", plain) if "upload_uri" in with_policies.columns else plain
+
+
 def with_first_request(with_policies: DataFrame) -> DataFrame:
-    """Add the request that begins each upload: the bytes alone, metadata and bytes, or a session start."""
+    """Add the request that begins each upload: the bytes alone, metadata and bytes, or a session start.
+
+    It goes to `first_uri`, so an object with an `upload_uri` is sent with its caller's arguments.
+    """
     mode, metadata, payload = F.col("upload_mode"), F.col("metadata"), F.col("payload")
     media_type = F.coalesce("mime_type", F.lit(BYTES_TYPE))
     boundary = multipart.boundary_for(F.concat(metadata.cast("binary"), payload))
@@ -96,7 +106,7 @@ def with_first_request(with_policies: DataFrame) -> DataFrame:
     )
     return framed.withColumns(
         {
-            "uri": text.join(F.col("upload_url"), "?alt=json&uploadType=", mode),
+            "uri": first_uri(with_policies),
             "content_type": F.when(mode == "media", media_type)
             .when(mode == "multipart", "multipart/related")
             .when(metadata.isNotNull(), JSON_TYPE),
@@ -109,24 +119,32 @@ def with_first_request(with_policies: DataFrame) -> DataFrame:
     )
 
 
-def _cut(objects: DataFrame, start: Column) -> DataFrame:
-    """One row per request that sends the payload from `start` on; a null `start` gives one row of nulls.
+def _cut(objects: DataFrame, start: Column, *kept: str) -> DataFrame:
+    """One row per request that sends the object from `start` on; a null `start` gives one row of nulls.
 
-    Adds `chunk_no`, `first_byte`, `content` and `content_range`. A source of unknown size learns its
-    length only from a short read. If no chunk states the length, an empty one follows that does.
+    Has `object_id`, the size columns and those `kept`, and `chunk_no`, `first_byte`, `n_bytes`, `content_range`
+    and `content`. A source of unknown size learns its length only from a short read. If no chunk states
+    the length, an empty one follows that does.
     """
-    size, first, content = F.col("size_bytes"), F.col("first_byte"), F.col("content")
+    size, first, length = F.col("size_bytes"), F.col("first_byte"), F.col("n_bytes")
     wanted = F.coalesce("chunk_size", F.lit(DEFAULT_CHUNK_BYTES))
     step = F.least(F.nullif(wanted, F.lit(-1)), size + 1)
     begin = F.when(start.isNotNull(), F.least(start, size))
     last_start = F.when(F.col("size_known"), F.greatest(size - 1, begin)).otherwise(size)
     starts = F.posexplode_outer(F.sequence(begin, last_start, step)).alias("chunk_no", "first_byte")
     offsets = with_size(objects).select("*", starts)
-    chunks = offsets.withColumn("content", F.substring("payload", (first + 1).cast("int"), step.cast("int")))
-    length = F.octet_length(content)
+    sized = offsets.withColumn("n_bytes", F.when(first.isNotNull(), F.least(step, size - first)))
     span = F.when(length == 0, "*").otherwise(text.join(first, "-", first + length - 1))
     total = F.when(~F.col("size_known") & (length == step), "*").otherwise(size.cast("string"))
-    return chunks.withColumn("content_range", text.join("bytes ", span, "/", total))
+    content_range = text.join("bytes ", span, "/", total).alias("content_range")
+    outline = "object_id", "size_bytes", "size_known", *kept, "chunk_no", "first_byte", "n_bytes", content_range
+
+    content = F.substring("payload", (first + 1).cast("int"), length.cast("int")).alias("content")
+    if "path" not in objects.columns:
+        return sized.select(*outline, content)
+    in_file = F.col("payload").isNull() & first.isNotNull()
+    from_files = with_content(sized.where(in_file).select(*outline, "path")).drop("path")
+    return sized.where(~in_file).select(*outline, content).union(from_files)
 
 
 def split_media(objects: DataFrame) -> DataFrame:
@@ -136,7 +154,7 @@ def split_media(objects: DataFrame) -> DataFrame:
         "object_id",
         "chunk_no",
         "first_byte",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        "n_bytes",
         F.when(F.col("size_bytes") > 0, F.col("content_range")).alias("content_range"),
         F.sha2("content", 256).alias("sha256"),
         "content",
@@ -203,7 +221,10 @@ def resume_actions(objects: DataFrame, log: DataFrame) -> DataFrame:
     """
     status, in_session = F.col("status"), F.col("phase").isin("chunk", "probe")
     recovery = F.when(in_session & replies.is_transient(), "probe").when(in_session & (status == 404), "start")
-    offset = F.when(in_session & (status == 308), acknowledged_bytes()).when(F.expr(_SESSION_OPENED), 0)
+    # A number too long to be an offset lies beyond the end of any object.
+    digits = text.capture("range_header", r"-0*([0-9]+)\z")
+    held = F.when(F.length(digits) > 18, 10**18).otherwise(F.zeroifnull(digits.try_cast("bigint") + 1))
+    offset = F.when(in_session & (status == 308), held).when(F.expr(_SESSION_OPENED), 0)
     interrupted = log.groupBy("object_id").agg(
         F.max_by(recovery, "step_no").alias("recovery"),
         F.max_by(offset, "step_no").alias("offset"),
@@ -213,7 +234,7 @@ def resume_actions(objects: DataFrame, log: DataFrame) -> DataFrame:
     resumable = objects.where(F.col("resumable") & has_valid_chunk_size())
     action = F.coalesce("recovery", F.when(F.octet_length("content") > 0, "chunk").otherwise("close"))
     probe_range = text.join("bytes */", F.when(F.col("size_known"), F.col("size_bytes").cast("string")).otherwise("*"))
-    return _cut(resumable.join(interrupted, "object_id"), F.col("offset")).select(
+    return _cut(resumable.join(interrupted, "object_id"), F.col("offset"), "recovery", "session_uri").select(
         "object_id",
         F.zeroifnull("chunk_no").alias("seq"),
         action.alias("action"),

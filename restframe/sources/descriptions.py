@@ -11,6 +11,7 @@ from restframe.functions import json_values as J
 from restframe.functions import text, uris
 from restframe.functions.typed import Definition
 from restframe.operators.catalog import VERSION_KEYS, method_catalog
+from restframe.sources import files
 
 
 @dataclass(frozen=True)
@@ -99,18 +100,20 @@ def collect_methods(catalog: DataFrame, descriptions: DataFrame) -> list[Method]
 
 
 def read_description_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The *.json files below a folder, as if each had been fetched when it was last modified.
+    """The *.json files below a folder, even empty ones, as if each had been fetched when it was last modified.
 
     Service and version come from the document or, failing that, from a file name SERVICE.VERSION.json.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    parsed = files.withColumn("body", text.from_utf8("content")).withColumn("doc", J.parse_object("body"))
+    listed = files.list_files(spark, folder).where(F.col("path").endswith(".json"))
+    whole = listed.selectExpr("path", "string(modified_at) AS modified_at", "0L AS first_byte", "size_bytes AS n_bytes")
+    contents = files.with_content(whole)
+    parsed = contents.withColumn("body", text.from_utf8("content")).withColumn("doc", J.parse_object("body"))
     file_name = r"([^/.]*)\.?([^/]*)\.json\z"
     return parsed.select(
-        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.xxhash64("path", "modified_at").alias("fetch_id"),
         F.coalesce(J.string("doc", "name"), F.regexp_extract("path", file_name, 1)).alias("service"),
         F.coalesce(J.string("doc", "version"), F.regexp_extract("path", file_name, 2)).alias("api_version"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        F.col("modified_at").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("status"),
         "body",
     )

@@ -4,23 +4,29 @@ Tasks open the files through Arrow's file systems, so executors must be able to
 """
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restframe.functions import mime
 from restframe.paths import Folder
-from restframe.plans.tasks import Record, map_groups, map_rows
+from restframe.plans.lineage import pin
+from restframe.plans.tasks import Record, fields_of, map_groups, map_rows, small_table
 
 MAX_INLINE_BYTES = 256 * 1024 * 1024
 
-_LISTING_FIELDS = "path string, size_bytes bigint"
+_LISTING_FIELDS = "path string, size_bytes bigint, modified_at timestamp_ntz"
+_UNFINISHED_NAME = re.compile(r"\.[0-9a-f]{32}\.partial")
 _ORIGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
 
@@ -37,29 +43,67 @@ def read_range(location: str, offset: int, length: int) -> bytes:
         return file.read_at(length, offset)
 
 
+def with_content(ranges: DataFrame) -> DataFrame:
+    """Add to each row the `n_bytes` from `first_byte` of the file at `path`, as `content`.
+
+    The ranges of one file are read by many tasks, so its size does not matter.
+    """
+
+    def read(wanted: Record) -> Iterator[Record]:
+        yield {**wanted, "content": read_range(wanted["path"], wanted["first_byte"], wanted["n_bytes"])}
+
+    spread = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, "path", "first_byte")
+    return map_rows(spread, read, fields_of(ranges, *ranges.columns) + ", content binary")
+
+
 def _sha256(system: fs.FileSystem, path: str) -> str:
     with system.open_input_file(path) as file:
         return hashlib.file_digest(file, "sha256").hexdigest()
 
 
-def _list(folder: str, recursive: bool) -> Iterator[Record]:
-    """The entries of a folder. Sub-folders have no size, and are left out of a recursive listing."""
-    system, path = _open(folder)
-    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        if not entry.base_name.startswith(".") and (entry.is_file or not recursive):
-            yield {"path": folder + entry.path[len(path) :], "size_bytes": entry.size if entry.is_file else None}
+def _list(folder: Record) -> Iterator[Record]:
+    """A folder's entries; sub-folders have no size. A local folder streams, while Arrow lists a remote one whole."""
+    system, path = _open(folder["path"])
+    if isinstance(system, fs.LocalFileSystem):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+    for entry in entries:
+        location = f"{folder['path']}/{entry.base_name}"
+        if entry.type == fs.FileType.Directory:
+            yield {"path": location}
+        elif entry.is_file and not _UNFINISHED_NAME.fullmatch(entry.base_name):
+            yield {"path": location, "size_bytes": entry.size, "modified_at": (entry.mtime_ns or 0) // 1000}
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, empty and hidden ones too: `path`, `size_bytes` and `modified_at`.
+
+    The folders of each level are listed in parallel. Only files that `write_files` has yet to finish are left out.
+    """
+    tasks, levels = spark.sparkContext.defaultParallelism, []
+    folders = small_table(spark, [{"path": Folder(spark, folder).uri}], "path string")
+    while not folders.isEmpty():
+        levels.append(pin(map_rows(folders, _list, _LISTING_FIELDS)))
+        folders = levels[-1].where("size_bytes IS NULL").select("path").repartition(tasks, "path")
+    return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
 
 
 def read_media_files(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """Every file below a folder: `path`, `file_name`, `extension`, `mime_type`, `size_bytes`, `sha256`, `content`.
+    """`read_listed_files` for every file below a folder.
 
-    Spark's binaryFile source is not used because it skips empty files and fails on large ones. Here a
-    file over `max_inline_bytes` has null `content`, and an upload reads it by `path`, range by range.
-    Sub-folders are listed, and files read, in parallel. Names that begin with '.' are passed over.
+    Spark's binaryFile source is not used because it skips empty files and fails on large ones.
     """
+    return read_listed_files(list_files(spark, folder), max_inline_bytes)
 
-    def descend(entry: Record) -> Iterator[Record]:
-        return iter([entry]) if entry["size_bytes"] is not None else _list(entry["path"], recursive=True)
+
+def read_listed_files(listing: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+    """Files as a media table: `path`, `file_name`, `extension`, `mime_type`, `size_bytes`, `sha256`, `content`.
+
+    `listing` has each file's qualified `path` and `size_bytes`; for a huge flat folder, take it from the
+    store's inventory. A file over `max_inline_bytes` stays where it is and has null `content`. Uploading,
+    splitting and resuming read such a file by `path`, range by range, with the same results.
+    """
 
     def read(entry: Record) -> Iterator[Record]:
         system, path = _open(entry["path"])
@@ -70,10 +114,9 @@ def read_media_files(spark: SparkSession, folder: str, max_inline_bytes: int = M
                 content = file.read()
             yield {**entry, "sha256": hashlib.sha256(content).hexdigest(), "content": content}
 
-    root, tasks = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
-    top_level = map_rows(spark.range(0, 1, 1, 1), lambda _: _list(root, recursive=False), _LISTING_FIELDS)
-    listing = map_rows(top_level.repartition(tasks, "path"), descend, _LISTING_FIELDS)
-    contents = map_rows(listing.repartition(tasks, "path"), read, f"{_LISTING_FIELDS}, sha256 string, content binary")
+    tasks = listing.sparkSession.sparkContext.defaultParallelism
+    spread = listing.select("path", "size_bytes").repartition(tasks, "path")
+    contents = map_rows(spread, read, "path string, size_bytes bigint, sha256 string, content binary")
     return contents.withColumn("file_name", F.substring_index("path", "/", -1)).select(
         "path",
         "file_name",
@@ -83,12 +126,13 @@ def read_media_files(spark: SparkSession, folder: str, max_inline_bytes: int = M
     )
 
 
-def write_files(blocks: DataFrame, folder: str) -> DataFrame:
+def write_files(blocks: DataFrame, folder: str, subfolders: int = 0) -> DataFrame:
     """Write one file per `name` from its blocks (name, first_byte, content): (name, path, sha256).
 
     The files are written when the result is. Blocks stream to a hidden file that is renamed when it is
     whole, so a lost task never leaves part of a file under the final name. An existing file is never
-    replaced: it is accepted if it has the same bytes, and is an error otherwise.
+    replaced: it is accepted if it has the same bytes, and is an error otherwise. With `subfolders`, the
+    files are dealt by a hash of their names into that many, which can then be listed in parallel.
     """
     root = Folder(blocks.sparkSession, folder).uri
     system, path = _open(root)
@@ -104,14 +148,17 @@ def write_files(blocks: DataFrame, folder: str) -> DataFrame:
             for block in chain([first], in_order):
                 file.write(block["content"])
                 digest.update(block["content"])
-        target = f"{path}/{name}"
+        place = f"{zlib.crc32(name.encode()) % subfolders:x}/{name}" if subfolders else name
+        target = f"{path}/{place}"
+        if subfolders:
+            system.create_dir(posixpath.dirname(target))
         if system.get_file_info(target).type == fs.FileType.NotFound:
             system.move(partial, target)
         else:
             system.delete_file(partial)
             if _sha256(system, target) != digest.hexdigest():
-                raise FileExistsError(f"{root}/{name} already holds something else")
-        yield {"name": name, "path": f"{root}/{name}", "sha256": digest.hexdigest()}
+                raise FileExistsError(f"{root}/{place} already holds something else")
+        yield {"name": name, "path": f"{root}/{place}", "sha256": digest.hexdigest()}
 
     named = blocks.select("name", "first_byte", "content")
     return map_groups(named, ["name"], ["first_byte"], write, "name string, path string, sha256 string")
