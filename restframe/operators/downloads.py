@@ -7,7 +7,7 @@ disagree or leave gaps. Objects are worked on in blocks, so none has to fit in a
 import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import text
@@ -42,30 +42,47 @@ def pieces(log: DataFrame) -> DataFrame:
     )
 
 
+def range_header() -> Column:
+    return text.join("bytes=", F.col("first_byte"), "-", F.col("last_byte"))
+
+
+def range_id() -> Column:
+    return F.concat_ws(" ", "download_id", range_header())
+
+
+def held_spans(log: DataFrame) -> DataFrame:
+    """The `pieces` without their bytes, each with its exclusive `end`."""
+    return pieces(log).withColumn("end", F.col("first_byte") + F.octet_length("content")).drop("content")
+
+
+def latest_sizes(spans: DataFrame) -> DataFrame:
+    """Per download, the `total` and `fetch_uri` that the latest of its `held_spans` states."""
+    return highest_by(spans.drop("first_byte", "end"), ["download_id"], "step_no").drop("step_no")
+
+
 def missing_ranges(log: DataFrame, max_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
     """The byte ranges, of at most `max_bytes`, that no piece holds. The latest piece gives the size."""
-    spans = pin(pieces(log).withColumn("end", F.col("first_byte") + F.octet_length("content")).drop("content"))
-    latest = highest_by(spans.drop("first_byte", "end"), ["download_id"], "step_no")
+    spans = pin(held_spans(log))
+    ranges = gaps_between(spans, latest_sizes(spans), max_bytes)
+    return ranges.select("download_id", "first_byte", "last_byte", range_header().alias("range_header"), "fetch_uri")
+
+
+def gaps_between(spans: DataFrame, sizes: DataFrame, max_bytes: int) -> DataFrame:
+    """A row of `sizes` for each range (first_byte, last_byte) below its `total` that none of the `spans` holds."""
     # A gap ends where a span begins, or where the object does.
     marks = spans.where("end > first_byte").select("download_id", "first_byte", "end").union(
-        latest.select("download_id", "total", "total")
+        sizes.select("download_id", "total", "total")
     )
     starts = marks.groupBy("download_id", "first_byte").agg(F.max("end").alias("end"))
     covered = with_earlier(starts, ["download_id"], ["first_byte"], reach=highest("end"))
     after_gap = covered.where("zeroifnull(reach) < first_byte")
     gaps = after_gap.selectExpr("download_id", "zeroifnull(reach) AS gap_start", "first_byte AS gap_end")
-    inside = lookup(gaps, latest, ["download_id"], "inner").withColumn("gap_end", F.least("gap_end", "total"))
+    inside = lookup(gaps, sizes, ["download_id"], "inner").withColumn("gap_end", F.least("gap_end", "total"))
     ranges = inside.where("gap_start < gap_end").withColumn(
         "first_byte", F.explode(F.sequence("gap_start", F.col("gap_end") - 1, F.lit(max_bytes)))
     )
     last_byte = F.least(F.col("first_byte") + max_bytes, "gap_end") - 1
-    return ranges.select(
-        "download_id",
-        "first_byte",
-        last_byte.alias("last_byte"),
-        text.join("bytes=", F.col("first_byte"), "-", last_byte).alias("range_header"),
-        "fetch_uri",
-    )
+    return ranges.select(*sizes.columns, "first_byte", last_byte.alias("last_byte"))
 
 
 def download_sizes(log: DataFrame) -> DataFrame:

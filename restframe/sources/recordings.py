@@ -1,15 +1,22 @@
 """Transports that replay an application's logs, to rerun jobs offline or rebuild their outputs."""
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import times
 from restframe.functions.arrays import ColumnOrName, column
+from restframe.operators.downloads import range_header, range_id
 from restframe.operators.paging import PAGE_KEYS, reached_pages
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
+from restframe.plans.ordered import lowest, with_earlier
 from restframe.plans.reduce import highest_by
-from restframe.sources.transport import Conversation, Lanes, Replay, Transport
+from restframe.plans.tasks import Record
+from restframe.protocol import PAGE_TOKEN_NAMES
+from restframe.sources.retrying import json_object
+from restframe.sources.transport import Conversation, Lanes, Replay, Request, Transport
 
 LEG_PAGES = 128
 
@@ -48,6 +55,35 @@ def replay_latest_reads(attempts: DataFrame) -> Replay:
     return Replay(_recording(latest, "resource_id", F.lit(0), "sent_at", "phrase", "fault", _body()))
 
 
+class _NextReadReplay(Transport):
+    """Answers a read of a `file_id`, due from `notified_at`, with the first attempt on that resource since then."""
+
+    is_live = False
+
+    def __init__(self, attempts: DataFrame):
+        self._attempts = attempts
+
+    def converse(
+        self, work: DataFrame, key: str, talk: Conversation, schema: str, lanes: Lanes | None = None
+    ) -> DataFrame:
+        # The timeline is read backwards, keeping the earliest read so far, so a popular resource yields no pairs.
+        asked = work.selectExpr(f"{key} AS key", "file_id AS resource_id", "notified_at AS sent_at")
+        reads = self._attempts.selectExpr("resource_id", "sent_at", "struct(sent_at, call_id, attempt) AS read")
+        timeline = asked.unionByName(lookup(reads, asked, ["resource_id"], "left_semi"), allowMissingColumns=True)
+        backwards = [F.desc("sent_at"), F.asc_nulls_first("key")]
+        matched = with_earlier(timeline, ["resource_id"], backwards, first=lowest("read")).where("key IS NOT NULL")
+        chosen, named = matched.select("key", "first.call_id", "first.attempt"), ["call_id", "attempt"]
+        bodies = lookup(self._attempts, chosen, named, "left_semi").dropDuplicates(named)
+        answers = lookup(chosen, bodies, named, "inner")
+        recording = _recording(answers, "key", F.lit(0), "sent_at", _headers({"etag": "etag"}), _body())
+        return Replay(recording).converse(work, key, talk, schema, lanes)
+
+
+def replay_next_reads(attempts: DataFrame, method_id: str) -> Transport:
+    """Answer reads that are due from some time with the method's next attempt that got a 200 or a 404."""
+    return _NextReadReplay(attempts.where((F.col("method_id") == method_id) & F.col("status").isin(200, 404)))
+
+
 def watch_replies(stored_channels: DataFrame, attempts: DataFrame) -> DataFrame:
     """For each `channel_id`, the first 200 among the attempts of its watch call, or else the last attempt."""
     calls = stored_channels.select("channel_id", "call_id")
@@ -61,20 +97,33 @@ def replay_watch_calls(stored_channels: DataFrame, attempts: DataFrame) -> Repla
     return Replay(_recording(replies, "channel_id", F.lit(0), "sent_at", "phrase", "fault", _body()))
 
 
+class _BatchReplay(Replay):
+    """A recorded batch went out whole. However many pieces it is sent in now, one of them gets its reply."""
+
+    def converse(
+        self, work: DataFrame, key: str, talk: Conversation, schema: str, lanes: Lanes | None = None
+    ) -> DataFrame:
+        keyed = work.withColumn("whole", F.col("batch_id").cast("string"))
+        return super().converse(keyed, "whole", talk, schema, lanes)
+
+
 def replay_batches(replies: DataFrame) -> Replay:
     """Answer each batch, and its resend, with the recorded outer reply."""
     unique = replies.dropDuplicates(["batch_id", "round_no"])
-    headers = _headers({"content-type": "content_type"})
-    return Replay(_recording(unique, F.col("batch_id").cast("string"), "round_no", "received_at", headers, _body()))
+    key, headers = F.col("batch_id").cast("string"), _headers({"content-type": "content_type"})
+    return _BatchReplay(_recording(unique, key, "round_no", "received_at", headers, _body()))
 
 
 class ScanReplay(Transport):
     """Answers scans from recorded pages. `steps` has (key, step, scan_id, page_token) for each page to serve.
 
     Against a service a scan is serial, but a recording knows its tokens beforehand. So a scan is cut into
-    legs of `leg_pages` that run side by side, and even the longest one is spread over the cluster.
+    legs of `leg_pages` that run side by side, and even the longest one is spread over the cluster. A page
+    is served only to a request that carries its token.
     """
 
+    is_live = False
+
     def __init__(self, pages: DataFrame, steps: DataFrame, leg_pages: int = LEG_PAGES):
         self._pages = pages
         self._steps = pin(steps)
@@ -91,8 +140,17 @@ class ScanReplay(Transport):
         later_legs = ahead.where("step > page_no").withColumns({"page_no": F.col("step"), "page_token": F.col("token")})
         legs = work.union(later_legs.select(*work.columns)).withColumn("leg", leg(key, "page_no"))
         served = self._pages.dropDuplicates(PAGE_KEYS).join(self._steps, PAGE_KEYS)
-        recording = _recording(served, leg("key", "step"), "step", "fetched_at", _body())
-        return Replay(recording).converse(legs, "leg", talk, schema, lanes)
+        recording = _recording(served, leg("key", "step"), "step", "fetched_at", _body(), "page_token")
+        return Replay(recording, fits=_asks_for_page).converse(legs, "leg", talk, schema, lanes)
+
+
+def _asks_for_page(request: Request, page: Record) -> bool:
+    if not page["page_token"]:
+        return True
+    body = json_object(request.body) or {}
+    places = dict(parse_qsl(request.uri.partition("?")[2])), body, body.get("data")
+    sent = (place.get(name) for place in places if isinstance(place, dict) for name in PAGE_TOKEN_NAMES)
+    return page["page_token"] in sent
 
 
 def _scan_steps(pages: DataFrame, wrapped: Column | bool) -> DataFrame:
@@ -139,3 +197,12 @@ def replay_downloads(log: DataFrame) -> Replay:
         {"content-range": "content_range", "content-length": "content_length", "content-location": "content_location"}
     )
     return Replay(_recording(unique, "download_id", "step_no", "fetched_at", headers, _body("payload")), match="next")
+
+
+def replay_ranges(replies: DataFrame) -> Replay:
+    """Answer each request for a byte range of a download with the recorded attempts at exactly that range."""
+    unique = replies.dropDuplicates(["download_id", "first_byte", "last_byte", "attempt"])
+    headers = _headers({"content-range": "content_range", "content-length": "content_length"})
+    asked = range_header().alias("asked")
+    recording = _recording(unique, range_id(), "attempt", "fetched_at", headers, _body("payload"), asked)
+    return Replay(recording, "attempt", fits=lambda request, row: request.headers["range"] == row["asked"])

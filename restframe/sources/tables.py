@@ -34,6 +34,9 @@ SCHEMAS = {
     "download_log": """
         download_id bigint, step_no int, account_id bigint, uri string, fetched_at timestamp_ntz,
         status int, content_range string, content_length bigint, content_location string, payload binary""",
+    "range_replies": """
+        download_id bigint, first_byte bigint, last_byte bigint, attempt int, fetched_at timestamp_ntz,
+        status int, content_range string, content_length bigint, payload binary""",
     "watch_channels": """
         channel_id string, account_id bigint, file_id string, address string, token string,
         created_at timestamp_ntz, expires_at timestamp_ntz, params string, call_id bigint""",
