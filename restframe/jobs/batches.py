@@ -13,6 +13,9 @@ from restframe.operators import requests as building
 from restframe.operators.responses import error_report
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
+from restframe.plans.ordered import with_position
+from restframe.plans.reduce import highest_by
+from restframe.plans.waves import in_waves
 from restframe.protocol import MAX_BATCH_CALLS
 from restframe.sources.calls import send_batches
 from restframe.sources.descriptions import Method
@@ -32,63 +35,87 @@ def pack_calls(calls: DataFrame, methods: DataFrame, output: str, size: int = MA
     return stored
 
 
-def _in_own_batches(calls: DataFrame) -> DataFrame:
-    """Give calls their `batch_key` and `seq` by `batch_id`. A batch over the limit is cut into several."""
-    placed = batching.cut_into_batches(calls, ["batch_id"], ["call_id"])
-    return placed.withColumn("batch_key", F.concat_ws(".", "batch_id", F.nullif(F.col("batch_no"), F.lit(0))))
+def _in_pieces(calls: DataFrame, methods: DataFrame, by_endpoint: bool = True) -> DataFrame:
+    """The requests of batched calls, with a `batch_key` and `seq`. A call of an unknown method has no `uri`.
 
-
-def _as_members(placed: DataFrame, methods: DataFrame) -> DataFrame:
-    return building.build_requests(building.bind(placed, methods, "left"), "batch_key", "seq")
+    A caller's batch becomes several if it has too many calls or, with `by_endpoint`, calls to several services.
+    """
+    route = F.left(F.sha2("batch_uri", 256), F.lit(16)) if by_endpoint else F.lit(None)
+    bound = building.bind(calls, methods, "left").withColumn("group", F.concat_ws(".", "batch_id", route))
+    oversized = pin(bound.groupBy("group").count().where(F.col("count") > MAX_BATCH_CALLS))
+    key = F.col("group")
+    if not oversized.isEmpty():
+        # Only the ids in the few oversized batches are put in order.
+        crowded = lookup(bound.select("group", "call_id"), oversized, ["group"], "left_semi")
+        overflow = batching.cut_into_batches(crowded, ["group"], ["call_id"]).where("batch_no > 0")
+        bound = bound.join(overflow.select("call_id", "batch_no"), "call_id", "left")
+        key = F.concat_ws(".", "group", "batch_no")
+    return building.build_requests(bound.withColumns({"batch_key": key, "seq": F.col("call_id")}), "batch_key", "seq")
 
 
 def write_collection(
-    calls: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: int = 0
+    calls: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: int = 0, waves: int = 1
 ) -> DataFrame:
     """Send the calls that have a `batch_id`, batch by batch, and return the `ledger` of their outcomes.
 
-    See `deliver_batches` for the sending. Batches over the size limit are sent in pieces, and listed in
-    `oversized_batches`. A call without a `request_id` gets one from its `call_id`. Calls that share an id
-    share an answer, so let `assign_request_ids` refuse those first.
+    See `deliver_batches` for the sending. Each service gets only its own calls of a batch. Batches over the
+    size limit are sent in pieces, and listed in `oversized_batches`. Calls of unknown methods are not sent,
+    and are listed in `unbuildable_calls`. A call without a `request_id` gets one from its `call_id`. Calls
+    that share an id share an answer, so let `assign_request_ids` refuse those first.
     """
-    batched = calls.where("batch_id IS NOT NULL")
+    batched, methods = calls.where("batch_id IS NOT NULL"), pin(methods)
     named = batched.withColumn("request_id", F.coalesce("request_id", text.join("call-", F.col("call_id"))))
-    sizes = batched.groupBy("batch_id").agg(F.count("*").alias("n_calls"))
+    oversized = batched.groupBy("batch_id").agg(F.count("*").alias("n_calls")).where(f"n_calls > {MAX_BATCH_CALLS}")
+    unknown = building.bind(batched, methods, "left_anti")
+    unbuildable = unknown.selectExpr("call_id", "batch_id", "method_id", "'unknown_method' AS reason")
     members, _ = together(
         calls.sparkSession,
-        lambda: pin(_as_members(_in_own_batches(named), methods)),
-        lambda: publish(output, oversized_batches=sizes.where(F.col("n_calls") > MAX_BATCH_CALLS)),
+        lambda: pin(_in_pieces(named, methods, by_endpoint=transport.is_live)),
+        lambda: publish(output, oversized_batches=oversized, unbuildable_calls=unbuildable),
     )
-    return deliver_batches(members, "call_id", transport, output, retries)
+    return deliver_batches(members, "call_id", transport, output, retries, waves)
 
 
-def deliver_batches(members: DataFrame, key: str, transport: Transport, output: str, retries: int = 0) -> DataFrame:
+def deliver_batches(
+    members: DataFrame, key: str, transport: Transport, output: str, retries: int = 0, waves: int = 1
+) -> DataFrame:
     """Send requests that have been given a `batch_key` and `seq`, and upsert a `ledger` by their `key`.
 
     These may be the `requests` of `sync_snapshots` or the `members` of a drained write queue. Raw replies
-    land in `replies`, and a batch that has a usable one is never sent again. Requests answered 401 are
-    resent once, with new credentials. Those that did not succeed go to `failures` with their errors.
+    land in `replies`, in `waves`, and a batch that has a usable one is never sent again. Requests answered
+    401 are resent once, with new credentials. Those that did not succeed go to `failures` with their errors.
+
+    A service answers each `batch_key` on its own, and a request without a `uri` stays 'unsent'. A recording
+    has one reply per `batch_id`, which then speaks for all its calls.
     """
     spark = members.sparkSession
     replies, ledger = Table(spark, f"{output}/replies"), KeyedTable(spark, f"{output}/ledger", [key])
     if "batch_id" not in members.columns:
         members = members.withColumn("batch_id", F.col("batch_key"))
+    unit = "batch_key" if transport.is_live else "batch_id"
+
+    def exchange(calls: DataFrame, round_no: int) -> DataFrame:
+        """Send what this round still lacks a usable reply to, and return what the round says about each call."""
+
+        def landed() -> DataFrame:
+            return replies.read().where(F.col("round_no") == round_no)
 
-    def send(due: DataFrame, round_no: int) -> None:
+        due = calls.where("uri IS NOT NULL") if transport.is_live else calls
         if replies.exists():
-            answered = replies.read().where((F.col("round_no") == round_no) & batching.reply_problem().isNull())
-            due = due.join(answered.select("batch_key"), "batch_key", "left_anti")
-        replies.append(send_batches(batching.batch_requests(due, "batch_id"), round_no, transport, retries))
+            due = lookup(due, landed().where(batching.reply_problem().isNull()).select(unit), [unit], "left_anti")
+        for wave in in_waves(batching.batch_requests(due, "batch_id"), unit, waves):
+            replies.append(send_batches(wave, round_no, transport, retries))
+        return batching.correlate_round(calls.select(key, "batch_key", *batching.ANSWER_KEYS), landed(), unit)
 
-    send(members, 1)
-    refused = batching.unauthorized_calls(members.select(key, *batching.ANSWER_KEYS), replies.read())
-    send(members.join(refused, key, "left_semi"), 2)
+    outcomes = pin(exchange(members, 1))
+    if not (refused := outcomes.where("status = 401").select(key)).isEmpty():
+        answered_anew = exchange(members.join(refused, key, "left_semi"), 2).where("status IS NOT NULL")
+        outcomes = highest_by(outcomes.unionByName(answered_anew), [key], "round_no")
 
-    outcomes = batching.correlate_batches(members.select(key, *batching.ANSWER_KEYS), replies.read())
     body, outcome = F.col("part_body"), F.col("outcome")
     result_id = F.when(outcome == "ok", let(J.parse_object(body), lambda result: J.string(result, "id")))
     error = F.when(outcome == "error", error_report(body, F.col("phrase")))
-    ledger.upsert(outcomes.withColumns({"result_id": result_id, "error": error}))
+    ledger.upsert(outcomes.drop("batch_key").withColumns({"result_id": result_id, "error": error}))
     publish(output, failures=ledger.read().where("outcome NOT IN ('ok', 'unsent')"))
     return ledger.read()
 
@@ -99,11 +126,10 @@ def redo_unauthorized(calls: DataFrame, replies: DataFrame, methods: DataFrame,
     Each has its `redo_pos` among those of its batch, its `state` and its `second_status`.
     """
     refused = batching.unauthorized_calls(calls.where("batch_id IS NOT NULL"), replies)
-    placed = _in_own_batches(refused)
-    due = _as_members(placed.where("state = 'due'"), methods).withColumn("round_no", F.lit(2))
+    placed = with_position(refused, ["batch_id"], ["call_id"])
+    due = _in_pieces(placed.where("state = 'due'"), methods).where("uri IS NOT NULL").withColumn("round_no", F.lit(2))
     publish(output, batches=batching.batch_requests(due, "batch_id", "round_no"))
-    position = (F.col("batch_no") * MAX_BATCH_CALLS + F.col("seq")).cast("int")
-    return placed.select("call_id", "batch_id", "request_id", position.alias("redo_pos"), "state", "second_status")
+    return placed.selectExpr("call_id", "batch_id", "request_id", "int(position) AS redo_pos", "state", "second_status")
 
 
 def sync_snapshots(held: DataFrame, collection_url: str, batch_uri: str, output: str) -> DataFrame:

@@ -20,6 +20,10 @@ from restframe.protocol import MAX_BATCH_CALLS
 REPLY_KEYS = ["batch_id", "round_no"]
 ANSWER_KEYS = ["batch_id", "request_id"]
 
+_OUTCOME = """
+    CASE WHEN first_usable IS NULL THEN 'unsent' WHEN NOT first_usable THEN 'batch_failed'
+         WHEN answer IS NULL THEN 'missing' WHEN answer.status < 300 THEN 'ok' ELSE 'error' END"""
+
 
 def cut_into_batches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int = MAX_BATCH_CALLS
@@ -117,17 +121,27 @@ def reply_problem() -> Column:
     )
 
 
-def reply_parts(replies: DataFrame) -> DataFrame:
+def reply_parts(replies: DataFrame, unit: str = "batch_id") -> DataFrame:
     """One row per part of each usable reply: `part_no`, `request_id`, `status`, `phrase`, `part_body`."""
+    kept = unit, "round_no", "received_at"
     parts = multipart.split_parts(F.col("body"), multipart.mixed_boundary(F.col("content_type")))
     split = replies.where(reply_problem().isNull()).select(
-        *REPLY_KEYS, "received_at", F.posexplode(F.transform(parts, multipart.read_part)).alias("part_no", "part")
+        *kept, F.posexplode(F.transform(parts, multipart.read_part)).alias("part_no", "part")
     )
-    return split.select(*REPLY_KEYS, "received_at", "part_no", "part.*")
+    return split.select(*kept, "part_no", "part.*")
+
+
+def well_formed_parts(replies: DataFrame, unit: str = "batch_id") -> DataFrame:
+    return reply_parts(replies, unit).where("request_id IS NOT NULL AND status IS NOT NULL")
 
 
-def well_formed_parts(replies: DataFrame) -> DataFrame:
-    return reply_parts(replies).where("request_id IS NOT NULL AND status IS NOT NULL")
+def correlate_round(calls: DataFrame, replies: DataFrame, unit: str = "batch_id") -> DataFrame:
+    """`correlate_batches` for the replies of a single round, each of which answers the calls that share its `unit`."""
+    answer = F.max(F.struct("part_no", "round_no", "status", "phrase", "part_body")).alias("answer")
+    answers = well_formed_parts(replies, unit).groupBy(unit, "request_id").agg(answer)
+    usable = replies.groupBy(unit).agg(F.bool_or(reply_problem().isNull()).alias("first_usable"))
+    paired = lookup(lookup(calls, usable, [unit]), answers, [unit, "request_id"])
+    return paired.select(*calls.columns, "answer.*", F.expr(_OUTCOME).alias("outcome")).drop("part_no")
 
 
 def with_answers(calls: DataFrame, replies: DataFrame) -> DataFrame:
@@ -171,14 +185,11 @@ def correlate_batches(calls: DataFrame, replies: DataFrame) -> DataFrame:
         "*",
         "CASE WHEN first.status = 401 AND second IS NOT NULL THEN 2 WHEN first IS NOT NULL THEN 1 END AS round_no",
     )
-    outcome = """
-        CASE WHEN first_usable IS NULL THEN 'unsent' WHEN NOT first_usable THEN 'batch_failed'
-             WHEN answer IS NULL THEN 'missing' WHEN answer.status < 300 THEN 'ok' ELSE 'error' END"""
     return counted.withColumn("answer", F.expr("if(round_no = 2, second, first)")).select(
         *calls.columns,
         "round_no",
         "answer.status",
         "answer.phrase",
         "answer.part_body",
-        F.expr(outcome).alias("outcome"),
+        F.expr(_OUTCOME).alias("outcome"),
     )
