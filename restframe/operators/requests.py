@@ -4,14 +4,15 @@
 per `method_id`. After the one join with it, everything happens inside the call's row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
 from restframe.functions import text, uris
-from restframe.functions.arrays import first_where, flat_map, let
+from restframe.functions.arrays import first_where, flat_map, let, once
+from restframe.operators.uploads import upload_mode
 from restframe.plans.joins import lookup
 from restframe.protocol import FORM_TYPE, JSON_TYPE, MAX_GET_URI_LENGTH, PAGE_TOKEN_NAMES
 
@@ -19,6 +20,8 @@ from restframe.protocol import FORM_TYPE, JSON_TYPE, MAX_GET_URI_LENGTH, PAGE_TO
 RULES = ("unknown_method", "unknown", "missing", "pattern", "enum")
 
 _CALL_COLUMNS = ("call_id", "account_id", "queued_at", "method_id", "batch_id", "request_id")
+# Headers meant for JSON replies. On a download they could get the bytes re-encoded, and ranges would then not fit.
+_NOT_FOR_DOWNLOADS = ("accept", "accept-encoding", "user-agent")
 
 
 def bind(calls: DataFrame, methods: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,11 +48,9 @@ def violations() -> Column:
             offender = first_where(given.vals, is_bad)
             return let(offender, lambda bad: F.when(bad.isNotNull(), broken(name, given.arg, bad)))
 
-        # (?d) leaves the line feed as the only line end, as in the dialect that descriptions use.
-        from_start = text.join(r"(?d)\A(?:", rule.pattern, ")")
         return F.array(
             F.when(rule.isNull(), broken("unknown", given.arg)),
-            first_offender("pattern", lambda value: ~F.regexp_like(value, from_start)),
+            first_offender("pattern", lambda value: ~F.regexp_like(value, text.anchored(rule.pattern))),
             first_offender("enum", lambda value: ~F.array_contains(rule.enum, value)),
         )
 
@@ -80,7 +81,7 @@ def _as_declared(value: Column, declared_type: Column) -> Column:
     )
 
 
-def _path() -> Column:
+def _path(template: str = "path") -> Column:
     def fill(path: Column, variable: Column) -> Column:
         name = F.regexp_extract(variable, uris.VARIABLE_PATTERN, 2)
         encoded = let(
@@ -91,11 +92,11 @@ def _path() -> Column:
         )
         return F.replace(path, variable, F.coalesce(encoded, F.lit("")))
 
-    return F.aggregate(F.regexp_extract_all("path", F.lit(uris.VARIABLE_PATTERN), 0), F.col("path"), fill)
+    return F.aggregate(F.regexp_extract_all(template, F.lit(uris.VARIABLE_PATTERN), 0), F.col(template), fill)
 
 
-def _query() -> Column:
-    wants_json = F.col("has_response")
+def _query(wants_media: bool = False) -> Column:
+    forced = F.lit("alt=media") if wants_media else F.when(F.col("has_response"), "alt=json")
 
     def pairs(given: Column) -> Column:
         def pair(value: Column) -> Column:
@@ -103,11 +104,10 @@ def _query() -> Column:
             return text.join(uris.form_encode(given.arg), "=", uris.form_encode(declared))
 
         written = F.transform(given.vals, pair)
-        return F.when(wants_json & (given.arg == "alt"), F.array(F.lit("alt=json"))).otherwise(written)
+        return F.when(forced.isNotNull() & (given.arg == "alt"), F.array(forced)).otherwise(written)
 
     def join_pairs(sent: Column) -> Column:
-        alt = F.when(wants_json & ~F.array_contains(sent.arg, "alt"), "alt=json")
-        return F.concat_ws("&", flat_map(sent, pairs), alt)
+        return F.concat_ws("&", flat_map(sent, pairs), F.when(~F.array_contains(sent.arg, "alt"), forced))
 
     def is_sent(given: Column) -> Column:
         return (_rule_of(given.arg).location == "query") & F.exists(given.vals, F.isnotnull)
@@ -162,6 +162,66 @@ def build_requests(bound: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def download_requests(bound: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """The calls whose method offers its media, as `download_media` takes them: (download_id, verb, uri, headers).
+
+    The caller's `headers` go with every request, but for accept, accept-encoding and user-agent.
+    """
+    kept = {name.lower(): value for name, value in (headers or {}).items() if name.lower() not in _NOT_FOR_DOWNLOADS}
+    return bound.where("supports_download").select(
+        F.col("call_id").alias("download_id"),
+        "verb",
+        text.join(F.col("base_url"), _path(), "?", _query(wants_media=True)).alias("uri"),
+        F.create_map(*(F.lit(part) for pair in kept.items() for part in pair))
+        .cast("map<string,string>")
+        .alias("headers"),
+    )
+
+
+def upload_requests(bound: DataFrame, resumable: bool = False) -> DataFrame:
+    """The calls whose method takes media, each with its `upload_uri` and with its body as `metadata`.
+
+    Joined on `object_id` with their content, they are objects for `upload_media`.
+    """
+    calls = bound.where("supports_upload").withColumns({"resumable": F.lit(resumable), "metadata": F.col("body")})
+    query = F.concat_ws("&", F.nullif(_query(), F.lit("")), text.join("uploadType=", upload_mode()))
+    address = text.join(_path("upload_url"), "?", query).alias("upload_uri")
+    return calls.select(F.col("call_id").alias("object_id"), "method_id", "verb", address, "resumable", "metadata")
+
+
+def queued_scans(bound: DataFrame) -> DataFrame:
+    """The calls whose method pages, as `read_collection` takes them: (scan_id, method_id, uri, request_body).
+
+    Also kept are `token_in`, `request_token` and `data_wrapper`. A body that cannot be used is left out and
+    named in `body_problem`: 'not_json', or 'not_an_object' where a token would have to go into it.
+    """
+    in_body = F.col("token_in") == "body"
+    paged = bound.where("token_in IS NOT NULL").withColumn("body", F.coalesce("body", F.when(in_body, "{}")))
+    takes_token = J.is_object(J.unwrap(F.try_parse_json("wire_body"), F.col("data_wrapper")))
+    problem = F.when(F.col("treatment") == "invalid", "not_json").when(in_body & ~takes_token, "not_an_object")
+    return encode_bodies(paged).withColumn("body_problem", once(problem)).select(
+        F.col("call_id").alias("scan_id"),
+        "method_id",
+        text.join(F.col("base_url"), _path(), "?", _query()).alias("uri"),
+        F.when(F.col("body_problem").isNull(), F.col("wire_body")).alias("request_body"),
+        *("token_in", "request_token", "data_wrapper", "body_problem"),
+    )
+
+
+def at_page(scans: DataFrame, token: Column) -> DataFrame:
+    """Add to `queued_scans` the `page_uri` and `page_body` with which the reader asks for the page at `token`."""
+    in_body, name, body = F.col("token_in") == "body", F.col("request_token"), F.col("request_body")
+    inner = F.parse_json(J.with_member(F.to_json(J.get(F.try_parse_json(body), "data")), name, token))
+    with_token = F.when(F.col("data_wrapper"), J.with_member(body, F.lit("data"), inner))
+    with_token = with_token.otherwise(J.with_member(body, name, token))
+    return scans.withColumns(
+        {
+            "page_uri": F.when(in_body, F.col("uri")).otherwise(uris.with_query_values("uri", name, F.array(token))),
+            "page_body": F.when(in_body & body.isNotNull(), with_token).otherwise(body),
+        }
+    )
+
+
 def json_headers(body: Column) -> Column:
     """The headers of a request that expects JSON back, and sends JSON if it has a body."""
     accept = F.create_map(F.lit("accept"), F.lit(JSON_TYPE))

@@ -11,7 +11,9 @@ from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from restframe.functions import json_values as J
 from restframe.functions import uris
 from restframe.plans.tasks import Record, fields_of
 from restframe.protocol import JSON_TYPE
@@ -24,18 +26,26 @@ _PAGE_FIELDS = """
     fetched_at timestamp_ntz, status int, fault string, body string, is_good boolean, next_token string"""
 
 
-def plan_scans(rows: DataFrame, method: Method, scan_id: Column, arguments: Mapping[str, Column]) -> DataFrame:
-    """One scan per row, as (scan_id, method_id, uri, request_body), with arguments taken from columns."""
+def plan_scans(
+    rows: DataFrame, method: Method, scan_id: Column, arguments: Mapping[str, Column], body: Column | None = None
+) -> DataFrame:
+    """One scan per row, as (scan_id, method_id, uri, request_body), with arguments taken from columns.
+
+    An array gives a repeated argument, and a null none. `body` is a JSON object of search criteria, which
+    goes with every page.
+    """
     scans = rows.withColumn("_uri", method.address(arguments))
     for name, value in arguments.items():
         if name not in uris.variables(method.url_template):
-            with_value = uris.with_query_value("_uri", F.lit(name), value.cast("string"))
-            scans = scans.withColumn("_uri", F.coalesce(with_value, "_uri"))
+            values = value if isinstance(rows.select(value).schema[0].dataType, ArrayType) else F.array(value)
+            with_values = uris.with_query_values("_uri", F.lit(name), values.cast("array<string>"))
+            scans = scans.withColumn("_uri", F.when(value.isNotNull(), with_values).otherwise(F.col("_uri")))
+    criteria = F.coalesce(F.lit(body), F.lit("{}" if method.token_in == "body" else None)).cast("string")
     return scans.select(
         scan_id.alias("scan_id"),
         F.lit(method.method_id).alias("method_id"),
         F.col("_uri").alias("uri"),
-        F.lit("{}" if method.token_in == "body" else None).cast("string").alias("request_body"),
+        (J.wrap(criteria) if method.data_wrapper else criteria).alias("request_body"),
     )
 
 
@@ -52,7 +62,7 @@ def fetch_pages(
         method, token, page_no, used = by_id[scan["method_id"]], scan["page_token"], scan["page_no"], set()
         while token is not None and token not in used and page_no < (scan["until_page"] or math.inf):
             used.add(token)
-            request = _page_request(method, scan, token)._replace(step=page_no)
+            request = page_request(method, scan, token)._replace(step=page_no)
             reply = retrying.final_reply(connection, request, (scan["scan_id"], page_no), retries)
             if reply is None:
                 return
@@ -78,15 +88,22 @@ def fetch_pages(
     return transport.converse(work, "scan_id", talk, f"{fields_of(work, 'scan_id')}, {_PAGE_FIELDS}")
 
 
-def _page_request(method: Method, scan: Record, token: str) -> Request:
+def page_request(method: Method, scan: Record, token: str) -> Request:
+    """A scan's first request with only the token changed. In a wrapped body, the token goes inside `data`."""
     uri, body = scan["uri"], scan["request_body"]
     if token and method.token_in == "body":
-        body = json.dumps({**(retrying.json_object(body) or {}), method.request_token: token})
+        criteria = retrying.json_object(body) or {}
+        if method.data_wrapper and not isinstance(criteria.get("data"), dict):
+            criteria = {"data": criteria}
+        (criteria["data"] if method.data_wrapper else criteria)[method.request_token] = token
+        body = json.dumps(criteria)
     elif token:
         address, _, query = uri.partition("#")[0].partition("?")
-        name = quote_plus(method.request_token)
-        others = [pair for pair in query.split("&") if pair and pair.partition("=")[0] != name]
-        uri = address + "?" + "&".join([*others, f"{name}={quote_plus(token)}"])
+        name, pairs = quote_plus(method.request_token), [pair for pair in query.split("&") if pair]
+        names = [pair.partition("=")[0] for pair in pairs]
+        others = [pair for pair, other in zip(pairs, names) if other != name]
+        others.insert([*names, name].index(name), f"{name}={quote_plus(token)}")
+        uri = address + "?" + "&".join(others)
     headers = {"accept": JSON_TYPE} | ({} if body is None else {"content-type": JSON_TYPE})
     return Request(method.verb, uri, headers, retrying.as_bytes(body))
 
