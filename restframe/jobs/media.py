@@ -1,47 +1,82 @@
 """Uploading, downloading and reassembling many objects."""
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restframe.jobs.calls import execute_requests
-from restframe.operators import downloads, uploads
+from restframe.functions import mime, replies, text, uris
+from restframe.operators import downloads, requests, uploads
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
-from restframe.plans.ordered import with_position
 from restframe.plans.reduce import highest_by
+from restframe.plans.waves import in_waves
 from restframe.protocol import DEFAULT_CHUNK_BYTES
-from restframe.sources import media
+from restframe.sources import media, retrying
 from restframe.sources.files import write_files
 from restframe.sources.store import Table, publish, together
 from restframe.sources.transport import Transport
 
 
+def build_media_requests(
+    calls: DataFrame, methods: DataFrame, output: str, headers: Mapping[str, str] | None = None, resumable: bool = False
+) -> list[DataFrame]:
+    """Write and return the `downloads` and `uploads` that the methods of queued calls offer, with all their arguments.
+
+    `headers` go with the downloads, and `resumable` makes the uploads open sessions.
+    """
+    bound = requests.bind(calls, methods)
+    wanted, offered = requests.download_requests(bound, headers), requests.upload_requests(bound, resumable)
+    return publish(output, downloads=wanted, uploads=offered)
+
+
+def _setback_rule(transport: Transport, retry_rate_limits: bool) -> media.MayPass:
+    """A log of transfers keeps no reasons, so in a replay every 403 is final."""
+    return media.is_transient_or_throttled if retry_rate_limits and transport.is_live else retrying.is_transient
+
+
 def upload_media(
-    objects: DataFrame, methods: DataFrame, transport: Transport, output: str, retries: float = 3
+    objects: DataFrame,
+    methods: DataFrame,
+    transport: Transport,
+    output: str,
+    retries: float = 3,
+    waves: int = 1,
+    retry_rate_limits: bool = True,
 ) -> DataFrame:
     """Screen objects, upload those admitted, and return each one's `outcome`, `requests` and `sent_bytes`.
 
-    Refused objects go to `quarantine` with a reason, and every exchange to `transfer_log`. Another run
-    takes unfinished uploads on from their stored sessions, and leaves alone those that are done or failed.
+    An undeclared media type is guessed from the file name. Refused objects go to `quarantine` with a reason,
+    as do those whose address still lacks an argument. Every exchange goes to `transfer_log`, in `waves`, and
+    a session is stored before any byte is sent to it. Another run takes unfinished uploads on from their
+    sessions, also those stopped by expired credentials or a rate limit, and leaves the others alone.
     The outcome is 'rejected', 'pending', 'unfinished', 'failed' or 'done'.
     """
     spark = objects.sparkSession
     log = Table(spark, f"{output}/transfer_log")
-    bad_chunk_size = F.when(~uploads.has_valid_chunk_size(), "bad_chunk_size")
-    reason = F.coalesce(uploads.policy_breach(F.col("mime_type")), bad_chunk_size)
-    screened = uploads.with_policy(objects, methods).withColumns(
-        {"reason": reason, "upload_mode": uploads.upload_mode()}
-    )
+    typed = objects.withColumn("mime_type", F.coalesce("mime_type", mime.guess_type("file_name")))
+    addressed = uploads.with_policy(typed, methods)
+    lacks_argument = uploads.first_uri(addressed).rlike(uris.VARIABLE_PATTERN) & F.lit(transport.is_live)
+    unsendable = F.when(~uploads.has_valid_chunk_size(), "bad_chunk_size").when(lacks_argument, "missing_argument")
+    reason = F.coalesce(uploads.policy_breach(F.col("mime_type")), unsendable)
+    screened = addressed.withColumns({"reason": reason, "upload_mode": uploads.upload_mode()})
+    may_pass = _setback_rule(transport, retry_rate_limits)
 
     def screen() -> DataFrame:
         verdicts = pin(screened.select("object_id", "method_id", "file_name", "upload_mode", "size_bytes", "reason"))
         publish(output, quarantine=verdicts.where("reason IS NOT NULL"))
         return verdicts
 
-    exchanges = media.upload(_uploads_due(screened.where("reason IS NULL"), log), transport, retries)
-    verdicts, _ = together(spark, screen, partial(log.append, exchanges))
+    def send() -> None:
+        upload = partial(media.upload, transport=transport, retries=retries, may_pass=may_pass)
+        for due in in_waves(_uploads_due(screened.where("reason IS NULL"), log, transport.is_live), "object_id", waves):
+            if transport.is_live:
+                opened = log.append(upload(due.where("resumable AND session_uri IS NULL"), until_session=True))
+                due = _in_new_sessions(due, opened)
+            log.append(upload(due))
+
+    verdicts, _ = together(spark, screen, send)
     return verdicts.join(uploads.upload_outcomes(log.read()), "object_id", "left").selectExpr(
         "object_id",
         "upload_mode",
@@ -52,51 +87,112 @@ def upload_media(
     )
 
 
-def _uploads_due(admitted: DataFrame, log: Table) -> DataFrame:
+def _uploads_due(admitted: DataFrame, log: Table, after_lockout: bool) -> DataFrame:
     """The objects still to send, each with its next `step_no` and any stored `session_uri`."""
+    admitted = admitted.withColumn("is_new", F.lit(False))
     if not log.exists():
         return admitted.withColumns({"step_no": F.lit(0), "session_uri": F.lit(None).cast("string")})
-    history = uploads.upload_states(log.read()).join(uploads.upload_outcomes(log.read()), "object_id")
+    # A lockout says nothing about the object, so it is taken like a reply that never came.
+    locked_out = ((F.col("status") == 401) | replies.is_throttled()) & F.lit(after_lockout)
+    logged = log.read().withColumnRenamed("reply_body", "body")
+    steps = logged.withColumn("status", F.when(~locked_out, F.col("status")))
+    history = uploads.upload_states(steps).join(uploads.upload_outcomes(steps), "object_id")
     due = admitted.join(history, "object_id", "left").where("outcome IS NULL OR outcome = 'unfinished'")
-    return due.withColumn("step_no", F.zeroifnull(F.col("last_step") + 1))
+    return due.select(*admitted.columns, F.zeroifnull(F.col("last_step") + 1).alias("step_no"), "session_uri")
+
+
+def _in_new_sessions(due: DataFrame, opened: DataFrame) -> DataFrame:
+    """The uploads with the sessions just opened for them, less those that needed one and got none."""
+    active = uploads.upload_states(opened).where("state = 'active'")
+    joined = due.join(active.selectExpr("object_id", "session_uri AS new_session", "last_step"), "object_id", "left")
+    updates = {
+        "is_new": F.col("new_session").isNotNull(),
+        "session_uri": F.coalesce("new_session", "session_uri"),
+        "step_no": F.coalesce(F.col("last_step") + 1, "step_no"),
+    }
+    return joined.withColumns(updates).where("NOT resumable OR session_uri IS NOT NULL")
 
 
 def download_media(
-    wanted: DataFrame, transport: Transport, output: str, chunk_size: int = DEFAULT_CHUNK_BYTES, retries: float = 3
+    wanted: DataFrame,
+    transport: Transport,
+    output: str,
+    chunk_size: int = DEFAULT_CHUNK_BYTES,
+    retries: float = 3,
+    waves: int = 1,
+    retry_rate_limits: bool = True,
+    subfolders: int = 256,
 ) -> DataFrame:
-    """Download objects (download_id, uri) into the table `chunks`, and finished ones into `objects/ID`.
+    """Download objects (download_id, uri, and optionally verb and headers) into files below `objects`.
 
-    Another run takes partial downloads on from the bytes held. Returns each download's `state` ('done',
-    'partial' or 'failed'), `held_bytes`, `total_bytes`, `fraction`, and its `path` and `sha256` if done.
+    Replies land in `chunks`, in `waves`. Once a service has told an object's size, the rest of it is asked
+    for in parallel and lands in `ranges`. Files are named by id and dealt into `subfolders`. Another run
+    asks only for the bytes still lacking. Returns each download's `state` ('done', 'partial' or 'failed'),
+    `held_bytes`, `total_bytes`, `fraction`, and its `path` and `sha256` if done.
     """
-    spark = wanted.sparkSession
-    chunks, written = Table(spark, f"{output}/chunks"), Table(spark, f"{output}/files")
+    spark, may_pass = wanted.sparkSession, _setback_rule(transport, retry_rate_limits)
+    chunks, ranges, written = (Table(spark, f"{output}/{name}") for name in ("chunks", "ranges", "files"))
     untouched = wanted.selectExpr(
-        "download_id", "uri", "-1 AS step_no", "'partial' AS state", "0L AS held_bytes", "bigint(NULL) AS total_bytes"
+        *("download_id", "uri", "-1 AS step_no", "int(NULL) AS status", "'partial' AS state"),
+        *("0L AS held_bytes", "bigint(NULL) AS total_bytes"),
     )
+    options = [name for name in ("verb", "headers") if name in wanted.columns]
 
-    def progress() -> DataFrame:
-        if not chunks.exists():
-            return untouched
-        return highest_by(untouched.union(chunks.read().select(*untouched.columns)), ["download_id"], "step_no")
+    def in_sequence() -> DataFrame:
+        """How far each download has come in `chunks`."""
+        latest = untouched
+        if chunks.exists():
+            latest = highest_by(untouched.union(chunks.read().select(*untouched.columns)), ["download_id"], "step_no")
+        return latest.join(wanted.select("download_id", *options), "download_id", "left") if options else latest
 
-    due = progress().where("state = 'partial'").withColumn("step_no", F.col("step_no") + 1)
-    chunks.append(media.download(due, transport, chunk_size, retries))
+    is_due = (F.col("state") == "partial") | ((F.col("status") == 401) & F.lit(transport.is_live))
+    for wave in in_waves(in_sequence().where(is_due).withColumn("step_no", F.col("step_no") + 1), "download_id", waves):
+        chunks.append(media.download(wave, transport, chunk_size, retries, may_pass, until_sized=transport.is_live))
 
     # The row that finishes a download gives a block even without bytes, so an empty object gets its file.
     kept = chunks.read().where("content IS NOT NULL OR state = 'done'")
-    blocks = kept.selectExpr("string(download_id) AS name", "state", "first_byte", "coalesce(content, X'') AS content")
-    unwritten = blocks.where("state = 'done'").select("name")
+    progress, blocks = in_sequence(), kept.selectExpr("download_id", "first_byte", "coalesce(content, X'') AS content")
+    if transport.is_live:
+        begun = progress.where("state = 'partial' AND held_bytes < total_bytes")
+        sizes = begun.selectExpr("download_id", "total_bytes AS total", "uri AS fetch_uri", *options)
+        due = _ranges_due(begun.selectExpr("download_id", "0L", "held_bytes"), sizes, ranges, chunk_size)
+        for wave in in_waves(due, "range_id", waves):
+            ranges.append(media.fetch_ranges(wave, transport, retries, may_pass, ask_for_rest=True))
+        progress = _with_ranges(progress, ranges.read())
+        blocks = blocks.union(ranges.read().where("content IS NOT NULL").select(*blocks.columns))
+
+    name = F.col("download_id").cast("string").alias("name")
+    unwritten = progress.where("state = 'done'").select(name)
     if written.exists():
         unwritten = unwritten.join(written.read(), "name", "left_anti")
-    written.append(write_files(lookup(blocks, unwritten, ["name"], "left_semi"), f"{output}/objects"))
+    new_blocks = lookup(blocks.select(name, "first_byte", "content"), unwritten, ["name"], "left_semi")
+    written.append(write_files(new_blocks, f"{output}/objects", subfolders))
 
     files = written.read().selectExpr("bigint(name) AS download_id", "path", "sha256")
     fraction = F.zeroifnull(F.try_divide("held_bytes", "total_bytes")).alias("fraction")
-    report = progress().join(files, "download_id", "left")
+    report = progress.join(files, "download_id", "left")
     return report.select("download_id", "state", "held_bytes", "total_bytes", fraction, "sha256", "path")
 
 
+def _ranges_due(held: DataFrame, sizes: DataFrame, landed: Table, chunk_size: int) -> DataFrame:
+    """The ranges that neither the spans `held` (download, first byte, end) nor the replies `landed` so far cover."""
+    spans = held.toDF("download_id", "first_byte", "end")
+    if landed.exists():
+        spans = spans.union(landed.read().select(*spans.columns))
+    return downloads.gaps_between(spans, sizes, chunk_size).withColumn("range_id", downloads.range_id())
+
+
+def _with_ranges(progress: DataFrame, fetched: DataFrame) -> DataFrame:
+    totals = fetched.groupBy("download_id").agg(
+        F.sum(F.col("end") - F.col("first_byte")).alias("added"),
+        F.bool_or(F.col("problem").isin("refused", "size_changed")).alias("was_refused"),
+    )
+    held = F.col("held_bytes") + F.zeroifnull("added")
+    is_whole = F.col("added").isNotNull() & (held == F.col("total_bytes"))
+    state = F.when(is_whole, "done").when(F.col("was_refused"), "failed").otherwise(F.col("state"))
+    return progress.join(totals, "download_id", "left").withColumns({"state": state, "held_bytes": held})
+
+
 def assemble_media(log: DataFrame, output: str, block_bytes: int = downloads.BLOCK_BYTES) -> DataFrame:
     """Rebuild objects from landed pieces, and write the complete ones to the table `objects`.
 
@@ -117,34 +213,64 @@ def assemble_media(log: DataFrame, output: str, block_bytes: int = downloads.BLO
 
 
 def fetch_missing_ranges(
-    log: DataFrame, transport: Transport, output: str, chunk_size: int = DEFAULT_CHUNK_BYTES, retries: int = 3
+    log: DataFrame,
+    transport: Transport,
+    output: str,
+    chunk_size: int = DEFAULT_CHUNK_BYTES,
+    retries: int = 3,
+    waves: int = 1,
 ) -> DataFrame:
-    """Fetch all that a download log lacks, and return the log with the new replies, for `assemble_media`.
+    """Fetch what the incomplete downloads of a log lack, and write those that become whole to the table `objects`.
 
-    Every range is a request of its own, so once one piece has told its size, even a single large object
-    is fetched by many tasks.
+    Every range of up to `chunk_size` is a request of its own, so even a single large object is fetched by
+    many tasks. Replies land in `ranges`, in `waves`, and another run asks only for the bytes still lacking.
+    Those are listed in `missing` with a `reason`. Returns each incomplete download's `total_bytes`, the
+    `n_ranges` that the log lacks, `n_replies`, `missing_bytes` and, if that is 0, `sha256`.
     """
-    range_id = F.concat_ws(" ", "download_id", "range_header")
-    ranges = pin(downloads.missing_ranges(log, chunk_size).withColumn("range_id", range_id))
-    requests = ranges.selectExpr(
-        "range_id",
-        "'GET' AS verb",
-        "fetch_uri AS uri",
-        "map('range', range_header, 'accept-encoding', 'identity') AS headers",
-        "string(NULL) AS body",
+    landed, spans = Table(log.sparkSession, f"{output}/ranges"), pin(downloads.held_spans(log))
+    held, sizes = spans.select("download_id", "first_byte", "end"), downloads.latest_sizes(spans)
+    due = pin(_ranges_due(held, sizes, landed, chunk_size))
+    lacking = downloads.gaps_between(held, sizes, chunk_size) if landed.exists() else due
+    answers = [
+        landed.append(media.fetch_ranges(wave, transport, retries, media.is_transient_or_throttled))
+        for wave in in_waves(due, "range_id", waves)
+    ]
+
+    wanted = lacking.groupBy("download_id", F.col("total").alias("total_bytes")).agg(
+        F.count("*").alias("n_ranges"), F.sum(F.col("last_byte") - F.col("first_byte") + 1).alias("lacked")
+    )
+    got = landed.read().groupBy("download_id").agg(
+        F.count("*").alias("n_replies"), F.sum(F.col("end") - F.col("first_byte")).alias("filled")
     )
-    answers = highest_by(execute_requests(requests, "range_id", transport, output, retries), ["range_id"], "attempt")
-    next_steps = log.groupBy("download_id").agg((F.max("step_no") + 1).alias("next_step"))
-    numbered = lookup(with_position(ranges, ["download_id"], ["first_byte"]), next_steps, ["download_id"])
-    fetched = numbered.join(answers, "range_id").selectExpr(
+    counted = wanted.join(got, "download_id", "left").fillna(0, ["n_replies", "filled"])
+    report = pin(counted.withColumn("missing_bytes", F.col("lacked") - F.col("filled")).drop("lacked", "filled"))
+    assembled, _ = together(
+        log.sparkSession,
+        lambda: assemble_media(_completed_log(log, landed.read(), report.where("missing_bytes = 0")), output),
+        lambda: publish(output, missing=_still_missing(due, reduce(DataFrame.union, answers))),
+    )
+    return report.join(assembled.select("download_id", "sha256"), "download_id", "left")
+
+
+def _completed_log(log: DataFrame, fetched: DataFrame, complete: DataFrame) -> DataFrame:
+    """The log of the `complete` downloads, with the fetched ranges as further pieces. They overlap no others."""
+    fills = lookup(fetched.where("content IS NOT NULL"), complete, ["download_id"], "inner").select(
         "download_id",
-        "int(next_step + position) AS step_no",
-        "fetch_uri AS uri",
-        "sent_at AS fetched_at",
-        "status",
-        "headers['content-range'] AS content_range",
-        "try_cast(headers['content-length'] AS bigint) AS content_length",
-        "headers['content-location'] AS content_location",
-        "body AS payload",
+        F.lit(-1).alias("step_no"),
+        F.lit(206).alias("status"),
+        text.join(F.col("first_byte"), "-", F.col("end") - 1, "/", F.col("total_bytes")).alias("content_range"),
+        F.col("content").alias("payload"),
     )
-    return log.unionByName(fetched, allowMissingColumns=True)
+    return lookup(log, complete, ["download_id"], "left_semi").unionByName(fills, allowMissingColumns=True)
+
+
+def _still_missing(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """What lies before and after the bytes that the last reply to each range brought, and that reply's problem."""
+    keys = ["download_id", "asked_from", "asked_to"]
+    last = highest_by(answers.drop("content"), keys, "attempt")
+    outcomes = asked.select("download_id", "first_byte", "last_byte").toDF(*keys).join(last, keys, "left")
+    rests = """inline(array(
+        named_struct('first_byte', asked_from, 'last_byte', coalesce(first_byte - 1, asked_to)),
+        named_struct('first_byte', end, 'last_byte', asked_to)))"""
+    listed = outcomes.selectExpr("download_id", rests, "coalesce(problem, 'unanswered') AS reason", "status")
+    return listed.where("first_byte <= last_byte")

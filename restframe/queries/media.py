@@ -36,6 +36,15 @@ def build_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_media_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download and upload address, with all arguments, that the method of each lone call offers."""
+    lone = load(spark, data_dir, "api_calls").where("batch_id IS NULL")
+    wanted, offered = jobs.build_media_requests(lone, pinned_methods(spark, data_dir), scratch_folder(spark, "media"))
+    return wanted.selectExpr("download_id AS call_id", "'download' AS direction", "verb", "uri").union(
+        offered.selectExpr("object_id", "'upload'", "verb", "upload_uri")
+    )
+
+
 def split_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of every resumable object. The stored table also holds their bytes."""
     chunks = uploads.split_media(load(spark, data_dir, "media_objects"))
@@ -84,3 +93,9 @@ def assemble_media(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte ranges still to fetch."""
     return downloads.missing_ranges(load(spark, data_dir, "download_log"))
+
+
+def fetch_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each incomplete download still lacks after its missing ranges were asked for, or else its checksum."""
+    transport = recordings.replay_ranges(load(spark, data_dir, "range_replies"))
+    return jobs.fetch_missing_ranges(load(spark, data_dir, "download_log"), transport, scratch_folder(spark, "ranges"))

@@ -1,22 +1,25 @@
-"""Moving media in chunks: in parallel across objects, and in order within one.
+"""Moving media in chunks.
 
 `retries` bounds the setbacks in a row, which are replies that bring an object no further. With
-`math.inf`, a conversation goes on for as long as its connection answers.
+`math.inf`, a conversation goes on for as long as its connection answers. `may_pass` tells the replies that
+are setbacks from those that are final.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restframe.operators.downloads import CONTENT_RANGE_PATTERN
+from restframe.operators.downloads import CONTENT_RANGE_PATTERN, range_id
 from restframe.operators.uploads import with_first_request
 from restframe.plans.tasks import Record
 from restframe.protocol import DEFAULT_CHUNK_BYTES
-from restframe.sources import files, retrying
+from restframe.sources import retrying
+from restframe.sources.files import read_range
 from restframe.sources.transport import Connection, Reply, Request, Transport
 
 _UPLOAD_FIELDS = """
@@ -25,8 +28,17 @@ _UPLOAD_FIELDS = """
 _CHUNK_FIELDS = """
     download_id bigint, step_no int, fetched_at timestamp_ntz, status int, first_byte bigint, content binary,
     state string, held_bytes bigint, total_bytes bigint, uri string"""
+_RANGE_FIELDS = """
+    download_id bigint, asked_from bigint, asked_to bigint, attempt int, fetched_at timestamp_ntz, status int,
+    first_byte bigint, end bigint, content binary, problem string"""
 _IN_SESSION = ("chunk", "probe")
 
+MayPass = Callable[[Reply], bool]
+
+
+def is_transient_or_throttled(reply: Reply) -> bool:
+    return retrying.is_transient(reply) or retrying.is_throttled(reply)
+
 
 class _Upload(NamedTuple):
     """What to send next for one object. `furthest` is the highest offset that was ever acknowledged."""
@@ -37,10 +49,10 @@ class _Upload(NamedTuple):
     furthest: int = 0
     setbacks: int = 0
 
-    def after(self, reply: Reply) -> "_Upload | None":
+    def after(self, reply: Reply, may_pass: MayPass) -> "_Upload | None":
         """The state that a reply leads to, or None if the upload is done or has failed for good."""
         in_session, location = self.phase in _IN_SESSION, reply.headers.get("location")
-        if retrying.is_transient(reply):
+        if may_pass(reply):
             return self._replace(phase="probe" if in_session else self.phase, setbacks=self.setbacks + 1)
         if self.phase == "start" and reply.status == 200 and location is not None:
             return self._replace(phase="chunk", session=location, offset=0)
@@ -55,15 +67,19 @@ class _Upload(NamedTuple):
         return None
 
 
-def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFrame:
+def upload(
+    objects: DataFrame, transport: Transport, retries: float, may_pass: MayPass, until_session: bool = False
+) -> DataFrame:
     """Upload objects and return the log of it, like rows of `upload_log`.
 
     The objects come with their method's policy, their next `step_no` and any stored `session_uri`. With a
-    session, the service is first asked how much it holds.
+    session, the service is first asked how much it holds, unless that session `is_new`. With
+    `until_session`, an upload stops as soon as it has opened one.
     """
 
     def talk(item: Record, connection: Connection) -> Iterator[Record]:
-        first_phase = "whole" if not item["resumable"] else "probe" if item["session_uri"] else "start"
+        in_session = "chunk" if item["is_new"] else "probe"
+        first_phase = "whole" if not item["resumable"] else "start" if item["session_uri"] is None else in_session
         state, step, wait_s = _Upload(first_phase, item["session_uri"]), item["step_no"], 0.0
         while state.setbacks <= retries:
             connection.wait(wait_s)
@@ -73,8 +89,10 @@ def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFram
             sent_bytes = {"whole": item["size_bytes"], "chunk": len(request.body or b"")}.get(state.phase, 0)
             entry = _log_entry(item, connection, reply, step=step, phase=state.phase, sent_bytes=sent_bytes)
             yield entry
-            if (following := state.after(reply)) is None:
+            if (following := state.after(reply, may_pass)) is None:
                 break
+            if until_session and following.phase in _IN_SESSION:
+                return
             is_setback = following.setbacks > state.setbacks
             wait_s = retrying.backoff_s((item["object_id"], step), following.setbacks) if is_setback else 0.0
             state, step = following, entry["step_no"] + 1
@@ -83,9 +101,9 @@ def upload(objects: DataFrame, transport: Transport, retries: float) -> DataFram
             yield _log_entry(item, connection, reply)
 
     work = with_first_request(objects).select(
-        *("object_id", "resumable", "size_known", "size_bytes", "chunk_size", "step_no", "session_uri"),
+        *("object_id", "resumable", "size_known", "size_bytes", "chunk_size", "step_no", "session_uri", "is_new"),
         *("verb", "uri", "content_type", "boundary", "upload_type", "upload_length", "body"),
-        F.when(F.col("resumable"), F.col("payload")).alias("payload"),
+        F.when(F.col("resumable") & F.lit(not until_session), F.col("payload")).alias("payload"),
         *(["path"] if "path" in objects.columns else []),
     )
     return transport.converse(work, "object_id", talk, _UPLOAD_FIELDS)
@@ -115,7 +133,7 @@ def _read(item: Record, offset: int, length: int) -> bytes:
     if length <= 0:
         return b""
     if item["payload"] is None:
-        return files.read_range(item["path"], offset, length)
+        return read_range(item["path"], offset, length)
     return item["payload"][offset : offset + length]
 
 
@@ -135,22 +153,26 @@ def _log_entry(item: Record, connection: Connection, reply: Reply, **sent: objec
     }
 
 
-def download(work: DataFrame, transport: Transport, chunk_size: int, retries: float) -> DataFrame:
+def download(
+    work: DataFrame, transport: Transport, chunk_size: int, retries: float, may_pass: MayPass, until_sized: bool = False
+) -> DataFrame:
     """Download objects range by range. Each reply gives a row with its `content` and the state after it.
 
     A row of `work` has `download_id`, `uri`, and the `step_no`, `held_bytes` and `total_bytes` to go on from.
+    It may have a `verb` and `headers`. With `until_sized`, a download stops as soon as its size is known.
     """
 
     def talk(item: Record, connection: Connection) -> Iterator[Record]:
         progress, step, setbacks = {**item, "state": "partial"}, item["step_no"], 0
-        while progress["state"] == "partial" and setbacks <= retries:
+        while progress["state"] == "partial" and setbacks <= retries and not (until_sized and progress["total_bytes"]):
             held = progress["held_bytes"]
             connection.wait(retrying.backoff_s((item["download_id"], step), setbacks))
-            wanted = {"range": f"bytes={held}-{held + chunk_size - 1}", "accept-encoding": "identity"}
-            if (reply := connection.send(Request("GET", progress["uri"], wanted, step=step))) is None:
+            request = _range_request(item, progress["uri"], held, held + chunk_size - 1)
+            if (reply := connection.send(request._replace(step=step))) is None:
                 return
             step, fetched_at = reply.recorded.get("step", step), retrying.replied_at(connection, reply)
-            progress = _advance({**progress, "first_byte": held, "content": None}, reply)
+            progress = {**progress, "first_byte": held, "content": None}
+            progress = progress if may_pass(reply) else _advance(progress, reply)
             yield {**progress, "step_no": step, "status": reply.status, "fetched_at": fetched_at}
             got_further = held < progress["held_bytes"] <= (progress["total_bytes"] or 0)
             step, setbacks = step + 1, 0 if got_further else setbacks + 1
@@ -158,11 +180,69 @@ def download(work: DataFrame, transport: Transport, chunk_size: int, retries: fl
     return transport.converse(work, "download_id", talk, _CHUNK_FIELDS)
 
 
+def _range_request(item: Record, uri: str, first: int, last: int) -> Request:
+    headers = {**(item.get("headers") or {}), "range": f"bytes={first}-{last}", "accept-encoding": "identity"}
+    return Request(item.get("verb") or "GET", uri, headers)
+
+
+def fetch_ranges(
+    ranges: DataFrame, transport: Transport, retries: float, may_pass: MayPass, ask_for_rest: bool = False
+) -> DataFrame:
+    """Ask for byte ranges, each on its own, and return one row per reply.
+
+    A range has `download_id`, `first_byte`, `last_byte`, the object's `total` and its `fetch_uri`. A reply
+    counts only if it states that total, and then gives its `content` inside the range, from `first_byte` up
+    to `end`. Unless it fills the range, its `problem` is 'short', 'size_changed', 'unauthorized', 'unavailable'
+    or 'refused'. One 401 renews the credentials and costs no retry. With `ask_for_rest`, a short reply is
+    followed by a request for the remainder.
+    """
+
+    def talk(item: Record, connection: Connection) -> Iterator[Record]:
+        first, last, setbacks, may_renew = item["first_byte"], item["last_byte"], 0, True
+        for attempt in count():
+            request = _range_request(item, item["fetch_uri"], first, last)
+            if (reply := connection.send(request._replace(step=1, attempt=attempt, renews=False))) is None:
+                return
+            fill = {"problem": "unavailable"} if may_pass(reply) else _fill(reply, first, last + 1, item["total"])
+            yield fill | {
+                "download_id": item["download_id"],
+                "asked_from": item["first_byte"],
+                "asked_to": last,
+                "attempt": attempt,
+                "fetched_at": retrying.replied_at(connection, reply),
+                "status": reply.status,
+            }
+            if fill["problem"] == "unauthorized" and may_renew:
+                connection.refresh()
+                may_renew = False
+            elif fill["problem"] == "unavailable" and setbacks < retries:
+                setbacks += 1
+                connection.wait(retrying.backoff_s(item["range_id"], setbacks))
+            elif fill["problem"] == "short" and ask_for_rest and fill.get("first_byte") == first:
+                first, setbacks, may_renew = fill["end"], 0, True
+            else:
+                return
+
+    return transport.converse(ranges.withColumn("range_id", range_id()), "range_id", talk, _RANGE_FIELDS)
+
+
+def _fill(reply: Reply, first: int, end: int, total: int) -> Record:
+    """What a final reply holds of the bytes from `first` up to `end`."""
+    content_range, body = reply.headers.get("content-range"), reply.body or b""
+    stated = re.fullmatch(CONTENT_RANGE_PATTERN, content_range or "")
+    if reply.status not in (200, 206) or (content_range is not None and not stated):
+        return {"problem": {401: "unauthorized", 416: "size_changed"}.get(reply.status, "refused")}
+    origin, size = stated.groups() if stated else (0, reply.headers.get("content-length", len(body)))
+    if int(size) != total:
+        return {"problem": "size_changed"}
+    low, high = max(first, int(origin)), min(end, int(origin) + len(body))
+    held = {"first_byte": low, "end": high, "content": body[low - int(origin) : high - int(origin)]}
+    return {"problem": None if (low, high) == (first, end) else "short", **(held if low < high else {})}
+
+
 def _advance(progress: Record, reply: Reply) -> Record:
     """A download's progress after a reply. Bytes count only if they continue those already held."""
     content_range = reply.headers.get("content-range")
-    if retrying.is_transient(reply):
-        return progress
     if reply.status == 416 and (content_range or "").endswith("/0"):
         return {**progress, "state": "done", "total_bytes": 0}
     if reply.status not in (200, 206):
