@@ -16,6 +16,7 @@ from restframe.plans.reduce import Merge
 HEADER_PREFIX = "X-Hook-"
 MESSAGE_KEYS = ["channel_id", "message_number"]
 RESOURCE_KEYS = ["channel_id", "resource_uri"]
+FILE_KEYS = ["account_id", "file_id"]
 FIELDS = [*MESSAGE_KEYS, "state", "resource_uri", "resource_id"]
 
 # Notification fields and their header names after the prefix. All but the token are required.
@@ -32,6 +33,7 @@ _ACTIVITY_TOTALS = {"first_at": "min(first_at)", "last_at": "max(last_at)", "n_n
 
 FIRST_DELIVERY = Merge(MESSAGE_KEYS, lowest=["received_at", "delivery_id"])
 DECIDING_STATE = Merge(RESOURCE_KEYS, lowest=["-message_number", "delivery_id"])
+LAST_MESSAGE = Merge([*FILE_KEYS, "channel_id"], lowest=["-message_number", "notified_at", "delivery_id"])
 CELL_ACTIVITY = Merge(["resource_uri", "cell"], totals=_ACTIVITY_TOTALS)
 EARLIEST_FETCH = Merge(["delivery_id"], lowest=["call_id IS NULL", "fetched_at", "call_id"])
 
@@ -92,6 +94,15 @@ def current_states(notified: DataFrame) -> DataFrame:
     return DECIDING_STATE(notified.where(_TELLS_EXISTENCE).select(*FIELDS, "delivery_id"))
 
 
+def file_messages(deliveries: DataFrame, channels: DataFrame) -> DataFrame:
+    """What the notifications say about each account's files, for `LAST_MESSAGE` to reduce to one per channel."""
+    telling = well_formed(deliveries).where(_TELLS_EXISTENCE)
+    return lookup(telling, channels.select("channel_id", "account_id"), ["channel_id"], "inner").selectExpr(
+        *("account_id", "resource_id AS file_id", *MESSAGE_KEYS),
+        *("received_at AS notified_at", "delivery_id", "state = 'exists' AS is_present"),
+    )
+
+
 def state_history(notified: DataFrame) -> DataFrame:
     """The runs of messages, in number order, during which each resource existed or was gone.
 
@@ -147,17 +158,17 @@ def activity_cells(notified: DataFrame, quiet_s: int) -> DataFrame:
     )
 
 
-def bursts(cells: DataFrame, quiet_s: int) -> DataFrame:
-    """Join merged cells into bursts that end after `quiet_s` of silence, each with its `refetch_at`.
+def bursts(stretches: DataFrame, quiet_s: int) -> DataFrame:
+    """Join stretches of activity into bursts that end after `quiet_s` of silence, each with its `refetch_at`.
 
-    No gap inside a cell is long enough to end a burst. So however often a resource is notified, its
-    window holds no more rows than there are cells in the period covered.
+    A stretch is a merged cell or an earlier burst, so no gap inside it is long enough to end a burst.
+    However often a resource is notified, its window holds no more rows than there are cells in the period covered.
     """
-    in_time = Window.partitionBy("resource_uri").orderBy("cell")
+    in_time = Window.partitionBy("resource_uri").orderBy("first_at", "last_at")
     quiet = times.seconds(quiet_s)
-    begins = F.col("first_at") > F.lag("last_at").over(in_time) + quiet
-    numbered = cells.withColumn("begins", begins).withColumn("burst", F.count_if("begins").over(in_time))
-    merged = Merge(["resource_uri", "burst"], totals=_ACTIVITY_TOTALS)(numbered.drop("cell", "begins"))
+    begins = F.col("first_at") > F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + quiet
+    numbered = stretches.withColumn("begins", begins).withColumn("burst", F.count_if("begins").over(in_time))
+    merged = Merge(["resource_uri", "burst"], totals=_ACTIVITY_TOTALS)(numbered.drop("begins"))
     return merged.drop("burst").withColumn("refetch_at", F.col("last_at") + quiet)
 
 

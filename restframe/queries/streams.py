@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from restframe.operators.notifications import FIELDS, MESSAGE_KEYS, RESOURCE_KEYS
 from restframe.operators.snapshots import side_of
 from restframe.plans.lineage import scratch_folder
-from restframe.queries.common import object_of, of_methods, pinned_methods
+from restframe.queries.common import DEPOT_URL, object_of, of_methods, pinned_methods
 from restframe.sources import recordings
-from restframe.sources.descriptions import find_methods
+from restframe.sources.descriptions import Method, find_methods
 from restframe.sources.tables import load, load_stream
-from restframe.streaming import batches, changes, monitors, notifications
+from restframe.streaming import batches, changes, monitors, notifications, refetch
 from restframe.streaming.runner import Run
 
 LIST_CHANGES = "depot.changes.list"
+GET_FILE = Method("depot.files.get", DEPOT_URL + "files/{fileId}")
 
 
 def _new_run(spark: SparkSession) -> Run:
@@ -45,7 +46,7 @@ def ingest_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each message is passed on when redeliveries are remembered for one hour."""
-    passed = notifications.pass_on_notifications(**_hooks(spark, data_dir), memory="1 hour").result()
+    passed = notifications.pass_on_notifications(**_hooks(spark, data_dir), memory_s=3600).result()
     return passed.groupBy(*MESSAGE_KEYS).agg(F.count("*").alias("times_passed"))
 
 
@@ -57,16 +58,24 @@ def resource_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debounce_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refetch per burst of notifications about a resource."""
-    return notifications.debounce_refetches(**_hooks(spark, data_dir), quiet_s=300).result().drop("verb", "uri")
+    refetches = notifications.debounce_refetches(**_hooks(spark, data_dir), quiet_s=300).result()
+    return refetches.select("resource_uri", "first_at", "last_at", "n_notifications", "refetch_at")
 
 
 def notification_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which notified changes were fetched within ten minutes, and how soon."""
-    fetches = of_methods(load_stream(spark, data_dir, "call_attempts"), "depot.files.get").where("status = 200")
+    fetches = of_methods(load_stream(spark, data_dir, "call_attempts"), GET_FILE.method_id).where("status = 200")
     job = notifications.track_fetch_lag(**_hooks(spark, data_dir), fetches=fetches, within_s=600)
     return job.result().drop("fetched_at")
 
 
+def refetch_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's copy of every notified file, fetched after its last notification or marked as gone."""
+    transport = recordings.replay_next_reads(load(spark, data_dir, "call_attempts"), GET_FILE.method_id)
+    job = refetch.refetch_on_notification(**_hooks(spark, data_dir), get=GET_FILE, transport=transport)
+    return job.result().drop("delivery_id")
+
+
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every change feed."""
     recorded = of_methods(load(spark, data_dir, "page_fetches"), LIST_CHANGES)

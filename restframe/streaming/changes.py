@@ -1,20 +1,23 @@
 """Change feeds: polling them as a stream, and keeping a mirror current from their pages."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restframe.functions import json_values as J
 from restframe.functions import typed
 from restframe.functions.arrays import once
 from restframe.operators import items
-from restframe.operators.paging import PAGE_KEYS, good_pages
+from restframe.operators.paging import PAGE_KEYS, accepted_pages, good_pages
 from restframe.plans.joins import lookup
+from restframe.plans.lineage import pin
 from restframe.plans.reduce import Merge, highest_by
 from restframe.sources.descriptions import Method
 from restframe.sources.pages import fetch_pages
-from restframe.sources.store import KeyedTable, MergedTable, Table
+from restframe.sources.store import KeyedTable, MergedTable, Table, together
 from restframe.sources.transport import Transport
-from restframe.streaming.runner import Run, StreamJob, start
+from restframe.streaming.runner import Run, StreamJob, covering, start
 
 
 def read_changes(
@@ -31,48 +34,74 @@ def read_changes(
     A feed's position is a row of `positions`, and not part of the stream's offsets, so there can be any
     number of feeds. At its end a feed has no next token: its position then stays on the last page, with
     the number of entries `taken` from it, and the next poll takes only those that were added since.
+
+    Only pages that bring something new are landed, and only positions that move are written, so an idle
+    poll stores nothing. With `pages_per_poll`, feeds are read and stored that many pages at a time: once per
+    trigger or, in a run without an interval, until all have caught up.
     """
     spark = feeds.sparkSession
-    pages, table = Table(spark, f"{run.output}/pages"), Table(spark, f"{run.output}/changes")
-    positions = KeyedTable(spark, f"{run.output}/positions", ["scan_id"])
+    pages = Table(spark, f"{run.output}/pages", clustered_by="page_token")
+    table, positions = Table(spark, f"{run.output}/changes"), KeyedTable(spark, f"{run.output}/positions", ["scan_id"])
     start_of_feed = {"page_no": 0, "page_token": "", "taken": 0}
 
+    def land_news(label: str) -> DataFrame | None:
+        if not positions.exists():
+            at_start = feeds.withColumns({name: F.lit(value) for name, value in start_of_feed.items()})
+            fetched = fetch_pages(at_start, [method], transport, retries, pages_per_poll)
+            return pages.append(fetched.withColumn("taken", F.lit(0)), label)
+        current = pin(feeds.join(positions.read(), "scan_id", "left").fillna(start_of_feed))
+        news = pin(_news(pin(fetch_pages(current, [method], transport, retries, pages_per_poll)), current, method))
+        unseen = pin(_without_revisits(news, pages.read().where(covering(news, "page_token"))))
+        return None if unseen.isEmpty() else pages.append(unseen, label)
+
+    def advance(label: str) -> bool:
+        """Poll once, and tell whether some feed has a further page."""
+        if (landed := pages.written_under(label)) is None and (landed := land_news(label)) is None:
+            return False
+        outline = landed.select(*PAGE_KEYS, "page_no", "next_token", "taken", "is_good", "body")
+        good = accepted_pages(outline, method.data_wrapper)
+        entries = items.typed_entries(good, method).where("item_pos >= taken").drop("page_token", "next_token", "taken")
+        moved = _positions_after(good, method)
+        together(spark, lambda: table.append(entries, label), lambda: positions.upsert(moved, label))
+        return pages_per_poll is not None and not landed.where("next_token IS NOT NULL").isEmpty()
+
     def poll(_: DataFrame, label: str) -> None:
-        polled_before = positions.exists()
-        if polled_before:
-            current = feeds.join(positions.read(), "scan_id", "left").fillna(start_of_feed)
-        else:
-            current = feeds.withColumns({name: F.lit(value) for name, value in start_of_feed.items()})
-        fetched = pages.append(fetch_pages(current, [method], transport, retries, pages_per_poll), label)
-        if polled_before:
-            fetched = _without_revisits(fetched, pages.read())
-        good = good_pages(fetched.select(*PAGE_KEYS, "page_no", "next_token", "status", "body"), method.data_wrapper)
-
-        partly_taken = current.where("taken > 0").select("scan_id", "page_no", "taken")
-        entries = items.typed_entries(good.join(partly_taken, ["scan_id", "page_no"], "left"), method)
-        new_entries = entries.where("item_pos >= zeroifnull(taken)")
-        table.append(new_entries.drop("page_token", "next_token", "status", "taken"), label)
-
-        at_end = F.col("next_token").isNull()
-        after_each_page = good.select(
-            "scan_id",
-            (F.col("page_no") + (~at_end).cast("int")).alias("page_no"),
-            F.coalesce("next_token", "page_token").alias("page_token"),
-            F.zeroifnull(F.when(at_end, F.array_size(J.elements("page", method.entries_field)))).alias("taken"),
-        )
-        # The old positions take part, so that a page which came back shorter moves no feed backwards.
-        moved = after_each_page.unionByName(current.select("scan_id", *start_of_feed))
-        positions.upsert(highest_by(moved, ["scan_id"], "page_no", "taken"), label)
+        for turn in count():
+            if not advance(f"{label}-{turn}") or run.interval:
+                return
 
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return start(ticks, run, table, poll)
 
 
+def _n_entries(method: Method) -> Column:
+    return F.zeroifnull(F.array_size(J.elements("page", method.entries_field)))
+
+
+def _news(fetched: DataFrame, positions: DataFrame, method: Method) -> DataFrame:
+    """The pages, each with the entries already `taken` from it, but for a feed's last page if it has not grown."""
+    placed = lookup(fetched, positions.select("scan_id", "page_no", "taken"), ["scan_id", "page_no"])
+    polled_again = accepted_pages(placed.where("taken IS NOT NULL AND next_token IS NULL"), method.data_wrapper)
+    idle = polled_again.where(_n_entries(method) <= F.col("taken")).select("scan_id")
+    return lookup(placed, idle, ["scan_id"], "left_anti").fillna(0, ["taken"]).select(*fetched.columns, "taken")
+
+
 def _without_revisits(fetched: DataFrame, landed: DataFrame) -> DataFrame:
     """Leave out pages whose token was already used at a lower page number, which happens in a loop."""
-    same_tokens = lookup(landed.where("is_good"), fetched.select(*PAGE_KEYS), PAGE_KEYS, "left_semi")
-    first_visits = same_tokens.groupBy(*PAGE_KEYS).agg(F.min("page_no").alias("page_no"))
-    return fetched.join(first_visits, [*PAGE_KEYS, "page_no"], "left_semi")
+    first_visits = landed.where("is_good").groupBy(*PAGE_KEYS).agg(F.min("page_no").alias("first_visit"))
+    compared = fetched.join(first_visits, PAGE_KEYS, "left")
+    return compared.where("first_visit IS NULL OR first_visit = page_no").select(*fetched.columns)
+
+
+def _positions_after(good: DataFrame, method: Method) -> DataFrame:
+    at_end = F.col("next_token").isNull()
+    after_each_page = good.select(
+        "scan_id",
+        (F.col("page_no") + (~at_end).cast("int")).alias("page_no"),
+        F.coalesce("next_token", "page_token").alias("page_token"),
+        F.when(at_end, _n_entries(method)).otherwise(0).alias("taken"),
+    )
+    return highest_by(after_each_page, ["scan_id"], "page_no", "taken")
 
 
 def mirror_changes(snapshot: DataFrame, pages: DataFrame, resource: typed.Definition, run: Run) -> StreamJob:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from restframe.functions import times
 from restframe.operators import traffic, uploads
 from restframe.plans.joins import lookup
+from restframe.plans.lineage import pin
 from restframe.plans.ordered import lowest, with_earlier
 from restframe.sources.store import KeyedTable, MergedTable, Table
-from restframe.streaming.runner import Run, StreamJob, spanned_by, start
+from restframe.streaming.runner import Run, StreamJob, covering, latest_time, spanned_by, start
 
 
 def track_error_rates(attempts: DataFrame, run: Run, length_s: int = 3600, slide_s: int = 900) -> StreamJob:
@@ -18,48 +19,52 @@ def track_error_rates(attempts: DataFrame, run: Run, length_s: int = 3600, slide
     A copy has the time of its original, and so only that stretch of the table is searched.
     """
     spark = attempts.sparkSession
-    seen = Table(spark, f"{run.output}/seen_attempts")
+    seen = Table(spark, f"{run.output}/seen_attempts", clustered_by="micros")
     table = MergedTable(spark, f"{run.output}/windows", traffic.WINDOW_TOTALS)
 
     def write(batch: DataFrame, label: str) -> None:
         unseen = batch.distinct()
         if seen.exists():
-            unseen = unseen.join(seen.read().where(spanned_by(batch, "sent_at")), ["call_id", "attempt"], "left_anti")
+            unseen = unseen.join(seen.read().where(spanned_by(batch, "micros")), ["call_id", "attempt"], "left_anti")
         table.append(traffic.error_rates(seen.append(unseen, label), length_s, slide_s), label)
 
-    return start(attempts.select("call_id", "attempt", "method_id", "sent_at", "status"), run, table, write)
+    micros = times.epoch_micros("sent_at").alias("micros")
+    return start(attempts.select("call_id", "attempt", "method_id", "sent_at", "status", micros), run, table, write)
 
 
 def alert_stalled_uploads(log: DataFrame, run: Run, quiet_s: int = 900) -> StreamJob:
     """Keep `alerts` to the log rows after which an open upload went quiet for more than `quiet_s`.
 
     Time is the log's own: its latest `sent_at`. An alert gets its `resumed_at` when the upload goes on,
-    and is withdrawn if a late row shows there was no silence. A micro-batch revisits only the objects it
-    names, and those whose silence it makes long enough.
+    and is withdrawn if a late row shows there was no silence. A micro-batch reads the stored `steps` only of
+    the objects it names. The clock, and the open uploads that are not overdue yet, are kept in `waiting`.
     """
-    spark = log.sparkSession
-    steps = Table(spark, f"{run.output}/steps")
-    table = KeyedTable(spark, f"{run.output}/alerts", ["object_id", "step_no"])
-    quiet = times.seconds(quiet_s)
+    spark, quiet = log.sparkSession, times.seconds(quiet_s)
+    steps = Table(spark, f"{run.output}/steps", clustered_by="object_id")
+    table = KeyedTable(spark, f"{run.output}/alerts", ["object_id", "step_no"], clustered_by="object_id")
+    waiting = Table(spark, f"{run.output}/waiting")
 
     def write(batch: DataFrame, label: str) -> None:
-        new = steps.append(batch.distinct().withColumn("label", F.lit(label)), label)
-        history = steps.read()
-        before, now = history.agg(F.max(F.when(F.col("label") != label, F.col("sent_at"))), F.max("sent_at")).first()
-        is_overdue = F.col("sent_at") < times.moment(now) - quiet if now else F.lit(False)
-        touched = new.select("object_id")
-        if before is not None:
-            was_overdue = F.col("sent_at") < times.moment(before) - quiet
-            newly_overdue = history.where(F.col("is_open") & is_overdue & ~was_overdue)
-            touched = touched.union(newly_overdue.select("object_id")).distinct()
-            history = lookup(history, touched, ["object_id"], "left_semi").drop("label").distinct()
+        history = new = steps.append(batch.distinct(), label)
+        touched, nearby, earlier = new.select("object_id").distinct(), None, new.limit(0)
+        if waiting.exists():
+            nearby, earlier = covering(new, "object_id"), waiting.read()
+            history = lookup(steps.read().where(nearby), touched, ["object_id"], "left_semi").distinct()
+        clock = latest_time(new.unionByName(earlier), "sent_at")
 
         next_step = lowest(F.struct("step_no", "sent_at"))
-        followed = with_earlier(history.drop("label"), ["object_id"], [F.desc("step_no")], next=next_step)
-        resumed_late = F.col("sent_at") < F.col("next.sent_at") - quiet
-        stalled = followed.where(F.col("is_open") & F.coalesce(resumed_late, is_overdue))
-        alerts = stalled.selectExpr("object_id", "step_no", "sent_at AS quiet_since", "next.sent_at AS resumed_at")
-        table.replace_groups(touched, alerts, label)
+        followed = with_earlier(history, ["object_id"], [F.desc("step_no")], next=next_step)
+        untouched = earlier.join(touched, "object_id", "left_anti")
+        is_stalled = F.col("sent_at") < F.coalesce("next.sent_at", clock) - quiet
+        left_open = followed.unionByName(untouched, allowMissingColumns=True).where("is_open")
+        watched = pin(left_open.where(is_stalled | F.col("next").isNull()))
+        alerts = watched.where(is_stalled).selectExpr(
+            "object_id", "step_no", "sent_at AS quiet_since", "next.sent_at AS resumed_at"
+        )
+        table.replace_groups(touched, alerts, label, nearby)
+        # The clock is a row without an object. It is written last, so a replayed micro-batch finds the old state.
+        tick = watched.sparkSession.range(1).select(clock.alias("sent_at"))
+        waiting.replace(watched.where(~is_stalled).drop("next").unionByName(tick, allowMissingColumns=True))
 
     marked = log.select("object_id", "step_no", "sent_at", uploads.leaves_upload_open().alias("is_open"))
     return start(marked, run, table, write)

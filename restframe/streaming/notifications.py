@@ -1,9 +1,8 @@
 """Streams over webhook deliveries.
 
 Deliveries can be days late and must still count, which rules out watermarks; and without a watermark,
-Spark's state store would only ever grow. So these jobs, but for `pass_on_notifications`, reduce each
-micro-batch and merge it into a table. The merges are associative, which makes the tables independent of
-arrival order and of how the stream is cut.
+Spark's state store would only ever grow. So these jobs reduce each micro-batch and merge it into a table.
+The merges are associative, which makes the tables independent of arrival order and of how the stream is cut.
 
 `channels` is called for every micro-batch, so a running stream sees channels stored after it began.
 """
@@ -18,7 +17,7 @@ from restframe.operators import notifications as rules
 from restframe.plans.joins import lookup
 from restframe.plans.lineage import pin
 from restframe.sources.store import KeyedTable, MergedTable, Table, together
-from restframe.streaming.runner import Run, StreamJob, spanned_by, start
+from restframe.streaming.runner import Run, StreamJob, latest_time, spanned_by, start
 
 Channels = Callable[[], DataFrame]
 
@@ -48,34 +47,28 @@ def ingest_notifications(deliveries: DataFrame, channels: Channels, run: Run) ->
     return start(deliveries, run, table, write)
 
 
-def pass_on_notifications(
-    deliveries: DataFrame, channels: Channels, run: Run, memory: str = "1 hour", spread: int = 64
-) -> StreamJob:
-    """Append each notification to `passed` at once, and drop its redeliveries for as long as `memory`.
+def pass_on_notifications(deliveries: DataFrame, channels: Channels, run: Run, memory_s: int = 3600) -> StreamJob:
+    """Append each notification to `passed` at once, and drop its redeliveries for `memory_s` seconds.
 
-    Older messages are forgotten, so the state stays bounded. In return, deliveries must land in the order
-    they were received, give or take `memory`; where they may not, use `ingest_notifications`. Copies are
-    first thinned out in `spread` groups, so a flood of one message does not fall on one task.
+    Time is the stream's own: its latest `received_at`. A message stays in `remembered` for that long after
+    it was passed on and is then forgotten, so the state stays bounded. A message that is not remembered
+    passes however late it lands.
     """
-    event_time = F.timestamp_micros(times.epoch_micros("received_at"))
-    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(spread))
-    unseen = (
-        rules.well_formed(deliveries)
-        .withColumns({"event_time": event_time, "salt": salt})
-        .withWatermark("event_time", memory)
-        .dropDuplicatesWithinWatermark([*rules.MESSAGE_KEYS, "salt"])
-        .dropDuplicatesWithinWatermark(rules.MESSAGE_KEYS)
-        .drop("event_time", "salt", "sent_token")
-    )
-    table = Table(deliveries.sparkSession, f"{run.output}/passed")
+    spark = deliveries.sparkSession
+    table = Table(spark, f"{run.output}/passed")
+    remembered = KeyedTable(spark, f"{run.output}/remembered", rules.MESSAGE_KEYS)
 
     def write(batch: DataFrame, label: str) -> None:
-        # Spark updates its state only when the batch is computed, so that must happen even in a replay.
-        # A stateful stream's session has adaptive execution off, and the join needs it for a hot channel.
-        computed = pin(batch, session=deliveries.sparkSession)
-        table.append(rules.on_known_channels(computed, channels()), label)
+        firsts = rules.FIRST_DELIVERY(rules.notifications(batch, channels()))
+        nothing = firsts.selectExpr(*rules.MESSAGE_KEYS, "received_at AS passed_at").limit(0)
+        known = pin(remembered.read()) if remembered.exists() else nothing
+        clock = latest_time(batch.select("received_at").union(known.select("passed_at")), "received_at")
+        unseen = firsts.join(known, rules.MESSAGE_KEYS, "left_anti")
+        expired = known.where(F.col("passed_at") < clock - times.seconds(memory_s))
+        passed = table.append(unseen.withColumn("passed_at", clock), label)
+        remembered.upsert(passed.select(*rules.MESSAGE_KEYS, "passed_at"), label, remove=expired)
 
-    return start(unseen, run, table, write)
+    return start(deliveries, run, table, write)
 
 
 def track_resource_states(deliveries: DataFrame, channels: Channels, run: Run) -> StreamJob:
@@ -91,18 +84,21 @@ def track_resource_states(deliveries: DataFrame, channels: Channels, run: Run) -
 def debounce_refetches(deliveries: DataFrame, channels: Channels, run: Run, quiet_s: int = 300) -> StreamJob:
     """Keep `refetches` to one GET per burst of notifications about a resource, due `quiet_s` after it.
 
-    A late notification can lengthen a burst or join two, so the bursts of the resources in a micro-batch
-    are worked out anew from their stored activity.
+    A late notification can lengthen a burst or join two. So a micro-batch is merged with the stored bursts
+    of its resources that last into its own period; older ones are neither read nor written.
     """
-    spark = deliveries.sparkSession
-    activity = MergedTable(spark, f"{run.output}/activity", rules.CELL_ACTIVITY)
-    table = KeyedTable(spark, f"{run.output}/refetches", ["resource_uri", "first_at"])
+    keys = ["resource_uri", "first_at"]
+    table = KeyedTable(deliveries.sparkSession, f"{run.output}/refetches", keys, clustered_by="refetch_micros")
+    request = {"verb": F.lit("GET"), "uri": F.col("resource_uri"), "refetch_micros": times.epoch_micros("refetch_at")}
 
     def write(batch: DataFrame, label: str) -> None:
-        new_cells = activity.upsert(rules.activity_cells(rules.notifications(batch, channels()), quiet_s), label)
-        touched = new_cells.select("resource_uri").distinct()
-        bursts = rules.bursts(activity.read(touched), quiet_s)
-        table.replace_groups(touched, bursts.withColumns({"verb": F.lit("GET"), "uri": F.col("resource_uri")}), label)
+        cells = rules.activity_cells(rules.notifications(batch, channels()), quiet_s)
+        stretches, recent = pin(rules.CELL_ACTIVITY(cells).drop("cell")), None
+        touched = stretches.select("resource_uri").distinct()
+        if table.exists():
+            recent = F.col("refetch_micros") >= stretches.agg(F.min(times.epoch_micros("first_at"))).first()[0]
+            stretches = stretches.union(table.read(touched, recent).select(*stretches.columns))
+        table.replace_groups(touched, rules.bursts(stretches, quiet_s).withColumns(request), label, recent)
 
     return start(deliveries, run, table, write)
 
@@ -117,7 +113,7 @@ def track_fetch_lag(
     of it, and the resources, that it can affect.
     """
     spark = deliveries.sparkSession
-    timeline = Table(spark, f"{run.output}/timeline")
+    timeline = Table(spark, f"{run.output}/timeline", clustered_by="micros")
     table = MergedTable(spark, f"{run.output}/lags", rules.EARLIEST_FETCH)
     notified = rules.well_formed(deliveries).where("state = 'exists'")
     changes = notified.selectExpr("channel_id", "delivery_id", "resource_id", "received_at AS at")
@@ -129,8 +125,9 @@ def track_fetch_lag(
         has_history = timeline.exists()
         nearby = new = timeline.append(valid.drop("channel_id", "is_known"), label)
         if has_history:
-            stretch = timeline.read().where(spanned_by(new, "at", margin_s=within_s))
+            stretch = timeline.read().where(spanned_by(new, "micros", margin_s=within_s))
             nearby = lookup(stretch, new.select("resource_id").distinct(), ["resource_id"], "left_semi")
         table.upsert(rules.match_fetches(nearby, within_s), label)
 
-    return start(changes.unionByName(reads, allowMissingColumns=True), run, table, write)
+    both = changes.unionByName(reads, allowMissingColumns=True)
+    return start(both.withColumn("micros", times.epoch_micros("at")), run, table, write)

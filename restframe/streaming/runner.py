@@ -1,6 +1,8 @@
 """Starting a stream whose micro-batches are written to tables exactly once."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +54,25 @@ def start(stream: DataFrame, run: Run, table: Table, write: Callable[[DataFrame,
     return StreamJob(writer.trigger(**trigger).start(), table)
 
 
-def spanned_by(batch: DataFrame, time: str, margin_s: int = 0) -> Column:
-    """A filter for the stretch of time that a batch covers. It is literal, so scans can skip files by it."""
-    first, last = batch.agg(F.min(time), F.max(time)).first()
-    if first is None:
-        return F.lit(False)
-    margin = times.seconds(margin_s)
-    return F.col(time).between(times.moment(first) - margin, times.moment(last) + margin)
+def latest_time(rows: DataFrame, time: str) -> Column:
+    """The greatest value of a timestamp column as a literal; null without rows."""
+    return times.moment(rows.agg(F.max(time)).first()[0])
+
+
+def spanned_by(batch: DataFrame, micros: str, margin_s: int = 0) -> Column:
+    """A literal filter for the stretch of time that a batch covers, so that scans can skip files by it.
+
+    The column holds epoch microseconds, because Spark skips nothing by a timestamp without a zone.
+    """
+    first, last = batch.agg(F.min(micros), F.max(micros)).first()
+    return F.col(micros).between(F.lit(first) - margin_s * 1_000_000, F.lit(last) + margin_s * 1_000_000)
+
+
+def covering(batch: DataFrame, name: str, ranges: int = 32) -> Column:
+    """A literal filter of a few ranges that hold all of a batch's values in a column.
+
+    On a table clustered by that column, a scan then reads the files and pages near those values only.
+    """
+    values = batch.select(name).distinct().repartitionByRange(ranges, name)
+    bounds = values.groupBy(F.spark_partition_id()).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in bounds), F.lit(False))
