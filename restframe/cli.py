@@ -19,6 +19,7 @@ from restframe.jobs import batches, calls, catalog, channels, collections, media
 from restframe.operators import uploads
 from restframe.operators.catalog import method_catalog
 from restframe.operators.channels import as_channels
+from restframe.protocol import DEFAULT_CHUNK_BYTES
 from restframe.queries.index import all_queries
 from restframe.session import build_session
 from restframe.sources import files, recordings
@@ -27,7 +28,7 @@ from restframe.sources.descriptions import find_methods, read_description_files
 from restframe.sources.store import open_table
 from restframe.sources.tables import read_table, stream_table
 from restframe.sources.transport import Live, Transport
-from restframe.streaming import changes, notifications
+from restframe.streaming import changes, notifications, refetch
 from restframe.streaming.runner import Run, StreamJob
 
 Output = Annotated[str, "folder for the job's tables"]
@@ -36,6 +37,7 @@ Descriptions = Annotated[str, "table of service descriptions, like pinned_servic
 MethodId = Annotated[str, "id of a method in the descriptions"]
 Scans = Annotated[str, "table of first requests: scan_id, method_id, uri, request_body"]
 Retries = Annotated[int, "retries after a failure that may pass"]
+Waves = Annotated[int, "number of parts in which replies are landed; a crash repeats one at most"]
 Progress = Annotated[str, "folder for the stream's position"]
 Interval = Annotated[str, "keep running with this trigger, such as '30 seconds', instead of stopping when caught up"]
 
@@ -81,7 +83,7 @@ def run_calls(
     descriptions: Descriptions,
     output: Output,
     retries: Retries = 3,
-    waves: Annotated[int, "number of parts in which replies are landed"] = 1,
+    waves: Waves = 1,
     quota: Annotated[float, "calls per second and account"] = None,
 ) -> DataFrame:
     """Validate, send and decode queued calls, and keep a ledger."""
@@ -103,13 +105,14 @@ def read_collection(
     fields: Annotated[str, "field mask, such as items(id,name)"] = None,
     retries: Retries = 3,
     max_pages: Annotated[int, "pages to fetch per scan in this run"] = None,
+    waves: Waves = 1,
+    pages_per_landing: Annotated[int, "pages of a scan that are fetched before they are stored"] = None,
 ) -> DataFrame:
     """Extract a paged collection into a typed table."""
     (found,) = find_methods(read_table(spark, "pinned_services", descriptions), method)
     transport = sending.transport(spark, "page_fetches", partial(recordings.replay_scans, wrapped=found.data_wrapper))
-    extraction = collections.read_collection(
-        spark.read.parquet(scans), [found], transport, output, json.loads(where), fields, retries, max_pages
-    )
+    options = json.loads(where), fields, retries, max_pages, waves, pages_per_landing
+    extraction = collections.read_collection(spark.read.parquet(scans), [found], transport, output, *options)
     return extraction.incomplete.groupBy("ending").count()
 
 
@@ -120,11 +123,12 @@ def write_collection(
     descriptions: Descriptions,
     output: Output,
     retries: Retries = 0,
+    waves: Waves = 1,
 ) -> DataFrame:
     """Send batched calls and keep a ledger."""
     transport = sending.transport(spark, "batch_replies", recordings.replay_batches)
     queued, methods = read_table(spark, "api_calls", queue), _methods(spark, descriptions)
-    return batches.write_collection(queued, methods, transport, output, retries).groupBy("outcome").count()
+    return batches.write_collection(queued, methods, transport, output, retries, waves).groupBy("outcome").count()
 
 
 def sync_snapshots(
@@ -151,6 +155,7 @@ def upload_media(
     output: Output,
     method: MethodId = None,
     retries: Retries = 3,
+    waves: Waves = 1,
 ) -> DataFrame:
     """Screen and upload objects, and keep a transfer log."""
     if method:
@@ -159,7 +164,7 @@ def upload_media(
         objects = read_table(spark, "media_objects", source)
     transport = sending.transport(spark, "upload_log", recordings.replay_uploads)
     limit = math.inf if sending.replay else retries
-    outcomes = media.upload_media(objects, _methods(spark, descriptions), transport, output, limit)
+    outcomes = media.upload_media(objects, _methods(spark, descriptions), transport, output, limit, waves)
     return outcomes.groupBy("outcome").count()
 
 
@@ -169,14 +174,53 @@ def download_media(
     downloads: Annotated[str, "table of download_id and uri"],
     output: Output,
     retries: Retries = 3,
+    waves: Waves = 1,
 ) -> DataFrame:
     """Download objects range by range into files."""
     transport = sending.transport(spark, "download_log", recordings.replay_downloads)
     limit = math.inf if sending.replay else retries
-    progress = media.download_media(spark.read.parquet(downloads), transport, output, retries=limit)
+    progress = media.download_media(spark.read.parquet(downloads), transport, output, retries=limit, waves=waves)
     return progress.groupBy("state").count()
 
 
+def fetch_missing_ranges(
+    spark: SparkSession,
+    sending: Sending,
+    log: Annotated[str, "table like download_log"],
+    output: Output,
+    range_bytes: Annotated[int, "most bytes to ask for at once"] = DEFAULT_CHUNK_BYTES,
+    retries: Retries = 3,
+    waves: Waves = 1,
+) -> DataFrame:
+    """Fetch what incomplete downloads lack, in parallel, and reassemble the objects."""
+    transport = sending.transport(spark, "range_replies", recordings.replay_ranges)
+    pieces = read_table(spark, "download_log", log)
+    report = media.fetch_missing_ranges(pieces, transport, output, range_bytes, retries, waves)
+    return report.selectExpr("missing_bytes = 0 AS complete").groupBy("complete").count()
+
+
+def build_media_requests(
+    spark: SparkSession,
+    queue: Annotated[str, "table like api_calls"],
+    descriptions: Descriptions,
+    output: Output,
+    headers: Annotated[str, "headers for the downloads, as a JSON object"] = "{}",
+    resumable: Annotated[bool, "address the uploads as sessions"] = False,
+) -> DataFrame:
+    """Turn queued calls into tables of downloads and uploads."""
+    lone, methods = read_table(spark, "api_calls", queue).where("batch_id IS NULL"), _methods(spark, descriptions)
+    wanted, offered = media.build_media_requests(lone, methods, output, json.loads(headers), resumable)
+    return wanted.selectExpr("'downloads' AS table").union(offered.selectExpr("'uploads'")).groupBy("table").count()
+
+
+def plan_scans(
+    spark: SparkSession, queue: Annotated[str, "table like api_calls"], descriptions: Descriptions, output: Output
+) -> DataFrame:
+    """Turn queued list and search calls into a table of scans."""
+    queued, methods = read_table(spark, "api_calls", queue), _methods(spark, descriptions)
+    return collections.plan_queued_scans(queued, methods, output).groupBy("method_id", "body_problem").count()
+
+
 def subscribe_channels(
     spark: SparkSession,
     sending: Sending,
@@ -209,6 +253,27 @@ def ingest_notifications(
     return _rows_when_stopped(job)
 
 
+def refetch_on_notification(
+    spark: SparkSession,
+    sending: Sending,
+    deliveries: Annotated[str, "folder where files like hook_deliveries land"],
+    channel_table: Annotated[str, "table like watch_channels"],
+    method: MethodId,
+    descriptions: Descriptions,
+    output: Output,
+    progress: Progress,
+    interval: Interval = None,
+    retries: Retries = 3,
+) -> DataFrame:
+    """Fetch watched resources as their notifications arrive, and keep a table of them."""
+    (get,) = find_methods(read_table(spark, "pinned_services", descriptions), method)
+    transport = sending.transport(spark, "call_attempts", partial(recordings.replay_next_reads, method_id=method))
+    known = partial(read_table, spark, "watch_channels", channel_table)
+    landed = stream_table(spark, "hook_deliveries", deliveries)
+    job = refetch.refetch_on_notification(landed, known, get, transport, Run(output, progress, interval), retries)
+    return _rows_when_stopped(job)
+
+
 def read_changes(
     spark: SparkSession,
     sending: Sending,
@@ -269,8 +334,12 @@ COMMANDS = (
     sync_snapshots,
     upload_media,
     download_media,
+    fetch_missing_ranges,
+    build_media_requests,
+    plan_scans,
     subscribe_channels,
     ingest_notifications,
+    refetch_on_notification,
     read_changes,
     query,
     export_table,
