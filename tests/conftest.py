@@ -12,7 +12,7 @@ from restframe.session import build_session
 from restframe.sources.store import open_table
 from tests.support import awkward
 from tests.support.descriptions import PINNED
-from tests.support.services import Service
+from tests.support.services import Service, dying
 from tests.support.tables import Tables, frame
 
 cloudpickle.register_pickle_by_value(tests)
@@ -48,8 +48,15 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory):
-    folders = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, data_root, tmp_path_factory):
+    folders = {name: os.path.join(data_root, name) for name in ("sf0.001", "sf0.01", "sf0.1")}
     folders |= {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     awkward.write_empty_tables(folders["empty"])
     awkward.write_tables(folders["awkward"], seed=1)
@@ -88,6 +95,20 @@ def service(tmp_path):
     return Service(tmp_path / "received")
 
 
+@pytest.fixture
+def crash_and_rerun(service, tmp_path):
+    """Run `job(transport)` until it dies `after` some requests, then again: (result, requests of the second run)."""
+
+    def run(job, answer, after):
+        with pytest.raises(Exception, match="on purpose"):
+            job(service.transport(dying(answer, after)))
+        # Tasks of the dead job may still be winding down, so the second run has a service of its own.
+        recovered = Service(tmp_path / "recovered")
+        return job(recovered.transport(answer)), recovered.requests()
+
+    return run
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

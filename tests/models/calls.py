@@ -35,7 +35,7 @@ def _latest_by_resource(attempts):
     return {resource: rows[-1] for resource, rows in groups.items() if resource is not None}
 
 
-def _known_calls(t):
+def known_calls(t):
     methods = pinned(t)
     return [(call, *methods[call.method_id]) for call in t.api_calls if call.method_id in methods]
 
@@ -43,7 +43,7 @@ def _known_calls(t):
 def validate_requests(t):
     tokens, methods = {"pageToken", "nextPageToken"}, pinned(t)
     yield from ((c.call_id, "unknown_method", "", 0, None) for c in t.api_calls if c.method_id not in methods)
-    for call, doc, method in _known_calls(t):
+    for call, doc, method in known_calls(t):
         rules, given = parameters_of(doc, method), {each["arg"]: each["vals"] for each in call.args}
         yield from ((call.call_id, "unknown", name, 1, None) for name in given.keys() - rules.keys())
         if call.body is not None and not takes_body(method):
@@ -76,22 +76,30 @@ def _path_of(call, method, rules):
     return re.sub(r"\{(\+?)(.*?)\}", fill, method["path"])
 
 
+def address_and_query(call, doc, method):
+    """A call's path below the root, and its query as lists of values by name."""
+    rules, query = parameters_of(doc, method), {}
+    for name, values in ((given["arg"], given["vals"] or []) for given in call.args):
+        if rules.get(name, {}).get("location") == "query" and not in_path(name, method):
+            for value in (v for v in values if v is not None):
+                query.setdefault(name, []).append(_written(value, rules[name]))
+    if "response" in method:
+        query["alt"] = ["json"]
+    return doc["servicePath"] + _path_of(call, method, rules), query
+
+
+def encoded(query):
+    return "&".join(f"{quote_plus(name)}={quote_plus(value)}" for name in query for value in query[name])
+
+
 def build_requests(t):
-    for call, doc, method in _known_calls(t):
-        rules, query = parameters_of(doc, method), {}
-        for name, values in ((given["arg"], given["vals"] or []) for given in call.args):
-            if rules.get(name, {}).get("location") == "query" and not in_path(name, method):
-                for value in (v for v in values if v is not None):
-                    query.setdefault(name, []).append(_written(value, rules[name]))
-        if "response" in method:
-            query["alt"] = ["json"]
-        pairs = "&".join(f"{quote_plus(name)}={quote_plus(value)}" for name in query for value in query[name])
-        address = doc["rootUrl"] + doc["servicePath"] + _path_of(call, method, rules)
-        yield call.call_id, method["httpMethod"], f"{address}?{pairs}"
+    for call, doc, method in known_calls(t):
+        address, query = address_and_query(call, doc, method)
+        yield call.call_id, method["httpMethod"], f"{doc['rootUrl']}{address}?{encoded(query)}"
 
 
 def encode_request_bodies(t):
-    for call, doc, method in _known_calls(t):
+    for call, doc, method in known_calls(t):
         value, accept = parse(call.body), "application/json" if "response" in method else "*/*"
         if call.body is not None and value is NOT_JSON:
             yield call.call_id, "invalid", None, None, None, accept
@@ -124,7 +132,7 @@ def _media_range(text):
 
 
 def negotiate_formats(t):
-    for call, doc, method in _known_calls(t):
+    for call, doc, method in known_calls(t):
         offers = parameters_of(doc, method).get("format", {}).get("enum")
         if call.accept_header is None or offers is None:
             continue

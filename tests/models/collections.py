@@ -1,12 +1,15 @@
 from urllib.parse import quote_plus
 
+from tests.models.calls import address_and_query, encoded, known_calls
 from tests.models.common import (
+    NOT_JSON,
     as_object,
     canonical,
     count,
     dig,
     grouped,
     kind,
+    parameters_of,
     parse,
     pinned,
     properties_of,
@@ -228,3 +231,27 @@ def listing_deltas(t):
             for file_id in {file_id for file_id, _ in old.items() ^ new.items()}:
                 change = "added" if file_id not in old else "removed" if file_id not in new else "revised"
                 yield *folder, file_id, change, old.get(file_id), new.get(file_id)
+
+
+def plan_queued_scans(t):
+    def token_among(names):
+        return next((name for name in ("pageToken", "nextPageToken") if name in names), None)
+
+    for call, doc, method in known_calls(t):
+        in_query = token_among(parameters_of(doc, method))
+        name = in_query or token_among(properties_of(doc, method.get("request", {})))
+        if not name or not token_among(properties_of(doc, method.get("response", {}))):
+            continue
+        _, query = address_and_query(call, doc, method)
+        body = {} if call.body is None and not in_query else parse(call.body)
+        if wraps(doc) and isinstance(body, dict) and "data" not in body:
+            body = {"data": body}
+        holder = body["data"] if wraps(doc) and isinstance(body, dict) else body
+        if in_query:
+            query[name] = ["p2+/="]
+        elif isinstance(holder, dict):
+            holder[name] = "p2+/="
+        else:
+            body = NOT_JSON
+        next_body = None if body is NOT_JSON else canonical(body)
+        yield call.call_id, "query" if in_query else "body", name, encoded(query), next_body

@@ -1,9 +1,11 @@
 import hashlib
 import re
-from itertools import pairwise
+from itertools import count, pairwise
+from types import SimpleNamespace
 
+from tests.models.calls import address_and_query, encoded, known_calls
 from tests.models.catalog import max_bytes
-from tests.models.common import grouped, is_transient, pinned
+from tests.models.common import grouped, is_throttled, is_transient, pinned
 
 DEFAULT_CHUNK = 104_857_600
 
@@ -114,7 +116,7 @@ def upload_media(t):
     logs = _logs(t)
     for o, upload in _with_uploads(t):
         allowed = upload and _can_chunk(o) and not _too_large(o, upload)
-        admitted = allowed and (o.mime_type is None or _fits(o.mime_type, upload))
+        admitted = allowed and _fits(_guess(o.file_name) if o.mime_type is None else o.mime_type, upload)
         log = logs.get(o.object_id, []) if admitted else []
         if not log:
             outcome = "pending" if admitted else "rejected"
@@ -156,7 +158,8 @@ def resume_uploads(t):
         elif in_session and last.status == 404:
             yield o.object_id, 0, "start", None, None, None
         elif opens_session(last) or (in_session and last.status == 308):
-            for n, (_, content, content_range) in enumerate(_chunks(o, _offset(last) if in_session else 0)):
+            held = re.search(r"-([0-9]+)\Z", last.range_header or "") if in_session else None
+            for n, (_, content, content_range) in enumerate(_chunks(o, int(held[1]) + 1 if held else 0)):
                 action, digest = ("chunk", _sha(content)) if content else ("close", None)
                 yield o.object_id, n, action, session, content_range, digest
 
@@ -235,3 +238,42 @@ def missing_ranges(t):
             uri = last.uri if last.content_location is None else last.content_location
             for gap in re.finditer("_+", "".join("_" if byte is None else "#" for byte in _painted(pieces))):
                 yield download_id, gap.start(), gap.end() - 1, f"bytes={gap.start()}-{gap.end() - 1}", uri
+
+
+def build_media_requests(t):
+    for call, doc, method in (each for each in known_calls(t) if each[0].batch_id is None):
+        (address, query), verb = address_and_query(call, doc, method), method["httpMethod"]
+        if method.get("supportsMediaDownload"):
+            yield call.call_id, "download", verb, f"{doc['rootUrl']}{address}?{encoded(query | {'alt': ['media']})}"
+        if method.get("mediaUpload"):
+            pairs = filter(None, [encoded(query), "uploadType=" + ("media" if call.body is None else "multipart")])
+            yield call.call_id, "upload", verb, f"{doc['rootUrl']}upload/{address}?{'&'.join(pairs)}"
+
+
+def _replayed_range(recorded):
+    retries, renewals = 3, 1
+    for reply in map(recorded.get, count()):
+        if reply is None:
+            return
+        yield reply
+        throttled = is_throttled(SimpleNamespace(status=reply.status, body=reply.payload))
+        if (is_transient(reply.status) or throttled) and retries:
+            retries -= 1
+        elif reply.status == 401 and renewals:
+            renewals -= 1
+        else:
+            return
+
+
+def fetch_missing_ranges(t):
+    recorded, gaps = grouped(t.range_replies, lambda r: r[:3]), grouped(missing_ranges(t), lambda gap: gap[0])
+    for download_id, rows in (each for each in _downloads(t) if each[0] in gaps):
+        held, n_replies = _painted(list(_pieces(rows))), 0
+        for _, low, high, *_ in gaps[download_id]:
+            replies = list(_replayed_range({r.attempt: r for r in recorded.get((download_id, low, high), [])}))
+            n_replies += len(replies)
+            for _, first, content, _ in (piece for piece in _pieces(replies) if piece[3] == len(held)):
+                for offset in range(max(low, first), min(high + 1, first + len(content))):
+                    held[offset] = content[offset - first]
+        digest = None if None in held else _sha(bytes(held))
+        yield download_id, len(held), len(gaps[download_id]), n_replies, held.count(None), digest

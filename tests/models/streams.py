@@ -102,3 +102,20 @@ def stream_stalled_uploads(t):
             is_open = is_transient(step.status) or step.status == 308 or opens_session(step)
             if is_open and (resumed_at or end) - step.sent_at > timedelta(seconds=900):
                 yield step.object_id, step.step_no, step.sent_at, resumed_at
+
+
+def refetch_on_notification(t):
+    accounts = {channel.channel_id: channel.account_id for channel in t.watch_channels}
+    reads = (a for a in t.call_attempts if a.method_id == "depot.files.get" and a.status in (200, 404))
+    answers = grouped(reads, lambda a: a.resource_id, lambda a: (a.sent_at, a.call_id, a.attempt))
+    telling = (n for n in notifications(t) if n.state in ("exists", "not_exists"))
+    for key, about_file in grouped(telling, lambda n: (accounts[n.channel_id], n.resource_id)).items():
+        last_words = (max(own, key=lambda n: n.number) for own in grouped(about_file, lambda n: n.channel_id).values())
+        deciding = max(last_words, key=lambda n: (n.received_at, n.delivery_id))
+        answer = next((a for a in answers.get(key[1], []) if a.sent_at >= deciding.received_at), None)
+        if deciding.state == "not_exists" or (answer and answer.status == 404):
+            yield *key, deciding.received_at, "deleted", None, None, None
+        elif answer is None or (doc := as_object(answer.body)) is None:
+            yield *key, deciding.received_at, "undecodable" if answer else "pending", None, None, None
+        else:
+            yield *key, deciding.received_at, "current", answer.etag, dig(doc, "revision", int), answer.body

@@ -39,7 +39,10 @@ def write_empty_tables(folder):
 
 class Awkward(random.Random):
     def tables(self):
-        return {name: d.PINNED if name == "pinned_services" else getattr(self, name)() for name in SCHEMAS}
+        drawn = (name for name in SCHEMAS if name not in ("pinned_services", "range_replies"))
+        made = {name: getattr(self, name)() for name in drawn}
+        made["api_calls"] += self.searches(len(made["api_calls"]))
+        return made | {"pinned_services": d.PINNED, "range_replies": self.range_replies()}
 
     def one(self, *values):
         return self.choice(values)
@@ -206,6 +209,19 @@ class Awkward(random.Random):
 
         return [call(n) for n in range(700)]
 
+    def searches(self, first_id):
+        return [
+            {
+                "call_id": first_id + n,
+                "account_id": 1,
+                "queued_at": self.time(),
+                "method_id": self.one("depot.files.search", "meter.gauges.search"),
+                "args": [{"arg": "pp", "vals": self.some(lambda: self.choice(VALUES), 2)}],
+                "body": self.text(self.one(self.value(), {"data": self.value()}, {"pageToken": "old", "q": 1.5})),
+            }
+            for n in range(60)
+        ]
+
     def method_id(self):
         depot = "files.get files.get files.patch files.patch files.list files.export files.delete owners.get"
         others = ["depot.changes.list", "depot.changes.watch", "meter.gauges.get", "meter.gauges.patch", "DEPOT", ""]
@@ -400,6 +416,27 @@ class Awkward(random.Random):
         steps = {download_id: self.sample(range(12), self.randint(1, 8)) for download_id in totals}
         return self.with_copies([reply(n, step_no, totals[n]) for n in totals for step_no in steps[n]])
 
+    def range_replies(self):
+        def reply(download_id, first, end, attempt):
+            status = self.one(206, 206, 206, 200, 401, 401, 403, 403, 429, 503, None, 416, 404)
+            start, total = self.mostly(first, 0, first + 1), self.one(4, 8, 8, 12)
+            content = self.mostly(self.randbytes(max(end - start, 0)), None, self.randbytes(1), self.randbytes(12))
+            return {
+                "download_id": download_id,
+                "first_byte": first,
+                "last_byte": end - 1,
+                "attempt": attempt,
+                "fetched_at": self.time(),
+                "status": status,
+                "content_range": self.mostly(f"{self.one('', 'bytes ')}{start}-{end - 1}/{total}", None, "*/0", ""),
+                "content_length": self.one(None, total),
+                "payload": (self.text(self.error_body()) or "").encode() if status == 403 else content,
+            }
+
+        spans = [(0, 4), (0, 8), (0, 12), (4, 8), (4, 12), (8, 12), (0, 2), (6, 8)]
+        tries = ((n, *span, self.mostly(range(6), [0], [1, 2], [0, 2])) for n in range(205) for span in spans)
+        return self.with_copies([reply(*asked, attempt) for *asked, attempts in tries for attempt in attempts])
+
     def watch_channels(self):
         return [
             {

@@ -21,6 +21,7 @@ JSON_COLUMNS = {
     "diff_snapshots": "new_json",
     "export_orders": "body",
     "next_page_requests": "next_body",
+    "plan_queued_scans": "next_body",
     "select_fields": "masked",
     "sync_snapshots": "body",
 }

@@ -1,10 +1,13 @@
 import json
+import time
 
 from pyspark.sql import functions as F
 
 from restframe.jobs import batches
 from restframe.operators.batching import assign_request_ids
+from restframe.operators.snapshots import apply_patches
 from restframe.sources.descriptions import Method
+from restframe.sources.recordings import replay_batches
 from restframe.sources.transport import Reply
 from tests.support.services import calls_in, unreachable
 from tests.support.tables import START, call, frame, rows_of
@@ -68,6 +71,59 @@ def test_an_oversized_batch_is_reported_and_sent_in_pieces(spark, methods, servi
     assert rows_of(ledger, "outcome") == ["ok"] * 2001
 
 
+def all_done(request, _):
+    return batch_reply([(part[0], 204, None) for part in sent_in(request)])
+
+
+def landed(batch_id, round_no, reply):
+    content = {"status": reply.status, "content_type": reply.headers["content-type"], "body": reply.body.decode()}
+    return {"batch_id": batch_id, "round_no": round_no, "received_at": START, **content}
+
+
+def test_a_resend_from_any_piece_reaches_the_recorded_second_reply(spark, methods, output, stored):
+    first = batch_reply([(f"<b + {n}>", 401 if n == 1001 else 200, None) for n in range(1002)])
+    replies = [landed(7, 1, first), landed(7, 2, batch_reply([("<b + 1001>", 200, None)]))]
+    transport = replay_batches(frame(spark, "batch_replies", replies))
+    ledger = batches.write_collection(deletions(spark, [(7, str(n)) for n in range(1002)]), methods, transport, output)
+    assert rows_of(ledger, "round_no", "status", "outcome") == [(1, 200, "ok")] * 1001 + [(2, 200, "ok")]
+    assert stored("replies").count() == 2
+
+
+def test_a_piece_is_judged_by_its_own_reply_and_sent_again_alone(spark, methods, service, output):
+    def write(answer):
+        queue = deletions(spark, [(7, None)] * 1002)
+        return rows_of(batches.write_collection(queue, methods, service.transport(answer), output), "outcome")
+
+    failing = write(lambda request, _: all_done(request, _) if len(sent_in(request)) > 2 else Reply(503))
+    assert failing == ["batch_failed"] * 2 + ["ok"] * 1000
+    assert write(all_done) == ["ok"] * 1002
+    assert [len(sent_in(request)) for request in service.requests(since=2)] == [2]
+
+
+def test_each_service_gets_its_own_calls_and_no_batch_is_empty(spark, methods, service, output, stored):
+    queue = [
+        call(1, "files.delete", batch=(1, "a"), fileId="f1"),
+        call(2, "", batch=(1, "b"), name="g") | {"method_id": "meter.gauges.get"},
+        call(3, "nothing", batch=(1, "c")),
+        call(4, "nothing", batch=(2, "a")),
+    ]
+    ledger = batches.write_collection(frame(spark, "api_calls", queue), methods, service.transport(all_done), output)
+    assert sorted((each.uri, [part[2]["host"] for part in sent_in(each)]) for each in service.requests()) == [
+        ("https://depot.example/batch/depot", ["depot.example"]), ("https://meter.example/batch", ["meter.example"])
+    ]
+    assert rows_of(ledger, "call_id", "outcome") == [(1, "ok"), (2, "ok"), (3, "unsent"), (4, "unsent")]
+    assert rows_of(stored("unbuildable_calls"), "call_id", "reason") == [(3, "unknown_method"), (4, "unknown_method")]
+
+
+def test_a_crash_repeats_only_the_wave_of_batches_in_progress(spark, methods, crash_and_rerun, output):
+    def write(transport):
+        queue = deletions(spark, [(n, "a") for n in range(20)])
+        return batches.write_collection(queue, methods, transport, output, waves=4)
+
+    ledger, resent = crash_and_rerun(write, all_done, after=19)
+    assert rows_of(ledger, "outcome") == ["ok"] * 20 and 0 < len(resent) < 11
+
+
 def test_packed_batches_parse_back_to_their_calls_in_order(spark, methods, output, stored):
     bodies = {n: f'{{"name":"é{n}"}}\r\n--part_' for n in range(5)}
     queue = frame(spark, "api_calls", [call(n, "files.patch", bodies[n], fileId=f"f{n}") for n in (4, 2, 0, 3, 1)])
@@ -98,17 +154,12 @@ def test_automatic_ids_skip_given_ones_until_the_batch_is_full(spark):
 
 def test_only_resends_that_are_due_are_written(spark, methods, output, stored):
     reply = batch_reply([("<b + x>", 401, None), ("<b + y>", 403, None)])
-    landed = {
-        "received_at": START, "status": 200, "content_type": reply.headers["content-type"], "body": reply.body.decode()
-    }
-    replies = frame(
-        spark, "batch_replies", [{"batch_id": b, "round_no": r, **landed} for b, r in ((1, 1), (2, 1), (2, 2))]
-    )
+    replies = frame(spark, "batch_replies", [landed(*place, reply) for place in ((1, 1), (2, 1), (2, 2))])
     refused = batches.redo_unauthorized(deletions(spark, [(1, "x"), (1, "y"), (2, "x")]), replies, methods, output)
     assert rows_of(refused, "call_id", "state") == [(0, "due"), (2, "refused_again")]
     (batch,) = stored("batches").collect()
     assert (batch.batch_id, batch.round_no) == (1, 2)
-    assert [part[:2] for part in sent_in(batch)] == [("<1 + x>", "DELETE /v1/files/f0? HTTP/1.1")]
+    assert [part[:2] for part in sent_in(batch)] == [(f"<{batch.batch_key} + x>", "DELETE /v1/files/f0? HTTP/1.1")]
 
 
 def test_write_back_is_repeatable_and_never_deletes_for_an_unreadable_edit(spark, output, stored):
@@ -170,3 +221,14 @@ def test_rows_without_a_path_argument_are_not_exported(spark, output, stored):
         ("POST /b/things?alt=json HTTP/1.1", b"{}"),
     ]
     assert rows_of(stored("quarantine"), "id") == [3]
+
+
+def test_a_file_with_a_hundred_thousand_patches_is_patched_in_linear_time(spark):
+    """Each member is given an object, nulled and given another, so every write has a reset to be held against."""
+    value = """elt(int(id % 3) + 1, '{"old":1}', 'null', '{"new":2}')"""
+    patch = f"""concat('{{"m', id div 3, '":', {value}, '}}') AS patch"""
+    queued = spark.range(100_002).selectExpr("'f' AS file_id", patch, "id AS sequence")
+    began = time.monotonic()
+    (patched,) = apply_patches(spark.sql("SELECT 'f' AS file_id, '{}' AS doc"), queued).collect()
+    assert json.loads(patched.doc) == {f"m{n}": {"new": 2} for n in range(33_334)}
+    assert time.monotonic() - began < 120

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
@@ -9,7 +9,7 @@ from restframe.operators.formats import negotiate_formats
 from restframe.sources.calls import Pacer, Quota
 from restframe.sources.descriptions import find_methods
 from restframe.sources.transport import Reply
-from tests.support.services import Service, json_reply, last_segment, unreachable
+from tests.support.services import Service, expiring, json_reply, last_segment, unreachable
 from tests.support.tables import START, call, frame, rows_of
 
 
@@ -97,6 +97,15 @@ def test_a_long_pause_for_one_account_holds_up_no_other(spark, methods, service,
     assert rows_of(ledger, "call_id", "outcome", "attempts") == [(1, "pending", 1), (2, "pending", 0), (3, "ok", 1)]
     assert [at for _, at in service.timed_requests()] == [0, 0]
 
+    # Every connection's clock starts at the epoch, so for these runs the pause has only just begun.
+    ledger, _ = calls.run_calls(queue, methods, service.transport(unreachable), output, quota=Quota(lanes=1))
+    deferral = "retry_after", datetime(1970, 1, 1, 1)
+    assert rows_of(ledger, "call_id", "deferred_by", "not_before") == [(1, *deferral), (2, *deferral), (3, None, None)]
+    patient, transport = Quota(lanes=1, max_pause_s=4000), service.transport(lambda *_: json_reply({}))
+    ledger, _ = calls.run_calls(queue, methods, transport, output, quota=patient)
+    assert rows_of(ledger, "outcome", "not_before") == [("ok", None)] * 3
+    assert [at >= 3600 for _, at in service.timed_requests()[2:]] == [True, True]
+
 
 def test_a_lane_slows_down_when_throttled_and_recovers():
     pacer = Pacer(ceiling=16)
@@ -127,6 +136,15 @@ def test_a_lookup_asks_once_per_key(spark, descriptions, service, output):
     assert sorted(r.uri for r in service.requests()) == [f"https://meter.example/v1/s/g{n}?alt=json" for n in (1, 2)]
 
 
+def test_a_lookup_outlives_its_credentials_but_a_second_401_is_final(spark, descriptions, service, output):
+    transport = service.transport(expiring(lambda request, _: json_reply({}, 200 if "g1" in request.uri else 401)))
+    rows = spark.createDataFrame([("g1",), ("g2",)], "gauge string")
+    (method,) = find_methods(descriptions, "meter.gauges.get")
+    joined = calls.lookup_join(rows, "gauge", method, "name", transport, output)
+    assert rows_of(joined, "gauge", "status") == [("g1", 200), ("g2", 401)]
+    assert sum("g2" in request.uri for request in service.requests()) == 2
+
+
 def test_fresh_reads_get_their_bodies_and_the_rest_are_listed_once(spark, output, stored):
     ages = {"new": timedelta(hours=24, microseconds=-1), "old": timedelta(hours=24)}
     log = [

@@ -28,6 +28,14 @@ COMMANDS = {
         DESCRIBED + " --source {data}/media_objects.parquet --replay {data}/upload_log.parquet", "transfer_log"
     ),
     "download-media": ("--downloads {made}/downloads --replay {data}/download_log.parquet", "files"),
+    "fetch-missing-ranges": ("--log {data}/download_log.parquet --replay {data}/range_replies.parquet", "ranges"),
+    "build-media-requests": (DESCRIBED + " --queue {data}/api_calls.parquet --resumable", "downloads"),
+    "plan-scans": (DESCRIBED + " --queue {data}/api_calls.parquet", "scans"),
+    "refetch-on-notification": (
+        DESCRIBED + " --deliveries {data}/hook_deliveries.parquet --channel-table {data}/watch_channels.parquet"
+        " --method depot.files.get --progress {progress} --replay {data}/call_attempts.parquet",
+        "documents",
+    ),
     "subscribe-channels": (
         DESCRIBED + " --channel-table {data}/watch_channels.parquet --method depot.files.watch"
         " --replay {data}/call_attempts.parquet",

@@ -3,18 +3,18 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from restframe.jobs import media
-from restframe.operators.downloads import missing_ranges
-from restframe.operators.uploads import files_as_objects, split_media
+from restframe.operators.uploads import files_as_objects, resume_actions, split_media
 from restframe.sources.files import read_media_files, write_files
 from restframe.sources.tables import load
 from restframe.sources.transport import Reply
 from tests.models import media as models
 from tests.support.compare import assert_same_rows
-from tests.support.services import last_segment, mime_parts, unreachable
-from tests.support.tables import frame, rows_of
+from tests.support.services import expiring, json_reply, last_segment, mime_parts, unreachable
+from tests.support.tables import call, frame, rows_of
 
 PAYLOAD = bytes(range(246, 256))
 
@@ -90,7 +90,7 @@ def test_an_upload_that_gets_nowhere_stops_and_refused_objects_are_not_sent(spar
         an_object(2, chunk_size=0),
         an_object(3, mime_type="text/html", **icon),
         an_object(4, method_id="depot.files.get"),
-        an_object(5, payload=bytes(17), **icon),
+        an_object(5, payload=bytes(17), file_name="x.PNG", **icon),
     ]
     transport = service.transport(lambda request, _: Reply(308) if request.step else opened("s"))
     outcomes = media.upload_media(
@@ -155,26 +155,157 @@ def test_downloads_go_on_from_the_bytes_held_and_end_as_files(spark, service, ou
     ]
     sent = len(service.requests())
     assert download(ranged) == download(unreachable) == [(1, "done", 1.0), *others]
-    assert [(each.uri, each.headers["range"]) for each in service.requests(sent)] == [
-        ("/moved", "bytes=4-7"), ("/moved", "bytes=8-11")
+    assert sorted((each.uri, each.headers["range"]) for each in service.requests(sent)) == [
+        ("/moved", "bytes=4-7"), ("/moved", "bytes=8-9")
     ]
-    assert {path.name: path.read_bytes() for path in Path(output, "objects").iterdir()} == {"1": PAYLOAD, "2": b""}
+    assert downloaded(output) == {"1": PAYLOAD, "2": b""}
 
 
-def test_missing_ranges_are_fetched_apart_and_complete_the_object(spark, service, output, stored):
-    piece = {
-        "download_id": 1,
-        "step_no": 0,
-        "uri": "/full",
-        "status": 206,
-        "content_range": "2-3/10",
-        "payload": PAYLOAD[2:4],
-    }
-    log = media.fetch_missing_ranges(
-        frame(spark, "download_log", [piece]), service.transport(ranged), output, chunk_size=4
-    )
+def downloaded(output):
+    return {path.name: path.read_bytes() for path in Path(output, "objects").rglob("*") if path.is_file()}
+
+
+def wanted_downloads(spark, n=1):
+    return spark.range(1, n + 1).selectExpr("id AS download_id", "'/full' AS uri")
+
+
+def test_one_object_is_downloaded_by_several_tasks_even_from_a_service_that_caps_ranges(spark, service, output):
+    def capped(request, line):
+        first = int(re.search("[0-9]+", request.headers["range"])[0])
+        (line.folder.parent / f"task-{TaskContext.get().stageId()}-{TaskContext.get().partitionId()}").touch()
+        return Reply(206, {"content-range": f"bytes {first}-{first}/10"}, PAYLOAD[first : first + 1])
+
+    progress = media.download_media(wanted_downloads(spark), service.transport(capped), output, chunk_size=2)
+    assert rows_of(progress, "state", "held_bytes") == [("done", 10)]
+    assert downloaded(output) == {"1": PAYLOAD}
+    assert len(service.requests()) == 10 and len(list(service.folder.parent.glob("task-*"))) > 2
+
+
+def rate_limited_once(answer):
+    def limited(request, line):
+        line.was_limited = not getattr(line, "was_limited", False)
+        refusal = json_reply({"error": {"errors": [{"reason": "rateLimitExceeded"}]}}, 403)
+        return refusal if line.was_limited else answer(request, line)
+
+    return limited
+
+
+def accepting(request, _):
+    """A service that takes whatever it is sent, and has lost it all when asked."""
+    if request.verb != "PUT":
+        return opened("s") if request.uri.endswith("resumable") else Reply(200)
+    sent = re.fullmatch(r"bytes [0-9]+-([0-9]+)/10", request.headers["content-range"])
+    return Reply(308) if not sent else Reply(201) if sent[1] == "9" else holds(int(sent[1]) + 1)
+
+
+def test_transfers_outlive_their_credentials(spark, methods, service, output):
+    objects = frame(spark, "media_objects", [an_object()])
+    outcomes = media.upload_media(objects, methods, service.transport(expiring(accepting, from_step=2)), output)
+    assert rows_of(outcomes, "outcome") == ["done"]
+    transport = service.transport(expiring(ranged))
+    assert rows_of(media.download_media(wanted_downloads(spark), transport, output, chunk_size=4), "state") == ["done"]
+
+
+def test_a_second_401_ends_a_transfer_but_a_rerun_takes_it_on(spark, methods, service, output):
+    def transfer(upload, download):
+        objects = frame(spark, "media_objects", [an_object()])
+        sent = media.upload_media(objects, methods, service.transport(upload), output)
+        fetched = media.download_media(wanted_downloads(spark), service.transport(download), output)
+        return rows_of(sent, "outcome") + rows_of(fetched, "state")
+
+    assert transfer(*[lambda *_: Reply(401)] * 2) == ["failed", "failed"]
+    assert len(service.requests()) == 4
+    assert transfer(accepting, ranged) == ["done", "done"]
+
+
+@pytest.mark.parametrize(("retried", "ending"), [(True, "done"), (False, "failed")])
+def test_a_rate_limit_403_is_a_setback_unless_turned_off(spark, methods, service, output, retried, ending):
+    objects, option = frame(spark, "media_objects", [an_object(resumable=False)]), {"retry_rate_limits": retried}
+    sent = media.upload_media(objects, methods, service.transport(rate_limited_once(accepting)), output, **option)
+    transport = service.transport(rate_limited_once(ranged))
+    fetched = media.download_media(wanted_downloads(spark), transport, output, **option)
+    assert rows_of(sent, "outcome") == rows_of(fetched, "state") == [ending]
+
+
+def test_a_crashed_upload_keeps_its_finished_waves_and_its_sessions(spark, methods, crash_and_rerun, output):
+    objects = frame(spark, "media_objects", [an_object(n, chunk_size=-1) for n in range(12)])
+
+    def upload(transport):
+        return media.upload_media(objects, methods, transport, output, waves=3)
+
+    outcomes, resent = crash_and_rerun(upload, accepting, after=23)
+    assert rows_of(outcomes, "outcome") == ["done"] * 12
+    assert all(request.verb == "PUT" for request in resent)
+    assert 0 < sum(bool(request.body) for request in resent) < 8
+
+
+def test_a_crashed_download_keeps_its_finished_waves(spark, crash_and_rerun, output):
+    def download(transport):
+        return media.download_media(wanted_downloads(spark, 12), transport, output, waves=3)
+
+    progress, resent = crash_and_rerun(download, ranged, after=11)
+    assert rows_of(progress, "state") == ["done"] * 12 and 0 < len(resent) < 8
+
+
+def test_transfers_carry_their_callers_arguments(spark, methods, service, output, stored):
+    queue = frame(spark, "api_calls", [call(1, "files.get", fileId="a/b"), call(2, "files.patch", fileId="f", pp="1")])
+    headers = {"X-Note": "kept", "Accept": "text/html", "User-Agent": "me"}
+    wanted, offered = media.build_media_requests(queue, methods, output, headers, resumable=True)
+    media.download_media(wanted, service.transport(ranged), output, chunk_size=16)
+    (download,) = service.requests()
+    assert download.uri == "https://depot.example/v1/files/a%2Fb?alt=media"
+    assert download.headers == {"x-note": "kept", "range": "bytes=0-15", "accept-encoding": "identity"}
+
+    contents = frame(spark, "media_objects", [an_object(n, method_id="depot.files.patch") for n in (2, 3)])
+    objects = contents.join(offered.select("object_id", "verb", "upload_uri"), "object_id", "left")
+    outcomes = media.upload_media(objects, methods, service.transport(accepting), output)
+    assert rows_of(outcomes, "object_id", "outcome") == [(2, "done"), (3, "rejected")]
+    assert rows_of(stored("quarantine"), "reason") == ["missing_argument"]
+    start = service.requests()[1]
+    assert start[:2] == ("PATCH", "https://depot.example/upload/v1/files/f?pp=1&alt=json&uploadType=resumable")
+
+
+def test_a_file_left_in_place_gives_the_same_chunks_as_one_read_in(spark, tmp_path):
+    (tmp_path / ".hidden").write_bytes(PAYLOAD)
+    (tmp_path / f".{'0' * 32}.partial").write_bytes(PAYLOAD)
+
+    def chunks_and_resumption(max_inline_bytes):
+        objects = files_as_objects(read_media_files(spark, str(tmp_path), max_inline_bytes), "m", chunk_size=4)
+        step = {"object_id": objects.first().object_id, "step_no": 1, "phase": "chunk", "status": 308}
+        resumed = resume_actions(objects, frame(spark, "upload_log", [step | {"range_header": "0-2"}]))
+        return rows_of(split_media(objects)), rows_of(resumed)
+
+    chunks, resumption = chunks_and_resumption(max_inline_bytes=5)
+    assert [(row[4], row[6]) for row in chunks] == [
+        ("bytes 0-3/10", PAYLOAD[:4]), ("bytes 4-7/10", PAYLOAD[4:8]), ("bytes 8-9/10", PAYLOAD[8:])
+    ]
+    assert (chunks, resumption) == chunks_and_resumption(max_inline_bytes=10)
+
+
+def test_missing_ranges_are_fetched_apart_and_a_rerun_asks_only_for_the_rest(spark, service, output, stored):
+    piece = {"download_id": 1, "step_no": 0, "uri": "/full", "status": 206, "content_range": "2-3/10"}
+    log = frame(spark, "download_log", [piece | {"payload": PAYLOAD[2:4]}])
+
+    def fetch(answer):
+        report = media.fetch_missing_ranges(log, service.transport(answer), output, chunk_size=4)
+        return rows_of(report, "n_ranges", "missing_bytes", "sha256")
+
+    def grudging(request, line):
+        reply = ranged(request, line)
+        worse = {"bytes=4-7": reply._replace(body=reply.body[:1]), "bytes=8-9": Reply(404)}
+        return worse.get(request.headers["range"], reply)
+
+    assert fetch(grudging) == [(3, 5, None)]
     assert sorted(each.headers["range"] for each in service.requests()) == ["bytes=0-1", "bytes=4-7", "bytes=8-9"]
-    assert missing_ranges(log).isEmpty()
+    assert rows_of(stored("missing"), "first_byte", "last_byte", "reason") == [(5, 7, "short"), (8, 9, "refused")]
+
+    assert fetch(expiring(ranged)) == fetch(unreachable) == [(3, 0, hashlib.sha256(PAYLOAD).hexdigest())]
+    assert {each.headers["range"] for each in service.requests(since=3)} == {"bytes=5-8", "bytes=9-9"}
+    assert rows_of(stored("objects"), "content") == [PAYLOAD] and stored("missing").isEmpty()
+
+
+def test_an_object_is_stored_in_blocks(spark, output, stored):
+    log = frame(spark, "download_log", [{"download_id": 1, "step_no": 0, "status": 200, "payload": PAYLOAD}])
     assert rows_of(media.assemble_media(log, output, block_bytes=3), "sha256") == [hashlib.sha256(PAYLOAD).hexdigest()]
     assert rows_of(stored("objects"), "first_byte", "content") == [(n, PAYLOAD[n : n + 3]) for n in (0, 3, 6, 9)]
 

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 from functools import partial
+from itertools import takewhile
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,11 +15,12 @@ from restframe.sources.descriptions import find_methods
 from restframe.sources.pages import plan_scans
 from restframe.sources.store import Table
 from restframe.sources.tables import load, load_stream, stream_table
-from restframe.streaming import changes, notifications
+from restframe.sources.transport import Reply
+from restframe.streaming import changes, monitors, notifications, refetch
 from restframe.streaming.runner import Run
 from tests.models import streams as models
 from tests.support.compare import assert_same_rows, comparable
-from tests.support.services import json_reply, query_of
+from tests.support.services import expiring, json_reply, last_segment, query_of
 from tests.support.tables import START, rows_of, write_table
 
 STREAMED_TABLES = {
@@ -26,6 +29,7 @@ STREAMED_TABLES = {
     "resource_state": ["hook_deliveries"],
     "debounce_refetches": ["hook_deliveries"],
     "notification_fetch_lag": ["hook_deliveries", "call_attempts"],
+    "refetch_on_notification": ["hook_deliveries"],
     "mirror_changes": ["page_fetches"],
     "stream_write_queue": ["api_calls"],
     "stream_batch_ledger": ["batch_replies"],
@@ -99,36 +103,92 @@ def test_an_upload_stalls_when_other_uploads_move_the_clock(spark, run, tmp_path
     assert after(1, 1, seconds=500) == []
 
 
-def test_redeliveries_are_dropped_across_restarts_until_they_are_forgotten(spark, datasets, run, crash, tmp_path):
-    def land(minutes, *numbers):
-        fields = {"Channel-ID": "channel-0", "Resource-State": "exists", "Resource-URI": "u", "Resource-ID": "r"}
-        rows = [
-            {
-                "delivery_id": minutes * 10 + n,
-                "received_at": START + timedelta(minutes=minutes),
-                "headers": [
-                    {"hdr": f"X-Hook-{k}", "val": v} for k, v in (fields | {"Message-Number": str(number)}).items()
-                ],
-            }
-            for n, number in enumerate(numbers)
-        ]
-        write_table(tmp_path / "landed" / f"{minutes}.parquet", "hook_deliveries", rows)
-
-    def catch_up():
-        landed = stream_table(spark, "hook_deliveries", str(tmp_path / "landed"))
-        job = notifications.pass_on_notifications(
-            landed, partial(load, spark, datasets["awkward"].folder, "watch_channels"), run
-        )
-        return rows_of(job.result(), "message_number"), job.query.lastProgress.stateOperators[0].numRowsTotal
+def delivery(delivery_id, minutes, number, resource="r", state="exists"):
+    fields = {"Channel-ID": "channel-0", "Message-Number": str(number), "Resource-State": state}
+    named = fields | {"Resource-URI": resource, "Resource-ID": resource}
+    headers = [{"hdr": f"X-Hook-{name}", "val": value} for name, value in named.items()]
+    return {"delivery_id": delivery_id, "received_at": START + timedelta(minutes=minutes), "headers": headers}
 
-    land(0, 1, 1, 2)
-    crash(catch_up)
-    land(59, 1, 3)
-    assert catch_up() == ([1, 2, 3], 3)
-    land(300, 4)
-    assert catch_up() == ([1, 2, 3, 4], 1)
-    land(301, 1)
-    assert catch_up() == ([1, 1, 2, 3, 4], 2)
+
+@pytest.fixture
+def hooks(spark, datasets, tmp_path):
+    """Land one more file of deliveries, and give the stream of all of them with the channels."""
+
+    def land(*deliveries):
+        write_table(tmp_path / "landed" / f"{deliveries[0]['delivery_id']}.parquet", "hook_deliveries", deliveries)
+        channels = partial(load, spark, datasets["awkward"].folder, "watch_channels")
+        return stream_table(spark, "hook_deliveries", str(tmp_path / "landed")), channels
+
+    return land
+
+
+def test_redeliveries_are_dropped_across_restarts_until_they_are_forgotten(hooks, run, crash, stored):
+    def after(minutes, *numbers):
+        landed = hooks(*(delivery(minutes * 10 + n, minutes, number) for n, number in enumerate(numbers)))
+        passed = notifications.pass_on_notifications(*landed, run).result()
+        return rows_of(passed, "message_number"), stored("remembered").count()
+
+    crash(partial(after, 0, 1, 1, 2))
+    assert after(59, 1, 3) == ([1, 2, 3], 3)
+    assert after(300, 4) == ([1, 2, 3, 4], 1)
+    assert after(301, 1) == ([1, 1, 2, 3, 4], 2)
+    # A first delivery passes although it lands hours late, and its redelivery does not.
+    assert after(10, 5) == after(11, 5) == ([1, 1, 2, 3, 4, 5], 3)
+
+
+def test_files_are_fetched_once_per_change_and_again_until_they_are_settled(hooks, run, service):
+    def after(answer, *deliveries):
+        sent, transport = len(service.requests()), service.transport(expiring(answer))
+        job = refetch.refetch_on_notification(*hooks(*deliveries), queries.GET_FILE, transport, run)
+        states = rows_of(job.result(), "file_id", "state", "revision")
+        return states, {last_segment(request) for request in service.requests(sent)}
+
+    def flaky(request, _):
+        return {"a": json_reply({"revision": 1}), "b": Reply(503), "c": Reply(200, body=b"<")}[last_segment(request)]
+
+    first = [delivery(n, n, n, file) for n, file in enumerate("aabc")]
+    states, fetched = after(flaky, *first)
+    assert (states, fetched) == ([("a", "current", 1), ("b", "pending", None), ("c", "undecodable", None)], set("abc"))
+    later = delivery(4, 9, 1, "a"), delivery(5, 9, 9, "c", "not_exists")
+    states, fetched = after(lambda *_: json_reply({"revision": 2}), *later)
+    assert (states, fetched) == ([("a", "current", 1), ("b", "current", 2), ("c", "deleted", None)], {"b"})
+
+
+@pytest.fixture
+def rows_read_by(spark):
+    """Run something, and count the rows that its tasks read from files."""
+
+    def stages():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    def measure(action):
+        newest = next(stages()).stageId()
+        action()
+        return sum(stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > newest, stages()))
+
+    return measure
+
+
+def test_debouncing_does_not_read_old_bursts(hooks, run, rows_read_by):
+    notifications.debounce_refetches(*hooks(*(delivery(n, 10 * n, n) for n in range(5000))), run).result()
+    job = partial(notifications.debounce_refetches, *hooks(delivery(5000, 60_000, 5000)), run)
+    assert 0 < rows_read_by(lambda: job().result()) < 1000
+
+
+def test_watching_uploads_does_not_read_those_long_finished(spark, run, rows_read_by, tmp_path):
+    def after(objects):
+        rows = [{"object_id": n, "step_no": 0, "sent_at": START + timedelta(minutes=n), "status": 308} for n in objects]
+        write_table(tmp_path / "log" / f"{objects[0]}.parquet", "upload_log", rows)
+        return monitors.alert_stalled_uploads(stream_table(spark, "upload_log", str(tmp_path / "log")), run).result()
+
+    assert after(range(5000)).count() == 4984
+    assert 0 < rows_read_by(lambda: after([5000])) < 1000
+    assert after([5001]).count() == 4986
 
 
 @pytest.fixture
@@ -154,11 +214,19 @@ def test_a_feed_is_polled_again_at_its_last_page_without_repeats(poll, service,
     grown = first | {"b": ([3, 4], "c"), "c": ([], "d"), "d": ([5], None)}
     assert poll(first) == poll(first | {"b": ([], None)}) == [1, 2, 3]
     crash(partial(poll, grown, pages_per_poll=1))
-    assert poll(grown, pages_per_poll=1) == [1, 2, 3, 4]
-    assert poll(grown) == [1, 2, 3, 4, 5]
-    assert "".join(query_of(request).get("pageToken", "a") for request in service.requests()) == "abbbcd"
+    assert poll(grown, pages_per_poll=1) == [1, 2, 3, 4, 5]
+    assert "".join(query_of(request).get("pageToken", "a") for request in service.requests()) == "abbbcdd"
+
+
+def test_an_idle_poll_stores_nothing_and_reads_no_history(poll, output, rows_read_by):
+    long_feed = {str(n or ""): ([n], str(n + 1) if n < 499 else None) for n in range(500)}
+    assert poll(long_feed) == list(range(500))
+    segments = set(Path(output).glob("*/*"))
+    # The 500 changes are read by this test, to list them.
+    assert rows_read_by(lambda: poll(long_feed)) < 500 + 100
+    assert set(Path(output).glob("*/*")) == segments
 
 
 def test_a_feed_that_loops_repeats_no_change(poll):
     looping = {"": ([1], "b"), "b": ([2], "c"), "c": ([3], "b")}
-    assert poll(looping) == poll(looping) == [1, 2, 3]
+    assert poll(looping, pages_per_poll=2) == poll(looping) == [1, 2, 3]
