@@ -8,6 +8,8 @@ that knows little is rarely sure and counts for little.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,6 @@ from restframe.llm.frames import Columns, annotate, map_batches, workspace
 from restframe.llm.ragged import Texts, as_blobs, from_blobs, hash_ranges, mix, octets, owners_of
 from restframe.llm.training import fit_logistic, margins_of, population_weights, sample_per_label, sigmoid
 from restframe.plans.lineage import pin
-from restframe.plans.reduce import first_few
 
 _WORD_BUCKETS = 64
 _METADATA_BUCKETS = 256
@@ -185,11 +186,14 @@ def _surest(
                 yield from (best_of(rows, teacher, label, log_odds) for label in (0, 1))
 
     schema = "teacher int, label int, sureness double, draw bigint, metadata array<bigint>, content binary"
-    nominees = map_batches(unlabelled.select("draw", "metadata", "content"), nominate, schema).distinct()
-    order = [F.desc("sureness"), F.col("draw"), F.col("metadata")]
-    best = first_few(nominees, ["teacher", "label"], order, max(quotas))
-    lessons = best.where(F.col("place") <= F.lit(list(quotas))[F.col("label")]).toArrow()
-    in_order = lessons.sort_by([(name, "ascending") for name in ("teacher", "label", "place")])
+    nominees = pin(map_batches(unlabelled.select("draw", "metadata", "content"), nominate, schema).distinct())
+    in_turn = [F.desc("sureness"), "draw", "metadata"]
+    best = (
+        nominees.where(f"teacher = {teacher} AND label = {label}").orderBy(*in_turn).limit(quotas[label])
+        for teacher, label in product((0, 1), repeat=2)
+    )
+    lessons = reduce(DataFrame.union, best).toArrow()
+    in_order = lessons.sort_by([(name, "ascending") for name in ("teacher", "label", "draw")])
     return in_order.combine_chunks().to_batches()[0] if len(lessons) else None
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restframe.llm.frames import attach, broadcast_if_small
-from restframe.plans.reduce import first_few
+from restframe.llm.ragged import begins_run, place_in_run
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -24,15 +24,16 @@ def sample_per_label(
 ) -> pa.Table:
     """At most `limit` rows of each `label`, chosen and ordered by their 64-bit hash `draw`.
 
-    `counts` says how many rows each label has. Most rows are discarded where they lie; `describe` then
-    reduces the rest to features of bounded size. Rows of equal label and draw count once, so a draw that
-    hashes the text keeps a large group of copies from crowding out other texts.
+    `counts` says how many rows each label has, so all but a little over `limit` are discarded where they lie.
+    `describe` reduces the rest to features of bounded size. Rows of equal label and draw count once, so a draw
+    that hashes the text keeps a large group of copies from crowding out other texts.
     """
     rates = F.create_map(*(F.lit(part) for label, n in counts.items() for part in (label, 1.25 * limit / max(n, 1))))
     thinned = describe(rows.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("label")]))
     others = (F.min(name).alias(name) for name in thinned.drop("label", "draw").columns)
-    chosen = first_few(thinned.groupBy("label", "draw").agg(*others), ["label"], [F.col("draw")], limit)
-    return chosen.drop("place").toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    drawn = thinned.groupBy("label", "draw").agg(*others).toArrow()
+    in_order = drawn.sort_by([("label", "ascending"), ("draw", "ascending")])
+    return in_order.filter(place_in_run(begins_run(in_order["label"].to_numpy())) < limit)
 
 
 def population_weights(labels: np.ndarray, counts: Mapping[int, int]) -> np.ndarray:
