@@ -32,9 +32,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 cloudpickle.register_pickle_by_value(restframe)
 
 
-def annotate(
-    rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Columns], schema: str, limit: int = SLICE_BYTES
-) -> DataFrame:
+def annotate(rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Columns], schema: str) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name.
 
     `compute` gets a slice of the first input as `Texts` and of the others as Arrow arrays, and returns one
@@ -43,21 +41,21 @@ def annotate(
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def annotate_batch(*columns: pa.Array) -> pa.Array:
-        parts = [_record_batch(compute(*part), arrow_schema) for part in _sliced(columns[0], columns[1:], limit)]
-        return pa.concat_batches(parts).to_struct_array()
+    def annotate_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            text, *others = batch if isinstance(batch, tuple) else [batch]
+            for part in _sliced(text, others):
+                yield _record_batch(compute(*part), arrow_schema).to_struct_array()
 
-    result = F.arrow_udf(annotate_batch, struct)(inputs[0].cast("binary"), *inputs[1:])
+    result = F.arrow_udf(annotate_batches, struct)(inputs[0].cast("binary"), *inputs[1:])
     return rows.withColumns({name: result[name] for name in struct.names})
 
 
-def map_texts(
-    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[Columns]], schema: str, limit: int = SLICE_BYTES
-) -> DataFrame:
+def map_texts(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[Columns]], schema: str) -> DataFrame:
     """Pass each partition through `transform`, in slices of the first column as `Texts` and the other columns."""
 
     def transform_texts(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        return transform(part for batch in batches for part in _sliced(batch[0], batch.columns[1:], limit))
+        return transform(part for batch in batches for part in _sliced(batch[0], batch.columns[1:]))
 
     return map_batches(rows, transform_texts, schema)
 
@@ -83,8 +81,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _sliced(text: pa.Array, others: Sequence[pa.Array], limit: int) -> Iterator[tuple]:
-    for part in slices(pc.binary_length(text).fill_null(0).to_numpy() + _ROW_BYTES, limit):
+def _sliced(text: pa.Array, others: Sequence[pa.Array]) -> Iterator[tuple]:
+    for part in slices(pc.binary_length(text).fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES):
         yield Texts.of(text[part]), *(column[part] for column in others)
 
 
@@ -126,10 +124,13 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    # Of blocks that overlap in time, only the one that turns the cleanup on turns it off again.
+    turns_on = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if turns_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with pin_scope(spark):
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if turns_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")

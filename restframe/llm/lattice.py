@@ -15,7 +15,7 @@ import pandas as pd
 from restframe.llm.ragged import GOLDEN, Texts, begins_run, mix, offsets_of, ranges, slices
 
 _NO_PIECE = -1
-_BYTES_AT_ONCE = 2 * 1024 * 1024
+_BYTES_AT_ONCE = 1024 * 1024
 
 
 @dataclass(frozen=True)

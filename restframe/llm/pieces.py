@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from restframe.llm.frames import Columns, annotate
+from restframe.llm.frames import SLICE_BYTES, Columns, annotate
 from restframe.llm.lattice import Vocabulary, sample_pieces, spell
 from restframe.llm.ragged import Texts, as_lists, offsets_of, slices
 
 # How a model file writes a space.
 _SPACE_MARK = "▁"
-# Larger slices repeat more of their words, whose lattices are built once.
-_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -61,7 +59,7 @@ def encode(
         return as_lists(pieces, offsets, is_null), lossless
 
     inputs = [F.col("text"), F.xxhash64(F.lit(seed), key), F.isnull("text")]
-    return annotate(docs, inputs, segment, "piece_ids array<int>, lossless boolean", _SLICE_BYTES)
+    return annotate(docs, inputs, segment, "piece_ids array<int>, lossless boolean")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -74,7 +72,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("binary")
     def spell_batch(piece_ids: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
-        for part in slices(lengths := piece_ids.value_lengths().fill_null(0).to_numpy(), _SLICE_BYTES):
+        for part in slices(lengths := piece_ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
             texts = spell(vocabulary, piece_ids[part].flatten().to_numpy(), offsets_of(lengths[part]))
             parts.append(texts.to_arrow().cast(pa.binary()))
         return pc.if_else(piece_ids.is_valid(), pa.concat_arrays(parts), None)
