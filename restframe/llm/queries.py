@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, by both views and by each, without the labels of the `held_out` fifth."""
     docs, labels = _with_fifth_held_out(spark, data_dir)
     scored = score_quality(docs, cotrain_quality(with_labels(docs, labels, "quality")))
-    return scored.selectExpr("doc_id", "held_out", "score", "score >= 0.5 AS kept", "content_score", "metadata_score")
+    return scored.selectExpr("doc_id", "score", "score >= 0.5 AS kept", "content_score", "metadata_score", "held_out")
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -104,6 +104,20 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return segmented(on_all_cores(load(spark, data_dir, "documents")), tokenizer_dir)
 
 
+QUERIES = (
+    document_languages,
+    rule_verdicts,
+    near_duplicate_groups,
+    repeated_passages,
+    nearest_embeddings,
+    toxicity_scores,
+    source_mix,
+    page_texts,
+    quality_scores,
+    sampled_pieces,
+)
+
+
 def segmented(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode with PIECE_MODEL from `tokenizer_dir`, which defaults to the environment's TOKENIZER_DIR."""
     vocabulary = pieces.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))

@@ -1,4 +1,4 @@
-"""Small corpora. All text here, the insults and the deliberately corrupted markup included, is made up for the tests."""
+"""Small corpora. All text here, including the insult and the corrupted markup, is made up for the tests."""
 
 import math
 import random

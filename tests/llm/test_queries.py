@@ -7,14 +7,15 @@ import re
 import zlib
 from statistics import mean
 
+import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from restframe.llm import equivalent_sql
+from restframe.llm.__main__ import main
+from restframe.llm.queries import QUERIES
 from tests.llm import made_up, plain
-
-OPERATORS = """
-    document_languages rule_verdicts near_duplicate_groups repeated_passages nearest_embeddings toxicity_scores
-    source_mix page_texts quality_scores sampled_pieces""".split()
+from tests.support.compare import assert_same_rows
 
 
 def on_corpora(operator):
@@ -35,7 +36,7 @@ def remainder(row, folds):
 
 
 @pytest.mark.parametrize("corpus", ["empty"])
-@pytest.mark.parametrize("operator", OPERATORS)
+@pytest.mark.parametrize("operator", [query.__name__ for query in QUERIES])
 def test_empty_tables_give_no_rows(operator, corpus, outcome_of):
     assert outcome_of(operator, corpus) == []
 
@@ -146,3 +147,18 @@ def test_the_models_own_decoder_reads_the_pieces(rows, model_file):
 @pytest.mark.parametrize(("operator", "corpus"), [("toxicity_scores", "awkward")])
 def test_only_insults_are_toxic_among_odd_texts(rows):
     assert all(row["predicted"] == (made_up.INSULT in (row["text"] or "")) for row in rows)
+
+
+@pytest.mark.parametrize("corpus", ["given", "awkward"])
+@pytest.mark.parametrize("operator", ["rule_verdicts", "near_duplicate_groups"])
+def test_a_query_matches_its_sql(operator, corpus, outcome_of, corpora):
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{corpora[corpus]}/documents.parquet'")
+        stated, results = database.sql(getattr(equivalent_sql, f"{operator.upper()}_SQL")), outcome_of(operator, corpus)
+        assert list(results[0]) == list(stated.columns)
+        assert_same_rows([row.values() for row in results], stated.fetchall())
+
+
+def test_the_command_line_writes_a_result(spark, corpora, output):
+    main(["page_texts", "--data", corpora["awkward"], "--output", output])
+    assert spark.read.parquet(output).count() == 40
