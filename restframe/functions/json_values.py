@@ -46,7 +46,7 @@ def parse(text: ColumnOrName, name: Column | None = None) -> Column:
     is_whole = F.get_json_object(marked, "$[1]") == _END_MARK
     # That test is lenient about quotes and control characters. Of strict JSON, only brackets are left here.
     brackets = F.translate(F.regexp_replace(text, _ALL_BUT_STRUCTURE, ""), "{}", "[]")
-    is_balanced = F.length(brackets) == 2 * F.length(F.replace(brackets, F.lit("[")))
+    is_balanced = F.replace(brackets, F.lit("[")) == F.repeat(F.lit("]"), F.regexp_count(brackets, F.lit(r"\[")))
     message = F.lit("JSON that is too deep, too large or repeats a member name: ")
     error = F.raise_error(F.concat(message, F.left(text, F.lit(200)) if name is None else name))
     refusal = F.when(is_balanced, error.cast("variant"))

@@ -89,13 +89,21 @@ def flatten_tree(pages: DataFrame, roots_field: str, children_field: str) -> Dat
         "path:array<int>, node_id:string, parent_node_id:string, children:array<variant>",
         J.nesting_bound("body"),
     )
-    # Every node reports to itself and to each of its ancestors, and the reports are counted.
-    depth, own_depth = F.col("depth"), F.array_size("path") - 1
-    reports = pages.select(*PAGE_KEYS, F.inline(tree)).withColumn("depth", F.explode(F.sequence(F.lit(0), own_depth)))
-    node_path = F.array_join(F.slice("path", 1, depth + 1).cast("array<string>"), ".")
-    return reports.groupBy(*PAGE_KEYS, node_path.alias("node_path"), "depth").agg(
-        *(F.max(F.when(depth == own_depth, F.col(name))).alias(name) for name in ("node_id", "parent_node_id")),
-        (F.count("*") - 1).alias("n_descendants"),
+
+    def closing(node: Column, opened: Column) -> Column:
+        """Sorts after everything below the node, and remembers how many nodes begin before it."""
+        return F.struct(F.array_append(node.path, 2**31 - 1), opened.alias("opened"), node.alias("node"))
+
+    # The nodes that end before a node are its descendants, and those that begin before it but are not above it.
+    by_beginning = F.sort_array(F.transform(tree, lambda node: node.dropFields("children")))
+    by_end = F.posexplode(F.sort_array(F.transform(by_beginning, closing))).alias("closed", "found")
+    return pages.select(*PAGE_KEYS, by_end).selectExpr(
+        *PAGE_KEYS,
+        "array_join(cast(found.node.path AS array<string>), '.') AS node_path",
+        "size(found.node.path) - 1 AS depth",
+        "found.node.node_id",
+        "found.node.parent_node_id",
+        "bigint(closed - found.opened + size(found.node.path) - 1) AS n_descendants",
     )
 
 
