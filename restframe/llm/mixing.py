@@ -162,6 +162,7 @@ def _stretches(drawn: DataFrame, sizes: dict[Pattern, int], flows: dict[Pattern,
 
     A pattern's documents lie on a loop in the order of their draws, and its sources take consecutive
     stretches of that loop. A stretch ends after so many whole `laps` and the documents up to `last_draw`.
+    The last one also takes, as its `filler`, the further document that best fits the gap to its exact end.
     """
     ends = []
     for pattern, given in flows.items():
@@ -169,21 +170,29 @@ def _stretches(drawn: DataFrame, sizes: dict[Pattern, int], flows: dict[Pattern,
         for source in in_source_order(+given):
             position += given[source]
             laps, rest = divmod(position, sizes[pattern])
-            ends.append({"pattern": list(pattern), "laps": laps, "rest": rest, "source": source})
-    ends = small_table(drawn.sparkSession, ends, "pattern array<string>, laps int, rest bigint, source string")
+            is_last = position == given.total()
+            ends.append({"pattern": list(pattern), "laps": laps, "rest": rest, "source": source, "is_last": is_last})
+    schema = "pattern array<string>, laps int, rest bigint, source string, is_last boolean"
+    ends = small_table(drawn.sparkSession, ends, schema)
+
     units = drawn.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
     placed = with_earlier(units, ["pattern"], ["draw"], before=total("size")).join(F.broadcast(ends), "pattern")
-    mostly_inside = F.expr("2 * before + size < 2 * rest")
-    found = placed.groupBy(*ends.columns).agg(F.max(F.when(mostly_inside, F.col("draw"))).alias("last_draw"))
-    in_order = F.sort_array(F.collect_list(F.struct("laps", "rest", "last_draw", "source")))
-    return found.groupBy("pattern").agg(in_order.alias("stretches"))
+    inside = "FILTER (WHERE before + size <= rest)"
+    reach = F.expr(f"max(draw) {inside} AS last_draw"), F.expr(f"rest - coalesce(sum(size) {inside}, 0) AS gap")
+    found = pin(placed.groupBy(*ends.columns).agg(*reach))
+    beyond = units.join(F.broadcast(found), "pattern").where("is_last AND (draw > last_draw) IS NOT FALSE")
+    best_fit = F.expr("min_by(draw, struct(abs(size - gap), draw)) AS filler")
+    fillers = beyond.where("size < 2 * gap").groupBy("pattern", "is_last").agg(best_fit)
+    in_order = F.sort_array(F.collect_list(F.struct("laps", "rest", "last_draw", "filler", "source")))
+    return found.join(fillers, ["pattern", "is_last"], "left").groupBy("pattern").agg(in_order.alias("stretches"))
 
 
 def _credits(stretches: Column, draw: Column) -> Column:
     """A source's name for each time that its stretch passes the document with this draw."""
 
     def passes(end: Column) -> Column:
-        return F.zeroifnull(end["laps"]) + F.zeroifnull((draw <= end["last_draw"]).cast("int"))
+        on_last_lap = (draw <= end["last_draw"]) | (draw == end["filler"])
+        return F.zeroifnull(end["laps"]) + F.zeroifnull(on_last_lap.cast("int"))
 
     def credited(end: Column, place: Column) -> Column:
         return F.array_repeat(end["source"], passes(end) - passes(F.get(stretches, place - 1)))
