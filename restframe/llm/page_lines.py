@@ -35,7 +35,10 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_FURNITURE_NAME = re.compile(rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])")
+# Names such as "has-sidebar" and "tag-social" describe an article, and not furniture.
+_FURNITURE_NAME = re.compile(
+    rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _OUTSIDE, _PAGE, _MAIN, _ARTICLE = range(4)
