@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,16 +61,17 @@ def map_texts(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[C
 
 
 def map_batches(
-    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame | GroupedData, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Pass each partition's Arrow batches through `transform`, which yields lists of columns."""
+    """Pass the Arrow batches of each partition or group through `transform`, which yields lists of columns."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def transform_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_record_batch(columns, arrow_schema) for columns in transform(batches) if len(columns[0]))
 
-    return rows.mapInArrow(transform_batches, struct)
+    run = rows.applyInArrow if isinstance(rows, GroupedData) else rows.mapInArrow
+    return run(transform_batches, struct)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

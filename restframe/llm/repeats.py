@@ -43,6 +43,8 @@ from restframe.plans.lineage import pin
 
 _BLOCK_WINDOWS = 1 << 16
 _COPIED_BYTES_AT_ONCE = 1 << 20
+# In a large corpus a task works through several buckets, one at a time, so that the shuffle is not too finely cut.
+_BUCKETS_PER_TASK = 16
 # A text is named by its document's id, a hash of that document's text, and its offset in it.
 _KEYS = ["doc_id", "digest", "origin"]
 
@@ -100,7 +102,8 @@ def _search(
     routed = attach(texts, wanted, **{key: F.col(key) for key in _KEYS}).where("routes IS NOT NULL")
     schema = "doc_id bigint, digest bigint, start int, bucket int, spread boolean, text binary"
     copies = map_texts(routed.select("text", *_KEYS, "routes"), _copy_passages, schema)
-    dealt = copies.repartitionById(buckets, "bucket")
+    tasks = max(min(buckets, _BUCKETS_PER_TASK * cores), buckets // _BUCKETS_PER_TASK)
+    dealt = copies.repartitionById(tasks, "bucket").groupBy("bucket")
     schema = "doc_id bigint, digest bigint, start int, end int, text binary"
     return pin(map_batches(dealt, partial(_search_bucket, length, shard_bytes), schema))
 

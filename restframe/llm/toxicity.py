@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restframe.llm.frames import Columns, annotate, map_texts
+from restframe.llm.frames import Columns, annotate, map_batches, map_texts
 from restframe.llm.ragged import (
     GOLDEN,
     Texts,
@@ -189,14 +189,14 @@ def _count_holders(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
         filled = np.flatnonzero(blocks.any(axis=1))
         yield filled, as_blobs(blocks[filled])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = 0
         for batch in batches:
             total += from_blobs(batch["holders"], np.uint32).sum(axis=0, dtype=np.int64)
-        yield pa.record_batch([batch["block"][:1], pa.array([total.tobytes()])], names=["block", "holders"])
+        yield batch["block"][:1], [total.tobytes()]
 
     schema = "block int, holders binary"
-    totals = map_texts(labelled, count, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
+    totals = map_batches(map_texts(labelled, count, schema).groupBy("block"), add_up, schema).toArrow()
     holders = np.zeros(2 << ngrams.bits, np.int64)
     for block, total in zip(*totals.columns):
         holders.reshape(_COUNT_BLOCKS, -1)[block.as_py()] = np.frombuffer(total.as_buffer(), np.int64)
