@@ -32,7 +32,8 @@ from restframe.plans.lineage import pin
 from restframe.plans.reduce import first_few
 
 _FIRST_ALLOWANCE = 2
-_ALLOWANCE_GROWTH = 16
+_ALLOWANCE_GROWTH = 256
+_PAIRS_PER_TASK = 50_000
 _COMPARED_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 
@@ -53,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         labels = connected_components(copies.union(_link(distinct, texts, similarity, block_rows)))
         component = F.coalesce("component", "node")
         return keep(
-            lookup(sketches.select("node", "size"), labels, ["node"]).select(
+            sketches.select("node", "size").join(broadcast_if_small(labels), "node", "left").select(
                 F.col("node").alias("doc_id"),
                 F.col("size").alias("n_shingles"),
                 component.alias("component_id"),
@@ -101,24 +102,28 @@ def _fold_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """(node, component) for the sketched nodes that are connected to a smaller one."""
-    postings = pin(_prefix_postings(sketches, similarity))
-    members = postings.withColumns({"component": F.col("node"), "seeking": F.lit(True)})
-    labels = members.select("node", "component").limit(0)
+    alone = pin(_prefix_postings(sketches, similarity)).selectExpr("*", "node AS component", "true AS seeking")
+    members = first_members = pin(_in_open_lists(alone, alone.withColumn("n", F.lit(1)), block_rows))
+    labels = alone.select("node", "component").limit(0)
     for round_no in count():
         allowance = _FIRST_ALLOWANCE * _ALLOWANCE_GROWTH**round_no
-        members = pin(_in_open_lists(members, block_rows))
-        tiles = lookup(_tiles(members, round_no > 0), sketches.drop("tokens"), ["node"], "inner")
+        tiles = _tiles(members, round_no > 0).join(sketches.drop("tokens"), "node")
         proposals = pin(_proposals(tiles, similarity, allowance + 1))
         to_try = F.col("partner").isNotNull() & (F.col("place") <= allowance)
         n_pairs, n_untried = proposals.agg(F.count_if(to_try), F.count_if(~to_try)).first()
         if n_pairs:
             pairs = proposals.where(to_try).select("node", "partner")
-            labels = connected_components(labels.union(_confirmed(pairs, texts, similarity)))
+            labels = connected_components(labels.union(_confirmed(pairs, n_pairs, texts, similarity)))
         if not n_untried:
             return labels
-        seekers = proposals.where(~to_try).select("node", F.lit(True).alias("seeking")).distinct()
-        states = lookup(members.select("token", "node"), labels.join(seekers, "node", "full"), ["node"])
-        members = states.withColumn("component", F.coalesce("component", "node")).fillna({"seeking": False})
+        # A node has one untried row at most: its first candidate past the allowance, or else the null.
+        seekers = broadcast_if_small(proposals.where(~to_try).selectExpr("node", "true AS seeking"))
+        known = first_members.select("token", "node").join(broadcast_if_small(labels), "node", "left")
+        states = known.join(seekers, "node", "left").selectExpr(
+            "token", "node", "coalesce(component, node) AS component", "seeking IS NOT NULL AS seeking"
+        )
+        parts = states.groupBy("token", "component").agg(F.count("*").alias("n"), F.max("seeking").alias("seeking"))
+        members = _in_open_lists(states, parts, block_rows)
 
 
 def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,15 +143,14 @@ def _prefix_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.select(F.explode(prefix).alias("token"), "node")
 
 
-def _in_open_lists(members: DataFrame, block_rows: int) -> DataFrame:
+def _in_open_lists(members: DataFrame, parts: DataFrame, block_rows: int) -> DataFrame:
     """The members of the lists that may still yield a link, with the numbers of blocks that each list needs.
 
-    The largest component of a long list is `settled`, and has blocks of its own.
+    `parts` counts each component's members in each list as `n`. The largest component of a long list is
+    `settled`, and has blocks of its own.
     """
-    parts = members.groupBy("token", "component").agg(F.count("*").alias("n"), F.max("seeking").alias("sought"))
-    lists = parts.groupBy("token").agg(
-        F.sum("n").alias("length"), F.max(F.struct("n", "component")).alias("largest"), F.max("sought").alias("sought")
-    )
+    largest = F.max(F.struct("n", "component")).alias("largest")
+    lists = parts.groupBy("token").agg(F.sum("n").alias("length"), largest, F.max("seeking").alias("sought"))
     open_lists = lists.where("sought AND length > largest.n").selectExpr(
         "token",
         f"if(length > {block_rows}, largest.component, NULL) AS settled",
@@ -222,13 +226,15 @@ def _where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     return [values[wanted] for values in arrays]
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(pairs: DataFrame, n_pairs: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets of shingles, compared word for word, are similar enough."""
     needed = texts.join(broadcast_if_small(pairs.selectExpr("explode(array(node, partner)) AS node")), "node", "semi")
     partners = needed.selectExpr("node AS partner", "text AS partner_text")
-    both = lookup(lookup(pairs, needed, ["node"], "inner"), partners, ["partner"], "inner")
-    ordered = both.select("node", "partner", "text", "partner_text")
-    return map_batches(ordered, partial(_confirm, similarity), "node bigint, component bigint")
+    both = lookup(pairs.join(needed, "node"), partners, ["partner"], "inner")
+    # Most pairs of a family have the same partner, and comparing is the costly part, so pairs are dealt out evenly.
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    dealt = both.repartition(max(math.ceil(n_pairs / _PAIRS_PER_TASK), cores))
+    return map_batches(dealt, partial(_confirm, similarity), "node bigint, component bigint")
 
 
 def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
