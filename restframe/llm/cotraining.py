@@ -21,7 +21,7 @@ from pyspark.sql.types import NumericType
 from restframe.llm import measures as M
 from restframe.llm.frames import Columns, annotate, map_batches, workspace
 from restframe.llm.ragged import Texts, as_blobs, from_blobs, hash_ranges, mix, octets, owners_of
-from restframe.llm.training import fit_logistic, margins_of, population_weights, sample_per_label, sigmoid
+from restframe.llm.training import count_labels, fit_logistic, margins_of, population_weights, sample_per_label, sigmoid
 from restframe.plans.lineage import pin
 
 _WORD_BUCKETS = 64
@@ -124,12 +124,12 @@ def cotrain_quality(
         )
         content = annotate(described, [F.col("text")], lambda t: [as_blobs(_content_features(t))], "content binary")
         pool = pin(content.drop("text"))
-        counts = dict(pool.where("label IS NOT NULL").groupBy("label").count().collect())
-        if not counts:
+        if not (counts := count_labels(pool.where("label IS NOT NULL"))):
             return None
         (sample,) = sample_per_label(pool, counts, max_rows_per_label).combine_chunks().to_batches()
         training, calibration = _split(sample, counts)
-        quotas = [max(round(lessons_per_round * counts.get(label, 0) / sum(counts.values())), 1) for label in (0, 1)]
+        known = [counts[label].rows if label in counts else 0 for label in (0, 1)]
+        quotas = [max(round(lessons_per_round * n / sum(known)), 1) for n in known]
 
         views, used, taught = tuple(map(_fit_view, training, calibration)), np.zeros(0, np.int64), []
         for _ in range(rounds):

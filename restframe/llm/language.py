@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from restframe.llm.frames import Columns, annotate
 from restframe.llm.ragged import Texts, owners_of, ranges
-from restframe.llm.training import sample_per_label
+from restframe.llm.training import count_labels, sample_per_label
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _LETTER = r"\p{L}"
 _PADDING = 256
@@ -127,9 +126,7 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("text").cast("binary"), F.col("lang").alias("label"), F.xxhash64(F.lit(seed), "text").alias("draw")
     )
-    counts = dict(labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    counts = count_labels(labelled)
     random = np.random.default_rng(seed)
     model = LanguageModel.untrained(tuple(counts), shape, random)
     if counts:

@@ -28,7 +28,14 @@ from restframe.llm.ragged import (
     ranges,
     slices,
 )
-from restframe.llm.training import SparseMatrix, fit_sparse_logistic, population_weights, sample_per_label, sigmoid
+from restframe.llm.training import (
+    SparseMatrix,
+    count_labels,
+    fit_sparse_logistic,
+    population_weights,
+    sample_per_label,
+    sigmoid,
+)
 
 PASSAGE_CHARACTERS = 8000
 
@@ -147,9 +154,9 @@ def train_toxicity(
     rows, counting one clean row more, so that no labels at all reject nothing.
     """
     labelled = docs.where(F.col("label").isin(0, 1)).select(F.make_valid_utf8("text").alias("text"), "label")
-    counts = dict(labelled.groupBy("label").count().collect())
-    if len(counts) < 2:
-        bias = float(np.log(counts.get(1, 1e-9) / (counts.get(0, 0) + 1)))
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    if len(counts := count_labels(drawn)) < 2:
+        bias = float(np.log(counts[1].rows if 1 in counts else 1e-9))
         return ToxicityModel(ngrams, np.zeros(0, np.int64), np.zeros(0), bias)
     buckets, ratios = _telling_buckets(_count_holders(labelled, ngrams), max_features)
 
@@ -165,7 +172,6 @@ def train_toxicity(
     def describe(rows: DataFrame) -> DataFrame:
         return annotate(rows, [F.col("text")], features_of, "features array<int>, densities array<float>").drop("text")
 
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     sample = sample_per_label(drawn, counts, max_rows_per_label, describe)
     features, densities = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "densities"))
     rows, labels = owners_of(pc.list_value_length(sample["features"]).to_numpy()), sample["label"].to_numpy()

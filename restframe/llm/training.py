@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from restframe.llm.frames import attach, broadcast_if_small
 from restframe.llm.ragged import begins_run, place_in_run
 
+MAX_LABELS = 1000
+
 
 def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Add each document's 0 or 1 from `labels[column]` as `label`, or null. Of several, the highest counts."""
@@ -19,16 +21,31 @@ def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return attach(docs, broadcast_if_small(one_each), doc_id=F.col("doc_id"))
 
 
+class LabelCount(NamedTuple):
+    rows: int
+    distinct: int
+
+
+def count_labels(rows: DataFrame) -> dict[str | int, LabelCount]:
+    """For each `label`, in order, its rows and about how many different values of `draw` they have."""
+    counted = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct("draw")).orderBy("label")
+    counts = {label: LabelCount(*sizes) for label, *sizes in counted.take(MAX_LABELS + 1)}
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    return counts
+
+
 def sample_per_label(
     rows: DataFrame, counts: Mapping, limit: int, describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> pa.Table:
     """At most `limit` rows of each `label`, chosen and ordered by their 64-bit hash `draw`.
 
-    `counts` says how many rows each label has, so all but a little over `limit` are discarded where they lie.
+    Going by the `counts` of `count_labels`, all but a little over `limit` are discarded where they lie.
     `describe` reduces the rest to features of bounded size. Rows of equal label and draw count once, so a draw
     that hashes the text keeps a large group of copies from crowding out other texts.
     """
-    rates = F.create_map(*(F.lit(part) for label, n in counts.items() for part in (label, 1.25 * limit / max(n, 1))))
+    shares = {label: 1.25 * (limit + 10) / max(count.distinct, 1) for label, count in counts.items()}
+    rates = F.create_map(*(F.lit(part) for share in shares.items() for part in share))
     thinned = describe(rows.where(F.col("draw") / 2.0**64 + 0.5 <= rates[F.col("label")]))
     others = (F.min(name).alias(name) for name in thinned.drop("label", "draw").columns)
     drawn = thinned.groupBy("label", "draw").agg(*others).toArrow()
@@ -36,9 +53,9 @@ def sample_per_label(
     return in_order.filter(place_in_run(begins_run(in_order["label"].to_numpy())) < limit)
 
 
-def population_weights(labels: np.ndarray, counts: Mapping[int, int]) -> np.ndarray:
+def population_weights(labels: np.ndarray, counts: Mapping[int, LabelCount]) -> np.ndarray:
     """Row weights with mean 1 that give the labels 0 and 1 of a sample the shares they have in `counts`."""
-    weights = np.array([counts.get(0, 0), counts.get(1, 0)])[labels] / np.bincount(labels)[labels]
+    weights = np.array([counts[label].rows for label in labels.tolist()]) / np.bincount(labels)[labels]
     return weights / weights.mean()
 
 

@@ -13,7 +13,7 @@ from restframe.llm.language import LanguageModel, Shape, identify_language, trai
 from restframe.llm.ragged import Texts
 from restframe.llm.rules import PROSE_RULES, Rule, apply_cascade, check_quality, estimate_rules
 from restframe.llm.toxicity import score_toxicity, train_toxicity
-from restframe.llm.training import sample_per_label, with_labels
+from restframe.llm.training import count_labels, sample_per_label, with_labels
 from tests.llm import plain
 from tests.llm.made_up import INSULT, ODD_TEXTS, prose, spam
 from tests.support.tables import rows_of
@@ -54,6 +54,17 @@ def test_without_labels_nothing_is_known(documents):
     assert rows_of(score_quality(docs, cotrain_quality(docs, ["lang"])), "score") == [0.5] * 2
 
 
+def test_a_table_of_nothing_but_copies_can_be_learned_from(spark):
+    docs = spark.range(0, 600, 1, 2).selectExpr("id AS doc_id", "int(id % 2) AS label", "'aa' AS lang")
+    docs = docs.withColumn("text", F.when(F.col("label") == 1, INSULT))
+    languages = identify_language(docs, train_language_model(docs, max_rows=1, steps=2))
+    toxicity = score_toxicity(docs, train_toxicity(docs, max_rows_per_label=1))
+    quality = score_quality(docs, cotrain_quality(docs, ["lang"], max_rows_per_label=1))
+    assert set(rows_of(languages, "label", "lang_pred")) == {(0, "und"), (1, "aa")}
+    assert set(rows_of(toxicity, "label", "score > 0.5")) == {(0, False), (1, True)}
+    assert set(rows_of(quality, "score")) == {0.5}
+
+
 def test_a_toxic_ending_is_not_hidden_by_a_long_clean_text(documents):
     texts = [f"{prose(n, 200)} {INSULT if n % 3 == 0 else ''}" for n in range(90)]
     model = train_toxicity(documents(texts, label=[int(INSULT in text) for text in texts]))
@@ -71,7 +82,7 @@ def test_labels_neither_drop_nor_multiply_documents(spark, documents):
 
 def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
     rows = spark.range(20_000).selectExpr("int(id < 5) AS label", "xxhash64(least(id, 12000)) AS draw", "id")
-    sample = sample_per_label(rows, {0: 19_995, 1: 5}, limit=100)
+    sample = sample_per_label(rows, count_labels(rows), limit=100)
     sizes = Counter(sample["label"].to_pylist())
     assert sizes[1] == 5 and 50 < sizes[0] <= 100 and len(set(sample["draw"].to_pylist())) == len(sample)
 
