@@ -159,6 +159,7 @@ def test_a_query_matches_its_sql(operator, corpus, outcome_of, corpora):
         assert_same_rows([row.values() for row in results], stated.fetchall())
 
 
-def test_the_command_line_writes_a_result(spark, corpora, output):
+def test_the_command_line_writes_a_result(spark, corpora, output, monkeypatch):
+    monkeypatch.setattr("restframe.llm.__main__.build_session", lambda _: spark)
     main(["page_texts", "--data", corpora["awkward"], "--output", output])
     assert spark.read.parquet(output).count() == 40
