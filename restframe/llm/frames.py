@@ -83,6 +83,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _sliced(text: pa.Array, others: Sequence[pa.Array]) -> Iterator[tuple]:
+    # Workers are reused, and Arrow would keep the memory of earlier batches for as long as they live.
+    pa.default_memory_pool().release_unused()
     for part in slices(pc.binary_length(text).fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES):
         yield Texts.of(text[part]), *(column[part] for column in others)
 

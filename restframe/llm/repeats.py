@@ -53,7 +53,7 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 200,
     whole_characters: bool = False,
-    bucket_bytes: int = 8 * 1024 * 1024,
+    bucket_bytes: int = 4 * 1024 * 1024,
     shard_bytes: int = 512 * 1024,
 ) -> DataFrame:
     """Cut from each `text` every UTF-8 byte covered by a string of `length` bytes that also starts elsewhere.
@@ -94,7 +94,7 @@ def _search(
 
     load, cores = shared.agg(F.sum("load")).first()[0] or 1, texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(load / bucket_bytes), min(math.ceil(load / shard_bytes), cores))
-    shares = F.ceil(F.col("load") / (bucket_bytes / 4)) if may_spread else F.lit(1)
+    shares = F.ceil(F.col("load") / (bucket_bytes / 2)) if may_spread else F.lit(1)
     bucket = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64(*_KEYS, "start"), shares)), buckets).cast("int")
     routes = F.collect_set(F.struct("start", "size", bucket.alias("bucket"), (shares > 1).alias("spread")))
     wanted = pin(lookup(passages, shared, ["anchor"], "inner").groupBy(*_KEYS).agg(routes.alias("routes")))
