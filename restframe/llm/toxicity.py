@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restframe.llm.frames import Columns, annotate, map_batches, map_texts
+from restframe.llm.frames import Columns, annotate, map_batches, map_texts, workspace
 from restframe.llm.ragged import (
     GOLDEN,
     Texts,
@@ -36,6 +36,7 @@ from restframe.llm.training import (
     sample_per_label,
     sigmoid,
 )
+from restframe.plans.lineage import pin
 
 PASSAGE_CHARACTERS = 8000
 
@@ -153,12 +154,26 @@ def train_toxicity(
     label. Without both labels there is nothing to tell apart: every text then gets the share of toxic
     rows, counting one clean row more, so that no labels at all reject nothing.
     """
-    labelled = docs.where(F.col("label").isin(0, 1)).select(F.make_valid_utf8("text").alias("text"), "label")
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    if len(counts := count_labels(drawn)) < 2:
-        bias = float(np.log(counts[1].rows if 1 in counts else 1e-9))
-        return ToxicityModel(ngrams, np.zeros(0, np.int64), np.zeros(0), bias)
-    buckets, ratios = _telling_buckets(_count_holders(labelled, ngrams), max_features)
+    with workspace(docs.sparkSession):
+        # Training makes three passes. Stored, the labelled rows spare each a scan of the corpus and a join with it.
+        labelled = pin(docs.where(F.col("label").isin(0, 1)).select(F.make_valid_utf8("text").alias("text"), "label"))
+        drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+        if len(counts := count_labels(drawn)) < 2:
+            bias = float(np.log(counts[1].rows if 1 in counts else 1e-9))
+            return ToxicityModel(ngrams, np.zeros(0, np.int64), np.zeros(0), bias)
+        buckets, ratios = _telling_buckets(_count_holders(labelled, ngrams), max_features)
+        sample = sample_per_label(drawn, counts, max_rows_per_label, lambda rows: _as_features(rows, ngrams, buckets))
+
+    features, densities = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "densities"))
+    rows, labels = owners_of(pc.list_value_length(sample["features"]).to_numpy()), sample["label"].to_numpy()
+    scaled = SparseMatrix(rows, features.astype(np.int64), densities * ratios[features], len(buckets))
+    fitted = fit_sparse_logistic(scaled, labels, population_weights(labels, counts), lasso, ridge)
+    used = np.flatnonzero(fitted[:-1])
+    return ToxicityModel(ngrams, buckets[used], fitted[used] * ratios[used], float(fitted[-1]))
+
+
+def _as_features(docs: DataFrame, ngrams: Ngrams, buckets: np.ndarray) -> DataFrame:
+    """Replace each `text` by its `features`, as places among `buckets`, and their `densities`."""
 
     def features_of(texts: Texts) -> Columns:
         passages = _Passages.of(texts)
@@ -169,16 +184,7 @@ def train_toxicity(
         offsets = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
         return as_lists(cells.astype(np.int32), offsets), as_lists(densities.astype(np.float32), offsets)
 
-    def describe(rows: DataFrame) -> DataFrame:
-        return annotate(rows, [F.col("text")], features_of, "features array<int>, densities array<float>").drop("text")
-
-    sample = sample_per_label(drawn, counts, max_rows_per_label, describe)
-    features, densities = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "densities"))
-    rows, labels = owners_of(pc.list_value_length(sample["features"]).to_numpy()), sample["label"].to_numpy()
-    scaled = SparseMatrix(rows, features.astype(np.int64), densities * ratios[features], len(buckets))
-    fitted = fit_sparse_logistic(scaled, labels, population_weights(labels, counts), lasso, ridge)
-    used = np.flatnonzero(fitted[:-1])
-    return ToxicityModel(ngrams, buckets[used], fitted[used] * ratios[used], float(fitted[-1]))
+    return annotate(docs, [F.col("text")], features_of, "features array<int>, densities array<float>").drop("text")
 
 
 def _count_holders(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:

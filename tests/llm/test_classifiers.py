@@ -74,6 +74,19 @@ def test_a_toxic_ending_is_not_hidden_by_a_long_clean_text(documents):
     assert [score >= 0.5 for score in scores] == [False, True, True, False, False] and scores[3] == scores[4]
 
 
+def test_training_for_toxicity_reads_the_corpus_once(spark, documents):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents([INSULT, prose(1), prose(2), None], label=[1, 0, None, 0])
+    train_toxicity(docs.mapInArrow(counted, docs.schema))
+    assert reads.value == 4
+
+
 def test_labels_neither_drop_nor_multiply_documents(spark, documents):
     labels = spark.createDataFrame([(0, 0), (0, 1), (1, 7), (None, 1), (9, 1)], "doc_id bigint, toxic int")
     docs = documents(["a", "b", "c"], label=[5, 5, 5], attached=list("xyz")).replace(2, None, "doc_id")
