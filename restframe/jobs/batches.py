@@ -108,9 +108,11 @@ def deliver_batches(
         return batching.correlate_round(calls.select(key, "batch_key", *batching.ANSWER_KEYS), landed(), unit)
 
     outcomes = pin(exchange(members, 1))
-    if not (refused := outcomes.where("status = 401").select(key)).isEmpty():
-        answered_anew = exchange(members.join(refused, key, "left_semi"), 2).where("status IS NOT NULL")
-        outcomes = highest_by(outcomes.unionByName(answered_anew), [key], "round_no")
+    if not (refused := outcomes.where("status = 401")).isEmpty():
+        answered_anew = exchange(members.join(refused.select(key), key, "left_semi"), 2).where("status IS NOT NULL")
+        # Only the refused calls can have two answers, so the others and their bodies are not shuffled again.
+        resent = highest_by(refused.unionByName(answered_anew), [key], "round_no")
+        outcomes = outcomes.where("status IS DISTINCT FROM 401").unionByName(resent)
 
     body, outcome = F.col("part_body"), F.col("outcome")
     result_id = F.when(outcome == "ok", let(J.parse_object(body), lambda result: J.string(result, "id")))
