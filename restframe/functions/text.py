@@ -30,6 +30,11 @@ def anchored(pattern: Column) -> Column:
     return join(r"(?d)\A(?:", pattern, ")")
 
 
+def compiles(pattern: Column) -> Column:
+    """Whether Java can compile a description's pattern. Matching against one that it cannot is an error."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), anchored(pattern)).isNotNull()
+
+
 def from_utf8(data: ColumnOrName) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
     return F.try_validate_utf8(column(data).cast("string"))

@@ -227,16 +227,13 @@ def description_problems(fetches: DataFrame) -> DataFrame:
 
 
 def pattern_problems(descriptions: DataFrame) -> DataFrame:
-    """(fetch_id, 'bad_pattern', n) for descriptions with parameter patterns that Java cannot compile.
-
-    Validating a call against such a pattern would fail the whole job.
-    """
+    """(fetch_id, 'bad_pattern', n) for descriptions with parameter patterns that Java cannot compile."""
     with_pattern = descriptions.where(F.col("description").contains('"pattern"'))
     declared = "explode(map_values(parameters).pattern) AS pattern"
     patterns = method_catalog(with_pattern).selectExpr(*VERSION_KEYS, declared)
     distinct = patterns.where("pattern IS NOT NULL").distinct()
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), text.anchored(F.col("pattern")))
-    broken = distinct.where(compiled.isNull()).join(descriptions.select(*VERSION_KEYS, "fetch_id"), VERSION_KEYS)
+    malformed = distinct.where(~text.compiles(F.col("pattern")))
+    broken = malformed.join(descriptions.select(*VERSION_KEYS, "fetch_id"), VERSION_KEYS)
     return broken.groupBy("fetch_id", F.lit("bad_pattern").alias("problem")).agg(F.count("*").alias("n"))
 
 

@@ -22,6 +22,7 @@ RULES = ("unknown_method", "unknown", "missing", "pattern", "enum")
 _CALL_COLUMNS = ("call_id", "account_id", "queued_at", "method_id", "batch_id", "request_id")
 # Headers meant for JSON replies. On a download they could get the bytes re-encoded, and ranges would then not fit.
 _NOT_FOR_DOWNLOADS = ("accept", "accept-encoding", "user-agent")
+_MATCHES_NOTHING = "(?!)"
 
 
 def bind(calls: DataFrame, methods: DataFrame, how: str = "inner") -> DataFrame:
@@ -34,6 +35,16 @@ def argument(name: Column | str) -> Column:
     return first_where("args", lambda given: given.arg == name).vals
 
 
+def with_safe_patterns(methods: DataFrame) -> DataFrame:
+    """Let a pattern that cannot be compiled match nothing, so that it refuses its own arguments and fails no job."""
+
+    def safe(_: Column, rule: Column) -> Column:
+        is_usable = rule.pattern.isNull() | text.compiles(rule.pattern)
+        return F.when(is_usable, rule).otherwise(rule.withField("pattern", F.lit(_MATCHES_NOTHING)))
+
+    return methods.withColumn("parameters", F.transform_values("parameters", safe))
+
+
 def violations() -> Column:
     """Every rule that a bound call breaks, as an array of struct(rule, parameter, rule_rank, bad_value)."""
 

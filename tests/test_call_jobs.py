@@ -1,3 +1,4 @@
+import json
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -5,10 +6,12 @@ import pytest
 from pyspark import TaskContext
 
 from restframe.jobs import calls
+from restframe.operators.catalog import method_catalog
 from restframe.operators.formats import negotiate_formats
 from restframe.sources.calls import Pacer, Quota
 from restframe.sources.descriptions import find_methods
 from restframe.sources.transport import Reply
+from tests.support.descriptions import describe, in_query
 from tests.support.services import Service, expiring, json_reply, last_segment, unreachable
 from tests.support.tables import START, call, frame, rows_of
 
@@ -47,6 +50,16 @@ def test_calls_run_to_their_outcomes_and_settled_ones_are_not_resent(spark, meth
     assert calls.run_calls(queue, methods, service.transport(unreachable), output, retries=2).ledger.count() == 6
 
 
+def test_a_malformed_pattern_refuses_only_the_calls_that_use_its_parameter(spark, output):
+    parameters = {"q": in_query(pattern="(?P<name>x)"), "tag": in_query(pattern="[a-z]+"), "note": in_query()}
+    description = json.dumps(describe("depot", {"find": ("GET", "find", {"parameters": parameters})}))
+    described = frame(spark, "pinned_services", [{"service": "depot", "api_version": "v1", "description": description}])
+    queue = [call(1, "find", q="x"), call(2, "find", tag="red", note="7"), call(3, "find", tag="7")]
+    valid, violations = calls.validate_calls(frame(spark, "api_calls", queue), method_catalog(described), output)
+    assert rows_of(valid, "call_id") == [2]
+    assert rows_of(violations, "call_id", "rule", "parameter") == [(1, "pattern", "q"), (3, "pattern", "tag")]
+
+
 def test_a_crash_repeats_only_the_wave_in_progress(spark, methods, service, output, stored, tmp_path):
     def dying(request, line):
         assert len(list(line.folder.iterdir())) < 30
