traffic_rollup: stop shuffling every call once per subtotal level

Symptom: The report shuffled 68 MB to summarise a 28 MB attempt log.
Evidence: The distinct count of calls inside the rollup turned 561,043 attempts into 2,125,296 shuffled rows, 52 of the 68 MB.
Fix: Reduce each call to its distinct methods and days, mark the level from which each one counts, and roll up daily sums only. Rows are combined before they meet by call, so a hot call cannot fill a task.
Effect: at 1 GB of input CPU 239 -> 188 s, shuffle 0.75 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.29 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 386 -> 118 MB; at 6 GB of input CPU 1112 -> 444 s, shuffle 3.64 -> 1.57 GB, spill 1.70 -> 0.00 GB, read 1.36 -> 1.75 GB, longest task 61 -> 6 s, peak JVM execution memory of a task 1812 -> 403 MB; with hot keys, at 1 GB of input CPU 252 -> 239 s, shuffle 0.75 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.29 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 386 -> 118 MB.

@@ -41,19 +41,54 @@ def each_once(attempts: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return attempts.select("call_id", "attempt", *columns).distinct()
 
 
+def _daily_calls(sent: DataFrame) -> DataFrame:
+    """Distinct calls per method and day, split by `from_level`, the coarsest rollup level at which they add a call.
+
+    A call's first method and day counts from level 0, another service from 1, another method of the same service
+    from 2, and another day of the same method only at 3.
+    """
+    # distinct() comes first, so a call brings one row per method and day to its task, however many attempts it has.
+    # The service is derived after the shuffle to keep it out.
+    days = sent.where("call_id IS NOT NULL").distinct().repartition("call_id").select("*", service())
+    in_call = Window.partitionBy("call_id").orderBy("service", "method_id", "sent_date")
+    from_level = (
+        F.when(F.row_number().over(in_call) == 1, 0)
+        .when(~F.col("service").eqNullSafe(F.lag("service").over(in_call)), 1)
+        .when(~F.col("method_id").eqNullSafe(F.lag("method_id").over(in_call)), 2)
+        .otherwise(3)
+    )
+    return days.withColumn("from_level", from_level).groupBy("method_id", "sent_date", "from_level").agg(
+        F.count("*").alias("calls")
+    )
+
+
 def traffic_rollup(attempts: DataFrame) -> DataFrame:
-    """Volume, errors, bytes and latency by service, method and day (level 3), with subtotals to level 0."""
+    """Volume, errors, bytes and latency by service, method and day (level 3), with subtotals to level 0.
+
+    Only daily sums are rolled up. A distinct count in the rollup would shuffle every call once for each level.
+    """
     dimensions = ["service", "method_id", "sent_date"]
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
-    facts = each_once(attempts, service(), "method_id", sent_date, "status", "elapsed_ms", body_bytes())
-    rolled = facts.rollup(*dimensions).agg(
-        (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
+    facts = each_once(attempts, "method_id", sent_date, "status", "elapsed_ms", body_bytes())
+    totals = facts.groupBy("method_id", "sent_date").agg(
         F.count("*").alias("attempts"),
-        F.count_distinct("call_id").alias("calls"),
         F.count_if(F.col("attempt") > 0).alias("retries"),
         F.count_if(~replies.is_success()).alias("errors"),
         F.sum("body_bytes").alias("body_bytes"),
-        F.avg("elapsed_ms").alias("mean_ms"),
+        F.sum("elapsed_ms").alias("elapsed_ms"),
+        F.count("elapsed_ms").alias("timed"),
+    )
+    calls = _daily_calls(attempts.select("call_id", "method_id", sent_date))
+    daily = totals.unionByName(calls, allowMissingColumns=True).select("*", service())
+    level = len(dimensions) - F.bit_count(F.grouping_id())
+    rolled = daily.rollup(*dimensions).agg(
+        level.alias("level"),
+        F.sum("attempts").alias("attempts"),
+        F.sum(F.when(F.col("from_level") <= level, F.col("calls")).otherwise(0)).alias("calls"),
+        F.sum("retries").alias("retries"),
+        F.sum("errors").alias("errors"),
+        F.sum("body_bytes").alias("body_bytes"),
+        F.try_divide(F.sum("elapsed_ms"), F.sum("timed")).alias("mean_ms"),
     )
     return rolled.selectExpr("level", "* EXCEPT (level)")
 

@@ -60,3 +60,11 @@ def test_scans_are_pruned_and_filtered(plan_of, name, columns, pushed):
 
 def test_a_page_is_parsed_once(plan_of):
     assert plan_of("select_fields").count("parseJson") == 1
+
+
+def test_the_rollup_shuffles_calls_narrow_and_not_for_each_level(plan_of):
+    inputs = re.findall(r"\) Exchange\nInput \[[0-9]+\]: (.*)", plan_of("traffic_rollup"))
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    per_call = [columns for columns in shuffled if "call_id" in columns]
+    assert per_call
+    assert not any(columns & {"spark_grouping_id", "service", "body"} for columns in per_call)
